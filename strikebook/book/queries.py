@@ -1,78 +1,81 @@
-"""Deal book queries on a folder of stored tables. Jobs among them write to a new scratch folder."""
+"""Queries on the deal book."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strikebook.book import checks, fifo, flow, jobs, positions
-from strikebook.market.closes import closes
-from strikebook.sources.tables import Tables
-from strikebook.workspace import scratch_folder
+from strikebook.run import Run
+from strikebook.settings import Settings
 
 
-def sample_deals(spark: SparkSession, folder: str) -> DataFrame:
-    """A million random deals in the stored instruments among a thousand counterparts."""
-    return jobs.sample_deals(Tables(spark, folder)["instruments"], scratch_folder(spark, "sample")).rows
+def sample_deals(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """Random deals in the stored instruments; by default a million, among a thousand counterparts."""
+    run = Run(spark, folder, settings)
+    return jobs.sample_deals(run["instruments"], run.output, settings.sampling).rows
 
 
-def deal_file_handover(spark: SparkSession, folder: str) -> DataFrame:
+def deal_file_handover(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The control totals per underlying of the exported deal file."""
-    return jobs.hand_over_deals(Tables(spark, folder)["deals"], scratch_folder(spark, "handover")).rows
+    run = Run(spark, folder, settings)
+    return jobs.hand_over_deals(run["deals"], run.output).rows
 
 
-def deal_terms_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+def deal_terms_mismatch(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The deals whose copied terms disagree with the instrument table."""
-    tables = Tables(spark, folder)
-    return checks.mismatched_terms(tables["deals"], tables["instruments"])
+    run = Run(spark, folder, settings)
+    return checks.mismatched_terms(run["deals"], run["instruments"])
 
 
-def double_booked_deals(spark: SparkSession, folder: str) -> DataFrame:
+def double_booked_deals(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The deals that repeat an earlier one under another id."""
-    return checks.double_bookings(Tables(spark, folder)["deals"])
+    return checks.double_bookings(Run(spark, folder, settings)["deals"])
 
 
-def apply_deal_events(spark: SparkSession, folder: str) -> DataFrame:
+def apply_deal_events(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The deal book after the change feed."""
-    tables = Tables(spark, folder)
-    return jobs.apply_deal_events(tables["deals"], tables["deal_events"], scratch_folder(spark, "book")).rows
+    run = Run(spark, folder, settings)
+    return jobs.apply_deal_events(run["deals"], run["deal_events"], run.output).rows
 
 
-def net_positions(spark: SparkSession, folder: str) -> DataFrame:
+def net_positions(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each counterpart's position in each instrument."""
-    return positions.net_positions(Tables(spark, folder)["deals"])
+    return positions.net_positions(Run(spark, folder, settings)["deals"])
 
 
-def open_interest_history(spark: SparkSession, folder: str) -> DataFrame:
+def open_interest_history(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each instrument's traded volume and open contracts from day to day."""
-    return positions.open_interest(Tables(spark, folder)["deals"])
+    return positions.open_interest(Run(spark, folder, settings)["deals"])
 
 
-def position_concentration(spark: SparkSession, folder: str) -> DataFrame:
+def position_concentration(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """How concentrated the written options on each underlying are."""
-    tables = Tables(spark, folder)
-    return positions.writer_concentration(tables["deals"], tables["instruments"])
+    run = Run(spark, folder, settings)
+    return positions.writer_concentration(run["deals"], run["instruments"], settings.valuation)
 
 
-def expiry_settlement(spark: SparkSession, folder: str) -> DataFrame:
+def expiry_settlement(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The cash due on positions in expired options."""
-    tables = Tables(spark, folder)
-    return positions.expiry_settlement(tables["deals"], tables["instruments"], closes(tables["closing_prices"]))
+    run = Run(spark, folder, settings)
+    return positions.expiry_settlement(run["deals"], run["instruments"], run.closes, settings.valuation)
 
 
-def fifo_realised_profit(spark: SparkSession, folder: str) -> DataFrame:
+def fifo_realised_profit(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each counterpart's realised profit per instrument, first in, first out."""
-    tables = Tables(spark, folder)
-    return fifo.realised_profit(tables["deals"], tables["instruments"])
+    run = Run(spark, folder, settings)
+    return fifo.realised_profit(run["deals"], run["instruments"])
 
 
-def compress_deals(spark: SparkSession, folder: str) -> DataFrame:
+def compress_deals(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """A smaller book with the same net positions."""
-    return jobs.compress_deals(Tables(spark, folder)["deals"], scratch_folder(spark, "compressed")).rows
+    run = Run(spark, folder, settings)
+    return jobs.compress_deals(run["deals"], run.output).rows
 
 
-def approx_trading_breadth(spark: SparkSession, folder: str) -> DataFrame:
+def approx_trading_breadth(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """About how many counterparts trade each underlying, per week and overall."""
-    return jobs.summarise_breadth(Tables(spark, folder)["deals"], scratch_folder(spark, "breadth")).rows
+    run = Run(spark, folder, settings)
+    return jobs.summarise_breadth(run["deals"], run.output).rows
 
 
-def heavy_traders(spark: SparkSession, folder: str) -> DataFrame:
+def heavy_traders(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The buyers, sellers and instruments that dominate the deal flow."""
-    return flow.heavy_hitters(Tables(spark, folder)["deals"])
+    return flow.heavy_hitters(Run(spark, folder, settings)["deals"])

@@ -1,81 +1,86 @@
-"""Delivery queries on a folder of stored tables. Jobs among them write to a new scratch folder."""
+"""Queries on the exchange's delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strikebook.delivery import audits, instruments, jobs, prices
-from strikebook.market.closes import closes
-from strikebook.sources.raw import RawInputs
-from strikebook.sources.tables import Tables
-from strikebook.workspace import scratch_folder
+from strikebook.run import Run
+from strikebook.settings import Settings
 
 
-def parse_series_files(spark: SparkSession, folder: str) -> DataFrame:
+def parse_series_files(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Every well-formed line of the series files, typed."""
-    return jobs.load_series_files(Tables(spark, folder)["series_lines"], scratch_folder(spark, "series")).rows
+    run = Run(spark, folder, settings)
+    return jobs.load_series_files(run["series_lines"], run.output).rows
 
 
-def parse_price_files(spark: SparkSession, folder: str) -> DataFrame:
+def parse_price_files(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Every well-formed line of the price files, typed and tagged with its equity."""
-    return jobs.load_price_files(Tables(spark, folder)["price_lines"], scratch_folder(spark, "prices")).rows
+    run = Run(spark, folder, settings)
+    return jobs.load_price_files(run["price_lines"], run.output).rows
 
 
-def filter_series(spark: SparkSession, folder: str) -> DataFrame:
+def filter_series(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The day's active option series on our exchange, before their products are looked up."""
-    return instruments.active_series(Tables(spark, folder)["series_lines"])
+    return instruments.active_series(Run(spark, folder, settings)["series_lines"], settings.delivery)
 
 
-def filter_product_group(spark: SparkSession, folder: str) -> DataFrame:
+def filter_product_group(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The products that the exchange lists as single stock options."""
-    return instruments.option_products(Tables(spark, folder)["vendor_codes"])
+    return instruments.option_products(Run(spark, folder, settings)["vendor_codes"], settings.delivery)
 
 
-def build_instruments(spark: SparkSession, folder: str) -> DataFrame:
+def build_instruments(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The day's instrument table, without writing any files."""
-    return instruments.build_instruments(RawInputs.from_tables(spark, folder))
+    return instruments.build_instruments(Run(spark, folder, settings).raw, settings.delivery)
 
 
-def clean_market_files(spark: SparkSession, folder: str) -> DataFrame:
+def clean_market_files(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The day's instruments, once they and the price folders have been written."""
-    return jobs.clean_market_files(RawInputs.from_tables(spark, folder), scratch_folder(spark, "cleaned")).rows
+    run = Run(spark, folder, settings)
+    return jobs.clean_market_files(run.raw, run.output, settings.delivery).rows
 
 
-def series_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def series_rejects(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The lines of the day's series file that yield no instrument, and why."""
-    return jobs.quarantine_series(RawInputs.from_tables(spark, folder), scratch_folder(spark, "rejects")).rows
+    run = Run(spark, folder, settings)
+    return jobs.quarantine_series(run.raw, run.output, settings.delivery).rows
 
 
-def price_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+def price_file_audit(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The defects of each price file."""
-    return audits.audit_price_files(Tables(spark, folder)["price_lines"])
+    return audits.audit_price_files(Run(spark, folder, settings)["price_lines"])
 
 
-def product_reference_audit(spark: SparkSession, folder: str) -> DataFrame:
+def product_reference_audit(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each product's standing in the series file, the product map and the vendor codes."""
-    return audits.audit_products(RawInputs.from_tables(spark, folder))
+    return audits.audit_products(Run(spark, folder, settings).raw, settings.delivery)
 
 
-def instrument_master_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def instrument_master_upsert(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The stored instruments after the day's series have been merged in."""
-    stored, raw = Tables(spark, folder)["instruments"], RawInputs.from_tables(spark, folder)
-    return jobs.upsert_instruments(stored, raw, scratch_folder(spark, "instruments")).rows
+    run = Run(spark, folder, settings)
+    return jobs.upsert_instruments(run["instruments"], run.raw, run.output, settings.delivery).rows
 
 
-def price_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def price_history_upsert(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The stored closes after the price files have been merged in."""
-    tables = Tables(spark, folder)
-    return jobs.upsert_closes(closes(tables["closing_prices"]), tables["price_lines"], scratch_folder(spark, "closes")).rows
+    run = Run(spark, folder, settings)
+    return jobs.upsert_closes(run.closes, run["price_lines"], run.output, settings.valuation).rows
 
 
-def series_history(spark: SparkSession, folder: str) -> DataFrame:
+def series_history(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The periods during which each series kept its status, version, strike and size."""
-    return jobs.load_series_history(Tables(spark, folder)["series_lines"], scratch_folder(spark, "history")).rows
+    run = Run(spark, folder, settings)
+    return jobs.load_series_history(run["series_lines"], run.output).rows
 
 
-def range_volatility(spark: SparkSession, folder: str) -> DataFrame:
+def range_volatility(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each equity's volatility as estimated from its daily highs, lows and openings."""
-    return prices.range_volatility(prices.delivered_rows(Tables(spark, folder)["price_lines"]))
+    rows = prices.delivered_rows(Run(spark, folder, settings)["price_lines"], settings.delivery)
+    return prices.range_volatility(rows, settings.valuation)
 
 
-def equity_liquidity(spark: SparkSession, folder: str) -> DataFrame:
+def equity_liquidity(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each equity's turnover, idle days and quoted spread per month."""
-    return prices.monthly_liquidity(prices.delivered_rows(Tables(spark, folder)["price_lines"]))
+    rows = prices.delivered_rows(Run(spark, folder, settings)["price_lines"], settings.delivery)
+    return prices.monthly_liquidity(rows)

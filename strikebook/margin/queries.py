@@ -1,90 +1,94 @@
-"""Margin queries on a folder of stored tables. Jobs among them write to a new scratch folder."""
+"""Queries on the daily margin."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strikebook.margin import breakdowns, calls, controls, jobs, revisions
-from strikebook.margin.calls import Book
-from strikebook.sources.tables import Tables
-from strikebook.workspace import scratch_folder
+from strikebook.run import Run
+from strikebook.settings import Settings
 
 
-def margin_calls(spark: SparkSession, folder: str) -> DataFrame:
+def margin_calls(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """One signed margin call per counterpart, in cents."""
-    return jobs.call_margin(Book.from_tables(spark, folder), scratch_folder(spark, "report")).rows
+    run = Run(spark, folder, settings)
+    return jobs.call_margin(run.book, run.output).rows
 
 
-def margin_calls_corrected(spark: SparkSession, folder: str) -> DataFrame:
+def margin_calls_corrected(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The margin calls from a real mark to market, beside the standard ones."""
-    return jobs.call_corrected_margin(Book.from_tables(spark, folder), scratch_folder(spark, "report")).rows
+    run = Run(spark, folder, settings)
+    return jobs.call_corrected_margin(run.book, run.output).rows
 
 
-def deal_position_changes(spark: SparkSession, folder: str) -> DataFrame:
+def deal_position_changes(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Every deal's change in value over the day, seen from its buyer."""
-    changes = calls.position_changes(Book.from_tables(spark, folder))
+    changes = calls.position_changes(Run(spark, folder, settings).book)
     return changes.select("deal_id", "buyer_id", "seller_id", "instrument_id", "position_change")
 
 
-def net_margin(spark: SparkSession, folder: str) -> DataFrame:
+def net_margin(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each counterpart's unrounded margin under its id, without writing a report."""
-    return calls.net_margin(deal_position_changes(spark, folder))
+    return calls.net_margin(calls.position_changes(Run(spark, folder, settings).book))
 
 
-def margin_by_side(spark: SparkSession, folder: str) -> DataFrame:
+def margin_by_side(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each counterpart's margin as buyer and as seller."""
-    return breakdowns.by_side(deal_position_changes(spark, folder))
+    return breakdowns.by_side(calls.position_changes(Run(spark, folder, settings).book))
 
 
-def bilateral_margin(spark: SparkSession, folder: str) -> DataFrame:
+def bilateral_margin(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """One net payment per pair of counterparts."""
-    return breakdowns.bilateral(deal_position_changes(spark, folder))
+    return breakdowns.bilateral(calls.position_changes(Run(spark, folder, settings).book))
 
 
-def margin_statement(spark: SparkSession, folder: str) -> DataFrame:
+def margin_statement(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each counterpart's margin by underlying and expiry, with subtotals."""
-    return jobs.write_statements(Book.from_tables(spark, folder), scratch_folder(spark, "statements")).rows
+    run = Run(spark, folder, settings)
+    return jobs.write_statements(run.book, run.output).rows
 
 
-def top_margin_drivers(spark: SparkSession, folder: str) -> DataFrame:
+def top_margin_drivers(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The five instruments that contribute most to each counterpart's call."""
-    return breakdowns.largest_contributions(deal_position_changes(spark, folder))
+    return breakdowns.largest_contributions(calls.position_changes(Run(spark, folder, settings).book))
 
 
-def margin_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def margin_attribution(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each counterpart's corrected margin as a price effect plus time decay."""
-    return breakdowns.attribution(Book.from_tables(spark, folder))
+    return breakdowns.attribution(Run(spark, folder, settings).book)
 
 
-def approx_change_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_change_quantiles(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The estimated median and tails of the deals' changes per underlying."""
-    return breakdowns.change_quantiles(Book.from_tables(spark, folder))
+    return breakdowns.change_quantiles(Run(spark, folder, settings).book)
 
 
-def unvalued_deals(spark: SparkSession, folder: str) -> DataFrame:
+def unvalued_deals(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The deals that cannot be valued, and why."""
-    return jobs.quarantine_deals(Book.from_tables(spark, folder), scratch_folder(spark, "quarantine")).rows
+    run = Run(spark, folder, settings)
+    return jobs.quarantine_deals(run.book, run.output).rows
 
 
-def margin_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def margin_coverage(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """How much of each counterpart's book its call covers."""
-    return controls.coverage(Book.from_tables(spark, folder))
+    return controls.coverage(Run(spark, folder, settings).book)
 
 
-def unpriced_equities(spark: SparkSession, folder: str) -> DataFrame:
+def unpriced_equities(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The equities without market data, and what drops out with them."""
-    return controls.unpriced_equities(Book.from_tables(spark, folder))
+    return controls.unpriced_equities(Run(spark, folder, settings).book)
 
 
-def collateral_shortfalls(spark: SparkSession, folder: str) -> DataFrame:
+def collateral_shortfalls(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The counterparts whose collateral doesn't cover the day's loss."""
-    return controls.collateral_shortfalls(net_margin(spark, folder), Tables(spark, folder)["counterparts"])
+    counterparts = Run(spark, folder, settings)["counterparts"]
+    return controls.collateral_shortfalls(net_margin(spark, folder, settings), counterparts)
 
 
-def margin_restatement(spark: SparkSession, folder: str) -> DataFrame:
+def margin_restatement(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The adjustment due to each counterpart for deals and prices that arrived after the evening run."""
-    return revisions.restatement(Book.from_tables(spark, folder))
+    return revisions.restatement(Run(spark, folder, settings).book)
 
 
-def margin_after_amendments(spark: SparkSession, folder: str) -> DataFrame:
+def margin_after_amendments(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each counterpart's margin before and after the change feed."""
-    book, events = Book.from_tables(spark, folder), Tables(spark, folder)["deal_events"]
-    return jobs.upsert_amended_margin(book, events, scratch_folder(spark, "margin")).rows
+    run = Run(spark, folder, settings)
+    return jobs.upsert_amended_margin(run.book, run["deal_events"], run.output).rows

@@ -1,73 +1,72 @@
-"""Market queries on a folder of stored tables."""
+"""Queries on the stored equity prices."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strikebook.market import anomalies, closes, comovement, volatility
-from strikebook.sources.tables import Tables
+from strikebook.run import Run
+from strikebook.settings import Settings
 
 
-def _closes(spark: SparkSession, folder: str) -> DataFrame:
-    return closes.closes(Tables(spark, folder)["closing_prices"])
-
-
-def daily_closes(spark: SparkSession, folder: str) -> DataFrame:
+def daily_closes(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """One valid close per equity and day, ranked newest first."""
-    return closes.ranked_closes(Tables(spark, folder)["closing_prices"])
+    return closes.ranked_closes(Run(spark, folder, settings)["closing_prices"], settings.valuation)
 
 
-def market_data(spark: SparkSession, folder: str) -> DataFrame:
+def market_data(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The volatility and both days' prices that the standard valuation uses."""
-    snapshot = volatility.market_snapshot(_closes(spark, folder))
+    snapshot = volatility.market_snapshot(Run(spark, folder, settings).closes, settings.valuation)
     return snapshot.select("equity", "volatility", "price_today", "price_yesterday", "observations", "window_start")
 
 
-def volatility_price_level(spark: SparkSession, folder: str) -> DataFrame:
+def volatility_price_level(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The deviation of the newest price levels of every equity, whether or not it is priced today."""
-    return volatility.window_statistics(_closes(spark, folder)).select("equity", "observations", "volatility")
+    statistics = volatility.window_statistics(Run(spark, folder, settings).closes, settings.valuation)
+    return statistics.select("equity", "observations", "volatility")
 
 
-def log_return_volatility(spark: SparkSession, folder: str) -> DataFrame:
+def log_return_volatility(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each equity's annual volatility from its newest daily returns."""
-    statistics = volatility.window_statistics(_closes(spark, folder))
+    statistics = volatility.window_statistics(Run(spark, folder, settings).closes, settings.valuation)
     return statistics.select("equity", "last_date", "return_count", "annual_volatility")
 
 
-def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_volatility(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Both volatilities of every equity on every day with a close."""
-    statistics = volatility.rolling_statistics(_closes(spark, folder))
+    statistics = volatility.rolling_statistics(Run(spark, folder, settings).closes, settings.valuation.observations)
     return statistics.select("equity", "price_date", "observations", "level_volatility", "annual_volatility")
 
 
-def ewma_volatility(spark: SparkSession, folder: str) -> DataFrame:
+def ewma_volatility(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each equity's exponentially weighted volatility after every return."""
-    return volatility.ewma_volatility(_closes(spark, folder))
+    return volatility.ewma_volatility(Run(spark, folder, settings).closes)
 
 
-def filled_closes(spark: SparkSession, folder: str) -> DataFrame:
+def filled_closes(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """All equities on one calendar, with closes carried over the gaps."""
-    return closes.filled_closes(_closes(spark, folder))
+    return closes.filled_closes(Run(spark, folder, settings).closes)
 
 
-def price_jumps(spark: SparkSession, folder: str) -> DataFrame:
+def price_jumps(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Sudden price moves, and whether they bounced back."""
-    return anomalies.price_jumps(_closes(spark, folder))
+    return anomalies.price_jumps(Run(spark, folder, settings).closes)
 
 
-def stale_prices(spark: SparkSession, folder: str) -> DataFrame:
+def stale_prices(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Stretches in which an equity's close never moved."""
-    return anomalies.stale_prices(_closes(spark, folder))
+    return anomalies.stale_prices(Run(spark, folder, settings).closes)
 
 
-def split_adjusted_closes(spark: SparkSession, folder: str) -> DataFrame:
+def split_adjusted_closes(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Every close, rescaled for the share splits detected after it."""
-    return anomalies.split_adjusted_closes(_closes(spark, folder))
+    return anomalies.split_adjusted_closes(Run(spark, folder, settings).closes)
 
 
-def equity_betas(spark: SparkSession, folder: str) -> DataFrame:
+def equity_betas(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """How strongly each equity follows the market."""
-    return comovement.market_betas(closes.returns(_closes(spark, folder)))
+    return comovement.market_betas(Run(spark, folder, settings).returns)
 
 
-def proxy_hedges(spark: SparkSession, folder: str) -> DataFrame:
+def proxy_hedges(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The three heavily traded underlyings that move most like each equity."""
-    return comovement.proxy_hedges(closes.returns(_closes(spark, folder)), Tables(spark, folder)["deals"])
+    run = Run(spark, folder, settings)
+    return comovement.proxy_hedges(run.returns, run["deals"])

@@ -1,12 +1,13 @@
 """Jobs that fit a model, save it under the folder `output` for later scoring, and return its scores."""
 
 import math
-from datetime import date, datetime
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strikebook.functions.dates import utc_date
 from strikebook.market.closes import calendar
 from strikebook.models import cancellations, factors, forecast, segments
 from strikebook.operators.ordering import number_rows
@@ -52,10 +53,10 @@ def segment_counterparts(deals: DataFrame, output: str) -> JobResult:
     return finish("segment counterparts", rows, sizes=counts_by(rows, "segment"))
 
 
-def score_cancel_risk(deals: DataFrame, events: DataFrame, output: str, cutoff: datetime) -> JobResult:
-    """Train `cancellation_model` on the deals traded before `cutoff`, and score those traded from then on."""
+def score_cancel_risk(deals: DataFrame, events: DataFrame, output: str, cutoff: date) -> JobResult:
+    """Train `cancellation_model` on the deals traded up to the day `cutoff`, and score those traded after it."""
     labelled = materialize(cancellations.with_labels(cancellations.warning_signs(deals), events))
-    is_past = F.col("traded_at") < cutoff
+    is_past = utc_date("traded_at") <= cutoff
     model = cancellations.train(labelled.where(is_past))
     model.write().overwrite().save(f"{output}/cancellation_model")
     rows = cancellations.score(model, labelled.where(~is_past)).select("deal_id", "cancelled", "score")

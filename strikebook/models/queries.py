@@ -1,44 +1,40 @@
-"""Model queries on a folder of stored tables. Models are saved to a new scratch folder."""
+"""Queries that fit a model."""
 
-from datetime import date, datetime, timezone
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strikebook.market.closes import closes, returns
 from strikebook.models import garch, jobs
-from strikebook.sources.tables import Tables
-from strikebook.workspace import scratch_folder
+from strikebook.run import Run
+from strikebook.settings import Settings
 
-# What lies after these is held out from training: the last month of prices, the last two weeks of deals.
-FORECAST_CUTOFF = date(2019, 8, 30)
-SCORING_CUTOFF = datetime(2019, 9, 16, tzinfo=timezone.utc)
 
-
-def _returns(spark: SparkSession, folder: str) -> DataFrame:
-    return returns(closes(Tables(spark, folder)["closing_prices"]))
-
-
-def garch_volatility(spark: SparkSession, folder: str) -> DataFrame:
+def garch_volatility(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each equity's GARCH(1,1) parameters and its volatility for the next day."""
-    return garch.fit_garch(_returns(spark, folder))
+    return garch.fit_garch(Run(spark, folder, settings).returns)
 
 
-def volatility_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def volatility_forecast(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each equity's volatility in the last month, beside a trained and a naive forecast of it."""
-    return jobs.forecast_volatility(_returns(spark, folder), scratch_folder(spark, "model"), FORECAST_CUTOFF).rows
+    run = Run(spark, folder, settings)
+    training_end = settings.training_end or settings.valuation.today - timedelta(weeks=4)
+    return jobs.forecast_volatility(run.returns, run.output, training_end).rows
 
 
-def return_factors(spark: SparkSession, folder: str) -> DataFrame:
+def return_factors(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each equity's loadings on the three strongest common factors."""
-    return jobs.learn_return_factors(_returns(spark, folder), scratch_folder(spark, "model")).rows
+    run = Run(spark, folder, settings)
+    return jobs.learn_return_factors(run.returns, run.output).rows
 
 
-def counterpart_segments(spark: SparkSession, folder: str) -> DataFrame:
+def counterpart_segments(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each counterpart's trading profile and which of five segments it falls in."""
-    return jobs.segment_counterparts(Tables(spark, folder)["deals"], scratch_folder(spark, "model")).rows
+    run = Run(spark, folder, settings)
+    return jobs.segment_counterparts(run["deals"], run.output).rows
 
 
-def cancel_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each recent deal is to be cancelled."""
-    tables, output = Tables(spark, folder), scratch_folder(spark, "model")
-    return jobs.score_cancel_risk(tables["deals"], tables["deal_events"], output, SCORING_CUTOFF).rows
+def cancel_risk_scores(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """How likely each recent deal is to be cancelled; by default those of this week and the last."""
+    run, today = Run(spark, folder, settings), settings.valuation.today
+    training_end = settings.training_end or today - timedelta(weeks=1, days=today.isoweekday())
+    return jobs.score_cancel_risk(run["deals"], run["deal_events"], run.output, training_end).rows

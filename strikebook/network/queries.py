@@ -1,27 +1,30 @@
-"""Network queries on a folder of stored tables."""
+"""Queries on the network of counterparts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strikebook.margin.queries import bilateral_margin, net_margin
 from strikebook.network import contagion, structure
-from strikebook.sources.tables import Tables
+from strikebook.run import Run
+from strikebook.settings import Settings
 
 
-def group_margin(spark: SparkSession, folder: str) -> DataFrame:
+def group_margin(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Net and gross margin per ultimate parent."""
-    return structure.group_margin(net_margin(spark, folder), Tables(spark, folder)["counterparts"])
+    counterparts = Run(spark, folder, settings)["counterparts"]
+    return structure.group_margin(net_margin(spark, folder, settings), counterparts)
 
 
-def netting_circles(spark: SparkSession, folder: str) -> DataFrame:
+def netting_circles(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Per instrument, the circles of counterparts that deals link."""
-    return structure.netting_circles(Tables(spark, folder)["deals"])
+    return structure.netting_circles(Run(spark, folder, settings)["deals"])
 
 
-def clearing_payments(spark: SparkSession, folder: str) -> DataFrame:
+def clearing_payments(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """How much of its bilateral margin each counterpart can pay once shortfalls have spread."""
-    return contagion.clearing_payments(bilateral_margin(spark, folder), Tables(spark, folder)["counterparts"])
+    counterparts = Run(spark, folder, settings)["counterparts"]
+    return contagion.clearing_payments(bilateral_margin(spark, folder, settings), counterparts)
 
 
-def counterpart_centrality(spark: SparkSession, folder: str) -> DataFrame:
+def counterpart_centrality(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """How much of the margin network depends on each counterpart's paying."""
-    return contagion.centrality(bilateral_margin(spark, folder))
+    return contagion.centrality(bilateral_margin(spark, folder, settings))

@@ -13,7 +13,7 @@ from strikebook.margin.calls import Book
 from strikebook.margin.jobs import call_margin
 from strikebook.plans.progress import finished_note, mark_finished
 from strikebook.results import JobResult, finish
-from strikebook.settings import Delivery, Sampling, Valuation
+from strikebook.settings import Settings
 from strikebook.sources import handover
 from strikebook.sources.raw import RawInputs
 
@@ -25,26 +25,31 @@ class _Step(NamedTuple):
     run: Callable[[], JobResult]
 
 
-def run_end_of_day(
-    raw: RawInputs,
-    output: str,
-    delivery: Delivery = Delivery(),
-    sampling: Sampling = Sampling(),
-    valuation: Valuation = Valuation(),
-    resume: bool = True,
-) -> JobResult:
+def run_end_of_day(raw: RawInputs, output: str, settings: Settings = Settings()) -> JobResult:
     """Run the three jobs in order and return the margin report as read back from its file.
 
-    With `resume`, a job is skipped if it has finished before, with the same settings and on the very files
-    that the job before it has left. Switch that off when the raw files themselves have been replaced.
+    On resuming, a job is skipped if it has finished before, with the same settings and on the very files
+    that the job before it has left. Don't resume when the raw files themselves have been replaced.
     """
     spark = raw.series_lines.sparkSession
+    delivery, sampling, valuation = settings.delivery, settings.sampling, settings.valuation
+
+    def clean() -> JobResult:
+        return clean_market_files(raw, output, delivery)
+
+    def sample() -> JobResult:
+        return sample_deals(handover.INSTRUMENTS.read(spark, output), output, sampling)
+
+    def margin() -> JobResult:
+        files = (layout.read(spark, output) for layout in (handover.DEALS, handover.INSTRUMENTS, handover.PRICES))
+        return call_margin(Book(*files, valuation), output)
+
     steps = [
-        _Step("clean", delivery, [handover.INSTRUMENTS, handover.PRICES], lambda: clean_market_files(raw, output, delivery)),
-        _Step("sample", sampling, [handover.DEALS], lambda: sample_deals(handover.INSTRUMENTS.read(spark, output), output, sampling)),
-        _Step("margin", valuation, [handover.MARGIN_REPORT], lambda: call_margin(Book.from_files(spark, output, valuation), output)),
+        _Step("clean", delivery, [handover.INSTRUMENTS, handover.PRICES], clean),
+        _Step("sample", sampling, [handover.DEALS], sample),
+        _Step("margin", valuation, [handover.MARGIN_REPORT], margin),
     ]
-    figures = _run_in_order(spark, steps, output, resume)
+    figures = _run_in_order(spark, steps, output, settings.resume)
     return finish("end of day", handover.MARGIN_REPORT.read(spark, output), **figures)
 
 

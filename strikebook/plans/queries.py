@@ -1,24 +1,23 @@
-"""The resumable runs as queries on a folder of stored tables, each writing to a new scratch folder."""
+"""The resumable runs as queries."""
 
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strikebook.margin.calls import Book
 from strikebook.plans.backfill import backfill_margin
 from strikebook.plans.end_of_day import run_end_of_day
-from strikebook.sources.raw import RawInputs
-from strikebook.workspace import scratch_folder
+from strikebook.run import Run
+from strikebook.settings import Settings
 
-FIRST_MARGIN_DAY = date(2019, 8, 19)
 
+def end_of_day_run(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """The margin report of a random book drawn on the day's raw delivery."""
+    run = Run(spark, folder, settings)
+    return run_end_of_day(run.raw, run.output, settings).rows
 
-def end_of_day_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The margin report of a million deals drawn on the day's raw delivery."""
-    return run_end_of_day(RawInputs.from_tables(spark, folder), scratch_folder(spark, "evening")).rows
 
-
-def margin_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Each counterpart's margin call on every weekday since the book opened."""
-    book = Book.from_tables(spark, folder)
-    return backfill_margin(book, scratch_folder(spark, "history"), FIRST_MARGIN_DAY, book.valuation.today).rows
+def margin_backfill(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """Each counterpart's margin call on every weekday; by default of this week and the five before it."""
+    run, today = Run(spark, folder, settings), settings.valuation.today
+    first = settings.first_day or today - timedelta(weeks=5, days=today.weekday())
+    return backfill_margin(run.book, run.output, first, today, settings.resume).rows

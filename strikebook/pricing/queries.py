@@ -1,4 +1,4 @@
-"""Pricing queries on a folder of stored tables."""
+"""Queries that value options."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,73 +7,68 @@ from strikebook.delivery.prices import delivered_prices
 from strikebook.functions.catalog import register_sql_functions
 from strikebook.market.closes import closes
 from strikebook.pricing import american, implied, premiums, values
-from strikebook.sources.raw import RawInputs
-from strikebook.sources.tables import Tables
+from strikebook.run import Run
+from strikebook.settings import Settings
 
 
-def _quotes(spark: SparkSession, folder: str) -> DataFrame:
-    tables = Tables(spark, folder)
-    return values.quotes(tables["instruments"], closes(tables["closing_prices"]))
-
-
-def _deals_instruments_closes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    tables = Tables(spark, folder)
-    return tables["deals"], tables["instruments"], closes(tables["closing_prices"])
-
-
-def instrument_market_data(spark: SparkSession, folder: str) -> DataFrame:
+def instrument_market_data(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The inputs from which each instrument is valued, for whoever wants to check a value by hand."""
     terms = ["instrument_id", "underlying", "call_put", "strike"]
     market = ["price_today", "price_yesterday", "volatility", "rate", "years_today", "years_yesterday"]
-    return _quotes(spark, folder).select(*terms, *market)
+    return Run(spark, folder, settings).quotes.select(*terms, *market)
 
 
-def instrument_values(spark: SparkSession, folder: str) -> DataFrame:
+def instrument_values(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Every option's standard value on both days. Afterwards, SQL can call `black_scholes` by name."""
     register_sql_functions(spark)
-    valued = values.standard_values(_quotes(spark, folder))
-    return valued.select("instrument_id", "underlying", "years_today", "value_today", "value_yesterday", "value_change")
+    valued = values.standard_values(Run(spark, folder, settings).quotes)
+    return valued.select("instrument_id", "underlying", "years_today", *values.VALUES)
 
 
-def instrument_values_corrected(spark: SparkSession, folder: str) -> DataFrame:
+def instrument_values_corrected(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Every live option's value on both days, from return-based volatility and each day's own price."""
-    valued = values.corrected_values(_quotes(spark, folder))
-    return valued.select("instrument_id", "underlying", "annual_volatility", "value_today", "value_yesterday", "value_change")
+    valued = values.corrected_values(Run(spark, folder, settings).quotes)
+    return valued.select("instrument_id", "underlying", "annual_volatility", *values.VALUES)
 
 
-def value_delivered_series(spark: SparkSession, folder: str) -> DataFrame:
+def value_delivered_series(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The standard values of the day's raw delivery, straight from its files."""
-    raw = RawInputs.from_tables(spark, folder)
-    valued = values.standard_values(values.quotes(build_instruments(raw), closes(delivered_prices(raw.price_lines))))
+    raw = Run(spark, folder, settings).raw
+    delivered = closes(delivered_prices(raw.price_lines, settings.delivery), settings.valuation)
+    quotes = values.quotes(build_instruments(raw, settings.delivery), delivered, settings.valuation)
+    valued = values.standard_values(quotes)
     return valued.select("instrument_id", "underlying", "price_today", "volatility", "value_today", "value_change")
 
 
-def option_greeks(spark: SparkSession, folder: str) -> DataFrame:
+def option_greeks(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each live option's sensitivities and its chance of exercise."""
-    greeks = values.with_greeks(_quotes(spark, folder))
+    greeks = values.with_greeks(Run(spark, folder, settings).quotes)
     return greeks.select("instrument_id", "delta", "gamma", "vega", "theta", "rho", "exercise_probability")
 
 
-def american_values(spark: SparkSession, folder: str) -> DataFrame:
+def american_values(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each live option's value with early exercise allowed."""
-    return american.american_values(_quotes(spark, folder))
+    return american.american_values(Run(spark, folder, settings).quotes)
 
 
-def trade_date_valuation(spark: SparkSession, folder: str) -> DataFrame:
+def trade_date_valuation(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """How far each deal's premium lay from the model on its own trade date."""
-    return premiums.trade_date_values(*_deals_instruments_closes(spark, folder))
+    run = Run(spark, folder, settings)
+    return premiums.trade_date_values(run["deals"], run["instruments"], run.closes, settings.valuation)
 
 
-def put_call_parity_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def put_call_parity_gaps(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """How far traded call and put premiums of equal terms lay from parity."""
-    return premiums.parity_gaps(*_deals_instruments_closes(spark, folder))
+    run = Run(spark, folder, settings)
+    return premiums.parity_gaps(run["deals"], run["instruments"], run.closes, settings.valuation.rate)
 
 
-def implied_volatility(spark: SparkSession, folder: str) -> DataFrame:
+def implied_volatility(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The volatility that each deal's premium implies."""
-    return implied.implied_volatilities(*_deals_instruments_closes(spark, folder))
+    run = Run(spark, folder, settings)
+    return implied.implied_volatilities(run["deals"], run["instruments"], run.closes, settings.valuation.rate)
 
 
-def volatility_surface(spark: SparkSession, folder: str) -> DataFrame:
+def volatility_surface(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each underlying's implied volatility as a function of strike and time to expiry."""
-    return implied.fit_surfaces(implied_volatility(spark, folder))
+    return implied.fit_surfaces(implied_volatility(spark, folder, settings))

@@ -16,6 +16,13 @@ from strikebook.operators.projection import computed_once
 from strikebook.market.volatility import market_snapshot
 from strikebook.settings import Valuation
 
+VALUES = ("value_today", "value_yesterday", "value_change")
+
+STANDARD_TODAY = Option("price_today", "volatility", "years_today", "rate")
+STANDARD_YESTERDAY = Option("price_today", "volatility", "years_yesterday", "rate")
+CORRECTED_TODAY = Option("price_today", "annual_volatility", "years_today", "rate")
+CORRECTED_YESTERDAY = Option("price_yesterday", "annual_volatility", "years_yesterday", "rate")
+
 
 def with_option_values(frame: DataFrame, nan_at_the_money: bool = False, **options: Option) -> DataFrame:
     """Add the Black-Scholes value of each of `options` under its name."""
@@ -51,17 +58,8 @@ def _with_change(values: DataFrame) -> DataFrame:
 
 def standard_values(quotes: DataFrame) -> DataFrame:
     """Add `value_today`, `value_yesterday` and `value_change`; null or NaN where the formula has no answer."""
-    valued = with_option_values(
-        quotes,
-        nan_at_the_money=True,
-        value_today=Option("price_today", "volatility", "years_today", "rate"),
-        value_yesterday=Option("price_today", "volatility", "years_yesterday", "rate"),
-    )
-    return _with_change(valued)
-
-
-CORRECTED_TODAY = Option("price_today", "annual_volatility", "years_today", "rate")
-CORRECTED_YESTERDAY = Option("price_yesterday", "annual_volatility", "years_yesterday", "rate")
+    days = {"value_today": STANDARD_TODAY, "value_yesterday": STANDARD_YESTERDAY}
+    return _with_change(with_option_values(quotes, nan_at_the_money=True, **days))
 
 
 def live(quotes: DataFrame) -> DataFrame:
@@ -71,7 +69,8 @@ def live(quotes: DataFrame) -> DataFrame:
 
 def corrected_values(quotes: DataFrame) -> DataFrame:
     """The live quotes with `value_today`, `value_yesterday` and `value_change`."""
-    return _with_change(with_option_values(live(quotes), value_today=CORRECTED_TODAY, value_yesterday=CORRECTED_YESTERDAY))
+    days = {"value_today": CORRECTED_TODAY, "value_yesterday": CORRECTED_YESTERDAY}
+    return _with_change(with_option_values(live(quotes), **days))
 
 
 def value_effects(quotes: DataFrame) -> DataFrame:

@@ -1,30 +1,30 @@
-"""Risk queries on a folder of stored tables."""
+"""Queries on the risk of open positions."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strikebook.margin.calls import Book
 from strikebook.risk import scenarios, value_at_risk
-from strikebook.settings import weekdays
+from strikebook.run import Run
+from strikebook.settings import Settings, weekdays
 
 
-def portfolio_greeks(spark: SparkSession, folder: str) -> DataFrame:
+def portfolio_greeks(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each counterpart's sensitivities per underlying."""
-    return scenarios.portfolio_greeks(Book.from_tables(spark, folder))
+    return scenarios.portfolio_greeks(Run(spark, folder, settings).book)
 
 
-def stress_margin(spark: SparkSession, folder: str) -> DataFrame:
+def stress_margin(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each counterpart's worst loss under 21 price and volatility shocks."""
-    return scenarios.stress_margin(Book.from_tables(spark, folder))
+    return scenarios.stress_margin(Run(spark, folder, settings).book)
 
 
-def historical_var(spark: SparkSession, folder: str) -> DataFrame:
+def historical_var(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each counterpart's value at risk under the last 100 days' price moves."""
-    return value_at_risk.historical_var(Book.from_tables(spark, folder))
+    return value_at_risk.historical_var(Run(spark, folder, settings).book)
 
 
-def var_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each counterpart lost more than its value at risk in the last two weeks."""
-    book = Book.from_tables(spark, folder)
-    return value_at_risk.backtest(book, weekdays(book.valuation.today - timedelta(weeks=2), book.valuation.yesterday))
+def var_backtest(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """How often each counterpart lost more than its value at risk; by default in the last two weeks."""
+    first = settings.first_day or settings.valuation.today - timedelta(weeks=2)
+    return value_at_risk.backtest(Run(spark, folder, settings).book, weekdays(first, settings.valuation.yesterday))

@@ -57,6 +57,26 @@ class Sampling:
             raise ValueError("a deal needs two different counterparts")
 
 
+@dataclass(frozen=True)
+class Settings:
+    """Everything that a query can be told. Each query uses the part that concerns it."""
+
+    valuation: Valuation = Valuation()
+    delivery: Delivery = Delivery()
+    sampling: Sampling = Sampling()
+    # Read the exchange's raw files and the hand-over CSV files instead of Parquet tables.
+    from_files: bool = False
+    # Where jobs write; by default a new scratch folder.
+    output: str | None = None
+    # Skip the work that an earlier run has finished in `output`.
+    resume: bool = True
+    # The first day of a backfill or backtest, and the last day that a model may learn from.
+    first_day: date | None = None
+    training_end: date | None = None
+    # Keep a stream running with a batch this often, such as "1 minute", instead of ending once it has caught up.
+    every: str | None = None
+
+
 def weekdays(first: date, last: date) -> list[date]:
     """Mondays to Fridays from `first` to `last`, both included."""
     days = (first + timedelta(offset) for offset in range((last - first).days + 1))

@@ -1,4 +1,4 @@
-"""A day's raw delivery, read either from the files as they were downloaded or from tables of their lines."""
+"""The exchange's files as they were downloaded."""
 
 from dataclasses import dataclass
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from strikebook.settings import Delivery
 from strikebook.sources import filesystem
 from strikebook.sources.schemas import PRODUCT_MAP, ddl
-from strikebook.sources.tables import Tables
 
 VENDOR_CODES_FILE = "vendorcodes.csv"
 PRODUCT_MAP_FILE = "productmap.csv"
@@ -30,7 +29,7 @@ DEFAULT_PRODUCT_MAP = {
 }
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The lines of the files in `folder` whose names match `pattern`, as line_id, file_name and line_text.
 
     Spark deals the blocks of a file to partitions in file order, so `line_id` rises in reading order
@@ -44,6 +43,16 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     )
 
 
+def read_series_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all series files in `folder`, whatever their day."""
+    return read_lines(spark, folder, "ct*.txt")
+
+
+def read_price_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all price files in `folder`, whatever their dates."""
+    return read_lines(spark, folder, "*-????-??-??-????-??-??.csv")
+
+
 def _read_headed_csv(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
     # Without column pruning, a row with too few or too many fields is dropped whichever columns are used.
     reader = spark.read.options(sep=";", header=True, mode="DROPMALFORMED", columnPruning=False)
@@ -70,22 +79,19 @@ def read_product_map(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawInputs:
+    """The four inputs of the cleaning job, whether they come from files or from tables."""
+
     series_lines: DataFrame
     price_lines: DataFrame
     vendor_codes: DataFrame
     product_map: DataFrame
 
-    @classmethod
-    def from_tables(cls, spark: SparkSession, folder: str) -> "RawInputs":
-        tables = Tables(spark, folder)
-        return cls(tables["series_lines"], tables["price_lines"], tables["vendor_codes"], tables["product_map"])
-
-    @classmethod
-    def from_files(cls, spark: SparkSession, folder: str, delivery: Delivery = Delivery()) -> "RawInputs":
-        """Read only the files whose names follow from the delivery's dates."""
-        return cls(
-            read_lines(spark, folder, delivery.series_file),
-            read_lines(spark, folder, f"*{delivery.price_file_suffix}"),
-            read_vendor_codes(spark, folder),
-            read_product_map(spark, folder),
-        )
+
+def read_delivery(spark: SparkSession, folder: str, delivery: Delivery = Delivery()) -> RawInputs:
+    """One day's delivery. Only the files whose names follow from its dates are opened."""
+    return RawInputs(
+        read_lines(spark, folder, delivery.series_file),
+        read_lines(spark, folder, f"*{delivery.price_file_suffix}"),
+        read_vendor_codes(spark, folder),
+        read_product_map(spark, folder),
+    )

@@ -1,28 +1,23 @@
-"""The stored Parquet tables, each a file or a folder called `<name>.parquet`."""
-
-from dataclasses import dataclass
+"""Parquet tables, each a file or a folder called `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strikebook.sources.schemas import TABLES, ddl
 
+_STREAM_BATCH_BYTES_PER_CORE = 256 * 2**20
 
-@dataclass(frozen=True)
-class Tables:
-    """The tables in one folder: `tables["deals"]` scans one by its declared schema."""
 
-    spark: SparkSession
-    folder: str
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the input tables, by its declared schema."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, batch_bytes_per_core: int = 256 * 2**20) -> DataFrame:
-        """The table as a stream of its files, in batches that the cluster's cores take in one wave or two."""
-        batch_bytes = batch_bytes_per_core * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes)
-        # A file stream rejects the path of a single file, but accepts a pattern that matches only that file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An input table as a stream of its files. A backlog is taken in batches sized to the cluster."""
+    batch_bytes = _STREAM_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes)
+    # A file stream rejects the path of a single file, but accepts a pattern that matches only that file.
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:

@@ -1,60 +1,59 @@
-"""Each query streams a folder's stored tables through one job and returns the table that it leaves behind."""
+"""Each query streams the input tables through one job and returns the table that the job leaves behind."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strikebook.margin.calls import Book
-from strikebook.sources.tables import Tables
+from strikebook.run import Run
+from strikebook.settings import Settings
 from strikebook.streaming import bars, cancels, limits, margin, market, positions, series
 from strikebook.streaming.runner import await_all
-from strikebook.workspace import scratch_folder
 
 
-def stream_margin_calls(spark: SparkSession, folder: str) -> DataFrame:
+def stream_margin_calls(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each counterpart's net margin after all deals have arrived."""
-    tables, output = Tables(spark, folder), scratch_folder(spark, "stream")
-    await_all(margin.start(replace(Book.from_tables(spark, folder), deals=tables.stream("deals")), output))
-    return margin.table(spark, output).read()
+    run = Run(spark, folder, settings)
+    await_all(margin.start(replace(run.book, deals=run.stream("deals")), run.output, settings.every))
+    return margin.table(spark, run.output).read()
 
 
-def stream_amended_positions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_amended_positions(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The open positions after the whole change feed has arrived."""
-    tables, output = Tables(spark, folder), scratch_folder(spark, "stream")
-    await_all(positions.start(tables["deals"], tables.stream("deal_events"), output))
-    return positions.table(spark, output).read()
+    run = Run(spark, folder, settings)
+    await_all(positions.start(run["deals"], run.stream("deal_events"), run.output, settings.every))
+    return positions.table(spark, run.output).read()
 
 
-def stream_market_data(spark: SparkSession, folder: str) -> DataFrame:
+def stream_market_data(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each equity's latest prices and volatility after all loads have arrived."""
-    tables, output = Tables(spark, folder), scratch_folder(spark, "stream")
-    await_all(market.start(tables.stream("closing_prices"), output))
-    return market.table(spark, output).read().drop("window")
+    run = Run(spark, folder, settings)
+    await_all(market.start(run.stream("closing_prices"), run.output, settings.valuation, settings.every))
+    return market.table(spark, run.output).read().drop("window")
 
 
-def stream_series_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_series_ingest(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The latest terms of every series after all files have arrived."""
-    tables, output = Tables(spark, folder), scratch_folder(spark, "stream")
-    await_all(series.start(tables.stream("series_lines"), output))
-    return series.table(spark, output).read()
+    run = Run(spark, folder, settings)
+    await_all(series.start(run.stream("series_lines"), run.output, settings.every))
+    return series.table(spark, run.output).read()
 
 
-def stream_premium_bars(spark: SparkSession, folder: str) -> DataFrame:
+def stream_premium_bars(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The hourly premium bars of every instrument after all deals have arrived."""
-    tables, output = Tables(spark, folder), scratch_folder(spark, "stream")
-    await_all(bars.start(tables.stream("deals"), output))
-    return bars.read(spark, output)
+    run = Run(spark, folder, settings)
+    await_all(bars.start(run.stream("deals"), run.output, settings.every))
+    return bars.read(spark, run.output)
 
 
-def stream_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
+def stream_limit_breaches(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The daily limit alerts after all deals have arrived."""
-    tables, output = Tables(spark, folder), scratch_folder(spark, "stream")
-    await_all(limits.start(tables.stream("deals"), tables["counterparts"], output))
-    return limits.table(spark, output).read()
+    run = Run(spark, folder, settings)
+    await_all(limits.start(run.stream("deals"), run["counterparts"], run.output, settings.every))
+    return limits.table(spark, run.output).read()
 
 
-def stream_quick_cancels(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quick_cancels(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The cancellations within 15 minutes of trading, after both feeds have arrived."""
-    tables, output = Tables(spark, folder), scratch_folder(spark, "stream")
-    await_all(cancels.start(tables.stream("deals"), tables.stream("deal_events"), output))
-    return cancels.read(spark, output)
+    run = Run(spark, folder, settings)
+    await_all(cancels.start(run.stream("deals"), run.stream("deal_events"), run.output, every=settings.every))
+    return cancels.read(spark, run.output)
