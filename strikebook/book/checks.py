@@ -11,6 +11,7 @@ from strikebook.functions.numeric import is_finite
 from strikebook.operators.joins import lookup
 from strikebook.sources import handover
 from strikebook.sources.schemas import TERMS, TICKET
+from strikebook.workspace import materialize
 
 
 def mismatched_terms(deals: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -30,9 +31,15 @@ def mismatched_terms(deals: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def double_bookings(deals: DataFrame) -> DataFrame:
-    """Every deal that repeats an earlier-booked one in parties, volume, instrument, premium and trade time."""
+    """Every deal that repeats an earlier-booked one in parties, volume, instrument, premium and trade time.
+
+    Few deals do. So their hashes are counted first, and only deals that share one are compared in full.
+    """
     # Inside a struct, null equals null and NaN equals NaN.
-    bookings = deals.select(F.struct(*TICKET, "premium", "traded_at").alias("looks"), "booked_at", "deal_id")
+    looks = F.struct(*TICKET, "premium", "traded_at")
+    hashed = deals.select(looks.alias("looks"), F.xxhash64(looks).alias("hash"), "booked_at", "deal_id")
+    shared = hashed.groupBy("hash").count().where("count > 1").select("hash")
+    bookings = materialize(lookup(hashed, shared, "hash", "left_semi"))
     repeated = (
         bookings.groupBy("looks")
         .agg(F.min(F.struct("booked_at", "deal_id")).alias("original"), F.count("*").alias("copies"))

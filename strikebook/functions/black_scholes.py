@@ -34,12 +34,16 @@ class Option:
         return f"({self.volatility} * sqrt({self.years}))"
 
     def scores(self) -> tuple[str, str]:
-        """z1 and z2; null where no time or no volatility is left."""
+        """z1 and z2; NaN where an input is missing, or no time or no volatility is left.
+
+        They are never null, which spares the normal distribution a null check at each of its terms. With those
+        checks, the code generated for two values is too long for the JVM to compile and runs many times slower.
+        """
         drift = f"ln(try_divide({self.spot}, {self.strike})) + double({self.rate}) * {self.years}"
         middle = f"try_divide({drift}, {self.deviation})"
         return (
-            f"{self.side} * ({middle} + {self.deviation} / 2)",
-            f"{self.side} * ({middle} - {self.deviation} / 2)",
+            f"coalesce({self.side} * ({middle} + 0.5D * {self.deviation}), double('NaN'))",
+            f"coalesce({self.side} * ({middle} - 0.5D * {self.deviation}), double('NaN'))",
         )
 
     def value(self, z1: str, z2: str, nan_at_the_money: bool) -> str:
@@ -56,7 +60,8 @@ class Option:
             WHEN {self.years} < 0 THEN double('NaN')
             WHEN {self.deviation} = 0 THEN
                 CASE WHEN {gap} = 0 THEN {at_the_money} WHEN {self.side} * {gap} < 0 THEN 0D ELSE abs({gap}) END
-            ELSE {self.side} * ({self.spot} * {normal_cdf_sql(z1)} - {self.discounted_strike} * {normal_cdf_sql(z2)})
+            WHEN {self.deviation} IS NOT NULL THEN
+                {self.side} * ({self.spot} * {normal_cdf_sql(z1)} - {self.discounted_strike} * {normal_cdf_sql(z2)})
         END"""
 
     def greeks(self, z1: str, z2: str) -> dict[str, str]:

@@ -7,15 +7,18 @@ from datetime import date, datetime, time, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strikebook.book.amendments import winning_events
+from strikebook.book.positions import contract_legs
+from strikebook.functions.arrays import array_of, on_each_day
 from strikebook.functions.dates import utc_date
 from strikebook.functions.formats import cents
 from strikebook.functions.numeric import is_finite, or_zero
-from strikebook.operators.joins import lookup
-from strikebook.book.amendments import winning_events
-from strikebook.margin.calls import Book, margin_legs, net_margins, position_change, side_by_side
+from strikebook.margin.calls import Book, net_margins, position_change, side_by_side
 from strikebook.market.volatility import daily_snapshots
+from strikebook.operators.joins import lookup
 from strikebook.pricing.values import standard_values, with_market
 from strikebook.sources.schemas import TICKET
+from strikebook.workspace import task_count
 
 EVENING_RUN = time(18, tzinfo=timezone.utc)
 
@@ -23,28 +26,31 @@ EVENING_RUN = time(18, tzinfo=timezone.utc)
 def daily_margin_calls(book: Book, days: Sequence[date]) -> DataFrame:
     """The margin calls of each weekday in `days`, from the closes dated and the deals traded by then.
 
-    An instrument's changes on all the days travel as one array, so the deals are read and joined only once,
-    and their daily amounts are netted in the task that unpacks them.
+    An instrument's changes on all the days travel as one array, and so do a counterpart's sums. The deals are
+    therefore read, joined and grouped once, however many days there are.
     """
     snapshots = daily_snapshots(book.closes, days, book.valuation.observations)
+    instruments = book.instruments.repartition(task_count(book.deals.sparkSession), "instrument_id")
     changes = (
-        standard_values(with_market(book.instruments, snapshots, book.valuation.rate))
+        standard_values(with_market(instruments, snapshots, book.valuation.rate))
         .where(is_finite("value_change"))
         .groupBy("instrument_id")
-        .agg(F.collect_list(F.struct("valuation_date", "value_change")).alias("changes"))
+        .agg(on_each_day("value_change", days).alias("changes"))
     )
     deals = book.deals.select(*TICKET, "lot_size", utc_date("traded_at").alias("trade_date"))
-    daily = (
-        lookup(deals.where(F.col("trade_date") <= max(days)), changes, "instrument_id")
-        .select(*deals.columns, F.inline("changes"))
-        .withColumn("position_change", position_change())
-        .where("trade_date <= valuation_date AND position_change IS NOT NULL")
-    )
+    held = contract_legs(lookup(deals.where(F.col("trade_date") <= max(days)), changes, "instrument_id"))
+
+    def net_margin_on(index: int, day: date) -> str:
+        amount = f"contracts * lot_size * changes[{index}]"
+        counted = f"trade_date <= DATE '{day}' AND abs({amount}) < double('Infinity')"
+        return f"struct(DATE '{day}' AS valuation_date, sum(IF({counted}, {amount}, NULL)) AS net_margin)"
+
     return (
-        margin_legs(daily)
-        .groupBy("valuation_date", "cpty_id")
-        .agg(F.sum("amount").alias("margin_call"))
-        .withColumn("margin_call", cents("margin_call"))
+        held.groupBy("cpty_id")
+        .agg(array_of(net_margin_on(index, day) for index, day in enumerate(days)).alias("by_day"))
+        .select("cpty_id", F.inline("by_day"))
+        .where("net_margin IS NOT NULL")
+        .select("valuation_date", "cpty_id", cents("net_margin").alias("margin_call"))
     )
 
 

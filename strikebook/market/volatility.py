@@ -47,8 +47,12 @@ def window_statistics(closes: DataFrame, valuation: Valuation = Valuation()) ->
 
 
 def market_snapshot(closes: DataFrame, valuation: Valuation = Valuation()) -> DataFrame:
-    """The window statistics of the equities that have a close on both valuation days."""
-    return window_statistics(closes, valuation).where("price_today IS NOT NULL AND price_yesterday IS NOT NULL")
+    """The window statistics of the equities that have a close on both valuation days, and those two dates."""
+    return (
+        window_statistics(closes, valuation)
+        .where("price_today IS NOT NULL AND price_yesterday IS NOT NULL")
+        .withColumns({"valuation_date": F.lit(valuation.today), "previous_date": F.lit(valuation.yesterday)})
+    )
 
 
 def rolling_statistics(closes: DataFrame, observations: int = Valuation.observations) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strikebook.functions.numeric import or_zero
@@ -18,21 +18,31 @@ def _broadcast_budget(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def _content_bytes(name: str, kind: str) -> Column | None:
+    """What a value of varying width takes beyond its field; None for a type that isn't measured."""
+    if kind == "string":
+        return F.octet_length(name)
+    if kind in (f"array<{element}>" for element in _FIXED_WIDTH_TYPES):
+        return (F.array_size(name) + 1) * _BYTES_PER_FIELD
+    return None
+
+
 def fits_broadcast(frame: DataFrame, bound: DataFrame | int) -> bool:
     """Whether `frame` is provably within the session's broadcast threshold, without computing it.
 
-    `bound` is either a number of rows that `frame` cannot exceed, or the table from which it takes at
-    most one row each, text columns included. A column of unknown width leaves the size unproven.
+    `bound` is either a number of rows that `frame` cannot exceed, or a table that is cheap to scan and from
+    whose rows it takes at most one each. Text and arrays are measured in that table, under the same name.
+    Any other column of varying width leaves the size unproven.
     """
-    wide = [name for name, kind in frame.dtypes if kind not in _FIXED_WIDTH_TYPES]
+    wide = {(name, kind): _content_bytes(name, kind) for name, kind in frame.dtypes if kind not in _FIXED_WIDTH_TYPES}
     row_bytes = _BYTES_PER_FIELD * (len(frame.columns) + 1)
     budget = _broadcast_budget(frame.sparkSession)
     if isinstance(bound, int):
         return not wide and bound * row_bytes <= budget
-    if budget < 0 or any((name, "string") not in bound.dtypes for name in wide):
+    if budget < 0 or any(size is None or field not in bound.dtypes for field, size in wide.items()):
         return False
-    rows, *text_bytes = bound.agg(F.count("*"), *(or_zero(F.sum(F.octet_length(n))) for n in wide)).first()
-    return rows * row_bytes + sum(text_bytes) <= budget
+    rows, *contents = bound.agg(F.count("*"), *(or_zero(F.sum(size)) for size in wide.values())).first()
+    return rows * row_bytes + sum(contents) <= budget
 
 
 def lookup(

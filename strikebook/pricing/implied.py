@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strikebook.functions.black_scholes import Option
 from strikebook.functions.numeric import is_positive, varies
-from strikebook.functions.vectorized import option_value, to_lists, to_matrix, to_numpy
+from strikebook.functions.vectorized import normal_pdf, option_value, to_lists, to_matrix, to_numpy
 from strikebook.operators.projection import computed_once
 from strikebook.pricing.premiums import unexpired_trades, with_spot
 from strikebook.settings import Valuation
@@ -39,7 +39,7 @@ def _solve_volatility(*columns: pa.Array) -> pa.Array:
         current, deviation = guess[rows], guess[rows] * root_time[rows]
         excess = option_value(side[rows], spot[rows], strike[rows], deviation) - premium[rows]
         low[rows], high[rows] = np.where(excess < 0, current, low[rows]), np.where(excess < 0, high[rows], current)
-        density = np.exp(-0.5 * (moneyness[rows] / deviation + deviation / 2) ** 2) / np.sqrt(2 * np.pi)
+        density = normal_pdf(moneyness[rows] / deviation + deviation / 2)
         with np.errstate(all="ignore"):
             newton = current - excess / (spot[rows] * density * root_time[rows])
         trusted = (newton >= low[rows]) & (newton <= high[rows]) & (step < _NEWTON_STEPS)

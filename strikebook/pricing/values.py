@@ -47,9 +47,7 @@ def with_market(instruments: DataFrame, snapshots: DataFrame, rate: float) -> Da
 
 def quotes(instruments: DataFrame, closes: DataFrame, valuation: Valuation = Valuation()) -> DataFrame:
     """All inputs of the option formula, for every instrument whose underlying is priced on both days."""
-    days = {"valuation_date": F.lit(valuation.today), "previous_date": F.lit(valuation.yesterday)}
-    snapshot = market_snapshot(closes, valuation).withColumns(days)
-    return with_market(instruments, snapshot, valuation.rate)
+    return with_market(instruments, market_snapshot(closes, valuation), valuation.rate)
 
 
 def _with_change(values: DataFrame) -> DataFrame:

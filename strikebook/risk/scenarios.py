@@ -1,20 +1,17 @@
-"""Full revaluation of portfolios under many scenarios.
-
-Each instrument is revalued once, into an array with one loss per scenario. Positions pick up that array in
-a single join and are summed column by column, so there is never a row per position and scenario.
-"""
+"""What open positions lose if prices and volatilities shift, a little or a lot."""
 
 from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikebook.book.positions import open_positions
+from strikebook.functions.arrays import sum_arrays
 from strikebook.functions.numeric import is_positive
-from strikebook.functions.vectorized import in_blocks, option_value, to_lists, to_matrix, to_numpy
+from strikebook.functions.vectorized import in_blocks, option_value, to_lists, to_numpy
 from strikebook.margin.calls import Book
 from strikebook.operators.joins import lookup
 from strikebook.pricing.values import CORRECTED_TODAY, live, with_greeks
@@ -22,56 +19,48 @@ from strikebook.workspace import task_count
 
 SPOT_SHOCKS = (0.85, 0.9, 0.95, 1.0, 1.05, 1.1, 1.15)
 VOLATILITY_SHOCKS = (0.75, 1.0, 1.25)
+# Each scenario is a factor on every spot price and a factor on every volatility.
+MARGIN_SCENARIOS = tuple(product(SPOT_SHOCKS, VOLATILITY_SHOCKS))
 
 
-def contract_losses(quotes: DataFrame, spot_factors: Column, volatility_factors: Sequence[float] = (1.0,)) -> DataFrame:
-    """Add `losses` to the live quotes with a lot size: what one contract loses in each scenario.
-
-    `spot_factors` is an array column, equally long in every row. `volatility_factors` is as long as that,
-    or a single factor for all scenarios.
-    """
-    stretch = np.array(volatility_factors)
+def contract_losses(quotes: DataFrame, scenarios: Sequence[tuple[float, float]]) -> DataFrame:
+    """Per live instrument with a lot size, its underlying and the `losses` of one contract in each scenario."""
+    spot_factors, volatility_factors = np.array(scenarios).T
 
-    def revalue(factors, lot_size, side, spot, strike, deviation):
-        shocked = option_value(side, spot * factors, strike, deviation * stretch)
+    def revalue(lot_size, side, spot, strike, deviation):
+        shocked = option_value(side, spot * spot_factors, strike, deviation * volatility_factors)
         return lot_size * (option_value(side, spot, strike, deviation) - shocked)
 
     @F.arrow_udf("array<double>")
-    def losses(factors: pa.Array, *terms: pa.Array) -> pa.Array:
-        return to_lists(in_blocks(revalue, to_matrix(factors), *(term[:, None] for term in to_numpy(*terms))))
+    def losses(*terms: pa.Array) -> pa.Array:
+        return to_lists(in_blocks(revalue, *(term[:, None] for term in to_numpy(*terms)), rows=1024))
 
     option = CORRECTED_TODAY
     terms = map(F.expr, ["lot_size", option.side, option.spot, option.discounted_strike, option.deviation])
-    held = live(quotes).where(is_positive("lot_size")).repartition(task_count(quotes.sparkSession), "instrument_id")
-    return held.withColumn("losses", losses(spot_factors, *terms))
-
-
-def summed_losses(scenarios: int, weight: str = "net_volume") -> Column:
-    """Aggregate: the element-wise sum of the `losses` arrays, each multiplied by `weight`."""
-    sums = (f"sum({weight} * losses[{index}])" for index in range(scenarios))
-    return F.expr(f"array({', '.join(sums)})").alias("losses")
+    return (
+        live(quotes)
+        .where(is_positive("lot_size"))
+        .repartition(task_count(quotes.sparkSession), "instrument_id")
+        .select("instrument_id", "underlying", losses(*terms).alias("losses"))
+    )
 
 
-def stress_margin(
-    book: Book, spot_shocks: Sequence[float] = SPOT_SHOCKS, volatility_shocks: Sequence[float] = VOLATILITY_SHOCKS
-) -> DataFrame:
+def stress_margin(book: Book, scenarios: Sequence[tuple[float, float]] = MARGIN_SCENARIOS) -> DataFrame:
     """Each counterpart's worst loss on a grid of price and volatility shocks.
 
     `initial_margin` lets every underlying take its own worst scenario; `joint_loss` applies one to them all.
+    Each instrument is revalued once, and positions pick up its losses as one array.
     """
-    spot_factors, volatility_factors = zip(*product(spot_shocks, volatility_shocks))
-    losses = contract_losses(book.quotes, F.lit(list(spot_factors)), volatility_factors)
     return (
-        lookup(open_positions(book.deals), losses.select("instrument_id", "underlying", "losses"), "instrument_id")
+        lookup(open_positions(book.deals), contract_losses(book.quotes, scenarios), "instrument_id")
         .groupBy("cpty_id", "underlying")
-        .agg(summed_losses(len(spot_factors)))
+        .agg(sum_arrays("losses", len(scenarios), weight="net_volume").alias("losses"))
         .groupBy("cpty_id")
         .agg(
             F.count("*").alias("underlying_count"),
             F.expr("sum(greatest(array_max(losses), 0))").alias("initial_margin"),
-            summed_losses(len(spot_factors), weight="1"),
+            F.greatest(F.array_max(sum_arrays("losses", len(scenarios))), F.lit(0.0)).alias("joint_loss"),
         )
-        .selectExpr("cpty_id", "underlying_count", "initial_margin", "greatest(array_max(losses), 0) AS joint_loss")
     )
 
 

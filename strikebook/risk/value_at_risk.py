@@ -5,17 +5,16 @@ from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikebook.book.positions import contract_legs, open_positions
+from strikebook.functions.arrays import array_of
 from strikebook.functions.dates import utc_date
 from strikebook.margin.calls import Book
-from strikebook.market.closes import calendar, return_vectors, returns
-from strikebook.market.volatility import daily_snapshots
-from strikebook.operators.joins import lookup
-from strikebook.pricing.values import quotes, with_market
-from strikebook.risk.scenarios import contract_losses, summed_losses
+from strikebook.market.closes import calendar, returns
+from strikebook.market.volatility import daily_snapshots, market_snapshot
+from strikebook.risk.replay import replayed_losses
 from strikebook.settings import weekday_after
 from strikebook.workspace import materialize
 
@@ -23,26 +22,17 @@ from strikebook.workspace import materialize
 _SCENARIOS_PER_TAIL_LOSS = 20
 
 
-def _with_moves(quoted: DataFrame, history: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Add `moves`: the factor by which the underlying moved on each of `dates`, 1 where it has no return."""
-    moves = return_vectors(history, dates).selectExpr(
-        "equity AS underlying", "transform(returns, r -> exp(coalesce(r, 0))) AS moves"
-    )
-    return lookup(quoted, moves, "underlying")
-
-
 def historical_var(book: Book, scenarios: int = 100) -> DataFrame:
     """Value at risk, expected shortfall and worst loss if the market repeated one of its last `scenarios` days."""
-    closes = materialize(book.closes)
+    today, closes = book.valuation.today, materialize(book.closes)
     history = returns(closes)
-    dates = calendar(history)[-scenarios:] or [book.valuation.today]
+    dates = calendar(history)[-scenarios:] or [today]
     tail = math.ceil(len(dates) / _SCENARIOS_PER_TAIL_LOSS)
 
-    losses = contract_losses(_with_moves(quotes(book.instruments, closes, book.valuation), history, dates), F.col("moves"))
+    holdings = open_positions(book.deals).select("cpty_id", "instrument_id", F.array("net_volume").alias("volumes"))
+    snapshot = market_snapshot(closes, book.valuation)
     return (
-        lookup(open_positions(book.deals), losses.select("instrument_id", "losses"), "instrument_id")
-        .groupBy("cpty_id")
-        .agg(F.count("*").alias("position_count"), summed_losses(len(dates)))
+        replayed_losses(holdings, book.instruments, snapshot, history, {today: dates}, book.valuation.rate)
         .withColumn("worst", F.slice(F.sort_array("losses", asc=False), 1, tail))
         .selectExpr(
             "cpty_id",
@@ -54,20 +44,11 @@ def historical_var(book: Book, scenarios: int = 100) -> DataFrame:
     )
 
 
-def _daily_positions(deals: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The open positions at the end of each of `days`, from one aggregation over the deals."""
-    by_day = ", ".join(f"struct(DATE '{day}', sum(IF(trade_date <= DATE '{day}', contracts, 0)))" for day in days)
-    return (
-        contract_legs(deals.withColumn("trade_date", utc_date("traded_at")))
-        .groupBy("cpty_id", "instrument_id")
-        .agg(F.expr(f"array({by_day})").alias("by_day"))
-        .selectExpr("cpty_id", "instrument_id", "inline(by_day) AS (valuation_date, net_volume)")
-        .where("net_volume != 0")
-    )
-
-
-def _by_valuation_date(values: dict[date, int]) -> Column:
-    return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))[F.col("valuation_date")]
+def _daily_holdings(deals: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each position's net `volumes` at the end of each of `days`, from one aggregation over the deals."""
+    traded = deals.withColumn("trade_date", utc_date("traded_at")).where(F.col("trade_date") <= max(days))
+    volumes = array_of(f"sum(IF(trade_date <= DATE '{day}', contracts, 0))" for day in days)
+    return contract_legs(traded).groupBy("cpty_id", "instrument_id").agg(volumes.alias("volumes"))
 
 
 def backtest(book: Book, days: Sequence[date], scenarios: int = 100, allowance: float = 0.01) -> DataFrame:
@@ -75,30 +56,20 @@ def backtest(book: Book, days: Sequence[date], scenarios: int = 100, allowance:
 
     All days run together. The actual move is one more scenario, put in front of the historical ones.
     """
+    if not days:
+        raise ValueError("there is no day to test")
     closes = materialize(book.closes)
     history = returns(closes)
     past = calendar(history)
-    past = past[max(0, bisect_right(past, min(days)) - scenarios) : bisect_right(past, max(days))]
-    ends = {day: bisect_right(past, day) for day in days}
-    count = _by_valuation_date({day: min(end, scenarios) for day, end in ends.items()})
-    width = min(len(past), scenarios)
+    replayed = {day: [weekday_after(day), *past[: bisect_right(past, day)][-scenarios:]] for day in days}
 
+    holdings = _daily_holdings(book.deals, days)
     snapshots = daily_snapshots(closes, days, book.valuation.observations)
-    quoted = _with_moves(
-        with_market(book.instruments, snapshots, book.valuation.rate), history, [*past, *map(weekday_after, days)]
-    )
-    actual = F.col("moves")[_by_valuation_date({day: len(past) + index for index, day in enumerate(days)})]
-    # A day with less history than the others is revalued on later dates too, but those are cut off below.
-    historical = F.slice("moves", _by_valuation_date(ends) - count + 1, width)
-    losses = contract_losses(quoted, F.concat(F.array(actual), historical))
-
-    key = ["instrument_id", "valuation_date"]
-    tail = F.ceil(count / _SCENARIOS_PER_TAIL_LOSS).cast("int")
-    value_at_risk = F.element_at(F.sort_array(F.slice("losses", 2, count), asc=False), tail)
+    historical = F.expr("slice(losses, 2, size(losses))")
+    tail = F.ceil(F.size(historical) / _SCENARIOS_PER_TAIL_LOSS).cast("int")
+    value_at_risk = F.element_at(F.sort_array(historical), -tail)
     return (
-        lookup(_daily_positions(book.deals, days), losses.select(*key, "losses"), key)
-        .groupBy("cpty_id", "valuation_date")
-        .agg(summed_losses(width + 1))
+        replayed_losses(holdings, book.instruments, snapshots, history, replayed, book.valuation.rate)
         .select("cpty_id", (F.col("losses")[0] - value_at_risk).alias("excess"))
         .groupBy("cpty_id")
         .agg(

@@ -17,7 +17,8 @@ _COMPACT_DATE = "(?!0000)[0-9]{8}"
 _DASHED_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 _SERIES_FILE_NAME = rf"\Act({_COMPACT_DATE})\.txt\z"
-_PRICE_FILE_NAME = rf"(?s)\A(.+)-{_DASHED_DATE}-({_DASHED_DATE})\.csv\z"
+_PRICE_FILE_ENDING = rf"\A-{_DASHED_DATE}-{_DASHED_DATE}\.csv\z"
+_PRICE_FILE_ENDING_LENGTH = len("-yyyy-mm-dd-yyyy-mm-dd.csv")
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class LineLayout:
         """Add the typed fields and `well_formed`, which always depends on all of them."""
         line = F.col("line_text")
         split = computed_once(lines, _fields=F.when(line.rlike(self._pattern()), F.split(line, self.separator)))
-        texts = {name: f"_fields[{index}]" for index, name in enumerate(self.fields)}
+        texts = {name: f"get(_fields, {index})" for index, name in enumerate(self.fields)}
         typed = split.selectExpr("*", *(f"{self._typed(texts[n], self.fields[n])} AS {n}" for n in self.columns))
         # The pattern cannot see integers that overflow or days that don't exist, but their casts can.
         in_range = [
@@ -111,7 +112,7 @@ def series_file_date() -> Column:
 
 def price_file_end() -> Column:
     """The last date in a file name of the form `<equity>-<first date>-<last date>.csv`, as text."""
-    return F.regexp_extract("file_name", _PRICE_FILE_NAME, 2)
+    return F.substring("file_name", -len("yyyy-mm-dd.csv"), len("yyyy-mm-dd"))
 
 
 def is_series_record() -> Column:
@@ -133,7 +134,9 @@ def check_series(lines: DataFrame) -> DataFrame:
 
 def check_prices(lines: DataFrame) -> DataFrame:
     """Every line of the price files, with the equity from its file name, its typed fields and `well_formed`."""
-    named = computed_once(lines, equity=F.regexp_extract("file_name", _PRICE_FILE_NAME, 1))
+    equity = F.left("file_name", F.length("file_name") - _PRICE_FILE_ENDING_LENGTH)
+    ending = F.right("file_name", F.lit(_PRICE_FILE_ENDING_LENGTH))
+    named = computed_once(lines, equity=F.when(ending.rlike(_PRICE_FILE_ENDING), equity).otherwise(""))
     well_formed = F.col("well_formed") & F.col("price_date").isNotNull() & (F.col("equity") != "")
     return PRICE_LAYOUT.parse(named).withColumn("well_formed", well_formed)
 

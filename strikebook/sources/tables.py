@@ -2,14 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strikebook.sources.schemas import TABLES, ddl
+from strikebook.sources.schemas import TABLES, TEXT_LINES, ddl
 
 _STREAM_BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the input tables, by its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")
+    table = spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")
+    # Text lines compress so well that a single split can hold millions of them to parse.
+    return _on_all_cores(table, "line_id") if TABLES[name] == TEXT_LINES else table
+
+
+def _on_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
+    """Deal out the rows of a scan that would leave half of the cores idle. A larger one isn't moved."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores, unique_key)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
