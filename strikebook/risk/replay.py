@@ -79,7 +79,7 @@ def _sliced_with_markets(positions: DataFrame, markets: DataFrame) -> DataFrame:
 
     # A broadcast keeps the slices as they are, so the markets' arrays can be added after the shuffle.
     if fits_broadcast(markets, markets):
-        return sliced(positions).join(F.broadcast(markets), "underlying")
+        return sliced(positions).join(F.broadcast(markets), "underlying").sortWithinPartitions("cpty_id")
     return sliced(lookup(positions, markets, "underlying"))
 
 
@@ -106,7 +106,8 @@ def _sum_losses(
             volatilities[held, index] * np.sqrt(years[held]),
         )
         losses = in_blocks(_losses, moves[held].take(replayed, axis=1), *(term[:, None] for term in terms))
-        holders, starts, counts = np.unique(holder[held], return_index=True, return_counts=True)
+        starts = np.flatnonzero(np.r_[True, holder[held][1:] != holder[held][:-1]])
+        holders, counts = holder[held][starts], np.diff(np.r_[starts, len(held)])
         yield pa.record_batch(
             {
                 "cpty_id": holders,
