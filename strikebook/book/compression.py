@@ -3,27 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikebook.operators.ordering import running_max, running_sum
 from strikebook.book.positions import open_positions
+from strikebook.operators.ordering import WholeGroups, per_group
 
 
 def compress(deals: DataFrame) -> DataFrame:
-    """A book with the same net positions and, per instrument, fewer deals than it has holders.
+    """A book with the same net positions and, per instrument, fewer deals than it has holders."""
+    return per_group(deals, ["instrument_id"], _pair_off)
 
-    An instrument's long positions are laid end to end in order of counterpart, and so are its short ones.
+
+def _pair_off(deals: DataFrame, instruments: WholeGroups) -> DataFrame:
+    """An instrument's long positions are laid end to end in order of counterpart, and so are its short ones.
     Both rows are equally long, and each stretch where one long position lies over one short one is a deal.
     """
-    positions = open_positions(deals).selectExpr("instrument_id", "net_volume > 0 AS is_long", "cpty_id", "abs(net_volume) AS size")
-    laid_out = running_sum(positions, ["instrument_id", "is_long"], ["cpty_id"], end="size").select(
-        "instrument_id", "is_long", (F.col("end") - F.col("size")).alias("start"), F.struct("end", "cpty_id").alias("holder")
+    laid_out = instruments.running_sum(
+        open_positions(deals),
+        ["cpty_id"],
+        long_end=F.expr("greatest(net_volume, 0)"),
+        short_end=F.expr("greatest(-net_volume, 0)"),
+    ).selectExpr(
+        "instrument_id",
+        "net_volume > 0 AS is_long",
+        "IF(net_volume > 0, long_end, short_end) - abs(net_volume) AS start",
+        "struct(IF(net_volume > 0, long_end, short_end) AS end, cpty_id) AS holder",
     )
     # A stretch begins wherever a position does, and belongs to the last long and short positions begun.
-    stretches = running_max(
+    stretches = instruments.running_max(
         laid_out,
-        ["instrument_id"],
         ["start", "is_long"],
-        buyer=F.when(F.col("is_long"), F.col("holder")),
-        seller=F.when(~F.col("is_long"), F.col("holder")),
+        buyer=F.expr("IF(is_long, holder, NULL)"),
+        seller=F.expr("IF(is_long, NULL, holder)"),
     )
     return stretches.where("buyer.end > start AND seller.end > start").selectExpr(
         "instrument_id",

@@ -3,36 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strikebook.book.positions import BUYS, SELLS, legs
 from strikebook.functions.numeric import is_finite, is_positive
 from strikebook.operators.joins import lookup
-from strikebook.operators.ordering import running_sum
-from strikebook.book.positions import legs
+from strikebook.operators.ordering import WholeGroups, per_group
 
-_POSITION = ["cpty_id", "instrument_id"]
+_POSITION = ["instrument_id", "cpty_id"]
 
 
 def realised_profit(deals: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Per counterpart and instrument: the contracts matched, the profit on them, and what stays open.
+    """Per counterpart and instrument: the contracts matched, the profit on them, and what stays open."""
+    trades = legs(deals.where(F.expr("buyer_id != seller_id AND volume > 0") & is_finite("premium")))
+    trades = trades.select(*_POSITION, "side", "traded_at", "deal_id", "volume", "premium")
+    lots = instruments.where(is_positive("lot_size")).select("instrument_id", "lot_size")
+    return lookup(per_group(trades, _POSITION, _match), lots, "instrument_id", bound=instruments).selectExpr(
+        "cpty_id",
+        "instrument_id",
+        "matched_volume",
+        "profit_per_share * lot_size AS realised_profit",
+        "open_volume",
+        "open_premium",
+    )
+
 
-    Contracts are never paired one by one. All of the smaller side is matched, and so are as many of the
-    larger side's oldest contracts; a running count tells how many of each deal's contracts are among those.
+def _match(trades: DataFrame, positions: WholeGroups) -> DataFrame:
+    """Contracts are never paired one by one. The nth one bought is matched if n or more were ever sold, and the
+    other way round, so a running count tells how many of each deal's contracts are left over.
     """
-    trades = legs(deals.where(F.expr("buyer_id != seller_id AND volume > 0") & is_finite("premium"))).select(
-        *_POSITION, "side", "traded_at", "deal_id", "volume", "premium"
-    )
-    counted = running_sum(trades, [*_POSITION, "side"], ["traded_at", "deal_id"], counted="volume")
-    totals = trades.groupBy(*_POSITION).agg(F.expr("(sum(volume) - abs(sum(side * volume))) div 2").alias("matched_volume"))
-    positions = (
-        lookup(counted, totals, _POSITION)
-        .withColumn("unmatched", F.expr("least(volume, greatest(counted - matched_volume, 0))"))
-        .groupBy(*_POSITION, "matched_volume")
+    bought, sold = (F.expr(f"IF(side = {side}, volume, 0)") for side in (BUYS, SELLS))
+    counted = positions.running_sum(trades, ["traded_at", "deal_id"], bought=bought, sold=sold)
+    surplus = f"IF(side = {BUYS}, bought - ever_sold, sold - ever_bought)"
+    return (
+        positions.total(counted, ever_bought=bought, ever_sold=sold)
+        .withColumn("unmatched", F.expr(f"least(volume, greatest({surplus}, 0))"))
+        .groupBy(*_POSITION)
         .agg(
+            F.expr("sum(volume - unmatched) div 2").alias("matched_volume"),
             F.expr("sum(-side * (volume - unmatched) * premium)").alias("profit_per_share"),
             F.expr("sum(side * unmatched)").alias("open_volume"),
             F.expr("try_divide(sum(unmatched * premium), sum(unmatched))").alias("open_premium"),
         )
     )
-    lots = instruments.where(is_positive("lot_size")).select("instrument_id", "lot_size")
-    return lookup(positions, lots, "instrument_id", bound=instruments).selectExpr(
-        *_POSITION, "matched_volume", "profit_per_share * lot_size AS realised_profit", "open_volume", "open_premium"
-    )

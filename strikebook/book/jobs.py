@@ -12,6 +12,7 @@ from strikebook.sources import handover
 from strikebook.sources.schemas import TICKET
 from strikebook.sources.tables import write_table
 from strikebook.sources.versioned import VersionedTable
+from strikebook.workspace import materialize
 
 
 def sample_deals(instruments: DataFrame, output: str, sampling: Sampling = Sampling()) -> JobResult:
@@ -55,10 +56,10 @@ def apply_deal_events(opening: DataFrame, events: DataFrame, output: str) -> Job
 
 def compress_deals(deals: DataFrame, output: str) -> JobResult:
     """Write the table `compressed_deals`, but only after proving that it changes nobody's position."""
-    replacement = compression.compress(deals)
-    difference = position_differences(deals, replacement).first()
-    if difference:
-        raise RuntimeError(f"compression would change a position: {difference}")
+    replacement = materialize(compression.compress(deals))
+    differences = position_differences(deals, replacement).count()
+    if differences:
+        raise RuntimeError(f"compression would change a position, {differences} in all")
     rows = write_table(replacement, output, "compressed_deals")
     return finish("compress deals", rows, deals_after=rows.count())
 

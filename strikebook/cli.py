@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print (default: 20)")
     data.add_argument("--recompute", action="store_true", help="redo the work that an earlier run has finished")
     data.add_argument("--every", metavar="INTERVAL", help="keep a stream running, such as '1 minute'")
+    data.add_argument("--longest-delay", metavar="INTERVAL", help="the most that a feed lags (default: no limit)")
 
     days = parser.add_argument_group("dates, written yyyy-mm-dd")
     day = {"type": date.fromisoformat, "metavar": "DATE"}
@@ -78,6 +79,7 @@ def _settings(options: argparse.Namespace) -> Settings:
         first_day=options.first_day,
         training_end=options.training_end,
         every=options.every,
+        longest_delay=options.longest_delay,
     )
 
 

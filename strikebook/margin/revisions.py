@@ -18,7 +18,7 @@ from strikebook.market.volatility import daily_snapshots
 from strikebook.operators.joins import lookup
 from strikebook.pricing.values import standard_values, with_market
 from strikebook.sources.schemas import TICKET
-from strikebook.workspace import task_count
+from strikebook.workspace import spread
 
 EVENING_RUN = time(18, tzinfo=timezone.utc)
 
@@ -30,7 +30,7 @@ def daily_margin_calls(book: Book, days: Sequence[date]) -> DataFrame:
     therefore read, joined and grouped once, however many days there are.
     """
     snapshots = daily_snapshots(book.closes, days, book.valuation.observations)
-    instruments = book.instruments.repartition(task_count(book.deals.sparkSession), "instrument_id")
+    instruments = spread(book.instruments, "instrument_id")
     changes = (
         standard_values(with_market(instruments, snapshots, book.valuation.rate))
         .where(is_finite("value_change"))

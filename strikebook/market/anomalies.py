@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strikebook.functions.numeric import fails
 from strikebook.market.closes import CLOSE_KEY, by_date, returns, with_returns
+from strikebook.workspace import spread
 
 # New shares per old share in the customary splits. Their reciprocals are the reverse splits.
 SPLIT_RATIOS = (1.5, 2.0, 2.5, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 10.0, 15.0, 20.0, 25.0, 50.0, 100.0)
@@ -69,7 +70,7 @@ def split_adjusted_closes(closes: DataFrame, deviations: float = 4.0) -> DataFra
     # For normal returns the mean absolute move is 0.8 standard deviations. Split-sized moves aren't noise.
     noise = F.avg(F.when(size < math.log(SPLIT_RATIOS[0]) / 2, size)).over(nearby) / 0.8
     nearest = F.least(*(F.struct(F.abs(size - math.log(r)).alias("miss"), F.lit(r).alias("ratio")) for r in SPLIT_RATIOS))
-    measured = with_returns(closes).withColumns(
+    measured = with_returns(spread(closes, "equity")).withColumns(
         {
             "tolerance": F.greatest(noise * deviations, F.lit(0.01)),
             "shift": F.ln(_median_of_closes(0, 1, 2) / _median_of_closes(-3, -2, -1)),

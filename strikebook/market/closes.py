@@ -4,13 +4,11 @@ Loads are reduced to closes by an aggregation. After that an equity has at most
 window over one equity is bounded by the calendar however often its prices were loaded.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from strikebook.functions.dates import date_array
 from strikebook.functions.numeric import is_positive
 from strikebook.operators.ranking import latest, top
 from strikebook.settings import Valuation
@@ -83,12 +81,6 @@ def filled_closes(closes: DataFrame) -> DataFrame:
     )
 
 
-def return_vectors(returns: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Per equity with a return on any of `dates`, the array `returns` in their order, null where it has none."""
-    wanted = date_array(dates)
-    by_day = (
-        returns.where(F.array_contains(wanted, F.col("price_date")))
-        .groupBy("equity")
-        .agg(F.map_from_entries(F.collect_list(F.struct("price_date", "log_return"))).alias("by_day"))
-    )
-    return by_day.select("equity", F.transform(wanted, lambda day: F.col("by_day")[day]).alias("returns"))
+def return_histories(returns: DataFrame) -> DataFrame:
+    """One row per equity, whose `history` lists its (price_date, log_return) pairs in no particular order."""
+    return returns.groupBy("equity").agg(F.collect_list(F.struct("price_date", "log_return")).alias("history"))

@@ -1,10 +1,18 @@
 """How equities move with the market and with each other."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikebook.functions.numeric import varies
+from strikebook.functions.vectorized import in_blocks, on_dates
+from strikebook.market.closes import return_histories
 from strikebook.operators.ranking import top
+from strikebook.workspace import materialize
 
 # A mean of many returns depends in its last bits on the order of summing, which is not variation.
 _MEAN_NOISE = 1e-14
@@ -33,10 +41,29 @@ def market_betas(returns: DataFrame, fewest_returns: int = 20) -> DataFrame:
     )
 
 
+def _paired_correlations(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The correlation and the number of common dates of each row of `own` with each row of `others`.
+
+    NaN marks a missing return, and in the result a pair of which one side doesn't vary on the common dates.
+    """
+    common = ~np.isnan(own)[:, None] & ~np.isnan(others)
+    days, first = common.sum(axis=2), common.argmax(axis=2, keepdims=True)
+    # Measured from its first common return, a side that never varies is exactly zero throughout.
+    x, y = (np.where(common, side - np.take_along_axis(side, first, 2), 0) for side in (own[:, None], others[None]))
+    sum_x, sum_y = x.sum(axis=2), y.sum(axis=2)
+    xy, xx, yy = (np.einsum("ijk,ijk->ij", a, b) * days for a, b in ((x, y), (x, x), (y, y)))
+    with np.errstate(all="ignore"):
+        return np.stack([(xy - sum_x * sum_y) / np.sqrt((xx - sum_x**2) * (yy - sum_y**2)), days], axis=2)
+
+
 def proxy_hedges(
     returns: DataFrame, deals: DataFrame, candidates: int = 50, best: int = 3, fewest_days: int = 30
 ) -> DataFrame:
-    """For every equity, the `best` of the most traded underlyings by correlation of returns."""
+    """For every equity, the `best` of the most traded underlyings by correlation of returns.
+
+    The candidates' returns, at most `candidates` numbers per date, go to every task as one matrix. Each equity
+    is then compared with them where it lies, and no pair of returns is ever a row.
+    """
     most_traded = (
         deals.where("underlying IS NOT NULL")
         .groupBy(F.col("underlying").alias("equity"))
@@ -44,16 +71,20 @@ def proxy_hedges(
         .orderBy(F.desc("count"), "equity")
         .limit(candidates)
     )
-    proxies = returns.join(F.broadcast(most_traded), "equity").selectExpr(
-        "price_date", "equity AS proxy", "log_return AS proxy_return"
-    )
-    pairs = (
-        # At most `candidates` rows per date. Returns stay partitioned by equity, so pairs are never shuffled.
-        returns.join(F.broadcast(proxies), "price_date")
-        .where("equity != proxy")
-        .groupBy("equity", "proxy")
-        .agg(_correlation("log_return", "proxy_return").alias("correlation"), F.count("*").alias("common_days"))
-        .where(F.col("correlation").isNotNull() & (F.col("common_days") >= fewest_days))
-    )
-    ranked = top(pairs, ["equity"], [F.round("correlation", 9).desc(), "proxy"], best)
+    histories = materialize(return_histories(returns))
+    proxies = histories.join(F.broadcast(most_traded), "equity", "left_semi").toArrow()
+    names, proxy_histories = (proxies[name].combine_chunks() for name in ("equity", "history"))
+    dates = proxy_histories.flatten().field("price_date").unique().sort().to_pylist()
+    correlate = partial(_paired_correlations, others=on_dates(proxy_histories, "log_return", dates))
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches if dates else ():
+            found = in_blocks(correlate, on_dates(batch["history"], "log_return", dates), rows=4)
+            correlation, days = found[..., 0], found[..., 1].astype(np.int64)
+            own, proxy = np.nonzero(np.isfinite(correlation) & (days >= fewest_days))
+            columns = [batch["equity"].take(own), names.take(proxy), correlation[own, proxy], days[own, proxy]]
+            yield pa.record_batch(columns, names=["equity", "proxy", "correlation", "common_days"])
+
+    pairs = histories.mapInArrow(pair_up, "equity string, proxy string, correlation double, common_days bigint")
+    ranked = top(pairs.where("equity != proxy"), ["equity"], [F.round("correlation", 9).desc(), "proxy"], best)
     return ranked.select("equity", "place", "proxy", "correlation", "common_days")

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikebook.functions.dates import previous_weekday
+from strikebook.functions.moments import moments_sql, pooled_squares_sql
 from strikebook.functions.numeric import or_zero, varies
 from strikebook.market.closes import CLOSE_KEY, by_date, newest_closes, returns, with_returns
 from strikebook.settings import TRADING_DAYS_PER_YEAR, Valuation
+from strikebook.workspace import spread
 
 _ANNUALISE = math.sqrt(TRADING_DAYS_PER_YEAR)
 
@@ -30,8 +32,11 @@ def window_statistics(closes: DataFrame, valuation: Valuation = Valuation()) ->
     def price_on(day: date) -> Column:
         return F.max(F.when(F.col("price_date") == day, F.col("price")))
 
+    # Looking ahead in the order that ranked the closes saves sorting them again.
+    older = F.lead("price").over(Window.partitionBy("equity").orderBy(F.desc("price_date")))
     return (
-        with_returns(newest_closes(closes, valuation.observations))
+        newest_closes(closes, valuation.observations)
+        .withColumn("log_return", F.ln(F.col("price") / older))
         .groupBy("equity")
         .agg(
             level_volatility().alias("volatility"),
@@ -56,30 +61,50 @@ def market_snapshot(closes: DataFrame, valuation: Valuation = Valuation()) -> Da
 
 
 def rolling_statistics(closes: DataFrame, observations: int = Valuation.observations) -> DataFrame:
-    """Add to every close both volatilities over the window that ends with it."""
-    window = by_date().rowsBetween(1 - observations, 0)
-    # The return dated by the window's first close starts outside the window.
-    inner_returns = by_date().rowsBetween(2 - observations, 0)
-    return with_returns(closes).withColumns(
-        {
-            "observations": F.least(F.row_number().over(by_date()), F.lit(observations)).cast("bigint"),
-            "level_volatility": F.stddev_pop("price").over(window),
-            "annual_volatility": F.stddev_samp("log_return").over(inner_returns) * _ANNUALISE,
-        }
+    """Add to every close its window's `observations`, `level_volatility` and `annual_volatility`.
+
+    Spark would aggregate a sliding frame afresh for every row. Instead, a history is cut into blocks one close
+    shorter than the window. Every window is then the end of one block and the start of the next, both of which
+    are running aggregates, so the work per close doesn't depend on the window's length.
+    """
+    length = observations - 1
+    backwards = "PARTITION BY equity, block ORDER BY price_date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    forwards = "PARTITION BY equity, block ORDER BY price_date ROWS UNBOUNDED PRECEDING"
+    in_order = "PARTITION BY equity ORDER BY block, price_date"
+    return (
+        with_returns(spread(closes, "equity"))
+        .withColumn("earlier", F.row_number().over(by_date()) - 1)
+        .selectExpr("*", f"earlier div {length} AS block", f"least(earlier, {length}L) + 1 AS observations")
+        .selectExpr(
+            "*",
+            f"{moments_sql('price', f'{backwards} CURRENT ROW')} AS prices_on",
+            # The return dated by a window's first close starts outside the window.
+            f"{moments_sql('log_return', f'{backwards} 1 PRECEDING')} AS returns_on",
+        )
+        .selectExpr(
+            "*",
+            f"{moments_sql('price', forwards)} AS late_prices",
+            f"{moments_sql('log_return', forwards)} AS late_returns",
+            f"lag(prices_on, {length}) OVER ({in_order}) AS early_prices",
+            f"lag(returns_on, {length}) OVER ({in_order}) AS early_returns",
+        )
+        .selectExpr(
+            *closes.columns,
+            "observations",
+            f"sqrt({pooled_squares_sql('early_prices', 'late_prices')} / observations) AS level_volatility",
+            f"sqrt(try_divide({pooled_squares_sql('early_returns', 'late_returns')}, observations - 2))"
+            f" * {_ANNUALISE}D AS annual_volatility",
+        )
     )
 
 
 def daily_snapshots(closes: DataFrame, days: Sequence[date], observations: int = Valuation.observations) -> DataFrame:
     """The market snapshot of each weekday in `days`, as `valuation_date`, against the weekday before it."""
-    closes = closes.where(F.col("price_date") <= max(days)).withColumn("early", F.col("price_date") < min(days))
-    age = F.count_if("early").over(Window.partitionBy("equity").orderBy(F.desc("price_date")))
-    in_reach = closes.withColumn("age", age).where(F.col("age") < observations)
-
     # Closes dated on a weekend may lie between a Monday and its Friday.
     before = by_date().rowsBetween(-min(3, observations - 1), -1)
     on_weekday = F.when(F.weekday("price_date") < 5, F.struct("price_date", "price"))
     return (
-        rolling_statistics(in_reach, observations)
+        rolling_statistics(closes.where(F.col("price_date") <= max(days)), observations)
         .withColumn("previous", F.last(on_weekday, ignorenulls=True).over(before))
         .where(F.col("price_date").isin(*days) & (F.col("previous.price_date") == previous_weekday("price_date")))
         .selectExpr(

@@ -12,25 +12,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikebook.functions.vectorized import to_matrix
-from strikebook.market.closes import return_vectors
-from strikebook.operators.projection import computed_once
-
-
-def _total(values: str) -> str:
-    return f"aggregate({values}, 0D, (total, value) -> total + coalesce(value, 0))"
+from strikebook.functions.dates import date_array
+from strikebook.functions.vectorized import on_dates, to_lists, to_matrix
+from strikebook.market.closes import return_histories
 
 
 def centred_vectors(returns: DataFrame, dates: Sequence[date], fewest_returns: int = 60) -> DataFrame:
     """Per equity whose returns on `dates` are many enough and vary: those returns, gaps as 0, less their mean."""
-    summary = computed_once(
-        return_vectors(returns, dates),
-        return_count=F.expr("bigint(size(array_compact(returns)))"),
-        varies=F.expr("array_min(returns) < array_max(returns)"),
-        mean=F.expr(f"{_total('returns')} / size(returns)"),
-    )
-    return summary.where(F.col("varies") & (F.col("return_count") >= fewest_returns)).selectExpr(
-        "equity", "return_count", "transform(returns, r -> coalesce(r, 0) - mean) AS vector"
+
+    @F.arrow_udf("array<double>")
+    def centred(histories: pa.Array) -> pa.Array:
+        matrix = on_dates(histories, "log_return", dates, missing=0)
+        return to_lists(matrix - matrix.mean(axis=1, keepdims=True))
+
+    return (
+        return_histories(returns.where(F.array_contains(date_array(dates), F.col("price_date"))))
+        .withColumn("return_count", F.size("history").cast("bigint"))
+        .where(f"return_count >= {fewest_returns} AND array_min(history.log_return) < array_max(history.log_return)")
+        .select("equity", "return_count", centred("history").alias("vector"))
     )
 
 
@@ -53,11 +52,15 @@ def leading_factors(vectors: DataFrame, width: int, count: int = 3) -> np.ndarra
 
 def loadings(vectors: DataFrame, factors: np.ndarray) -> DataFrame:
     """Each equity's `loading_1`, `loading_2`, ... and the share of its squared movement that they explain."""
-    products = {
-        f"loading_{number}": _total(f"zip_with(vector, array({', '.join(f'{x!r}D' for x in factor)}), (a, b) -> a * b)")
-        for number, factor in enumerate(factors.tolist(), 1)
-    }
-    explained = f"({' + '.join(f'{name} * {name}' for name in products)}) / {_total('transform(vector, a -> a * a)')}"
-    return vectors.selectExpr("*", *(f"{product} AS {name}" for name, product in products.items())).selectExpr(
-        "equity", "return_count", *products, f"least({explained}, 1D) AS explained"
+    names = [*(f"loading_{number + 1}" for number in range(len(factors))), "explained"]
+
+    @F.arrow_udf("array<double>")
+    def project(lists: pa.Array) -> pa.Array:
+        matrix = to_matrix(lists)
+        products = matrix @ factors.T
+        explained = np.minimum((products**2).sum(axis=1) / (matrix**2).sum(axis=1), 1)
+        return to_lists(np.column_stack([products, explained]))
+
+    return vectors.withColumn("projected", project("vector")).selectExpr(
+        "equity", "return_count", *(f"projected[{index}] AS {name}" for index, name in enumerate(names))
     )

@@ -20,6 +20,7 @@ _STEPS = 10
 _LAST = f"x{_STEPS}"
 _DESCENT_QUERIES = 8
 _MOST_QUERIES = 500
+_LINKS_PER_TASK = 100_000
 
 
 class Tolerance(NamedTuple):
@@ -62,7 +63,8 @@ def solve_capped(links: DataFrame, nodes: DataFrame, tolerance: Tolerance) -> Da
             if _has_settled(steps, tolerance):
                 return values
             if query % _DESCENT_QUERIES == 0:
-                state = materialize(nodes.join(values, "node").selectExpr("*", f"cap - value > {tolerance.sql('cap')} AS free"))
+                is_free = F.expr(f"cap - value > {tolerance.sql('cap')}")
+                state = materialize(nodes.join(values, "node").withColumn("free", is_free))
                 free_links = lookup(links, state.where("free").selectExpr("node AS target"), "target", "left_semi")
                 values = solve_linear(free_links, state.withColumn("base", F.expr("IF(free, base, cap)")), tolerance)
     raise RuntimeError(f"no fixed point within {_MOST_QUERIES * _STEPS} steps")
@@ -71,21 +73,23 @@ def solve_capped(links: DataFrame, nodes: DataFrame, tolerance: Tolerance) -> Da
 @contextmanager
 def _stepper(links: DataFrame, nodes: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function from values to the columns x0, x1, ... that hold them and the steps after them."""
-    node_count = nodes.count()
     # A weightless link from each node to itself carries its constants and earlier values through a step.
-    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "base", "cap")
-    equations = links.select("source", "target", "weight").unionByName(loops, allowMissingColumns=True)
-    if fits_broadcast(nodes.selectExpr("node", *(f"base AS x{step}" for step in range(_STEPS))), node_count):
+    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "1D AS own", "base", "cap")
+    equations = links.selectExpr("source", "target", "weight", "0D AS own", "0D AS base", "NULL AS cap").union(loops)
+    link_count, node_count = equations.selectExpr("count(*)", "count_if(own = 1)").first()
+    is_small = fits_broadcast(nodes.selectExpr("node", *(f"base AS x{step}" for step in range(_STEPS))), node_count)
+    if is_small:
         # With so few nodes no target can have many links, and keeping them together saves every shuffle.
-        equations = equations.repartition(task_count(links.sparkSession), "target")
+        tasks = min(task_count(links.sparkSession), 2 + link_count // _LINKS_PER_TASK)
+        equations = equations.repartition(tasks, "target")
 
     def advance(values: DataFrame) -> DataFrame:
         state = values.selectExpr("node AS source", "value AS x0")
         for step in range(1, _STEPS + 1):
-            earlier = [f"max(IF(base IS NULL, NULL, x{index})) AS x{index}" for index in range(step)]
-            updated = f"least(max(cap), max(base) + sum(weight * x{step - 1})) AS x{step}"
-            inflows = lookup(equations, state, "source", bound=node_count)
-            state = inflows.groupBy(F.col("target").alias("source")).agg(*map(F.expr, [*earlier, updated]))
+            earlier = [f"sum(own * x{index}) AS x{index}" for index in range(step)]
+            updated = f"least(max(cap), sum(base + weight * x{step - 1})) AS x{step}"
+            inflows = equations.join(F.broadcast(state), "source") if is_small else lookup(equations, state, "source")
+            state = inflows.groupBy(F.expr("target AS source")).agg(*map(F.expr, [*earlier, updated]))
         return materialize(state.withColumnRenamed("source", "node"))
 
     equations.persist().count()

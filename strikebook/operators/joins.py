@@ -66,6 +66,16 @@ def lookup(
     return facts.select("*", route).join(dimension.select("*", route), [*keys, "_route"], how).drop("_route")
 
 
+def value_range(frame: DataFrame, name: str, reach: int = 0) -> tuple[int, Column]:
+    """The number of rows in `frame`, and a test for values of the column `name` at most `reach` outside theirs.
+
+    Filtering the other side of a join by that test lets its scan skip the files that cannot match.
+    """
+    value = F.col(name)
+    count, low, high = frame.agg(F.count("*"), F.min(value) - reach, F.max(value) + reach).first()
+    return count, value.between(F.lit(low), F.lit(high))
+
+
 def as_of(facts: DataFrame, history: DataFrame, key: str, day: str, valid_from: str) -> DataFrame:
     """Give each fact the columns of its key's latest `history` row dated on or before the fact's `day`.
 

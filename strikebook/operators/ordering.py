@@ -1,22 +1,29 @@
 """Row numbers and running totals over groups of any size.
 
-A window function sorts each group in one task. These operators instead cut the sorted table into even
-slices, work inside each slice, and then add what the earlier slices carry in. Only one summary per
-slice is shared, so what is broadcast grows with the number of tasks and not with the data.
+A window function sorts each group in one task. That is the quickest way until one group outgrows a task's
+fair share of the table. Such groups are instead cut into even slices of their sort order: every slice is worked
+on alone, and then adds what the earlier slices carry in. Only one summary per slice is shared, so what is
+broadcast grows with the number of tasks and not with the data.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikebook.functions.numeric import or_zero
+from strikebook.operators.joins import lookup
+from strikebook.operators.skew import crowded_rows
 from strikebook.workspace import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in its low bits and puts the partition above them.
 _ROW_BITS = 33
 
+_Aggregate = Callable[[Column | str], Column]
+_Merge = Callable[[str, str], Column]
+
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
     """Number all rows consecutively from `start` by `order`, which must tell every two rows apart."""
@@ -31,47 +38,73 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str, start: int =
     return sliced.withColumn(name, F.col(name) + offset).drop("_slice")
 
 
-def running_sum(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column | str) -> DataFrame:
-    """Add, under each name in `totals`, the sum over the row and those before it in its group.
+@dataclass(frozen=True)
+class WholeGroups:
+    """Running aggregates within the groups of `keys`, with one task to a group.
 
-    `keys` must not be null, and `order` must tell every two rows of a group apart.
+    The keys must not be null, and an `order` must tell every two rows of a group apart.
     """
-    return _running(frame, keys, order, totals, F.sum, lambda own, carried: or_zero(own) + or_zero(carried))
 
+    keys: Sequence[str]
+
+    def running_sum(self, frame: DataFrame, order: Sequence[str], **values: Column | str) -> DataFrame:
+        """Add, under each name in `values`, the sum over the row and those before it in its group."""
+        return self._running(frame, order, values, F.sum, lambda own, carried: or_zero(own) + or_zero(carried))
+
+    def running_max(self, frame: DataFrame, order: Sequence[str], **values: Column | str) -> DataFrame:
+        """Like `running_sum`, for the largest non-null value so far."""
+        return self._running(frame, order, values, F.max, F.greatest)
+
+    def total(self, frame: DataFrame, **values: Column | str) -> DataFrame:
+        """Add, under each name in `values`, the sum over the row's whole group."""
+        group = Window.partitionBy(*self.keys)
+        return frame.withColumns({name: F.sum(value).over(group) for name, value in values.items()})
+
+    def _running(
+        self, frame: DataFrame, order: Sequence[str], values: Mapping, aggregate: _Aggregate, merge: _Merge
+    ) -> DataFrame:
+        so_far = Window.partitionBy(*self.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return frame.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
+
+
+class SlicedGroups(WholeGroups):
+    """The same aggregates for groups that are too large for one task."""
+
+    def total(self, frame: DataFrame, **values: Column | str) -> DataFrame:
+        totals = frame.groupBy(*self.keys).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        return lookup(frame, totals, self.keys)
 
-def running_max(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **peaks: Column | str) -> DataFrame:
-    """Like `running_sum`, for the largest non-null value so far."""
-    return _running(frame, keys, order, peaks, F.max, F.greatest)
+    def _running(
+        self, frame: DataFrame, order: Sequence[str], values: Mapping, aggregate: _Aggregate, merge: _Merge
+    ) -> DataFrame:
+        keys = self.keys
+        slices = frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+        sliced = materialize(WholeGroups(["_slice", *keys])._running(slices, order, values, aggregate, merge))
 
+        # Only the last group of a slice can go on in later slices, and only the first can have begun earlier.
+        head, tail = F.min(F.struct(*keys)), F.max(F.struct(*keys, *order, *values))
+        ends = materialize(sliced.groupBy("_slice").agg(head.alias("head"), tail.alias("tail")))
+        heads = ends.select("_slice", "head.*", F.lit(True).alias("_is_head"))
+        earlier = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
+        carried = (
+            heads.unionByName(ends.select("_slice", "tail.*"), allowMissingColumns=True)
+            .withColumn("_carried", F.struct(*(aggregate(name).over(earlier).alias(name) for name in values)))
+            .where("_is_head")
+            .select("_slice", *keys, "_carried")
+        )
+        merged = (merge(name, f"_carried.{name}").alias(name) for name in values)
+        return sliced.join(F.broadcast(carried), ["_slice", *keys], "left").select(*frame.columns, *merged)
 
-def _running(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: dict[str, Column | str],
-    aggregate: Callable[[Column | str], Column],
-    merge: Callable[[str, str], Column],
+
+def per_group(
+    frame: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, WholeGroups], DataFrame]
 ) -> DataFrame:
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sliced = materialize(
-        frame.repartitionByRange(*keys, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumns({name: aggregate(value).over(in_slice) for name, value in values.items()})
-    )
+    """The result of `compute`, which treats each group of `keys` on its own by means of the aggregates it is given.
 
-    # Only the last group of a slice can go on in later slices, and only the first can have begun earlier.
-    ends = sliced.groupBy("_slice").agg(
-        F.min(F.struct(*keys)).alias("head"), F.max(F.struct(*keys, *order, *values)).alias("tail")
-    )
-    heads = ends.select("_slice", "head.*", F.lit(True).alias("_is_head"))
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
-    carried = (
-        heads.unionByName(ends.select("_slice", "tail.*"), allowMissingColumns=True)
-        .withColumn("_carried", F.struct(*(aggregate(name).over(earlier).alias(name) for name in values)))
-        .where("_is_head")
-        .select("_slice", *keys, "_carried")
-    )
-    return (
-        sliced.join(F.broadcast(carried), ["_slice", *keys], "left")
-        .select(*frame.columns, *(merge(name, f"_carried.{name}").alias(name) for name in values))
-    )
+    It runs once on the ordinary groups and, only if there are any, once on those that would crowd a task.
+    """
+    crowded = crowded_rows(frame, keys)
+    if crowded is None:
+        return compute(frame, WholeGroups(keys))
+    ordinary = compute(frame.where(~crowded), WholeGroups(keys))
+    return ordinary.unionByName(compute(frame.where(crowded), SlicedGroups(keys)))

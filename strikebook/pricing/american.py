@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strikebook.functions.vectorized import in_blocks, to_lists, to_numpy
 from strikebook.pricing.implied import HIGHEST_VOLATILITY, LOWEST_VOLATILITY
 from strikebook.pricing.values import CORRECTED_TODAY, live
-from strikebook.workspace import task_count
+from strikebook.workspace import spread
 
 TREE_STEPS = 100
 # With the lowest volatility and a rate of 1%, longer steps would push the up probability above one.
@@ -46,7 +46,7 @@ def american_values(quotes: DataFrame) -> DataFrame:
         F.expr(CORRECTED_TODAY.side), "price_today", "strike", "years_today", "annual_volatility", "rate"
     )
     return (
-        eligible.repartition(task_count(quotes.sparkSession), "instrument_id")
+        spread(eligible, "instrument_id")
         .select("instrument_id", tree.alias("tree"))
         .selectExpr("instrument_id", "tree[0] AS american_value", "tree[0] - tree[1] AS early_exercise_premium")
     )

@@ -1,28 +1,50 @@
 """Revalues portfolios on one or more valuation days under the price moves of other days.
 
-A position has about a hundred losses on each valuation day, and computing them costs less than shuffling
-them. So positions travel as narrow rows and are revalued in the task that adds them up. Tasks get even slices
-of the positions in order of counterpart: a dominant one is shared among many, and any other is summed by one.
+A position has about a hundred losses on each valuation day, and computing them costs less than shuffling them.
+So positions travel as narrow rows, in slices of whole counterparts; a dominant counterpart is shared among
+many slices. A slice gets the market data of its own underlyings, and values each of its instruments once.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikebook.functions.arrays import on_each_day, sum_arrays
 from strikebook.functions.numeric import is_positive
-from strikebook.functions.vectorized import in_blocks, option_value, to_lists, to_matrix, to_numpy
-from strikebook.market.closes import return_vectors
-from strikebook.operators.joins import fits_broadcast, lookup
+from strikebook.functions.vectorized import in_blocks, on_dates, option_value, to_matrix, to_numpy
+from strikebook.market.closes import return_histories
+from strikebook.operators.joins import lookup
+from strikebook.operators.skew import into_slices
 from strikebook.pricing.values import CORRECTED_TODAY
 from strikebook.settings import CALENDAR_DAYS_PER_YEAR
-from strikebook.workspace import materialize, task_count
+from strikebook.sources.schemas import ddl
+from strikebook.workspace import spill
 
-_PARTIAL_SUMS = "cpty_id bigint, valuation_date date, scenario_count int, position_count bigint, losses array<double>"
+_POSITIONS_PER_SLICE = 500_000
+_LOSSES = {"cpty_id": "bigint", "day": "bigint", "scenario": "bigint", "position_count": "bigint", "loss": "double"}
+
+
+class Replay(NamedTuple):
+    """One valuation `day`, the dates whose returns it is revalued under, and how many worst losses matter."""
+
+    day: date
+    outcome: date
+    scenarios: Sequence[date]
+    tail: int
+
+
+class _Contracts(NamedTuple):
+    market: np.ndarray
+    lot_size: np.ndarray
+    side: np.ndarray
+    spot: np.ndarray
+    discounted_strike: np.ndarray
+    deviation: np.ndarray
 
 
 def replayed_losses(
@@ -30,94 +52,100 @@ def replayed_losses(
     instruments: DataFrame,
     snapshots: DataFrame,
     returns: DataFrame,
-    replayed: Mapping[date, Sequence[date]],
+    replays: Sequence[Replay],
     rate: float,
 ) -> DataFrame:
-    """Per counterpart and `valuation_date`: its `position_count`, and its `losses` under each replayed date's returns.
+    """One row per counterpart and replay in which it holds a live option.
 
-    `replayed` maps each valuation day to those dates. `holdings` has cpty_id, instrument_id and `volumes`, the net
-    contracts held on each valuation day in the same order. `snapshots` is the market on the valuation days.
+    `holdings` has cpty_id, instrument_id and `volumes`, the net contracts held on the day of each replay.
+    `snapshots` is the market on those days. The result has the `position_count`, the `worst` losses among the
+    scenarios, largest first, and the `realised` loss under the returns of the replay's outcome date.
     """
-    dates = sorted({moved for moves in replayed.values() for moved in moves})
-    columns = {day: np.array([dates.index(moved) for moved in moves]) for day, moves in replayed.items()}
-    width = max(map(len, replayed.values()))
-
-    terms = instruments.where(is_positive("strike") & is_positive("lot_size") & (F.col("expiry") >= min(replayed)))
-    terms = terms.selectExpr(
+    unexpired = F.col("expiry") >= min(replay.day for replay in replays)
+    terms = instruments.where(is_positive("strike") & is_positive("lot_size") & unexpired).selectExpr(
         "instrument_id", "underlying", f"{CORRECTED_TODAY.side} AS side", "strike", "expiry", "lot_size"
     )
-    positions = lookup(holdings, terms, "instrument_id", bound=instruments)
-    markets = materialize(_markets(snapshots, returns, list(replayed), dates))
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _sum_losses(batch, columns, width, rate)
-
+    positions = spill(lookup(holdings, terms, "instrument_id", bound=instruments))
+    positions, slices = into_slices(positions, "cpty_id", "instrument_id", _POSITIONS_PER_SLICE)
+    needed = positions.selectExpr("slice AS market_slice", "underlying AS equity").distinct()
+    markets = lookup(needed, _markets(snapshots, returns, replays), "equity")
+
+    losses = (
+        positions.repartitionById(slices, "slice")
+        .groupBy("slice")
+        .cogroup(markets.repartitionById(slices, "market_slice").groupBy("market_slice"))
+        .applyInArrow(lambda held, quoted: _slice_losses(held, quoted, replays, rate), ddl(_LOSSES))
+    )
+    tail = F.lit([replay.tail for replay in replays])[F.col("day").cast("int")]
+    largest_first = F.expr("sort_array(collect_list(IF(scenario > 0, loss, NULL)), false)")
     return (
-        _sliced_with_markets(positions, markets)
-        .mapInArrow(partial_sums, _PARTIAL_SUMS)
-        .groupBy("cpty_id", "valuation_date", "scenario_count")
-        .agg(F.sum("position_count").alias("position_count"), sum_arrays("losses", width).alias("losses"))
-        .selectExpr("cpty_id", "valuation_date", "position_count", "slice(losses, 1, scenario_count) AS losses")
+        losses.groupBy("cpty_id", "day", "scenario")
+        .agg(F.sum("position_count").alias("position_count"), F.sum("loss").alias("loss"))
+        .groupBy("cpty_id", "day")
+        .agg(
+            F.max("position_count").alias("position_count"),
+            F.slice(largest_first, 1, tail).alias("worst"),
+            F.expr("max(IF(scenario = 0, loss, NULL))").alias("realised"),
+        )
+        .drop("day")
     )
 
 
-def _markets(snapshots: DataFrame, returns: DataFrame, days: Sequence[date], dates: Sequence[date]) -> DataFrame:
-    """Per underlying: its `spots` and `volatilities` on `days`, and the factor by which it `moves` on `dates`."""
-    quoted = snapshots.groupBy("equity").agg(
-        on_each_day("price_today", days).alias("spots"), on_each_day("annual_volatility", days).alias("volatilities")
-    )
-    return quoted.join(return_vectors(returns, dates), "equity").selectExpr(
-        "equity AS underlying", "spots", "volatilities", "transform(returns, r -> exp(coalesce(r, 0))) AS moves"
-    )
+def _markets(snapshots: DataFrame, returns: DataFrame, replays: Sequence[Replay]) -> DataFrame:
+    """Per equity: its `quotes` on the valuation days, and the part of its return `history` that is replayed."""
+    first = min(moved for replay in replays for moved in (replay.day, *replay.scenarios))
+    quote = F.expr("struct(valuation_date AS price_date, price_today AS spot, annual_volatility AS volatility)")
+    quotes = snapshots.groupBy("equity").agg(F.collect_list(quote).alias("quotes"))
+    return quotes.join(return_histories(returns.where(F.col("price_date") >= first)), "equity")
 
 
-def _sliced_with_markets(positions: DataFrame, markets: DataFrame) -> DataFrame:
-    def sliced(rows: DataFrame) -> DataFrame:
-        tasks = task_count(rows.sparkSession)
-        return rows.repartitionByRange(tasks, "cpty_id", "instrument_id").sortWithinPartitions("cpty_id")
+def _slice_losses(positions: pa.Table, markets: pa.Table, replays: Sequence[Replay], rate: float) -> pa.Table:
+    """The losses of one slice's counterparts, with a replay's outcome as scenario 0.
 
-    # A broadcast keeps the slices as they are, so the markets' arrays can be added after the shuffle.
-    if fits_broadcast(markets, markets):
-        return sliced(positions).join(F.broadcast(markets), "underlying").sortWithinPartitions("cpty_id")
-    return sliced(lookup(positions, markets, "underlying"))
+    Only its worst scenarios leave the task, unless a counterpart is shared and its sums are still partial.
+    """
+    market = pc.index_in(positions["underlying"], markets["equity"].combine_chunks())
+    positions = positions.append_column("market", market).drop_null().sort_by("instrument_id")
+    holders, first_rows, holder = np.unique(positions["cpty_id"], return_index=True, return_inverse=True)
+    (is_shared,) = to_numpy(positions["is_shared"].take(first_rows))
+    _, first_rows, option = np.unique(positions["instrument_id"], return_index=True, return_inverse=True)
+    options, volumes = positions.take(first_rows), to_matrix(positions["volumes"], width=len(replays))
+
+    parts = []
+    for day, replay in enumerate(replays):
+        contracts = _quote(options, markets, replay.day, rate)
+        held = np.flatnonzero((volumes[:, day] != 0) & ~np.isnan(contracts.deviation[option]))
+        moves = np.exp(on_dates(markets["history"], "log_return", [replay.outcome, *replay.scenarios], missing=0))
+        losses = _sum_losses(contracts, moves, option[held], volumes[held, day], holder[held], len(holders))
+        losses[~is_shared, 1:] = -np.sort(-losses[~is_shared, 1:])
+
+        counts = np.bincount(holder[held], minlength=len(holders))
+        matters = is_shared[:, None] | (np.arange(losses.shape[1]) <= replay.tail)
+        rows, scenarios = np.nonzero(matters & (counts[:, None] > 0))
+        columns = [holders[rows], np.full(len(rows), day), scenarios, counts[rows], losses[rows, scenarios]]
+        parts.append(pa.table(columns, names=list(_LOSSES)))
+    return pa.concat_tables(parts)
+
+
+def _quote(options: pa.Table, markets: pa.Table, day: date, rate: float) -> _Contracts:
+    """The inputs of the option formula on `day`. The deviation is NaN for an expired or unpriced option."""
+    terms = options.select(["market", "lot_size", "side", "strike", "expiry"])
+    market, lot_size, side, strike, expiry = to_numpy(*terms.columns)
+    spot, volatility = (on_dates(markets["quotes"], name, [day])[market, 0] for name in ("spot", "volatility"))
+    years = (expiry - np.datetime64(day)).astype(float) / CALENDAR_DAYS_PER_YEAR
+    years[years < 0] = np.nan
+    return _Contracts(market, lot_size, side, spot, strike * np.exp(-rate * years), volatility * np.sqrt(years))
 
 
 def _sum_losses(
-    positions: pa.RecordBatch, columns: Mapping[date, np.ndarray], width: int, rate: float
-) -> Iterator[pa.RecordBatch]:
-    """For each valuation day, the losses of each counterpart's run of `positions`, padded to `width` scenarios."""
-    holder, side, strike, expiry, lot_size = to_numpy(
-        *positions.select(["cpty_id", "side", "strike", "expiry", "lot_size"]).columns
-    )
-    volumes, spots, volatilities, moves = map(
-        to_matrix, positions.select(["volumes", "spots", "volatilities", "moves"]).columns
-    )
-    for index, (day, replayed) in enumerate(columns.items()):
-        years = (expiry - np.datetime64(day)).astype(float) / CALENDAR_DAYS_PER_YEAR
-        held = np.flatnonzero((volumes[:, index] != 0) & (years >= 0) & ~np.isnan(volatilities[:, index]))
-        if not len(held):
-            continue
-        terms = (
-            volumes[held, index] * lot_size[held],
-            side[held],
-            spots[held, index],
-            strike[held] * np.exp(-rate * years[held]),
-            volatilities[held, index] * np.sqrt(years[held]),
-        )
-        losses = in_blocks(_losses, moves[held].take(replayed, axis=1), *(term[:, None] for term in terms))
-        starts = np.flatnonzero(np.r_[True, holder[held][1:] != holder[held][:-1]])
-        holders, counts = holder[held][starts], np.diff(np.r_[starts, len(held)])
-        yield pa.record_batch(
-            {
-                "cpty_id": holders,
-                "valuation_date": pa.repeat(day, len(holders)),
-                "scenario_count": np.full(len(holders), len(replayed), np.int32),
-                "position_count": counts,
-                "losses": to_lists(np.pad(np.add.reduceat(losses, starts), [(0, 0), (0, width - len(replayed))])),
-            }
-        )
-
-
-def _losses(moves, shares, side, spot, strike, deviation) -> np.ndarray:
-    return shares * (option_value(side, spot, strike, deviation) - option_value(side, spot * moves, strike, deviation))
+    contracts: _Contracts, moves: np.ndarray, option: np.ndarray, volume: np.ndarray, holder: np.ndarray, holders: int
+) -> np.ndarray:
+    """A row per holder and a column per scenario. `option`, `volume` and `holder` describe the positions."""
+    used, option = np.unique(option, return_inverse=True)
+    market, lot_size, side, spot, strike, deviation = (column[used] for column in contracts)
+    shares, today = volume * lot_size[option], option_value(side, spot, strike, deviation)
+    losses = []
+    for move in moves.T.copy():
+        moved = in_blocks(option_value, side, spot * move.take(market), strike, deviation, rows=8192)
+        losses.append(np.bincount(holder, shares * (today - moved).take(option), holders))
+    return np.array(losses, dtype=float).T

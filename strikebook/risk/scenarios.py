@@ -15,7 +15,7 @@ from strikebook.functions.vectorized import in_blocks, option_value, to_lists, t
 from strikebook.margin.calls import Book
 from strikebook.operators.joins import lookup
 from strikebook.pricing.values import CORRECTED_TODAY, live, with_greeks
-from strikebook.workspace import task_count
+from strikebook.workspace import spread
 
 SPOT_SHOCKS = (0.85, 0.9, 0.95, 1.0, 1.05, 1.1, 1.15)
 VOLATILITY_SHOCKS = (0.75, 1.0, 1.25)
@@ -37,12 +37,8 @@ def contract_losses(quotes: DataFrame, scenarios: Sequence[tuple[float, float]])
 
     option = CORRECTED_TODAY
     terms = map(F.expr, ["lot_size", option.side, option.spot, option.discounted_strike, option.deviation])
-    return (
-        live(quotes)
-        .where(is_positive("lot_size"))
-        .repartition(task_count(quotes.sparkSession), "instrument_id")
-        .select("instrument_id", "underlying", losses(*terms).alias("losses"))
-    )
+    contracts = spread(live(quotes).where(is_positive("lot_size")), "instrument_id")
+    return contracts.select("instrument_id", "underlying", losses(*terms).alias("losses"))
 
 
 def stress_margin(book: Book, scenarios: Sequence[tuple[float, float]] = MARGIN_SCENARIOS) -> DataFrame:

@@ -14,7 +14,7 @@ from strikebook.functions.dates import utc_date
 from strikebook.margin.calls import Book
 from strikebook.market.closes import calendar, returns
 from strikebook.market.volatility import daily_snapshots, market_snapshot
-from strikebook.risk.replay import replayed_losses
+from strikebook.risk.replay import Replay, replayed_losses
 from strikebook.settings import weekday_after
 from strikebook.workspace import materialize
 
@@ -22,25 +22,27 @@ from strikebook.workspace import materialize
 _SCENARIOS_PER_TAIL_LOSS = 20
 
 
+def _replays(history: DataFrame, days: Sequence[date], scenarios: int) -> list[Replay]:
+    """For each day, the newest dates up to it on which any equity has a return, and the weekday after it."""
+    dates = calendar(history)
+    known = ((day, dates[: bisect_right(dates, day)][-scenarios:]) for day in days)
+    return [
+        Replay(day, weekday_after(day), past, math.ceil(len(past) / _SCENARIOS_PER_TAIL_LOSS)) for day, past in known
+    ]
+
+
 def historical_var(book: Book, scenarios: int = 100) -> DataFrame:
     """Value at risk, expected shortfall and worst loss if the market repeated one of its last `scenarios` days."""
-    today, closes = book.valuation.today, materialize(book.closes)
-    history = returns(closes)
-    dates = calendar(history)[-scenarios:] or [today]
-    tail = math.ceil(len(dates) / _SCENARIOS_PER_TAIL_LOSS)
-
+    closes = materialize(book.closes)
+    history, snapshot = returns(closes), market_snapshot(closes, book.valuation)
     holdings = open_positions(book.deals).select("cpty_id", "instrument_id", F.array("net_volume").alias("volumes"))
-    snapshot = market_snapshot(closes, book.valuation)
-    return (
-        replayed_losses(holdings, book.instruments, snapshot, history, {today: dates}, book.valuation.rate)
-        .withColumn("worst", F.slice(F.sort_array("losses", asc=False), 1, tail))
-        .selectExpr(
-            "cpty_id",
-            "position_count",
-            f"worst[{tail - 1}] AS var_95",
-            f"aggregate(worst, 0D, (total, loss) -> total + loss) / {tail} AS expected_shortfall",
-            "worst[0] AS worst_loss",
-        )
+    replays = _replays(history, [book.valuation.today], scenarios)
+    return replayed_losses(holdings, book.instruments, snapshot, history, replays, book.valuation.rate).selectExpr(
+        "cpty_id",
+        "position_count",
+        "array_min(worst) AS var_95",
+        "aggregate(worst, 0D, (total, loss) -> total + loss) / size(worst) AS expected_shortfall",
+        "array_max(worst) AS worst_loss",
     )
 
 
@@ -54,23 +56,16 @@ def _daily_holdings(deals: DataFrame, days: Sequence[date]) -> DataFrame:
 def backtest(book: Book, days: Sequence[date], scenarios: int = 100, allowance: float = 0.01) -> DataFrame:
     """On how many of the weekdays in `days` the next day's actual moves cost more than that day's value at risk.
 
-    All days run together. The actual move is one more scenario, put in front of the historical ones.
+    All days run together, so the deals are read once however many days there are.
     """
     if not days:
         raise ValueError("there is no day to test")
     closes = materialize(book.closes)
-    history = returns(closes)
-    past = calendar(history)
-    replayed = {day: [weekday_after(day), *past[: bisect_right(past, day)][-scenarios:]] for day in days}
-
-    holdings = _daily_holdings(book.deals, days)
-    snapshots = daily_snapshots(closes, days, book.valuation.observations)
-    historical = F.expr("slice(losses, 2, size(losses))")
-    tail = F.ceil(F.size(historical) / _SCENARIOS_PER_TAIL_LOSS).cast("int")
-    value_at_risk = F.element_at(F.sort_array(historical), -tail)
+    history, snapshots = returns(closes), daily_snapshots(closes, days, book.valuation.observations)
+    holdings, replays = _daily_holdings(book.deals, days), _replays(history, days, scenarios)
     return (
-        replayed_losses(holdings, book.instruments, snapshots, history, replayed, book.valuation.rate)
-        .select("cpty_id", (F.col("losses")[0] - value_at_risk).alias("excess"))
+        replayed_losses(holdings, book.instruments, snapshots, history, replays, book.valuation.rate)
+        .selectExpr("cpty_id", "realised - array_min(worst) AS excess")
         .groupBy("cpty_id")
         .agg(
             F.count("*").alias("tested_days"),

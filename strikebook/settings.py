@@ -75,6 +75,8 @@ class Settings:
     training_end: date | None = None
     # Keep a stream running with a batch this often, such as "1 minute", instead of ending once it has caught up.
     every: str | None = None
+    # The most that a feed ever lags, such as "3 days", if that is known. Later rows may then go unmatched.
+    longest_delay: str | None = None
 
 
 def weekdays(first: date, last: date) -> list[date]:

@@ -1,6 +1,9 @@
 """Parquet tables, each a file or a folder called `<name>.parquet`."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strikebook.sources.schemas import TABLES, TEXT_LINES, ddl
 
@@ -28,6 +31,11 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
+def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """A table that the optimiser knows to be empty, so that joins with it cost nothing."""
+    return spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items())).limit(0)
+
+
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write `frame` as the table `name` in `folder`, replacing an earlier one, and return a scan of it."""
     path = f"{folder}/{name}.parquet"

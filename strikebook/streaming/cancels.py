@@ -1,17 +1,23 @@
 """Matches the deal stream with the change feed to catch deals that are cancelled within minutes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from strikebook.functions.dates import seconds_between
+from strikebook.operators.joins import lookup, value_range
+from strikebook.sources.journal import Journal
 from strikebook.streaming.runner import launch
 
-_MATCHES = "event_id bigint, deal_id bigint, instrument_id bigint, volume int, seconds_after bigint"
+_DEAL = {"deal_id": "bigint", "instrument_id": "bigint", "volume": "int"}
+_MATCH = {"event_id": "bigint", **_DEAL, "seconds_after": "bigint"}
+# `second` repeats the time as a number, for which Parquet keeps the ranges that let a scan skip old files.
+_TRADE = {**_DEAL, "traded_at": "timestamp", "second": "bigint"}
+_CANCEL = {"event_id": "bigint", "deal_id": "bigint", "event_at": "timestamp", "second": "bigint"}
 
 
-def read(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(_MATCHES).parquet(f"{output}/quick_cancels")
+def table(spark: SparkSession, output: str) -> Journal:
+    return Journal(spark, f"{output}/quick_cancels", _MATCH)
 
 
 def start(
@@ -24,19 +30,59 @@ def start(
 ) -> list[StreamingQuery]:
     """Append each cancellation made at most `minutes` after its deal was traded, once.
 
-    Either side may arrive first. By default both wait in state for as long as it takes. If neither feed ever
-    lags by more than some `longest_delay`, such as "14 days", stating it lets Spark forget older rows.
+    Either side may arrive first. If neither feed ever lags by more than some `longest_delay`, such as "3 days",
+    rows wait that long in streaming state. By default no delay is too long: state would then grow without end,
+    so both sides wait in tables instead. An output folder must keep to one of the two ways.
     """
-    trades = deals.select("deal_id", "instrument_id", "volume", "traded_at")
-    cancels = events.where("event_kind = 'CANCEL'").selectExpr("event_id", "deal_id AS cancelled_id", "event_at")
+    trades = deals.select(*_DEAL, "traded_at")
+    cancels = events.where("event_kind = 'CANCEL'").select("event_id", "deal_id", "event_at")
     if longest_delay:
-        trades = trades.withWatermark("traded_at", longest_delay)
-        cancels = cancels.withWatermark("event_at", longest_delay)
-    in_time = f"event_at >= traded_at AND event_at <= traded_at + INTERVAL {minutes} MINUTES"
-    matches = (
-        cancels.dropDuplicates(["event_id", "event_at"])
-        .join(trades, F.expr(f"cancelled_id = deal_id AND {in_time}"))
-        .select("event_id", "deal_id", "instrument_id", "volume", seconds_between("traded_at", "event_at").alias("seconds_after"))
-    )
-    writer = matches.writeStream.format("parquet").option("path", f"{output}/quick_cancels")
+        writer = _match_in_state(trades, cancels, output, minutes, longest_delay)
+    else:
+        writer = _match_in_tables(trades, cancels, output, minutes)
     return [launch(deals.sparkSession, writer, output, "quick_cancels", every)]
+
+
+def _in_time(minutes: int) -> Column:
+    return F.expr(f"event_at >= traded_at AND event_at <= traded_at + INTERVAL {minutes} MINUTES")
+
+
+def _as_matches(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("seconds_after", seconds_between("traded_at", "event_at")).select(*_MATCH)
+
+
+def _match_in_state(trades: DataFrame, cancels: DataFrame, output: str, minutes: int, delay: str) -> DataStreamWriter:
+    pairs = (
+        cancels.withWatermark("event_at", delay)
+        .dropDuplicates(["event_id", "event_at"])
+        .withColumnRenamed("deal_id", "cancelled_id")
+        .join(trades.withWatermark("traded_at", delay), F.expr("cancelled_id = deal_id") & _in_time(minutes))
+    )
+    return _as_matches(pairs).writeStream.format("parquet").option("path", table(trades.sparkSession, output).folder)
+
+
+def _match_in_tables(trades: DataFrame, cancels: DataFrame, output: str, minutes: int) -> DataStreamWriter:
+    """A pair is found exactly once, by the batch that brings its second half."""
+    spark, reach = trades.sparkSession, minutes * 60
+    all_trades = Journal(spark, f"{output}/quick_cancels_trades", _TRADE)
+    all_cancels = Journal(spark, f"{output}/quick_cancels_events", _CANCEL)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        new_trades = all_trades.append(batch.where("event_id IS NULL"), batch_id)
+        arrived = batch.where("event_id IS NOT NULL").select(*_CANCEL)
+        arrived_count, near_arrived = value_range(arrived, "second", reach)
+        _, near_new_trades = value_range(new_trades, "second", reach)
+
+        earlier = all_cancels.read(before=batch_id)
+        unseen = arrived.distinct().join(earlier.where(near_arrived), "event_id", "left_anti")
+        new_cancels = all_cancels.append(unseen, batch_id)
+        named = new_cancels.select("deal_id").distinct()
+        their_trades = lookup(all_trades.read().where(near_arrived), named, "deal_id", "left_semi", arrived_count)
+        pairs = lookup(new_cancels.drop("second"), their_trades, "deal_id").unionByName(
+            lookup(earlier.where(near_new_trades).drop("second"), new_trades, "deal_id")
+        )
+        table(spark, output).append(_as_matches(pairs.where(_in_time(minutes))), batch_id)
+
+    arrivals = trades.unionByName(cancels, allowMissingColumns=True)
+    arrivals = arrivals.withColumn("second", F.unix_seconds(F.coalesce("traded_at", "event_at")))
+    return arrivals.writeStream.foreachBatch(match)

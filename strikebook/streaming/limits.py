@@ -6,68 +6,60 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strikebook.book.positions import BUYS, legs
 from strikebook.functions.dates import utc_date
-from strikebook.operators.joins import lookup
-from strikebook.operators.ordering import running_sum
+from strikebook.operators.joins import lookup, value_range
+from strikebook.operators.ordering import WholeGroups, per_group
+from strikebook.sources.journal import Journal
+from strikebook.sources.schemas import DEALS
 from strikebook.sources.versioned import VersionedTable
 from strikebook.streaming.runner import launch
 
-_DAY = {"cpty_id": "bigint", "trade_date": "date"}
+_DAY = ["cpty_id", "trade_date"]
+_TOTAL = {"cpty_id": "bigint", "trade_date": "date", "daily_limit": "bigint", "day_volume": "bigint"}
+_ALERT = {**_TOTAL, "breach_deal_id": "bigint", "breached_at": "timestamp"}
+_TRADE = {name: DEALS[name] for name in ("deal_id", "buyer_id", "seller_id", "volume", "traded_at")}
 
 
 def table(spark: SparkSession, output: str) -> VersionedTable:
-    alert = {"daily_limit": "bigint", "day_volume": "bigint", "breach_deal_id": "bigint", "breached_at": "timestamp"}
-    return VersionedTable(spark, f"{output}/limit_breaches", {**_DAY, **alert}, list(_DAY))
-
-
-def _journal(spark: SparkSession, output: str) -> VersionedTable:
-    entry = {"deal_id": "bigint", "traded_at": "timestamp", "contracts": "bigint"}
-    return VersionedTable(spark, f"{output}/limit_breaches_journal", {**_DAY, **entry}, [*_DAY, "deal_id"])
-
-
-def _limited_legs(deals: DataFrame, limits: DataFrame, limit_count: int) -> DataFrame:
-    counted = legs(deals.where("volume IS NOT NULL")).where(f"side = {BUYS} OR buyer_id IS DISTINCT FROM seller_id")
-    entries = counted.select(
-        "cpty_id",
-        utc_date("traded_at").alias("trade_date"),
-        "deal_id",
-        "traded_at",
-        F.abs(F.col("volume").cast("bigint")).alias("contracts"),
-    )
-    return lookup(entries, limits, "cpty_id", bound=limit_count)
+    return VersionedTable(spark, f"{output}/limit_breaches", _ALERT, _DAY)
 
 
 def start(deals: DataFrame, counterparts: DataFrame, output: str, every: str | None = None) -> list[StreamingQuery]:
     """Each alert names the deal that crossed the limit, in the order of trading and not of arrival.
 
-    A late deal can move that deal earlier, but never later. So a journal keeps a day's deals only up to its
-    known breach; those traded after it just add to the alert's total.
+    A batch adds to the day totals of its parties. Only where a total is then above the limit are that day's deals
+    fetched from a journal and put in order, and only up to the known breach: a late deal never moves it later.
     """
     spark = deals.sparkSession
-    alerts, journal = table(spark, output), _journal(spark, output)
+    alerts, totals = table(spark, output), VersionedTable(spark, f"{output}/limit_breaches_totals", _TOTAL, _DAY)
+    journal = Journal(spark, f"{output}/limit_breaches_journal", {**_TRADE, "trade_date": "date"})
     limits = counterparts.where("daily_limit IS NOT NULL").select("cpty_id", "daily_limit")
-    limit_count = limits.count()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        entries = _limited_legs(batch, limits, limit_count)
-        raised = alerts.read(before=batch_id, matching=entries.select(*_DAY)).drop("daily_limit")
-        entries = lookup(entries, raised, list(_DAY), "left")
-        journal.upsert(entries.where("breached_at IS NULL OR (traded_at, deal_id) < (breached_at, breach_deal_id)"), batch_id)
+        added = _party_legs(journal.append(batch, batch_id)).groupBy(*_DAY).agg(F.sum("contracts").alias("day_volume"))
+        totals.accumulate(added.join(limits, "cpty_id"), batch_id, daily_limit=F.max, day_volume=F.sum)
 
-        days = entries.groupBy(*_DAY, "daily_limit").agg((F.max("day_volume") + F.sum("contracts")).alias("raised_volume"))
-        kept = journal.read(matching=days.select(*_DAY))
-        totals = kept.groupBy(*_DAY).agg(F.sum("contracts").alias("journal_volume"))
-        breached = (
-            days.join(totals, list(_DAY))
-            .select(*_DAY, "daily_limit", F.coalesce("raised_volume", "journal_volume").alias("day_volume"))
-            .where("day_volume > daily_limit")
-        )
-        crossings = (
-            running_sum(lookup(kept, breached, list(_DAY)), list(_DAY), ["traded_at", "deal_id"], so_far="contracts")
-            .where("so_far > daily_limit")
-            .groupBy(*breached.columns)
-            .agg(F.min(F.struct("traded_at", "deal_id")).alias("first"))
-            .selectExpr(*breached.columns, "first.deal_id AS breach_deal_id", "first.traded_at AS breached_at")
-        )
-        alerts.upsert(crossings, batch_id)
+        above = totals.changed_in(batch_id).where("day_volume > daily_limit")
+        count, on_their_days = value_range(above, "trade_date")
+        known = alerts.read(before=batch_id).where(on_their_days).select(*_DAY, "breached_at")
+        candidates = lookup(
+            _party_legs(journal.read().where(on_their_days)), above.join(known, _DAY, "left"), _DAY, bound=count
+        ).where("breached_at IS NULL OR traded_at <= breached_at")
+        alerts.upsert(per_group(candidates, _DAY, _crossings), batch_id)
 
-    return [launch(spark, deals.writeStream.foreachBatch(apply), output, "limit_breaches", every)]
+    trades = deals.where("volume IS NOT NULL").select(*_TRADE, utc_date("traded_at").alias("trade_date"))
+    return [launch(spark, trades.writeStream.foreachBatch(apply), output, "limit_breaches", every)]
+
+
+def _party_legs(trades: DataFrame) -> DataFrame:
+    """The `contracts` that a deal counts against each of its parties; a deal with oneself counts once."""
+    counted = legs(trades).where(f"side = {BUYS} OR buyer_id IS DISTINCT FROM seller_id")
+    return counted.selectExpr(*_DAY, "traded_at", "deal_id", "abs(bigint(volume)) AS contracts")
+
+
+def _crossings(candidates: DataFrame, days: WholeGroups) -> DataFrame:
+    """The first deal of each day at which the running total is above the limit, which may even be negative."""
+    return (
+        days.running_sum(candidates, ["traded_at", "deal_id"], so_far="contracts", deals_so_far=F.lit(1))
+        .where("so_far > daily_limit AND (so_far - contracts <= daily_limit OR deals_so_far = 1)")
+        .selectExpr(*_TOTAL, "deal_id AS breach_deal_id", "traded_at AS breached_at")
+    )

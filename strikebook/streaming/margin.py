@@ -33,12 +33,14 @@ def start(book: Book, output: str, every: str | None = None) -> list[StreamingQu
     states = spill(instrument_states(book))
     instrument_count = states.count()
 
-    def add(deals: DataFrame, batch_id: int) -> None:
-        judged = judge_deals(deals, states, instrument_count)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        judged = judge_deals(batch, states, instrument_count)
         left_out.upsert(judged.where("position_change IS NULL"), batch_id)
         added = margin_legs(judged.where("position_change IS NOT NULL")).selectExpr(
             "cpty_id", "1L AS leg_count", "amount AS net_margin", "booked_at AS last_booked_at"
         )
         totals.accumulate(added, batch_id, leg_count=F.sum, net_margin=F.sum, last_booked_at=F.max)
 
-    return [launch(spark, book.deals.writeStream.foreachBatch(add), output, "live_margin", every)]
+    # A batch function gets every column of its stream, whichever it uses.
+    deals = book.deals.select("deal_id", *TICKET, "lot_size", "booked_at")
+    return [launch(spark, deals.writeStream.foreachBatch(add), output, "live_margin", every)]

@@ -46,4 +46,5 @@ def start(opening_book: DataFrame, events: DataFrame, output: str, every: str |
         changes = position_differences(newer.select("new.*"), newer.select("old.*"))
         positions.accumulate(changes, version, delete_if=F.col("net_volume") == 0, net_volume=F.sum)
 
-    return [launch(spark, events.writeStream.foreachBatch(apply), output, "live_positions", every)]
+    writer = events.select(*applied.columns).writeStream.foreachBatch(apply)
+    return [launch(spark, writer, output, "live_positions", every)]

@@ -55,5 +55,6 @@ def stream_limit_breaches(spark: SparkSession, folder: str, settings: Settings =
 def stream_quick_cancels(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The cancellations within 15 minutes of trading, after both feeds have arrived."""
     run = Run(spark, folder, settings)
-    await_all(cancels.start(run.stream("deals"), run.stream("deal_events"), run.output, every=settings.every))
-    return cancels.read(spark, run.output)
+    deals, events = run.stream("deals"), run.stream("deal_events")
+    await_all(cancels.start(deals, events, run.output, longest_delay=settings.longest_delay, every=settings.every))
+    return cancels.table(spark, run.output).read()

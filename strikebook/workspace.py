@@ -45,3 +45,8 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks to give work that is heavier than its bytes suggest."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return max(spark.sparkContext.defaultParallelism, int(configured or 1))
+
+
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Shuffle by `key` into a number of tasks that adaptive execution, which only weighs bytes, won't reduce."""
+    return frame.repartition(task_count(frame.sparkSession), key)

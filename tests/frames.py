@@ -9,10 +9,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from strikebook.operators.skew import CROWD_SETTING
 from strikebook.sources.schemas import TABLES
 
 TODAY, YESTERDAY = date(2019, 9, 27), date(2019, 9, 26)
 
+# With so many tasks, the hot keys of even a small table are beyond a task's share.
+EASILY_CROWDED = {
+    CROWD_SETTING: "0",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "23",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

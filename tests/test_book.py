@@ -13,7 +13,7 @@ from strikebook.settings import Sampling
 from strikebook.sources import handover
 from tests import textbook
 from tests.comparison import assert_same_rows, run_statement
-from tests.frames import configured, records, stored, tuples
+from tests.frames import EASILY_CROWDED, configured, final_plan, records, stored, tuples
 
 
 def test_sampled_deals_are_uniform_and_independent(spark, awkward_dir):
@@ -77,10 +77,17 @@ def test_compression_keeps_every_position_with_fewer_deals_than_holders(spark, t
     holders = Counter(instrument for instrument, _ in positions)
     assert all(count < holders[key] for key, count in Counter(deal["instrument_id"] for deal in deals).items())
 
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}):
+    with configured(spark, EASILY_CROWDED):
         assert_same_rows(compression.compress(Run(spark, tables_dir)["deals"].repartition(7)), book)
 
 
+def test_realised_profit_is_the_same_when_hot_positions_are_sliced(spark, awkward_dir):
+    with configured(spark, EASILY_CROWDED):
+        result = queries.fifo_realised_profit(spark, awkward_dir)
+        assert "_slice" in final_plan(result)
+        assert_same_rows(result, run_statement("fifo_realised_profit", awkward_dir))
+
+
 def test_a_faulty_compression_is_not_written(spark, awkward_dir, output, monkeypatch):
     compress = compression.compress
     monkeypatch.setattr(compression, "compress", lambda deals: compress(deals).where("buyer_id != 3"))

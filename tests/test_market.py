@@ -1,5 +1,7 @@
 import math
+import statistics
 from datetime import timedelta
+from functools import partial
 from itertools import accumulate
 from random import Random
 
@@ -7,7 +9,7 @@ import pytest
 
 from strikebook.market.anomalies import split_adjusted_closes
 from strikebook.market.comovement import market_betas
-from strikebook.market.volatility import daily_snapshots, ewma_volatility, market_snapshot
+from strikebook.market.volatility import daily_snapshots, ewma_volatility, market_snapshot, rolling_statistics
 from strikebook.run import Run
 from strikebook.settings import Settings, Valuation, weekday_before
 from tests.comparison import assert_same_rows
@@ -33,6 +35,19 @@ def test_ewma_follows_the_recursion_through_many_rescaling_blocks(spark):
     assert [row[-1] for row in rows] == pytest.approx(expected, rel=1e-11)
 
 
+@pytest.mark.parametrize("observations", [2, 3, 7])
+def test_rolling_volatility_forgets_a_huge_price_and_is_zero_on_a_flat_stretch(spark, observations):
+    prices = [*walk(4, 9), 1e15, *walk(5, 20), *[0.1] * 16]
+    close_to, expected = partial(pytest.approx, rel=1e-10, abs=0), []
+    for end in range(1, len(prices) + 1):
+        window = prices[:end][-observations:]
+        moves = [math.log(after / before) for before, after in zip(window, window[1:])]
+        annual = close_to(statistics.stdev(moves) * math.sqrt(252)) if len(moves) > 1 else None
+        expected.append((len(window), close_to(statistics.pstdev(window)), annual))
+    rows = tuples(rolling_statistics(frame(spark, CLOSES, dated("A", prices)), observations))
+    assert [row[3:] for row in rows] == expected
+
+
 def test_splits_are_undone_but_spikes_and_crashes_are_not(spark):
     true_prices = walk(2, 120)
     scales = {

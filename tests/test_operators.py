@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from strikebook.operators.fixed_point import Tolerance, solve_capped, solve_linear
 from strikebook.operators.graphs import connected_components, find_roots
 from strikebook.operators.joins import as_of, fits_broadcast, lookup
-from strikebook.operators.ordering import number_rows, running_max, running_sum
+from strikebook.operators.ordering import SlicedGroups, number_rows, per_group
+from strikebook.operators.skew import CROWD_SETTING, crowded_rows, into_slices
 from tests import textbook
 from tests.frames import TODAY, YESTERDAY, configured, final_plan, frame, tuples
 
@@ -63,15 +64,38 @@ def test_rows_are_numbered_across_slices(spark):
         assert tuples(numbered) == list(zip(sorted(ids), range(10, 510)))
 
 
-@pytest.mark.parametrize(("operator", "combine"), [(running_sum, lambda a, b: a + b), (running_max, max)])
-def test_running_aggregates_carry_a_hot_group_across_slices(spark, operator, combine):
+@pytest.mark.parametrize("smallest_crowd", ["10", "1000"])
+def test_running_aggregates_carry_a_hot_group_across_slices(spark, smallest_crowd):
     random = Random(2)
     rows = sorted((random.choice([20, random.randrange(40)]), step, random.randint(-50, 50)) for step in range(900))
     groups = ([value for _, _, value in group] for _, group in groupby(rows, lambda row: row[0]))
-    expected = [total for values in groups for total in accumulate(values, combine)]
-    with configured(spark, MANY_SLICES):
+    expected = [(*so_far, sum(v)) for v in groups for so_far in zip(accumulate(v), accumulate(v, max))]
+
+    def aggregates(part, keys):
+        summed = keys.running_sum(part, ["step"], so_far="value")
+        return keys.total(keys.running_max(summed, ["step"], peak="value"), total="value")
+
+    with configured(spark, {**MANY_SLICES, CROWD_SETTING: smallest_crowd}):
         shuffled = frame(spark, "key int, step int, value bigint", random.sample(rows, len(rows)))
-        assert [row[-1] for row in tuples(operator(shuffled, ["key"], ["step"], so_far="value"))] == expected
+        assert [row[3:] for row in tuples(per_group(shuffled, ["key"], aggregates))] == expected
+        assert [row[3:] for row in tuples(aggregates(shuffled, SlicedGroups(["key"])))] == expected
+
+
+def test_only_a_group_beyond_a_task_s_share_counts_as_crowded(spark):
+    rows = spark.range(300_000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key")
+    crowded = crowded_rows(rows, ["key"])
+    assert rows.where(~crowded).where("key = -1").isEmpty()
+    assert rows.where(crowded).count() < 101_000
+    assert crowded_rows(rows, ["id"]) is None
+
+
+def test_slices_are_even_and_share_out_only_the_hot_key(spark):
+    rows = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, -1, id div 6) AS key")
+    placed, slices = into_slices(rows, "key", "id", rows_per_slice=3000)
+    sizes = dict(tuples(placed.groupBy("slice").count()))
+    assert sorted(sizes) == list(range(slices)) and sum(sizes.values()) == 60_000 and max(sizes.values()) < 4000
+    assert tuples(placed.where("is_shared").select("key").distinct()) == [(-1,)]
+    assert tuples(placed.select("key", "slice").distinct().groupBy("key").count().where("count > 1")) == [(-1, slices)]
 
 
 def test_roots_of_deep_chains_rings_and_orphans(spark):

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from strikebook.cli import all_queries
+from strikebook.operators.skew import CROWD_SETTING
 from strikebook.statements import has_statement
 from tests.comparison import assert_same_rows, run_statement
 
@@ -16,6 +17,7 @@ CLUSTER_LIKE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "5",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
+    CROWD_SETTING: "0",
 }
 
 

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from strikebook.run import Run
 from strikebook.settings import Settings
+from strikebook.sources.journal import Journal
 from strikebook.sources.schemas import TABLES
 from strikebook.sources.versioned import VersionedTable
 from strikebook.streaming import cancels, margin, queries, series
@@ -50,22 +51,32 @@ class Feed:
         ("stream_series_ingest", "series_lines", "live_series"),
         ("stream_premium_bars", "deals", "premium_bars"),
         ("stream_limit_breaches", "deals", "limit_breaches_journal"),
+        ("stream_limit_breaches", "deals", "limit_breaches_totals"),
         ("stream_limit_breaches", "deals", "limit_breaches"),
+        ("stream_quick_cancels", "deals deal_events", "quick_cancels_events"),
+        ("stream_quick_cancels", "deals deal_events", "quick_cancels"),
     ],
 )
-def test_stream_survives_disorder_and_a_crash(spark, awkward_dir, tmp_path, output, monkeypatch, name, streamed, crash_after):
-    feed, query, settings = Feed(awkward_dir, tmp_path / "input", [streamed]), getattr(queries, name), Settings(output=output)
-    upsert = VersionedTable.upsert
+def test_stream_survives_disorder_and_a_crash(
+    spark, awkward_dir, tmp_path, output, monkeypatch, name, streamed, crash_after
+):
+    feed = Feed(awkward_dir, tmp_path / "input", streamed.split())
+    query, settings = getattr(queries, name), Settings(output=output)
 
-    def write_and_crash(table, rows, version, delete_if=None):
-        is_new = table.version < version
-        upsert(table, rows, version, delete_if)
-        if is_new and table.folder.endswith(crash_after):
-            raise RuntimeError("crashed between the write and the end of the batch")
+    def crashing(write):
+        def write_and_crash(table, rows, version, *options):
+            is_new = isinstance(table, Journal) or table.version < version
+            written = write(table, rows, version, *options)
+            if is_new and table.folder.endswith(crash_after):
+                raise RuntimeError("crashed between the write and the end of the batch")
+            return written
+
+        return write_and_crash
 
     query(spark, feed.deliver(), settings)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-        patch.setattr(VersionedTable, "upsert", write_and_crash)
+        patch.setattr(VersionedTable, "upsert", crashing(VersionedTable.upsert))
+        patch.setattr(Journal, "append", crashing(Journal.append))
         query(spark, feed.deliver(), settings)
     assert_same_rows(query(spark, feed.deliver(), settings), run_statement(name, awkward_dir))
     assert not spark.streams.active
@@ -85,5 +96,5 @@ def test_quick_cancels_match_whichever_side_arrives_first(spark, awkward_dir, tm
     for _ in range(ARRIVALS):
         run = Run(spark, feed.deliver())
         await_all(cancels.start(run.stream("deals"), run.stream("deal_events"), output, longest_delay=longest_delay))
-    assert_same_rows(cancels.read(spark, output), run_statement("stream_quick_cancels", awkward_dir))
+    assert_same_rows(cancels.table(spark, output).read(), run_statement("stream_quick_cancels", awkward_dir))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
