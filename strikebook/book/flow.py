@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikebook.functions.dates import utc_date
 from strikebook.book.positions import BUYS, legs
+from strikebook.functions.dates import utc_date
 
 # 2^13 registers take about 4 KB and give a standard error of 1.1%.
 _BREADTH_LOG_REGISTERS = 13
@@ -38,7 +38,10 @@ def breadth_over(sketches: DataFrame) -> DataFrame:
 def breadth_report(sketches: DataFrame) -> DataFrame:
     """A row for each underlying and week, and one labelled 'all' for each underlying."""
     weeks = sketches.selectExpr(
-        "underlying", "string(week_start) AS week_label", "deal_count", "hll_sketch_estimate(sketch) AS counterpart_estimate"
+        "underlying",
+        "string(week_start) AS week_label",
+        "deal_count",
+        "hll_sketch_estimate(sketch) AS counterpart_estimate",
     )
     return weeks.unionByName(breadth_over(sketches).withColumn("week_label", F.lit("all")))
 
@@ -59,7 +62,7 @@ def heavy_hitters(deals: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy("id_role", "batch")
         .agg(F.expr(f"approx_top_k_accumulate(heavy_id, {tracked})").alias("sketch"), F.count("*").alias("role_total"))
         .groupBy("id_role")
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("role_total").alias("role_total"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("role_total").alias("role_total"))
     )
     return sketches.selectExpr(
         "id_role", f"inline(approx_top_k_estimate(sketch, {reported})) AS (heavy_id, deal_estimate)", "role_total"

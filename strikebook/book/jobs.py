@@ -31,7 +31,8 @@ def hand_over_deals(deals: DataFrame, output: str) -> JobResult:
     unfit = deals.where(~checks.fits_handover()).select("deal_id", *handover.DEALS.columns)
     rejected = write_table(unfit, output, "rejected_deals").count()
 
-    totals = write_table(checks.control_totals(handover.DEALS.read(deals.sparkSession, output)), output, "control_totals")
+    read_back = handover.DEALS.read(deals.sparkSession, output)
+    totals = write_table(checks.control_totals(read_back), output, "control_totals")
     written, expected = totals.selectExpr("coalesce(sum(deal_count), 0)").first()[0], deals.count() - rejected
     if written != expected:
         raise RuntimeError(f"the deal file holds {written} deals instead of {expected}")

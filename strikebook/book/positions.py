@@ -60,8 +60,9 @@ def open_interest(deals: DataFrame) -> DataFrame:
         .groupBy("instrument_id", "cpty_id", utc_date("traded_at").alias("trade_date"))
         .agg(F.sum("contracts").alias("change"), F.expr(f"sum(IF(side = {BUYS}, volume, 0))").alias("bought"))
     )
+    own_days = Window.partitionBy("instrument_id", "cpty_id").orderBy("trade_date")
     changes = (
-        days.withColumn("after", F.sum("change").over(Window.partitionBy("instrument_id", "cpty_id").orderBy("trade_date")))
+        days.withColumn("after", F.sum("change").over(own_days))
         .withColumn("before", F.col("after") - F.col("change"))
         .groupBy("instrument_id", "trade_date")
         .agg(

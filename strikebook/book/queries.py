@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strikebook.book import checks, fifo, flow, jobs, positions
+from strikebook.book import checks, fifo, flow, jobs, positions, surveillance
 from strikebook.run import Run
 from strikebook.settings import Settings
 
@@ -30,6 +30,11 @@ def double_booked_deals(spark: SparkSession, folder: str, settings: Settings = S
     return checks.double_bookings(Run(spark, folder, settings)["deals"])
 
 
+def round_trip_deals(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """The deals that reverse one made between the same two parties within the hour before."""
+    return surveillance.round_trips(Run(spark, folder, settings)["deals"])
+
+
 def apply_deal_events(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The deal book after the change feed."""
     run = Run(spark, folder, settings)

@@ -1,7 +1,8 @@
 -- The cash due on positions in expired options.
 SELECT
     cpty_id, instrument_id, expiry, net_volume, price AS settlement_price,
-    if(price IS NULL, NULL, net_volume * lot_size * greatest(0, if(call_put = 'P', strike - price, price - strike))) AS cash
+    if(price IS NULL, NULL,
+        net_volume * lot_size * greatest(0, if(call_put = 'P', strike - price, price - strike))) AS cash
 FROM (
     SELECT * FROM $net_positions AS positions JOIN instruments USING (instrument_id)
     WHERE net_volume <> 0 AND expiry <= DATE '2019-09-27'

@@ -6,6 +6,7 @@ WITH legs AS $contract_legs, traded AS (
     FROM traded JOIN legs ON legs.instrument_id = traded.instrument_id AND legs.trade_date <= traded.trade_date
     GROUP BY ALL
 )
-SELECT instrument_id, trade_date, traded_volume, sum(greatest(net, 0))::BIGINT AS open_interest, count(*) FILTER (net <> 0) AS holders
+SELECT instrument_id, trade_date, traded_volume, sum(greatest(net, 0))::BIGINT AS open_interest,
+    count(*) FILTER (net <> 0) AS holders
 FROM held
 GROUP BY ALL

@@ -10,7 +10,8 @@ SELECT
     coalesce(ours, 0) AS option_code_rows,
     CASE
         WHEN series.n IS NULL THEN 'no_series' WHEN file_prefix IS NULL THEN 'unmapped'
-        WHEN codes.n IS NULL THEN 'no_code' WHEN ours = 0 THEN 'other_group' WHEN ours > 1 THEN 'repeated_code' ELSE 'ok'
+        WHEN codes.n IS NULL THEN 'no_code' WHEN ours = 0 THEN 'other_group' WHEN ours > 1 THEN 'repeated_code'
+        ELSE 'ok'
     END AS finding
 FROM series FULL JOIN product_map USING (product) FULL JOIN codes USING (product)
 WHERE product IS NOT NULL

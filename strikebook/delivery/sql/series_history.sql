@@ -2,7 +2,8 @@
 WITH seen AS (
     SELECT * FROM $series_sightings QUALIFY row_number() OVER (PARTITION BY isin, file_date ORDER BY line_id DESC) = 1
 ), file_days AS (
-    SELECT file_date, row_number() OVER (ORDER BY file_date) AS n, lead(file_date) OVER (ORDER BY file_date) AS next_date
+    SELECT file_date, row_number() OVER (ORDER BY file_date) AS n,
+        lead(file_date) OVER (ORDER BY file_date) AS next_date
     FROM (SELECT DISTINCT file_date FROM seen)
 ), runs AS (
     SELECT *, n - row_number() OVER (

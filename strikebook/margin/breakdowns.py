@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strikebook.book.positions import BUYS, legs
 from strikebook.functions.formats import cents
 from strikebook.functions.numeric import or_zero
-from strikebook.operators.ranking import top
-from strikebook.book.positions import BUYS, legs
 from strikebook.margin.calls import Book, margin_legs, position_change, position_changes
-from strikebook.pricing.values import value_effects
+from strikebook.operators.ranking import top
+from strikebook.pricing.values import greek_effects, value_effects
 
 
 def by_side(changes: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def statements(book: Book) -> DataFrame:
         .agg(F.count("*").alias("leg_count"), F.sum("amount").alias("amount"))
     )
     levels = [["cpty_id", "underlying", "expiry"], ["cpty_id", "underlying"], ["cpty_id"]]
-    kind = F.when(F.grouping("underlying") == 1, "total").when(F.grouping("expiry") == 1, "underlying").otherwise("expiry")
+    kind = F.expr("CASE grouping_id() WHEN 0 THEN 'expiry' WHEN 1 THEN 'underlying' ELSE 'total' END")
     return (
         lines.groupingSets(levels, *levels[0])
         .agg(kind.alias("line_kind"), F.sum("leg_count").alias("leg_count"), F.sum("amount").alias("amount"))
@@ -79,16 +79,25 @@ def largest_contributions(changes: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
+def _net_effects(book: Book, per_share: DataFrame, *effects: str) -> DataFrame:
+    """Net each of the parts of the instruments' `value_change` over the deals that this change can value."""
+    deals = book.deals_with(per_share, "value_change", *effects)
+    sums = (F.expr(f"sum(side * (volume * lot_size * {effect}))").alias(effect) for effect in effects)
+    return legs(deals.where(position_change().isNotNull())).groupBy("cpty_id").agg(*sums)
+
+
 def attribution(book: Book) -> DataFrame:
     """Each counterpart's corrected margin as the effect of the price move plus that of a day's decay."""
-    effects = ["price_effect", "time_effect"]
-    deals = book.deals_with(value_effects(book.quotes), "value_change", *effects)
-    return (
-        legs(deals.where(position_change().isNotNull()))
-        .groupBy("cpty_id")
-        .agg(*(F.expr(f"sum(side * (volume * lot_size * {effect}))").alias(effect) for effect in effects))
-        .withColumn("total_change", F.col("price_effect") + F.col("time_effect"))
-    )
+    net = _net_effects(book, value_effects(book.quotes), "price_effect", "time_effect")
+    return net.withColumn("total_change", F.col("price_effect") + F.col("time_effect"))
+
+
+def greek_attribution(book: Book) -> DataFrame:
+    """Each counterpart's corrected margin as what yesterday's sensitivities foresaw, plus what they missed.
+
+    A large `unexplained` part means that hedges and limits set by those sensitivities cannot be trusted.
+    """
+    return _net_effects(book, greek_effects(book.quotes), "delta_effect", "gamma_effect", "theta_effect", "unexplained")
 
 
 def change_quantiles(book: Book, rank_error: float = 0.0005) -> DataFrame:

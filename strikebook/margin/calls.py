@@ -11,11 +11,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strikebook.book.positions import legs
 from strikebook.functions.formats import cents, counterpart_label
 from strikebook.functions.numeric import is_finite
-from strikebook.operators.joins import lookup
-from strikebook.book.positions import legs
 from strikebook.market.closes import closes
+from strikebook.operators.joins import lookup
 from strikebook.pricing.values import corrected_values, quotes, standard_values
 from strikebook.settings import Valuation
 
@@ -68,7 +68,8 @@ def margin_legs(changes: DataFrame) -> DataFrame:
 
 def net_margin(changes: DataFrame) -> DataFrame:
     """Per counterpart, the unrounded sum of its legs and their number."""
-    return margin_legs(changes).groupBy("cpty_id").agg(F.sum("amount").alias("net_margin"), F.count("*").alias("leg_count"))
+    by_counterpart = margin_legs(changes).groupBy("cpty_id")
+    return by_counterpart.agg(F.sum("amount").alias("net_margin"), F.count("*").alias("leg_count"))
 
 
 def net_margins(deals: DataFrame, **changes: Column) -> DataFrame:
@@ -84,7 +85,7 @@ def net_margins(deals: DataFrame, **changes: Column) -> DataFrame:
 
 def side_by_side(**values: DataFrame) -> DataFrame:
     """One row per instrument in any of `values`, with each one's `value_change` under its name."""
-    first, *others = (frame.select("instrument_id", F.col("value_change").alias(name)) for name, frame in values.items())
+    first, *others = (frame.selectExpr("instrument_id", f"value_change AS {name}") for name, frame in values.items())
     for other in others:
         first = first.join(other, "instrument_id", "full")
     return first

@@ -56,6 +56,11 @@ def margin_attribution(spark: SparkSession, folder: str, settings: Settings = Se
     return breakdowns.attribution(Run(spark, folder, settings).book)
 
 
+def greek_attribution(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """How much of each counterpart's corrected margin yesterday's delta, gamma and theta foresaw."""
+    return breakdowns.greek_attribution(Run(spark, folder, settings).book)
+
+
 def approx_change_quantiles(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The estimated median and tails of the deals' changes per underlying."""
     return breakdowns.change_quantiles(Run(spark, folder, settings).book)

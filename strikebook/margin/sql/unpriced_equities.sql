@@ -11,5 +11,6 @@ SELECT
     last_date,
     (SELECT count(*) FROM instruments WHERE underlying = equity) AS instrument_count,
     (SELECT count(*) FROM deals JOIN instruments AS i USING (instrument_id) WHERE i.underlying = equity) AS deal_count
-FROM (SELECT equity FROM closing_prices UNION SELECT underlying FROM instruments) AS equities LEFT JOIN dated USING (equity)
+FROM (SELECT equity FROM closing_prices UNION SELECT underlying FROM instruments) AS equities
+LEFT JOIN dated USING (equity)
 WHERE equity NOT IN (SELECT equity FROM $market_data)

@@ -23,7 +23,8 @@ def price_jumps(closes: DataFrame, lookback: int = 20, deviations: float = 5.0,
             "bounced_back": (move * next_move < 0) & (F.abs(next_move) >= F.abs(move) / 2),
         }
     )
-    is_jump = (F.col("earlier") >= lookback) & (F.abs(move) > F.col("usual_move") * deviations) & (F.abs(move) > smallest)
+    is_large = F.abs(move) > F.greatest(F.col("usual_move") * deviations, F.lit(smallest))
+    is_jump = (F.col("earlier") >= lookback) & is_large
     return judged.where(is_jump).drop("earlier")
 
 
@@ -69,7 +70,8 @@ def split_adjusted_closes(closes: DataFrame, deviations: float = 4.0) -> DataFra
     size = F.abs("log_return")
     # For normal returns the mean absolute move is 0.8 standard deviations. Split-sized moves aren't noise.
     noise = F.avg(F.when(size < math.log(SPLIT_RATIOS[0]) / 2, size)).over(nearby) / 0.8
-    nearest = F.least(*(F.struct(F.abs(size - math.log(r)).alias("miss"), F.lit(r).alias("ratio")) for r in SPLIT_RATIOS))
+    misses = (f"struct(abs(abs(log_return) - ln({ratio}D)) AS miss, {ratio}D AS ratio)" for ratio in SPLIT_RATIOS)
+    nearest = F.least(*map(F.expr, misses))
     measured = with_returns(spread(closes, "equity")).withColumns(
         {
             "tolerance": F.greatest(noise * deviations, F.lit(0.01)),
@@ -78,7 +80,8 @@ def split_adjusted_closes(closes: DataFrame, deviations: float = 4.0) -> DataFra
         }
     )
     is_split = F.expr(
-        "nearest.miss <= tolerance AND abs(log_return) > 2 * tolerance AND abs(shift - log_return) < abs(log_return) / 3"
+        "nearest.miss <= tolerance AND abs(log_return) > 2 * tolerance"
+        " AND abs(shift - log_return) < abs(log_return) / 3"
     )
     ratio = F.when(is_split, F.expr("IF(log_return < 0, nearest.ratio, 1 / nearest.ratio)"))
     later = Window.partitionBy("equity").orderBy(F.desc("price_date")).rowsBetween(Window.unboundedPreceding, -1)

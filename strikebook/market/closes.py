@@ -72,10 +72,11 @@ def filled_closes(closes: DataFrame) -> DataFrame:
         F.posexplode("dates").alias("day", "price_date"), F.size("dates").alias("day_count")
     )
     replaced_on = F.coalesce(F.lead("day").over(by_date()), "day_count")
+    covered = F.sequence("day", F.col("replaced_on") - 1)
     return (
         closes.join(F.broadcast(days), "price_date")
         .select("equity", "price", F.col("price_date").alias("source_date"), "day", replaced_on.alias("replaced_on"))
-        .selectExpr("equity", "price", "source_date", "posexplode(sequence(day, replaced_on - 1)) AS (days_carried, day)")
+        .select("equity", "price", "source_date", F.posexplode(covered).alias("days_carried", "day"))
         .join(F.broadcast(days), "day")
         .select(*CLOSE_KEY, "price", "source_date", "days_carried")
     )

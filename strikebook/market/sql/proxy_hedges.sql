@@ -1,6 +1,7 @@
 -- For each equity, the three of the 50 most traded underlyings that correlate best with it.
 WITH moves AS $daily_returns, candidates AS (
-    SELECT underlying FROM deals WHERE underlying IS NOT NULL GROUP BY underlying ORDER BY count(*) DESC, underlying LIMIT 50
+    SELECT underlying FROM deals WHERE underlying IS NOT NULL GROUP BY underlying
+    ORDER BY count(*) DESC, underlying LIMIT 50
 ), pairs AS (
     SELECT a.equity, b.equity AS proxy, corr(a.log_return, b.log_return) AS correlation, count(*) AS common_days
     FROM moves AS a JOIN moves AS b USING (price_date)

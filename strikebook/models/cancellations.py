@@ -37,7 +37,9 @@ def warning_signs(deals: DataFrame) -> DataFrame:
         lookup(priced, peers, "instrument_id")
         .join(double_bookings(deals).select("deal_id", "original_id"), "deal_id", "left")
         .selectExpr(
-            "*", f"log_premium - {mean} AS premium_gap", f"sqrt(greatest({mean_square} - pow({mean}, 2), 0)) AS premium_spread"
+            "*",
+            f"log_premium - {mean} AS premium_gap",
+            f"sqrt(greatest({mean_square} - pow({mean}, 2), 0)) AS premium_spread",
         )
         .selectExpr("deal_id", "traded_at", *(f"({test}) IS TRUE AS {name}" for name, test in WARNING_SIGNS.items()))
     )
@@ -71,5 +73,6 @@ def train(labelled: DataFrame) -> LogisticRegressionModel:
 
 def score(model: LogisticRegressionModel, signs: DataFrame) -> DataFrame:
     """Add `score`, the probability that the deal will be cancelled."""
-    terms = (F.when(F.col(name), weight).otherwise(0.0) for name, weight in zip(WARNING_SIGNS, model.coefficients.toArray().tolist()))
+    weights = zip(WARNING_SIGNS, model.coefficients.toArray().tolist())
+    terms = (F.when(F.col(name), weight).otherwise(0.0) for name, weight in weights)
     return signs.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))

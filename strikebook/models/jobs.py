@@ -22,12 +22,13 @@ def forecast_volatility(returns: DataFrame, output: str, cutoff: date) -> JobRes
     examples = materialize(forecast.training_examples(returns, cutoff))
     cases = forecast.held_out(returns, cutoff)
     if examples.isEmpty():
-        return finish("forecast volatility", cases.drop("features").withColumn("forecast", F.col("naive")), trained=False)
+        untrained = cases.drop("features").withColumn("forecast", F.col("naive"))
+        return finish("forecast volatility", untrained, trained=False)
 
     model = forecast.train(examples)
     model.write().overwrite().save(f"{output}/volatility_model")
     rows = materialize(forecast.predict(model, cases))
-    errors = rows.selectExpr("avg(abs(forecast - realised)) AS forecast_error", "avg(abs(naive - realised)) AS naive_error")
+    errors = rows.selectExpr(*(f"avg(abs({name} - realised)) AS {name}_error" for name in ("forecast", "naive")))
     return finish("forecast volatility", rows, **errors.first().asDict())
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikebook.book.positions import BUYS, legs
+from strikebook.functions.arrays import array_of
 from strikebook.functions.numeric import varies
 
 FEATURES = {
@@ -44,9 +45,9 @@ class Segmentation:
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Add `segment`, the number of the nearest centre."""
         point = self.standardised()
-        distances = ", ".join(" + ".join(f"pow({x} - {c!r}D, 2)" for x, c in zip(point, centre)) for centre in self.centres)
+        distances = (" + ".join(f"pow({x} - {c!r}D, 2)" for x, c in zip(point, centre)) for centre in self.centres)
         nearest = F.expr("int(array_position(distances, array_min(distances)) - 1)")
-        return profiles.selectExpr("*", f"array({distances}) AS distances").withColumn("segment", nearest).drop("distances")
+        return profiles.withColumn("distances", array_of(distances)).withColumn("segment", nearest).drop("distances")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per feature, with its scaling and its coordinate in every centre."""

@@ -1,18 +1,6 @@
 -- Net and gross margin per ultimate parent.
-WITH RECURSIVE owners AS (
-    SELECT cpty_id, parent_id FROM counterparts WHERE parent_id IN (SELECT cpty_id FROM counterparts)
-), ancestors AS (
-    SELECT cpty_id, parent_id AS ancestor FROM owners
-    UNION
-    SELECT ancestors.cpty_id, parent_id FROM ancestors JOIN owners ON owners.cpty_id = ancestor
-), heads AS (
-    SELECT cpty_id, min(ancestor) AS head
-    FROM ancestors
-    WHERE ancestor NOT IN (SELECT cpty_id FROM owners) OR ancestor IN (SELECT cpty_id FROM ancestors WHERE cpty_id = ancestor)
-    GROUP BY cpty_id
-)
 SELECT
     coalesce(head, cpty_id) AS group_id, count(*) AS member_count, sum(net.net_margin) AS net_margin,
     sum(abs(net.net_margin)) AS gross_margin
-FROM $net_margin AS net LEFT JOIN heads USING (cpty_id)
+FROM $net_margin AS net LEFT JOIN $ultimate_parents AS heads USING (cpty_id)
 GROUP BY group_id

@@ -6,15 +6,21 @@ from pyspark.sql import functions as F
 from strikebook.operators.graphs import connected_components, find_roots
 
 
-def group_margin(net: DataFrame, counterparts: DataFrame) -> DataFrame:
-    """Net margins rolled up to each ultimate parent. Gross less absolute net is what netting in the group saves.
+def with_groups(accounts: DataFrame, counterparts: DataFrame) -> DataFrame:
+    """Add `group_id`, the ultimate parent of `cpty_id`, to a frame with one row per account.
 
     A ring of owners is headed by its smallest id, and an account that isn't on file heads its own group.
     """
     heads = find_roots(counterparts.selectExpr("cpty_id AS node", "parent_id AS parent"))
+    headed = accounts.join(heads.withColumnRenamed("node", "cpty_id"), "cpty_id", "left")
+    return headed.withColumn("group_id", F.coalesce("root", "cpty_id")).drop("root")
+
+
+def group_margin(net: DataFrame, counterparts: DataFrame) -> DataFrame:
+    """Net margins rolled up to each ultimate parent. Gross less absolute net is what netting in the group saves."""
     return (
-        net.join(heads.withColumnRenamed("node", "cpty_id"), "cpty_id", "left")
-        .groupBy(F.coalesce("root", "cpty_id").alias("group_id"))
+        with_groups(net, counterparts)
+        .groupBy("group_id")
         .agg(
             F.count("*").alias("member_count"),
             F.sum("net_margin").alias("net_margin"),

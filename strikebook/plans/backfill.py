@@ -24,8 +24,9 @@ def _day_folder(output: str, day: date) -> str:
 
 
 def margin_history(spark: SparkSession, output: str) -> DataFrame:
-    history = spark.read.schema("cpty_id bigint, margin_call double, valuation_date date").parquet(_history_folder(output))
-    return history.select("valuation_date", "cpty_id", "margin_call")
+    """The margin calls of every day that has been filled in under `output`."""
+    reader = spark.read.schema("cpty_id bigint, margin_call double, valuation_date date")
+    return reader.parquet(_history_folder(output)).select("valuation_date", "cpty_id", "margin_call")
 
 
 def backfill_margin(
@@ -47,7 +48,8 @@ def backfill_margin(
         _replace_days(daily_margin_calls(book, days), days, output)
         for day in days:
             mark_finished(spark, _day_folder(output, day), note)
-    return finish("backfill margin", margin_history(spark, output), computed=len(missing), skipped=len(wanted) - len(missing))
+    skipped = len(wanted) - len(missing)
+    return finish("backfill margin", margin_history(spark, output), computed=len(missing), skipped=skipped)
 
 
 def _replace_days(calls: DataFrame, days: Sequence[date], output: str) -> None:

@@ -101,7 +101,8 @@ def fit_surfaces(implied: DataFrame, fewest_points: int = 30) -> DataFrame:
     def slopes_times(vector: str) -> str:
         return " + ".join(f"slopes[{index}] * {vector}[{index}]" for index in range(len(terms)))
 
-    return moments.withColumn("slopes", F.arrow_udf(_solve_slopes, "array<double>")("covariances", "targets")).selectExpr(
+    slopes = F.arrow_udf(_solve_slopes, "array<double>")("covariances", "targets")
+    return moments.withColumn("slopes", slopes).selectExpr(
         "underlying",
         "point_count",
         f"mean - ({slopes_times('means')}) AS base",

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from strikebook.functions.black_scholes import Option
 from strikebook.functions.dates import utc_date, years_between
 from strikebook.functions.numeric import is_finite, is_positive
-from strikebook.operators.joins import as_of, lookup
 from strikebook.market.volatility import rolling_statistics
+from strikebook.operators.joins import as_of, lookup
 from strikebook.pricing.values import with_option_values
 from strikebook.settings import Valuation
 
 
 def with_terms(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """The trades in instruments with a sound strike, with that instrument's terms."""
-    terms = instruments.where(is_positive("strike")).select("instrument_id", "underlying", "call_put", "expiry", "strike")
+    sound = instruments.where(is_positive("strike"))
+    terms = sound.select("instrument_id", "underlying", "call_put", "expiry", "strike")
     return lookup(trades, terms, "instrument_id", bound=instruments)
 
 

@@ -2,7 +2,8 @@
 WITH valued AS (
     SELECT *, $standard_option_value AS worth
     FROM (
-        SELECT *, price_today AS spot, volatility AS sigma, unnest([years_today, years_yesterday]) AS t, unnest([true, false]) AS is_today
+        SELECT *, price_today AS spot, volatility AS sigma, unnest([years_today, years_yesterday]) AS t,
+            unnest([true, false]) AS is_today
         FROM $instrument_market_data
     )
 )

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from strikebook.functions.black_scholes import Option
 from strikebook.functions.dates import years_between
 from strikebook.functions.numeric import is_positive
+from strikebook.market.volatility import market_snapshot
 from strikebook.operators.joins import lookup
 from strikebook.operators.projection import computed_once
-from strikebook.market.volatility import market_snapshot
 from strikebook.settings import Valuation
 
 VALUES = ("value_today", "value_yesterday", "value_change")
@@ -79,9 +79,29 @@ def value_effects(quotes: DataFrame) -> DataFrame:
     )
 
 
+def _with_greeks_of(option: Option, frame: DataFrame) -> DataFrame:
+    z1, z2 = option.scores()
+    greeks = {name: F.expr(formula) for name, formula in option.greeks("_z1", "_z2").items()}
+    return computed_once(frame.selectExpr("*", f"{z1} AS _z1", f"{z2} AS _z2"), **greeks).drop("_z1", "_z2")
+
+
 def with_greeks(quotes: DataFrame) -> DataFrame:
     """The live quotes that have time and volatility left, with the sensitivities of today's corrected value."""
-    z1, z2 = CORRECTED_TODAY.scores()
-    uncertain = live(quotes).where("expiry > valuation_date AND annual_volatility > 0")
-    greeks = {name: F.expr(formula) for name, formula in CORRECTED_TODAY.greeks("_z1", "_z2").items()}
-    return computed_once(uncertain.selectExpr("*", f"{z1} AS _z1", f"{z2} AS _z2"), **greeks).drop("_z1", "_z2")
+    return _with_greeks_of(CORRECTED_TODAY, live(quotes).where("expiry > valuation_date AND annual_volatility > 0"))
+
+
+def greek_effects(quotes: DataFrame) -> DataFrame:
+    """The corrected values, with the parts of their change that yesterday's sensitivities foresaw, and the rest.
+
+    An option without volatility has no sensitivities, so all of its change is `unexplained`.
+    """
+    foreseen = {
+        "delta_effect": "delta * (price_today - price_yesterday)",
+        "gamma_effect": "gamma * pow(price_today - price_yesterday, 2) / 2",
+        "theta_effect": "theta * (years_yesterday - years_today)",
+    }
+    return (
+        _with_greeks_of(CORRECTED_YESTERDAY, corrected_values(quotes))
+        .selectExpr("*", *(f"IF(annual_volatility > 0, {term}, 0) AS {name}" for name, term in foreseen.items()))
+        .selectExpr("*", f"value_change - ({' + '.join(foreseen)}) AS unexplained")
+    )

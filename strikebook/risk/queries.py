@@ -4,7 +4,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strikebook.delivery.prices import daily_volumes, delivered_rows
 from strikebook.risk import scenarios, value_at_risk
+from strikebook.risk.default_fund import size_default_fund
 from strikebook.run import Run
 from strikebook.settings import Settings, weekdays
 
@@ -28,3 +30,16 @@ def var_backtest(spark: SparkSession, folder: str, settings: Settings = Settings
     """How often each counterpart lost more than its value at risk; by default in the last two weeks."""
     first = settings.first_day or settings.valuation.today - timedelta(weeks=2)
     return value_at_risk.backtest(Run(spark, folder, settings).book, weekdays(first, settings.valuation.yesterday))
+
+
+def default_fund(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """Each counterpart's share of a fund that survives the two costliest groups failing under stress."""
+    run = Run(spark, folder, settings)
+    return size_default_fund(run.book, run["counterparts"], run.output).rows
+
+
+def hedge_liquidity(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """How many days of trading in each share it would take to hedge each counterpart's options on it."""
+    run = Run(spark, folder, settings)
+    volumes = daily_volumes(delivered_rows(run["price_lines"], settings.delivery), settings.valuation)
+    return scenarios.days_to_hedge(scenarios.portfolio_greeks(run.book), volumes)

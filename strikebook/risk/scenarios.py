@@ -41,10 +41,9 @@ def contract_losses(quotes: DataFrame, scenarios: Sequence[tuple[float, float]])
     return contracts.select("instrument_id", "underlying", losses(*terms).alias("losses"))
 
 
-def stress_margin(book: Book, scenarios: Sequence[tuple[float, float]] = MARGIN_SCENARIOS) -> DataFrame:
-    """Each counterpart's worst loss on a grid of price and volatility shocks.
+def stressed_portfolios(book: Book, scenarios: Sequence[tuple[float, float]]) -> DataFrame:
+    """Per counterpart: its total `losses` in each scenario, and the sum of each underlying's worst as `initial_margin`.
 
-    `initial_margin` lets every underlying take its own worst scenario; `joint_loss` applies one to them all.
     Each instrument is revalued once, and positions pick up its losses as one array.
     """
     return (
@@ -55,11 +54,20 @@ def stress_margin(book: Book, scenarios: Sequence[tuple[float, float]] = MARGIN_
         .agg(
             F.count("*").alias("underlying_count"),
             F.expr("sum(greatest(array_max(losses), 0))").alias("initial_margin"),
-            F.greatest(F.array_max(sum_arrays("losses", len(scenarios))), F.lit(0.0)).alias("joint_loss"),
+            sum_arrays("losses", len(scenarios)).alias("losses"),
         )
     )
 
 
+def stress_margin(book: Book, scenarios: Sequence[tuple[float, float]] = MARGIN_SCENARIOS) -> DataFrame:
+    """Each counterpart's worst loss on a grid of price and volatility shocks.
+
+    `initial_margin` lets every underlying take its own worst scenario; `joint_loss` applies one to them all.
+    """
+    joint_loss = F.greatest(F.array_max("losses"), F.lit(0.0))
+    return stressed_portfolios(book, scenarios).withColumn("joint_loss", joint_loss).drop("losses")
+
+
 def portfolio_greeks(book: Book) -> DataFrame:
     """The sensitivities of each counterpart's open positions per underlying. `delta` is in shares."""
     greeks = ["delta", "gamma", "vega", "theta"]
@@ -79,3 +87,15 @@ def portfolio_greeks(book: Book) -> DataFrame:
         .groupBy("cpty_id", "underlying")
         .agg(F.count("*").alias("position_count"), *totals)
     )
+
+
+def days_to_hedge(greeks: DataFrame, volumes: DataFrame, participation: float = 0.25) -> DataFrame:
+    """How many days it takes to trade each `delta` in the share, as at most `participation` of its daily volume.
+
+    Margin assumes that a defaulter's risk is gone within a day or two. The days are null, and so in doubt,
+    where the share has no price file or doesn't trade.
+    """
+    days = F.try_divide(F.abs("delta"), F.col("daily_volume") * participation)
+    return lookup(greeks, volumes.withColumnRenamed("equity", "underlying"), "underlying", "left").select(
+        "cpty_id", "underlying", "delta", "daily_volume", days.alias("days_to_hedge")
+    )

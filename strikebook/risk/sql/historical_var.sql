@@ -11,7 +11,8 @@ WITH moves AS $daily_returns, scenarios AS (
     JOIN $instrument_values_corrected AS today USING (instrument_id)
     JOIN (SELECT instrument_id, scenario, $option_value AS worth FROM shocked) AS revalued USING (instrument_id)
     GROUP BY cpty_id, scenario
-    QUALIFY row_number() OVER (PARTITION BY cpty_id ORDER BY loss DESC) <= ceil(count(*) OVER (PARTITION BY cpty_id) / 20)
+    QUALIFY row_number() OVER (PARTITION BY cpty_id ORDER BY loss DESC)
+        <= ceil(count(*) OVER (PARTITION BY cpty_id) / 20)
 )
 SELECT cpty_id, position_count, min(loss) AS var_95, avg(loss) AS expected_shortfall, max(loss) AS worst_loss
 FROM losses

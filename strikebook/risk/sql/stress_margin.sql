@@ -1,21 +1,8 @@
 -- Each counterpart's worst loss on the grid of price and volatility shocks.
-WITH shocked AS (
-    SELECT * EXCLUDE (sigma), price_today * spot_shock AS spot, sigma * sigma_shock AS sigma, years_today AS t
-    FROM (
-        SELECT *, unnest([0.75, 1, 1.25]::DOUBLE[]) AS sigma_shock
-        FROM (SELECT *, unnest([0.85, 0.9, 0.95, 1, 1.05, 1.1, 1.15]::DOUBLE[]) AS spot_shock FROM $live_options)
-    )
-), losses AS (
-    SELECT cpty_id, positions.underlying, spot_shock, sigma_shock, sum(shares * (value_today - worth)) AS loss
-    FROM $risk_positions AS positions
-    JOIN $instrument_values_corrected AS today USING (instrument_id)
-    JOIN (SELECT instrument_id, spot_shock, sigma_shock, $option_value AS worth FROM shocked) AS revalued USING (instrument_id)
-    GROUP BY ALL
-)
 SELECT cpty_id, count(*) AS underlying_count, sum(worst) AS initial_margin, max(joint) AS joint_loss
 FROM (
     SELECT cpty_id, max(loss) AS worst, max(joint) AS joint
-    FROM (SELECT *, sum(loss) OVER (PARTITION BY cpty_id, spot_shock, sigma_shock) AS joint FROM losses)
+    FROM (SELECT *, sum(loss) OVER (PARTITION BY cpty_id, spot_shock, sigma_shock) AS joint FROM $stress_losses)
     GROUP BY cpty_id, underlying
 )
 GROUP BY cpty_id

@@ -12,12 +12,14 @@ WITH moves AS $daily_returns, live AS (
     UNION
     SELECT valuation_date, valuation_date + if(isodow(valuation_date) = 5, 3, 1) FROM live
 ), unshocked AS (
-    SELECT instrument_id, valuation_date, lot_size, $option_value AS value_today FROM (SELECT *, price AS spot FROM live)
+    SELECT instrument_id, valuation_date, lot_size, $option_value AS value_today
+    FROM (SELECT *, price AS spot FROM live)
 ), shocked AS (
     SELECT instrument_id, valuation_date, scenario, $option_value AS worth
     FROM (
         SELECT live.*, scenario, price * exp(coalesce(log_return, 0)) AS spot
-        FROM live JOIN scenarios USING (valuation_date) LEFT JOIN moves ON moves.equity = underlying AND price_date = scenario
+        FROM live JOIN scenarios USING (valuation_date)
+        LEFT JOIN moves ON moves.equity = underlying AND price_date = scenario
     )
 ), positions AS (
     SELECT cpty_id, instrument_id, valuation_date, value_today, sum(contracts) * unshocked.lot_size AS shares

@@ -39,6 +39,8 @@ class Run:
         return read_table(self.spark, self.folder, name)
 
     def stream(self, name: str) -> DataFrame:
+        if self.settings.from_files:
+            raise ValueError("streams read Parquet tables, not raw or hand-over files")
         return stream_table(self.spark, self.folder, name)
 
     @cached_property

@@ -4,19 +4,27 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column operation doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their stages, whose compiled code would otherwise be evicted between them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+_UNLESS_SET = {
+    "spark.sql.session.timeZone": "UTC",
+    # Deals needn't be sorted for a join once each partition of its other side has proved to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("strikebook").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("strikebook").config(map={**_AT_START, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _UNLESS_SET.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

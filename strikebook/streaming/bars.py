@@ -1,5 +1,7 @@
 """Hourly open, high, low and close bars of the traded premiums per instrument."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,5 +67,5 @@ def start(deals: DataFrame, output: str, every: str | None = None) -> list[Strea
         "contracts": F.sum,
         "premium_total": F.sum,
     }
-    writer = single_deal_bars.writeStream.foreachBatch(lambda batch, batch_id: bars.accumulate(batch, batch_id, **combine))
+    writer = single_deal_bars.writeStream.foreachBatch(partial(bars.accumulate, **combine))
     return [launch(spark, writer, output, "premium_bars", every)]

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strikebook.book.amendments import EVENT_ORDER, winning_events
 from strikebook.book.positions import open_positions, position_differences
+from strikebook.operators.joins import lookup, value_range
 from strikebook.sources.schemas import DEAL_EVENTS, TICKET
 from strikebook.sources.versioned import VersionedTable
 from strikebook.streaming.runner import launch
@@ -32,14 +33,17 @@ def start(opening_book: DataFrame, events: DataFrame, output: str, every: str |
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        previous = applied.read(before=version, matching=batch.select("deal_id")).select(
+        named = batch.select("deal_id")
+        event_count, in_range = value_range(named, "deal_id")
+        originals = lookup(booked.where(in_range), named.distinct(), "deal_id", "left_semi", event_count)
+        previous = applied.read(before=version, matching=named).select(
             "deal_id", made.alias("last_made"), ticket.alias("last_ticket")
         )
         newer = materialize(
             winning_events(batch)
             .join(previous, "deal_id", "left")
             .where(F.col("last_made").isNull() | (made > F.col("last_made")))
-            .join(booked.join(batch.select("deal_id").distinct(), "deal_id", "left_semi"), "deal_id", "left")
+            .join(originals, "deal_id", "left")
             .withColumns({"old": F.expr("IF(last_made IS NULL, booked, last_ticket)"), "new": ticket})
         )
         applied.upsert(newer, version)

@@ -9,7 +9,8 @@ WITH legs AS (
 )
 SELECT
     cpty_id, trade_date, daily_limit, max(so_far)::BIGINT AS day_volume,
-    first(deal_id ORDER BY traded_at, deal_id) AS breach_deal_id, make_timestamp(min(epoch_us(traded_at))) AS breached_at
+    first(deal_id ORDER BY traded_at, deal_id) AS breach_deal_id,
+    make_timestamp(min(epoch_us(traded_at))) AS breached_at
 FROM running
 WHERE so_far > daily_limit
 GROUP BY cpty_id, trade_date, daily_limit

@@ -63,7 +63,7 @@ def tables(seed: int = 1) -> dict[str, list]:
     return {
         "closing_prices": _loads(random, walks),
         "instruments": instruments,
-        "deals": deals,
+        "deals": deals + _reversals(Random(seed), deals),
         "deal_events": _events(random, deals),
         "counterparts": _counterparts(random),
         "series_lines": _series_lines(random, instruments),
@@ -141,6 +141,16 @@ def _deals(random: Random, instruments: list[dict], walks: dict) -> list[dict]:
     return [{**deal, "deal_id": deal_id} for deal, deal_id in zip(deals, ids)]
 
 
+def _reversals(random: Random, deals: list[dict]) -> list[dict]:
+    reversals = []
+    for deal_id, deal in enumerate(random.choices(deals[:100], k=80), 20_000):
+        traded_at = deal["traded_at"] + timedelta(seconds=random.choice([-5, 0, 61.5, 3600, 3600.001]))
+        parties = {"buyer_id": deal["seller_id"], "seller_id": deal["buyer_id"]}
+        size = {name: random.choice(deals)[name] for name in ("volume", "premium")}
+        reversals.append({**deal, **parties, **size, "deal_id": deal_id, "traded_at": traded_at})
+    return reversals
+
+
 def _events(random: Random, deals: list[dict]) -> list[dict]:
     events = []
     for event_id in random.sample(range(5000), 700):

@@ -30,7 +30,7 @@ def run_statement(name: str, folder: str) -> pa.Table:
 def _comparable(result: DataFrame | pa.Table) -> pa.Table:
     """Sorted by the exact columns first, with timestamps as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    fields = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
     order = sorted(fields, key=lambda field: pa.types.is_floating(field[1]))
     return table.cast(pa.schema(fields)).sort_by([(name, "ascending") for name, _ in order])
 

@@ -128,6 +128,8 @@ def test_heavy_traders_of_a_small_book(spark, awkward_dir):
 def test_heavy_traders_among_more_ids_and_tasks_than_one_sketch_holds(spark):
     assert_heavy_hitters(
         spark.range(0, 300_000, 1, 300).selectExpr(
-            "IF(id % 3 = 0, 7, id) AS buyer_id", "IF(id < 90000, id % 300, id) AS seller_id", "id % 1000 AS instrument_id"
+            "IF(id % 3 = 0, 7, id) AS buyer_id",
+            "IF(id < 90000, id % 300, id) AS seller_id",
+            "id % 1000 AS instrument_id",
         )
     )

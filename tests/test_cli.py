@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from strikebook.cli import main
+from strikebook.cli import all_queries, main
 from tests.awkward import PRICE_HEADER, price_line, series_line
 from tests.frames import stored
 
@@ -16,7 +16,7 @@ def downloads(tmp_path):
     closes = {"2024-03-04": 25.0, "2024-03-01": 24.6, "2024-02-29": 24.8, "2024-02-28": 25.3}
     prices = ["sep=;", PRICE_HEADER, *(price_line(day, close) for day, close in closes.items())]
     files = {
-        "ct20240304.txt": ["! made up", series_line(expiry="20240621"), "cut", series_line(call_put="P", expiry="20240920")],
+        "ct20240304.txt": ["! made up", series_line(expiry="20240621"), "cut", series_line("ALFA0", "P", "20240920")],
         "ct20240301.txt": [series_line(strike="999")],
         "ALFA-B-2024-02-28-2024-03-04.csv": prices,
         "ALFA-B-2024-02-28-2024-03-01.csv": [price_line("2024-03-01", 99.0)],
@@ -55,3 +55,8 @@ def test_the_three_jobs_one_by_one_equal_the_evening_run(downloads, output, tmp_
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
         main([*arguments, "--input", "anywhere"])
+
+
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in readme] == []

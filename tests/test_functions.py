@@ -63,7 +63,8 @@ def test_sql_functions(evaluate, expression, expected):
 def test_utc_dates_and_hours_ignore_the_session_time_zone(spark):
     instants = [at(TODAY, 23.99), at(TODAY), at(date(1969, 12, 31), 23.5)]
     with configured(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        rows = records(frame(spark, "t timestamp", zip(instants)).select(utc_date("t").alias("d"), utc_hour("t").alias("h")))
+        times = frame(spark, "t timestamp", zip(instants))
+        rows = records(times.select(utc_date("t").alias("d"), utc_hour("t").alias("h")))
     assert rows == [{"d": t.date(), "h": at(t.date(), t.hour)} for t in instants]
 
 

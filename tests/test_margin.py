@@ -22,7 +22,11 @@ def test_margin_of_a_book_worked_by_hand(spark, tmp_path, output):
             {"instrument_id": 1, "expiry": TODAY.replace(month=10), **option},
             {"instrument_id": 2, "expiry": YESTERDAY, **option},
         ],
-        deals=[{**deal, "instrument_id": 1}, {**deal, "instrument_id": 2}, {**deal, "instrument_id": 1, "buyer_id": None}],
+        deals=[
+            {**deal, "instrument_id": 1},
+            {**deal, "instrument_id": 2},
+            {**deal, "instrument_id": 1, "buyer_id": None},
+        ],
     )
     decay = black_scholes(10, 10, 0.25, 30 / 365, "C") - black_scholes(10, 10, 0.25, 31 / 365, "C")
     owed = round(-30 * 100 * decay, 2)
@@ -50,7 +54,8 @@ def test_left_out_deals_are_counted_and_quarantined_alike(spark, awkward_dir, ou
 
 
 def test_unrounded_margins_total_zero(spark, tables_dir):
-    assert sum(row["net_margin"] for row in records(queries.net_margin(spark, tables_dir))) == pytest.approx(0, abs=1e-6)
+    margins = records(queries.net_margin(spark, tables_dir))
+    assert sum(row["net_margin"] for row in margins) == pytest.approx(0, abs=1e-6)
 
 
 def test_deals_are_scanned_once_and_never_shuffled_or_sent_to_python(spark, sample_dir):

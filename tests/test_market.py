@@ -71,7 +71,8 @@ def test_splits_are_undone_but_spikes_and_crashes_are_not(spark):
 
 def test_betas_are_null_when_the_market_stands_still(spark):
     moves = [math.log(price / 50) for price in walk(3, 25)]
-    returns = frame(spark, "equity string, price_date date, log_return double", dated("A", moves) + dated("B", [-m for m in moves]))
+    opposed = dated("A", moves) + dated("B", [-move for move in moves])
+    returns = frame(spark, "equity string, price_date date, log_return double", opposed)
     assert tuples(market_betas(returns)) == [("A", 25, None, None), ("B", 25, None, None)]
 
 

@@ -36,7 +36,8 @@ def test_garch_fits_beat_every_point_of_a_grid(spark, tables_dir):
         assert min(alpha, beta) >= 0 and alpha + beta <= 0.99
         likelihood, variance = textbook.garch(history, alpha, beta)
         assert [fit["log_likelihood"], fit["next_volatility"]] == pytest.approx([likelihood, math.sqrt(252 * variance)])
-        assert likelihood >= max(textbook.garch(history, a / 20, b / 20)[0] for a in range(20) for b in range(20 - a)) - 1e-9
+        grid = (textbook.garch(history, a / 20, b / 20)[0] for a in range(20) for b in range(20 - a))
+        assert likelihood >= max(grid) - 1e-9
 
 
 def test_forecast_beats_the_naive_one_on_held_out_returns(spark, data_dir, output):
@@ -63,7 +64,8 @@ def test_forecast_knows_nothing_of_later_prices(spark, awkward_dir, output):
     assert all(0 <= row[-1] < math.inf for row in rows)
 
     bent = F.expr(f"IF(price_date > DATE '{END_OF_AUGUST}', price * day(price_date), price)")
-    other = jobs.forecast_volatility(returns(Run(spark, awkward_dir).closes.withColumn("price", bent)), output, END_OF_AUGUST)
+    bent_returns = returns(Run(spark, awkward_dir).closes.withColumn("price", bent))
+    other = jobs.forecast_volatility(bent_returns, output, END_OF_AUGUST)
     assert [row[-1] for row in tuples(other.rows)] == [row[-1] for row in rows]
 
 

@@ -46,7 +46,8 @@ def test_only_a_proven_size_is_broadcast(spark):
 
 
 def test_as_of_takes_the_whole_latest_row_nulls_included(spark):
-    history = frame(spark, "key int, since date, price double", [(1, YESTERDAY, 5.0), (1, TODAY, None), (2, TODAY, 7.0)])
+    prices = [(1, YESTERDAY, 5.0), (1, TODAY, None), (2, TODAY, 7.0)]
+    history = frame(spark, "key int, since date, price double", prices)
     facts = frame(spark, "key int, day date", [(1, YESTERDAY), (1, YESTERDAY), (1, TODAY), (2, YESTERDAY), (3, None)])
     assert tuples(as_of(facts, history, "key", "day", "since")) == [
         (1, YESTERDAY, YESTERDAY, 5.0),
@@ -131,5 +132,6 @@ def test_capped_system_drains_a_nearly_closed_loop_and_keeps_a_closed_one(spark)
     leaking = [(0, 1, 1.0), (1, 2, 1.0), (2, 0, 0.9999), (2, 3, 0.0001)]
     links = frame(spark, LINKS, [*leaking, (10, 11, 1.0), (11, 10, 1.0)])
     constants = [(0, 0.02, 1000), (1, 0, 1000), (2, 0, 1000), (3, 0, 0.05), (10, 0, 80), (11, 0, 50)]
-    solved = solve_capped(links, frame(spark, "node bigint, base double, cap double", constants), Tolerance(1e-7, 1e-13))
+    nodes = frame(spark, "node bigint, base double, cap double", constants)
+    solved = solve_capped(links, nodes, Tolerance(1e-7, 1e-13))
     assert [value for _, value in tuples(solved)] == pytest.approx([200, 200, 200, 0.02, 50, 50], abs=0.005)

@@ -77,7 +77,8 @@ def test_backfill_completes_the_missing_days_after_a_stop(spark, awkward_dir, ou
         backfill.backfill_margin(book, output, monday, TODAY, days_per_pass=2)
     history, figures = backfill.backfill_margin(book, output, monday, TODAY)
     assert figures == {"computed": 2, "skipped": 3}
-    assert_same_rows(history, run_statement("margin_backfill", awkward_dir).filter(pc.field("valuation_date") >= monday))
+    expected = run_statement("margin_backfill", awkward_dir).filter(pc.field("valuation_date") >= monday)
+    assert_same_rows(history, expected)
 
 
 def test_backfill_replaces_only_the_day_that_is_run_again(spark, awkward_dir, output):

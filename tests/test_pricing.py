@@ -14,7 +14,8 @@ from tests.textbook import black_scholes, tree_value
 
 def test_corrected_values_and_greeks_agree_with_the_textbook_formula(spark, awkward_dir):
     options = {row["instrument_id"]: row for row in run_statement("live_options", awkward_dir).to_pylist()}
-    rows = records(queries.option_greeks(spark, awkward_dir).join(queries.instrument_values_corrected(spark, awkward_dir), "instrument_id"))
+    values = queries.instrument_values_corrected(spark, awkward_dir)
+    rows = records(queries.option_greeks(spark, awkward_dir).join(values, "instrument_id"))
     assert len(rows) > 30
     for row in rows:
         o, h = options[row["instrument_id"]], 1e-5
@@ -43,7 +44,8 @@ def test_american_values_agree_with_a_tree_built_node_by_node(spark, awkward_dir
 
 def bisected_volatility(trade):
     def excess(volatility):
-        return black_scholes(trade["price"], trade["strike"], volatility, trade["t"], trade["call_put"]) - trade["premium"]
+        value = black_scholes(trade["price"], trade["strike"], volatility, trade["t"], trade["call_put"])
+        return value - trade["premium"]
 
     low, high = 0.01, 5.0
     if excess(low) >= -1e-6 or excess(high) <= 1e-6:
@@ -62,7 +64,8 @@ def test_implied_volatility_agrees_with_bisection(spark, tables_dir):
         tables_dir,
     ).to_pylist()
     rows = records(queries.implied_volatility(spark, tables_dir).orderBy("deal_id"))
-    assert [(r["deal_id"], r["underlying"], r["years_left"]) for r in rows] == [(t["deal_id"], t["underlying"], t["t"]) for t in trades]
+    expected = [(trade["deal_id"], trade["underlying"], trade["t"]) for trade in trades]
+    assert [(row["deal_id"], row["underlying"], row["years_left"]) for row in rows] == expected
     assert [row["log_moneyness"] for row in rows] == pytest.approx([math.log(t["strike"] / t["price"]) for t in trades])
     assert [row["implied_vol"] for row in rows] == pytest.approx(list(map(bisected_volatility, trades)), abs=1e-9)
 
@@ -73,7 +76,8 @@ def assert_least_squares(points, surfaces):
         m = point["log_moneyness"]
         groups[point["underlying"]].append([1, m, m * m, math.sqrt(point["years_left"]), point["implied_vol"]])
     fits = records(surfaces)
-    assert {fit["underlying"]: fit["point_count"] for fit in fits} == {k: len(v) for k, v in groups.items() if len(v) >= 30}
+    counts = {name: len(group) for name, group in groups.items() if len(group) >= 30}
+    assert {fit["underlying"]: fit["point_count"] for fit in fits} == counts
     for fit in fits:
         table = np.array(groups[fit["underlying"]])
         terms, volatility = table[:, :4], table[:, 4]

@@ -22,7 +22,8 @@ def test_series_lines_are_judged_on_all_fields_whichever_are_selected(spark):
     good = [series_line(), series_line(strike="-12.50"), series_line(expiry="", strike=""), series_line(product='"Q')]
     bad = [series_line(strike=text) for text in ("1e3", "+1", "1.", "1,5", "NaN", "٣")]
     bad += [series_line(expiry=text) for text in ("20190229", "2019-10-18", "2019101")]
-    bad += [series_line() + " ", series_line()[:-4], series_line().replace(" 2019 ", " 2147483648 "), "!" + series_line()]
+    bad += [series_line() + " ", series_line()[:-4], "!" + series_line()]
+    bad += [series_line().replace(" 2019 ", " 2147483648 ")]
     parsed = parse_series(frame(spark, TEXT_LINES, text_lines({"any": good + bad})))
     assert tuples(parsed.select("line_id")) == [(0,), (3,), (6,), (9,)]
     assert tuples(parsed.select("line_id", "product", "expiry", "current_strike"))[1:] == [
@@ -76,7 +77,8 @@ def test_values_survive_the_hand_over_unchanged(spark, output):
 
 
 def test_malformed_hand_over_rows_are_dropped_whichever_columns_are_selected(spark, tmp_path):
-    rows = ["2019-09-27;1.5;GOOD", ";;EMPTY", "2019-02-30;1.5;DATE", "2019-09-27;one;PRICE", "2019-09-27;1.5", ";1;LONG;x"]
+    rows = ["2019-09-27;1.5;GOOD", ";;EMPTY"]
+    rows += ["2019-02-30;1.5;DATE", "2019-09-27;one;PRICE", "2019-09-27;1.5", ";1;LONG;x"]
     Path(handover.PRICES.path(str(tmp_path))).write_text("\n".join(["DATE;PRICE;EQUITY", *rows]))
     prices = handover.PRICES.read(spark, str(tmp_path))
     assert tuples(prices.select("equity")) == [("EMPTY",), ("GOOD",)]

@@ -26,7 +26,8 @@ def tree_value(spot, strike, volatility, years, flag, early, steps=100, rate=0.0
 
     values = [payoff(steps, rises) for rises in range(steps + 1)]
     for level in reversed(range(steps)):
-        values = [math.exp(-rate * step) * (chance * high + (1 - chance) * low) for low, high in zip(values, values[1:])]
+        pairs = zip(values, values[1:])
+        values = [math.exp(-rate * step) * (chance * high + (1 - chance) * low) for low, high in pairs]
         if early:
             values = [max(value, payoff(level, rises)) for rises, value in enumerate(values)]
     return values[0]
