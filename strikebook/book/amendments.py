@@ -10,6 +10,7 @@ EVENT_ORDER = ["event_at", "event_id"]
 
 
 def is_known_event() -> Column:
+    """True for the three kinds of event that change a deal, spelled exactly so."""
     return F.col("event_kind").isin("NEW", "AMEND", "CANCEL")
 
 

@@ -40,6 +40,7 @@ def hand_over_deals(deals: DataFrame, output: str) -> JobResult:
 
 
 def amended_book(spark: SparkSession, output: str) -> VersionedTable:
+    """The stored book that `apply_deal_events` maintains."""
     columns = {"deal_id": "bigint", **TICKET, "outcome": "string", "last_event_id": "bigint"}
     return VersionedTable(spark, f"{output}/amended_book", columns, ["deal_id"])
 

@@ -84,6 +84,7 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the query that `arguments` name, log its figures and print its first rows."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.save and not options.output:

@@ -33,6 +33,7 @@ def _has_real_strike() -> Column:
 
 
 def lines_of_the_day(series_lines: DataFrame, delivery: Delivery = Delivery()) -> DataFrame:
+    """The lines of the series file that the delivery's date names."""
     return series_lines.where(F.col("file_name") == delivery.series_file)
 
 
@@ -48,6 +49,7 @@ def option_products(vendor_codes: DataFrame, delivery: Delivery = Delivery()) ->
 
 
 def underlyings(product_map: DataFrame) -> DataFrame:
+    """Each product of interest with its `underlying` equity."""
     return product_map.select("product", F.col("file_prefix").alias("underlying"))
 
 

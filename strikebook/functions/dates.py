@@ -10,6 +10,7 @@ from strikebook.settings import CALENDAR_DAYS_PER_YEAR
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The UTC calendar day that holds `instant`."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 
 

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 
 def cents_sql(amount: str) -> str:
+    """`cents` as SQL text, for use inside other expressions and SQL functions."""
     # `floor` returns a bigint, so amounts too large to have cents bypass it instead of saturating.
     return f"IF(abs({amount}) < 1e15D, floor({amount} * 100D + 0.5D) / 100D, {amount})"
 
 
 def counterpart_label_sql(cpty_id: str) -> str:
+    """`counterpart_label` as SQL text."""
     return f"concat('CPTY ', lpad(string({cpty_id}), greatest(4, length(string({cpty_id}))), '0'))"
 
 

@@ -36,6 +36,7 @@ def _polynomial_sql(coefficients: tuple[float, ...], x: str) -> str:
 
 
 def normal_pdf_sql(x: str) -> str:
+    """SQL for the density at `x`."""
     return f"(exp(-0.5D * {x} * {x}) / {math.sqrt(2 * math.pi)!r}D)"
 
 

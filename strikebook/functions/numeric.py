@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def column(value: Column | str) -> Column:
+    """A column, whether given as such or by name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -27,6 +28,7 @@ def fails(test: Column) -> Column:
 
 
 def or_zero(value: Column | str) -> Column:
+    """`value`, or zero where it is null."""
     return F.coalesce(value, F.lit(0))
 
 

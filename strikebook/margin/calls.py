@@ -16,7 +16,7 @@ from strikebook.functions.formats import cents, counterpart_label
 from strikebook.functions.numeric import is_finite
 from strikebook.market.closes import closes
 from strikebook.operators.joins import lookup
-from strikebook.pricing.values import corrected_values, quotes, standard_values
+from strikebook.pricing.values import compared_changes, quotes, standard_values
 from strikebook.settings import Valuation
 
 
@@ -83,14 +83,6 @@ def net_margins(deals: DataFrame, **changes: Column) -> DataFrame:
     return legs(deals.withColumns(changes)).groupBy("cpty_id").agg(*sums, *left_out)
 
 
-def side_by_side(**values: DataFrame) -> DataFrame:
-    """One row per instrument in any of `values`, with each one's `value_change` under its name."""
-    first, *others = (frame.selectExpr("instrument_id", f"value_change AS {name}") for name, frame in values.items())
-    for other in others:
-        first = first.join(other, "instrument_id", "full")
-    return first
-
-
 def standard_margins(book: Book) -> DataFrame:
     """`net_margins` of the whole book by the `standard` method."""
     deals = book.deals_with(standard_values(book.quotes), "value_change", how="left")
@@ -99,8 +91,7 @@ def standard_margins(book: Book) -> DataFrame:
 
 def compared_margins(book: Book) -> DataFrame:
     """`net_margins` of the whole book by both the `corrected` and the `standard` method."""
-    changes = side_by_side(corrected=corrected_values(book.quotes), standard=standard_values(book.quotes))
-    deals = book.deals_with(changes, "corrected", "standard", how="left")
+    deals = book.deals_with(compared_changes(book.quotes), "corrected", "standard", how="left")
     return net_margins(deals, corrected=position_change("corrected"), standard=position_change("standard"))
 
 

@@ -43,6 +43,7 @@ def write_statements(book: Book, output: str) -> JobResult:
 
 
 def amended_margin(spark: SparkSession, output: str) -> VersionedTable:
+    """The stored margin table that `upsert_amended_margin` maintains."""
     columns = {"cpty_id": "bigint", "margin_before": "double", "margin_after": "double", "adjustment": "double"}
     return VersionedTable(spark, f"{output}/amended_margin", columns, ["cpty_id"])
 
@@ -50,5 +51,7 @@ def amended_margin(spark: SparkSession, output: str) -> VersionedTable:
 def upsert_amended_margin(book: Book, events: DataFrame, output: str) -> JobResult:
     """Store each counterpart's margin after the feed. Amounts are set, not added, so a repeat does no harm."""
     table = amended_margin(events.sparkSession, output)
-    table.upsert(revisions.after_amendments(book, events), table.version + 1)
+    # A counterpart whose only deals came with an earlier feed and have since been cancelled must leave the table.
+    amounts = revisions.after_amendments(book, events).join(table.read().select("cpty_id"), "cpty_id", "full")
+    table.upsert(amounts, table.version + 1, delete_if=F.isnull("adjustment"))
     return finish("upsert amended margin", table.read())

@@ -13,7 +13,7 @@ from strikebook.functions.arrays import array_of, on_each_day
 from strikebook.functions.dates import utc_date
 from strikebook.functions.formats import cents
 from strikebook.functions.numeric import is_finite, or_zero
-from strikebook.margin.calls import Book, net_margins, position_change, side_by_side
+from strikebook.margin.calls import Book, net_margins, position_change
 from strikebook.market.volatility import daily_snapshots
 from strikebook.operators.joins import lookup
 from strikebook.pricing.values import standard_values, with_market
@@ -61,9 +61,10 @@ def restatement(book: Book, first_run: datetime | None = None) -> DataFrame:
     """
     cutoff = F.lit(first_run or datetime.combine(book.valuation.today, EVENING_RUN))
     early = replace(book, prices=book.prices.where(F.col("loaded_at") <= cutoff))
-    changes = side_by_side(first=standard_values(early.quotes), final=standard_values(book.quotes))
+    first = standard_values(early.quotes).selectExpr("instrument_id", "value_change AS first")
+    final = standard_values(book.quotes).selectExpr("instrument_id", "value_change AS final")
     net = net_margins(
-        book.deals_with(changes, "first", "final"),
+        book.deals_with(first.join(final, "instrument_id", "full"), "first", "final"),
         first=F.when(F.col("booked_at") <= cutoff, position_change("first")),
         final=position_change("final"),
     )
@@ -79,7 +80,7 @@ def after_amendments(book: Book, events: DataFrame) -> DataFrame:
     An event carries no lot size, so a deal that it creates or replaces takes its instrument's.
     """
     winners = winning_events(events)
-    booked = book.deals.join(winners.select("deal_id", "event_id"), "deal_id", "left").select(
+    booked = lookup(book.deals, winners.select("deal_id", "event_id"), "deal_id", "left", bound=events).select(
         *TICKET, "lot_size", F.lit(True).alias("was_booked"), F.col("event_id").isNull().alias("stands")
     )
     entered = winners.where("event_kind != 'CANCEL'").select(

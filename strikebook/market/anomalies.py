@@ -50,33 +50,33 @@ def stale_prices(closes: DataFrame, shortest: int = 5) -> DataFrame:
     )
 
 
-def _median_of_closes(*offsets: int) -> Column:
-    """The median of three neighbouring closes; null near the ends of the history."""
-    a, b, c = (F.lead("price", offset).over(by_date()) for offset in offsets)
-    return F.when((a + b + c).isNotNull(), F.greatest(F.least(a, b), F.least(F.greatest(a, b), c)))
+def _median_of_closes(offsets: range) -> Column:
+    """The median of the neighbouring closes; null so near an end of the history that fewer than three exist."""
+    prices = F.sort_array(F.array_compact(F.array(*(F.lead("price", offset).over(by_date()) for offset in offsets))))
+    return F.when(F.size(prices) >= 3, F.get(prices, F.floor(F.size(prices) / 2).cast("int")))
 
 
 def split_adjusted_closes(closes: DataFrame, deviations: float = 4.0) -> DataFrame:
     """Every close, rescaled to today's number of shares.
 
     A drop or rise is taken for a split if it matches a customary ratio to within the equity's ordinary
-    daily noise, stands far out of that noise, and lasts: the three closes from then on and the three before
-    must differ by about that ratio too. So a one-day spike is no split, and neither is the return from it.
+    daily noise, stands far out of that noise, and lasts: the medians of the week from then on and the week before
+    must differ by about that ratio too. So a bad tick or two are no split, and neither is the return from them.
     A split therefore shows only two closes after it happened.
 
     `split_ratio` is the number of new shares per old one, on the first close after a split and else null.
     """
     nearby = by_date().rowsBetween(-30, 30)
-    size = F.abs("log_return")
+    is_large = F.abs("log_return") > math.log(SPLIT_RATIOS[0]) / 2
     # For normal returns the mean absolute move is 0.8 standard deviations. Split-sized moves aren't noise.
-    noise = F.avg(F.when(size < math.log(SPLIT_RATIOS[0]) / 2, size)).over(nearby) / 0.8
+    noise = F.avg(F.when(~is_large, F.abs("log_return"))).over(nearby) / 0.8
     misses = (f"struct(abs(abs(log_return) - ln({ratio}D)) AS miss, {ratio}D AS ratio)" for ratio in SPLIT_RATIOS)
     nearest = F.least(*map(F.expr, misses))
     measured = with_returns(spread(closes, "equity")).withColumns(
         {
             "tolerance": F.greatest(noise * deviations, F.lit(0.01)),
-            "shift": F.ln(_median_of_closes(0, 1, 2) / _median_of_closes(-3, -2, -1)),
-            "nearest": F.when(size > math.log(SPLIT_RATIOS[0]) / 2, nearest),
+            "shift": F.when(is_large, F.ln(_median_of_closes(range(5)) / _median_of_closes(range(-5, 0)))),
+            "nearest": F.when(is_large, nearest),
         }
     )
     is_split = F.expr(

@@ -22,6 +22,7 @@ def by_date() -> WindowSpec:
 
 
 def usable_loads(loads: DataFrame, valuation: Valuation = Valuation()) -> DataFrame:
+    """The loads with a finite positive price that are dated up to the valuation day."""
     return loads.where((F.col("price_date") <= valuation.today) & is_positive("price"))
 
 
@@ -57,6 +58,7 @@ def with_returns(closes: DataFrame) -> DataFrame:
 
 
 def returns(closes: DataFrame) -> DataFrame:
+    """Every `log_return`, dated by the later of its two closes."""
     return with_returns(closes).where("log_return IS NOT NULL").select(*CLOSE_KEY, "log_return")
 
 

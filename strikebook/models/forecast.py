@@ -57,6 +57,7 @@ def training_examples(returns: DataFrame, cutoff: date) -> DataFrame:
 
 
 def train(examples: DataFrame) -> LinearRegressionModel:
+    """Least squares in one pass, with just enough penalty to cope with features that never vary."""
     return LinearRegression(solver="normal", regParam=1e-6).fit(examples)
 
 

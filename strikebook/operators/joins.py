@@ -71,9 +71,10 @@ def value_range(frame: DataFrame, name: str, reach: int = 0) -> tuple[int, Colum
 
     Filtering the other side of a join by that test lets its scan skip the files that cannot match.
     """
-    value = F.col(name)
-    count, low, high = frame.agg(F.count("*"), F.min(value) - reach, F.max(value) + reach).first()
-    return count, value.between(F.lit(low), F.lit(high))
+    # The ends travel as text, since Python's dates don't convert back before the year 1583.
+    ends = (f"string(min({name}) - {reach})", f"string(max({name}) + {reach})")
+    count, *texts = frame.selectExpr("count(*)", *ends).first()
+    return count, F.col(name).between(*(F.lit(text).cast(frame.schema[name].dataType) for text in texts))
 
 
 def as_of(facts: DataFrame, history: DataFrame, key: str, day: str, valid_from: str) -> DataFrame:

@@ -29,7 +29,7 @@ def run_end_of_day(raw: RawInputs, output: str, settings: Settings = Settings())
     """Run the three jobs in order and return the margin report as read back from its file.
 
     On resuming, a job is skipped if it has finished before, with the same settings and on the very files
-    that the job before it has left. Don't resume when the raw files themselves have been replaced.
+    that the job before it has left. Raw files are known by their paths, so don't resume after editing one.
     """
     spark = raw.series_lines.sparkSession
     delivery, sampling, valuation = settings.delivery, settings.sampling, settings.valuation
@@ -45,7 +45,7 @@ def run_end_of_day(raw: RawInputs, output: str, settings: Settings = Settings())
         return call_margin(Book(*files, valuation), output)
 
     steps = [
-        _Step("clean", delivery, [handover.INSTRUMENTS, handover.PRICES], clean),
+        _Step("clean", (delivery, raw.files()), [handover.INSTRUMENTS, handover.PRICES], clean),
         _Step("sample", sampling, [handover.DEALS], sample),
         _Step("margin", valuation, [handover.MARGIN_REPORT], margin),
     ]

@@ -12,6 +12,7 @@ _MARK = "_FINISHED"
 
 
 def mark_finished(spark: SparkSession, folder: str, note: str) -> None:
+    """Vouch for `folder`, with a note that tells under which settings it was written."""
     filesystem.write_marker(spark, f"{folder}/{_MARK}", note)
 
 

@@ -65,10 +65,19 @@ def live(quotes: DataFrame) -> DataFrame:
     return quotes.where(is_positive("strike") & F.expr("expiry >= valuation_date AND annual_volatility IS NOT NULL"))
 
 
+def _marked_to_market(quotes: DataFrame) -> DataFrame:
+    return _with_change(with_option_values(quotes, value_today=CORRECTED_TODAY, value_yesterday=CORRECTED_YESTERDAY))
+
+
 def corrected_values(quotes: DataFrame) -> DataFrame:
     """The live quotes with `value_today`, `value_yesterday` and `value_change`."""
-    days = {"value_today": CORRECTED_TODAY, "value_yesterday": CORRECTED_YESTERDAY}
-    return _with_change(with_option_values(live(quotes), **days))
+    return _marked_to_market(live(quotes))
+
+
+def compared_changes(quotes: DataFrame) -> DataFrame:
+    """Each instrument's `standard` and `corrected` change; null or NaN where that method has no answer."""
+    standard = standard_values(quotes).withColumnRenamed("value_change", "standard").drop(*VALUES)
+    return _marked_to_market(standard).selectExpr("instrument_id", "standard", "value_change AS corrected")
 
 
 def value_effects(quotes: DataFrame) -> DataFrame:

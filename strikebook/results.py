@@ -9,6 +9,8 @@ logger = logging.getLogger("strikebook")
 
 
 class JobResult(NamedTuple):
+    """The `rows` can be read any number of times without running the job again."""
+
     rows: DataFrame
     figures: dict[str, object]
 

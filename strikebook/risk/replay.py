@@ -96,7 +96,7 @@ def _markets(snapshots: DataFrame, returns: DataFrame, replays: Sequence[Replay]
     first = min(moved for replay in replays for moved in (replay.day, *replay.scenarios))
     quote = F.expr("struct(valuation_date AS price_date, price_today AS spot, annual_volatility AS volatility)")
     quotes = snapshots.groupBy("equity").agg(F.collect_list(quote).alias("quotes"))
-    return quotes.join(return_histories(returns.where(F.col("price_date") >= first)), "equity")
+    return quotes.join(return_histories(returns.where(f"price_date >= DATE '{first}'")), "equity")
 
 
 def _slice_losses(positions: pa.Table, markets: pa.Table, replays: Sequence[Replay], rate: float) -> pa.Table:

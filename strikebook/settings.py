@@ -86,8 +86,10 @@ def weekdays(first: date, last: date) -> list[date]:
 
 
 def weekday_before(day: date) -> date:
+    """The last Monday to Friday before `day`."""
     return weekdays(day - timedelta(3), day - timedelta(1))[-1]
 
 
 def weekday_after(day: date) -> date:
+    """The first Monday to Friday after `day`."""
     return weekdays(day + timedelta(1), day + timedelta(3))[0]

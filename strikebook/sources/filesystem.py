@@ -9,6 +9,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
 
@@ -22,6 +23,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Make `text` the content of the file at `path`."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.create(location, True)
     try:
@@ -31,6 +33,7 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of the file at `path`, or None if there is no such file."""
     filesystem, location = _locate(spark, path)
     if not filesystem.exists(location):
         return None

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from strikebook.session import temporary_defaults
 from strikebook.sources import schemas
 from strikebook.workspace import task_count
 
@@ -20,6 +21,7 @@ _DIALECT = {
 }
 # A file whose values may hold line breaks cannot be split among tasks, so files are kept short.
 _ROWS_PER_FILE = 2_000_000
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -70,11 +72,11 @@ class CsvLayout:
         )
         typed = {name: f"try_cast({name} AS {kind})" for name, kind in self.columns.items()}
         fitting = [f"({n} IS NULL OR {typed[n]} IS NOT NULL)" for n, kind in self.columns.items() if kind != "string"]
-        return (
-            reader.csv(self.path(folder))
-            .where(" AND ".join(["_malformed IS NULL", *fitting]))
-            .selectExpr(*(f"{cast} AS {name}" for name, cast in typed.items()))
-        )
+        # Spark would start a task for every subfolder just to list it, and there is a subfolder per equity.
+        with temporary_defaults(spark, {_LISTING_TASKS: str(task_count(spark))}):
+            rows = reader.csv(self.path(folder))
+        sound = rows.where(" AND ".join(["_malformed IS NULL", *fitting]))
+        return sound.selectExpr(*(f"{cast} AS {name}" for name, cast in typed.items()))
 
 
 INSTRUMENTS = CsvLayout("instruments.csv", schemas.INSTRUMENTS, {"exchange_code": "EXCHANGE"})

@@ -34,8 +34,9 @@ class LineLayout:
         return [name for name in self.fields if name != "unused"]
 
     def _pattern(self) -> str:
-        patterns = {**_NUMBER_PATTERNS, "date": self.date_pattern, "string": f"[^{self.separator}]+"}
-        return r"\A" + self.separator.join(f"(?:{patterns[kind]})?" for kind in self.fields.values()) + r"\z"
+        optional = {kind: f"(?:{text})?" for kind, text in {**_NUMBER_PATTERNS, "date": self.date_pattern}.items()}
+        fields = (optional.get(kind, f"[^{self.separator}]*") for kind in self.fields.values())
+        return rf"\A{self.separator.join(fields)}\z"
 
     def _typed(self, text: str, kind: str) -> str:
         if kind == "date" and self.date_pattern == _COMPACT_DATE:
@@ -55,7 +56,7 @@ class LineLayout:
             if kind in ("int", "bigint", "date")
         ]
         well_formed = F.expr(" AND ".join(["_fields IS NOT NULL", *in_range]))
-        return typed.withColumn("well_formed", well_formed).drop("_fields")
+        return computed_once(typed, well_formed=well_formed).drop("_fields")
 
 
 # The fields of the two file formats, in file order.

@@ -86,6 +86,10 @@ class RawInputs:
     vendor_codes: DataFrame
     product_map: DataFrame
 
+    def files(self) -> list[str]:
+        """The paths of all the files behind the four inputs, sorted."""
+        return sorted(path for frame in vars(self).values() for path in frame.inputFiles())
+
 
 def read_delivery(spark: SparkSession, folder: str, delivery: Delivery = Delivery()) -> RawInputs:
     """One day's delivery. Only the files whose names follow from its dates are opened."""

@@ -1,26 +1,29 @@
 """Parquet tables, each a file or a folder called `<name>.parquet`."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikebook.sources.schemas import TABLES, TEXT_LINES, ddl
+from strikebook.sources.schemas import TABLES, ddl
 
 _STREAM_BATCH_BYTES_PER_CORE = 256 * 2**20
+_FEW_SPLITS = 3
+# These tables compress so well that one split can hold a million rows to parse or sort. Each has the key by
+# which its rows are then dealt out.
+_DENSE_TABLES = {"series_lines": ["line_id"], "price_lines": ["line_id"], "closing_prices": ["equity", "price_date"]}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the input tables, by its declared schema."""
     table = spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")
-    # Text lines compress so well that a single split can hold millions of them to parse.
-    return _on_all_cores(table, "line_id") if TABLES[name] == TEXT_LINES else table
+    return _on_all_cores(table, _DENSE_TABLES[name]) if name in _DENSE_TABLES else table
 
 
-def _on_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Deal out the rows of a scan that would leave half of the cores idle. A larger one isn't moved."""
+def _on_all_cores(scan: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal out the rows of a scan of very few splits, each of which holds as much as even a hot key would."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores, unique_key)
+    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() <= min(_FEW_SPLITS, cores // 2) else scan
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

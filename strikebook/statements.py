@@ -15,6 +15,7 @@ def _files() -> dict[str, Path]:
 
 
 def has_statement(name: str) -> bool:
+    """Whether SQL states the result of the query called `name`."""
     return name in _files()
 
 

@@ -30,6 +30,7 @@ def table(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
+    """The bars so far, with their open, high, low, close and volume-weighted mean premium."""
     return table(spark, output).read().selectExpr(
         "instrument_id",
         "hour_start",

@@ -17,6 +17,7 @@ _CANCEL = {"event_id": "bigint", "deal_id": "bigint", "event_at": "timestamp", "
 
 
 def table(spark: SparkSession, output: str) -> Journal:
+    """The matches so far, one per cancellation."""
     return Journal(spark, f"{output}/quick_cancels", _MATCH)
 
 

@@ -20,6 +20,7 @@ _TRADE = {name: DEALS[name] for name in ("deal_id", "buyer_id", "seller_id", "vo
 
 
 def table(spark: SparkSession, output: str) -> VersionedTable:
+    """The alerts so far, one per counterpart and day."""
     return VersionedTable(spark, f"{output}/limit_breaches", _ALERT, _DAY)
 
 

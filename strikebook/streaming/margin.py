@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strikebook.margin.calls import Book, margin_legs
 from strikebook.margin.controls import instrument_states, judge_deals
+from strikebook.sources.journal import Journal
 from strikebook.sources.schemas import TICKET
 from strikebook.sources.versioned import VersionedTable
 from strikebook.streaming.runner import launch
@@ -13,13 +14,14 @@ from strikebook.workspace import spill
 
 
 def table(spark: SparkSession, output: str) -> VersionedTable:
+    """Each counterpart's unrounded margin over the deals so far."""
     columns = {"cpty_id": "bigint", "leg_count": "bigint", "net_margin": "double", "last_booked_at": "timestamp"}
     return VersionedTable(spark, f"{output}/live_margin", columns, ["cpty_id"])
 
 
-def quarantine(spark: SparkSession, output: str) -> VersionedTable:
-    columns = {"deal_id": "bigint", **TICKET, "reason": "string"}
-    return VersionedTable(spark, f"{output}/live_margin_quarantine", columns, ["deal_id"])
+def quarantine(spark: SparkSession, output: str) -> Journal:
+    """The deals that the totals leave out, each with its reason."""
+    return Journal(spark, f"{output}/live_margin_quarantine", {"deal_id": "bigint", **TICKET, "reason": "string"})
 
 
 def start(book: Book, output: str, every: str | None = None) -> list[StreamingQuery]:
@@ -35,7 +37,7 @@ def start(book: Book, output: str, every: str | None = None) -> list[StreamingQu
 
     def add(batch: DataFrame, batch_id: int) -> None:
         judged = judge_deals(batch, states, instrument_count)
-        left_out.upsert(judged.where("position_change IS NULL"), batch_id)
+        left_out.append(judged.where("position_change IS NULL"), batch_id)
         added = margin_legs(judged.where("position_change IS NOT NULL")).selectExpr(
             "cpty_id", "1L AS leg_count", "amount AS net_margin", "booked_at AS last_booked_at"
         )

@@ -13,6 +13,7 @@ from strikebook.streaming.runner import launch
 
 
 def table(spark: SparkSession, output: str) -> VersionedTable:
+    """Each equity's market data from the loads so far."""
     columns = {
         "equity": "string",
         "last_date": "date",

@@ -14,6 +14,7 @@ from strikebook.workspace import materialize
 
 
 def table(spark: SparkSession, output: str) -> VersionedTable:
+    """The open positions after the events so far."""
     columns = {"cpty_id": "bigint", "instrument_id": "bigint", "net_volume": "bigint"}
     return VersionedTable(spark, f"{output}/live_positions", columns, ["cpty_id", "instrument_id"])
 

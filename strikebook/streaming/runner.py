@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from strikebook.session import temporary_defaults
 from strikebook.sources.versioned import VersionedTable
 from strikebook.workspace import task_count
 
@@ -24,15 +25,8 @@ def launch(spark: SparkSession, writer: DataStreamWriter, output: str, name: str
     A query copies the session's settings as it starts, so those the session leaves open are set only meanwhile.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(task_count(spark))}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+    with temporary_defaults(spark, {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(task_count(spark))}):
         return writer.option("checkpointLocation", f"{output}/checkpoints/{name}").trigger(**trigger).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def upsert_into(table: VersionedTable) -> Callable[[DataFrame, int], None]:

@@ -11,9 +11,11 @@ from strikebook.sources.lines import check_series
 from strikebook.sources.schemas import TEXT_LINES, ddl
 from strikebook.sources.versioned import VersionedTable
 from strikebook.streaming.runner import launch, upsert_into
+from strikebook.workspace import spread
 
 
 def table(spark: SparkSession, output: str) -> VersionedTable:
+    """The latest terms of every series seen so far."""
     columns = {
         "isin": "string",
         "first_seen": "date",
@@ -29,12 +31,14 @@ def table(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The malformed lines so far, unchanged."""
     return spark.read.schema(ddl(TEXT_LINES)).parquet(f"{output}/live_series_quarantine")
 
 
 def start(lines: DataFrame, output: str, every: str | None = None) -> list[StreamingQuery]:
     """Terms are ranked by the date of their file, so an old file that arrives late overwrites nothing."""
-    spark = lines.sparkSession
+    # A batch is often a single file, whose lines one task would have to parse.
+    spark, lines = lines.sparkSession, spread(lines, "line_id")
     sightings = series_sightings(lines).select(
         "isin",
         F.col("file_date").alias("last_seen"),

@@ -6,9 +6,10 @@ import pytest
 
 from strikebook.margin import jobs, queries
 from strikebook.run import Run
+from strikebook.sources.schemas import DEAL_EVENTS
 from strikebook.statements import statement
 from tests.comparison import assert_same_rows, run_sql, run_statement
-from tests.frames import TODAY, YESTERDAY, at, final_plan, records, write_tables
+from tests.frames import TODAY, YESTERDAY, at, final_plan, frame, records, write_tables
 from tests.textbook import black_scholes
 
 
@@ -73,6 +74,16 @@ def test_applying_the_same_feed_again_changes_no_amount(spark, awkward_dir, outp
     assert_same_rows(second, first)
 
 
+def test_a_counterpart_leaves_the_amended_margin_with_its_last_deal(spark, awkward_dir, output):
+    book = Run(spark, awkward_dir).book
+    ticket = {"deal_id": 777_777, "buyer_id": 555, "seller_id": 7, "volume": 1, "instrument_id": -6}
+    new = {**ticket, "event_id": 1, "event_kind": "NEW", "event_at": at(TODAY, 9)}
+    cancel = {**ticket, "event_id": 2, "event_kind": "CANCEL", "event_at": at(TODAY, 10)}
+    feeds = (frame(spark, DEAL_EVENTS, events) for events in ([new], [new, cancel]))
+    tables = (jobs.upsert_amended_margin(book, feed, output).rows for feed in feeds)
+    assert [table.where("cpty_id = 555").count() for table in tables] == [1, 0]
+
+
 def test_change_quantiles_lie_within_their_rank_error(spark, tables_dir):
     exact = run_sql(
         f"""SELECT underlying, list(position_change ORDER BY position_change) AS changes

@@ -54,6 +54,7 @@ def test_splits_are_undone_but_spikes_and_crashes_are_not(spark):
         "TWICE": [6] * 30 + [3] * 50 + [1] * 40,
         "REVERSE": [0.1] * 60 + [1] * 60,
         "SPIKE": [1] * 60 + [2] + [1] * 59,
+        "TWO_SPIKES": [1] * 60 + [0.5, 1, 0.5] + [1] * 57,
         "CRASH": [1] * 60 + [0.58] * 60,
         "UNCONFIRMED": [1] * 119 + [0.5],
     }

@@ -1,3 +1,4 @@
+from datetime import date
 from itertools import accumulate, groupby
 from random import Random
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strikebook.operators.fixed_point import Tolerance, solve_capped, solve_linear
 from strikebook.operators.graphs import connected_components, find_roots
-from strikebook.operators.joins import as_of, fits_broadcast, lookup
+from strikebook.operators.joins import as_of, fits_broadcast, lookup, value_range
 from strikebook.operators.ordering import SlicedGroups, number_rows, per_group
 from strikebook.operators.skew import CROWD_SETTING, crowded_rows, into_slices
 from tests import textbook
@@ -45,6 +46,14 @@ def test_only_a_proven_size_is_broadcast(spark):
         assert "Broadcast" not in final_plan(lookup(names.select("key"), names, "key", bound=names))
 
 
+def test_value_range_covers_any_date_and_nothing_for_no_rows(spark):
+    days = frame(spark, "day date", zip([date.min, date(1582, 10, 10), YESTERDAY, TODAY]))
+    count, within = value_range(days.where("year(day) < 2000"), "day")
+    assert count == 2 and days.where(within).count() == 2
+    assert days.where(value_range(days.where(F.col("day") == TODAY), "day", reach=1)[1]).count() == 2
+    assert days.where(value_range(days.limit(0), "day")[1]).isEmpty()
+
+
 def test_as_of_takes_the_whole_latest_row_nulls_included(spark):
     prices = [(1, YESTERDAY, 5.0), (1, TODAY, None), (2, TODAY, 7.0)]
     history = frame(spark, "key int, since date, price double", prices)

@@ -63,6 +63,12 @@ def test_end_of_day_resumes_after_a_stop_and_redoes_what_has_changed(spark, awkw
     assert skipped(end_of_day.run_end_of_day(raw, output, replace(reseeded, resume=False))) == []
 
 
+def test_end_of_day_does_not_resume_from_another_delivery(spark, awkward_dir, empty_dir, output):
+    assert not end_of_day.run_end_of_day(Run(spark, awkward_dir).raw, output, SMALL).rows.isEmpty()
+    other = end_of_day.run_end_of_day(Run(spark, empty_dir).raw, output, SMALL)
+    assert skipped(other) == [] and other.rows.isEmpty()
+
+
 def test_backfill_completes_the_missing_days_after_a_stop(spark, awkward_dir, output, monkeypatch):
     book, monday = Run(spark, awkward_dir).book, TODAY - timedelta(4)
     mark_finished = backfill.mark_finished
