@@ -72,7 +72,8 @@ def centrality(debts: DataFrame, damping: float = 0.85) -> DataFrame:
         "receiver_id AS source", "payer_id AS target", f"{damping}D * amount / due AS weight"
     )
     nodes = parties.selectExpr("cpty_id AS node", f"{1 - damping}D AS base", "1D AS value")
-    ranks = solve_linear(links, nodes, Tolerance(absolute=1e-12, relative=1e-9))
+    # Damping leaves few slowly fading errors, so a short memory does nearly as well for much less work per step.
+    ranks = solve_linear(links, nodes, Tolerance(absolute=1e-12, relative=1e-9), memory=4)
     total = ranks.agg(F.sum("value")).scalar()
     return parties.join(ranks.withColumnRenamed("node", "cpty_id"), "cpty_id").select(
         "cpty_id", (F.col("value") / total).alias("score"), "creditors"

@@ -4,6 +4,7 @@
 one aggregation. Several steps run as one query, whose result is then checkpointed.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import combinations_with_replacement
@@ -14,13 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikebook.operators.joins import fits_broadcast, lookup
-from strikebook.workspace import materialize, task_count
+from strikebook.workspace import materialize, spill, task_count
 
 _STEPS = 10
 _LAST = f"x{_STEPS}"
-_DESCENT_QUERIES = 8
+_LEAST_CALMING = 4
 _MOST_QUERIES = 500
 _LINKS_PER_TASK = 100_000
+# A closed ring has no start, but this many doublings go around any ring many times.
+_MOST_DOUBLINGS = 36
+_NEGLIGIBLE_WEIGHT = 1e-18
 
 
 class Tolerance(NamedTuple):
@@ -33,60 +37,107 @@ class Tolerance(NamedTuple):
         return f"({self.absolute}D + {self.relative}D * abs({value}))"
 
 
-def solve_linear(links: DataFrame, nodes: DataFrame, tolerance: Tolerance) -> DataFrame:
+def solve_linear(links: DataFrame, nodes: DataFrame, tolerance: Tolerance, memory: int = _STEPS) -> DataFrame:
     """The (node, value) solution of a system that has exactly one, starting from the nodes' `value`.
 
-    After each query, reduced-rank extrapolation (Eddy, 1979) blends its steps into the start of the next.
-    That removes the slowly fading part of the error, such as an amount that circles in a nearly closed loop.
+    After each query, reduced-rank extrapolation (Eddy, 1979) blends its last `memory` steps into the start of the
+    next. That removes the slowly fading parts of the error, such as an amount that circles in a nearly closed loop.
     """
-    with _stepper(links, nodes.withColumn("cap", F.lit(None).cast("double"))) as advance:
+    with _stepper(links, nodes.withColumn("cap", F.lit(None).cast("double")), memory) as advance:
         values = nodes
         for _ in range(_MOST_QUERIES):
             steps = advance(values)
-            if _has_settled(steps, tolerance):
+            if _unrest(steps, tolerance) <= 1:
                 return steps.selectExpr("node", f"{_LAST} AS value")
-            values = steps.selectExpr("node", f"{_extrapolation(steps, tolerance)} AS value")
+            values = steps.selectExpr("node", f"{_extrapolation(steps, tolerance, memory)} AS value")
     raise RuntimeError(f"no fixed point within {_MOST_QUERIES * _STEPS} steps")
 
 
 def solve_capped(links: DataFrame, nodes: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The greatest (node, value) solution if no value may exceed its node's `cap`; weights must be positive.
 
-    Values start at their caps and can only fall. Where they fall too slowly, the nodes below their caps
-    are solved as a linear system with the others held fixed (Eisenberg and Noe, 2001), and the descent goes on.
+    Values start at their caps and can only fall. If they fall too slowly, long chains are shortened. If they still
+    do, the nodes below their caps are solved as a linear system with the others held fixed (Eisenberg and Noe, 2001).
     """
     values = nodes.withColumn("value", F.col("cap"))
-    with _stepper(links, nodes) as advance:
-        for query in range(1, _MOST_QUERIES + 1):
+    for stall in range(_MOST_QUERIES):
+        values, unrest = _descend(links, nodes, values, tolerance)
+        if unrest <= 1:
+            return values
+        if stall == 0:
+            links, nodes = _shorten_chains(links, nodes)
+        else:
+            values = _solve_below_caps(links, nodes.join(values, "node"), tolerance)
+    raise RuntimeError(f"no fixed point within {_MOST_QUERIES * _STEPS} steps")
+
+
+def _descend(links: DataFrame, nodes: DataFrame, values: DataFrame, tolerance: Tolerance) -> tuple[DataFrame, float]:
+    """The values and their unrest, once plain steps have settled them or have stopped calming them quickly."""
+    before = unrest = math.inf
+    with _stepper(links, nodes, memory=1) as advance:
+        while 1 < unrest <= before / _LEAST_CALMING:
             steps = advance(values)
             values = steps.selectExpr("node", f"{_LAST} AS value")
-            if _has_settled(steps, tolerance):
-                return values
-            if query % _DESCENT_QUERIES == 0:
-                is_free = F.expr(f"cap - value > {tolerance.sql('cap')}")
-                state = materialize(nodes.join(values, "node").withColumn("free", is_free))
-                free_links = lookup(links, state.where("free").selectExpr("node AS target"), "target", "left_semi")
-                values = solve_linear(free_links, state.withColumn("base", F.expr("IF(free, base, cap)")), tolerance)
-    raise RuntimeError(f"no fixed point within {_MOST_QUERIES * _STEPS} steps")
+            before, unrest = unrest, _unrest(steps, tolerance)
+    return values, unrest
+
+
+def _solve_below_caps(links: DataFrame, nodes: DataFrame, tolerance: Tolerance) -> DataFrame:
+    nodes = materialize(nodes.selectExpr("*", f"cap - value > {tolerance.sql('cap')} AS free"))
+    free_links = lookup(links, nodes.where("free").selectExpr("node AS target"), "target", "left_semi")
+    return solve_linear(free_links, nodes.withColumn("base", F.expr("IF(free, base, cap)")), tolerance)
+
+
+def _shorten_chains(links: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """An equivalent network in which a node with a single source hangs directly on the start of its chain.
+
+    Such a node's value is `min(cap, base + weight * source)`. Putting one such equation into another gives a third
+    of the same form, so each pass doubles how far back a node reaches.
+    """
+    links = links.select("source", "target", "weight")
+    sources = links.groupBy(F.col("target").alias("node")).agg(
+        F.count("*").alias("count"), F.max("source").alias("source"), F.max("weight").alias("weight")
+    )
+    chained = spill(nodes.join(sources.where("count = 1"), "node").select("node", "source", "weight", "base", "cap"))
+    for _ in range(_MOST_DOUBLINGS):
+        upstream = chained.selectExpr("node AS source", "struct(source, weight, base, cap) AS up")
+        chained = spill(
+            lookup(chained, upstream, "source", "left").selectExpr(
+                "node",
+                "coalesce(up.source, source) AS source",
+                "weight * coalesce(up.weight, 1) AS weight",
+                "base + weight * coalesce(up.base, 0) AS base",
+                "least(cap, base + weight * up.cap) AS cap",
+                f"weight * up.weight > {_NEGLIGIBLE_WEIGHT}D AS moved",
+            )
+        )
+        if chained.where("moved").isEmpty():
+            break
+    other_links = lookup(links, chained.selectExpr("node AS target"), "target", "left_anti")
+    other_nodes = nodes.select("node", "base", "cap").join(chained, "node", "left_anti")
+    return (
+        spill(other_links.unionByName(chained.selectExpr("source", "node AS target", "weight"))),
+        spill(other_nodes.unionByName(chained.select(*other_nodes.columns))),
+    )
 
 
 @contextmanager
-def _stepper(links: DataFrame, nodes: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function from values to the columns x0, x1, ... that hold them and the steps after them."""
+def _stepper(links: DataFrame, nodes: DataFrame, memory: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that takes values as x0 and steps to x1, x2, ... It keeps the last and `memory` before that."""
     # A weightless link from each node to itself carries its constants and earlier values through a step.
     loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "1D AS own", "base", "cap")
     equations = links.selectExpr("source", "target", "weight", "0D AS own", "0D AS base", "NULL AS cap").union(loops)
     link_count, node_count = equations.selectExpr("count(*)", "count_if(own = 1)").first()
-    is_small = fits_broadcast(nodes.selectExpr("node", *(f"base AS x{step}" for step in range(_STEPS))), node_count)
+    is_small = fits_broadcast(nodes.selectExpr("node", *(f"base AS x{step}" for step in range(memory))), node_count)
     if is_small:
         # With so few nodes no target can have many links, and keeping them together saves every shuffle.
         tasks = min(task_count(links.sparkSession), 2 + link_count // _LINKS_PER_TASK)
-        equations = equations.repartition(tasks, "target")
+        equations = equations.repartition(tasks, "target").sortWithinPartitions("target")
 
     def advance(values: DataFrame) -> DataFrame:
         state = values.selectExpr("node AS source", "value AS x0")
         for step in range(1, _STEPS + 1):
-            earlier = [f"sum(own * x{index}) AS x{index}" for index in range(step)]
+            earlier = [f"sum(own * x{index}) AS x{index}" for index in range(_STEPS - memory, step)]
             updated = f"least(max(cap), sum(base + weight * x{step - 1})) AS x{step}"
             inflows = equations.join(F.broadcast(state), "source") if is_small else lookup(equations, state, "source")
             state = inflows.groupBy(F.expr("target AS source")).agg(*map(F.expr, [*earlier, updated]))
@@ -99,18 +150,24 @@ def _stepper(links: DataFrame, nodes: DataFrame) -> Iterator[Callable[[DataFrame
         equations.unpersist()
 
 
-def _has_settled(steps: DataFrame, tolerance: Tolerance) -> bool:
-    return steps.where(f"abs({_LAST} - x{_STEPS - 1}) > {tolerance.sql(_LAST)}").isEmpty()
+def _unrest(steps: DataFrame, tolerance: Tolerance) -> float:
+    """The largest move of the last step, as a multiple of what is tolerated."""
+    (unrest,) = steps.selectExpr(f"coalesce(max(abs({_LAST} - x{_STEPS - 1}) / {tolerance.sql(_LAST)}), 0)").first()
+    if not math.isfinite(unrest):
+        raise ValueError("the network holds amounts that are not finite")
+    return unrest
 
 
-def _extrapolation(steps: DataFrame, tolerance: Tolerance) -> str:
-    """SQL for the blend of the steps, with weights that sum to one, whose own change would be smallest."""
-    changes = steps.selectExpr(*(f"(x{i + 1} - x{i}) / {tolerance.sql(_LAST)} AS d{i}" for i in range(_STEPS)))
-    cells = list(combinations_with_replacement(range(_STEPS), 2))
-    gram = np.zeros((_STEPS, _STEPS))
-    for (i, j), total in zip(cells, changes.selectExpr(*(f"sum(d{i} * d{j})" for i, j in cells)).first()):
+def _extrapolation(steps: DataFrame, tolerance: Tolerance, memory: int) -> str:
+    """SQL for the blend of the last steps, with weights that sum to one, whose own change would be smallest."""
+    kept = range(_STEPS - memory + 1, _STEPS + 1)
+    changes = [f"(x{step} - x{step - 1}) / {tolerance.sql(_LAST)} AS d{i}" for i, step in enumerate(kept)]
+    cells = list(combinations_with_replacement(range(memory), 2))
+    totals = steps.selectExpr(*changes).selectExpr(*(f"sum(d{i} * d{j})" for i, j in cells)).first()
+    gram = np.zeros((memory, memory))
+    for (i, j), total in zip(cells, totals):
         gram[i, j] = gram[j, i] = total
     scale = 1 / np.sqrt(np.diag(gram))
-    weights = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-14 * np.eye(_STEPS), scale)
-    blend = (f"{float(weight)!r}D * (x{i + 1} - {_LAST})" for i, weight in enumerate(weights / weights.sum()))
+    weights = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-14 * np.eye(memory), scale)
+    blend = (f"{float(weight)!r}D * (x{step} - {_LAST})" for step, weight in zip(kept, weights / weights.sum()))
     return " + ".join([_LAST, *blend])

@@ -70,10 +70,14 @@ def tuples(result: DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan of a result that has been fetched, as adaptive execution ran it."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(result: DataFrame) -> str:
-    """The physical plan as adaptive execution ran it."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return executed_plan(result)
 
 
 @contextmanager

@@ -1,11 +1,13 @@
 import math
+from itertools import accumulate
 
 import numpy as np
 import pytest
 
 from strikebook.network import queries
+from strikebook.network.contagion import clearing_payments
 from tests.comparison import run_statement
-from tests.frames import stored, tuples
+from tests.frames import frame, stored, tuples
 
 
 def debt_matrix(folder):
@@ -39,3 +41,18 @@ def test_centrality_is_the_stationary_distribution(spark, tables_dir):
 
     expected = np.column_stack([parties, scores, (debts > 0).sum(axis=1)])
     assert np.array(tuples(queries.counterpart_centrality(spark, tables_dir))) == pytest.approx(expected, rel=1e-8)
+
+
+def test_a_shortfall_runs_down_a_chain_of_thousands_and_around_a_nearly_closed_group(spark):
+    length, group = 6000, range(-3, 0)
+    chain = [(party, party + 1, 1000.0 if party != 4000 else 100.0) for party in range(length)]
+    # Each member owes both others, and leaks a ten-thousandth of what it pays to an outsider.
+    circling = [(payer, other, 4999.5) for payer in group for other in group if other != payer]
+    circling += [(payer, -9, 1.0) for payer in group]
+    debts = frame(spark, "payer_id bigint, receiver_id bigint, amount double", chain + circling)
+    funds = frame(spark, "cpty_id bigint, collateral double", [(party, 0.125) for party in range(-3, length)])
+
+    along_chain = accumulate((owed for _, _, owed in chain), lambda got, owed: min(owed, got + 0.125), initial=0)
+    expected = [0, *[1250] * 3, *list(along_chain)[1:], 0]
+    paid = [paid for _, paid in tuples(clearing_payments(debts, funds).select("cpty_id", "paid"))]
+    assert paid == pytest.approx(expected, rel=0, abs=0.005)

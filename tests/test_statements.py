@@ -1,13 +1,17 @@
 """Every query against its plain-SQL statement, on ordinary, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from strikebook.cli import all_queries
 from strikebook.operators.skew import CROWD_SETTING
 from strikebook.statements import has_statement
 from tests.comparison import assert_same_rows, run_statement
+from tests.frames import executed_plan
 
 QUERIES = all_queries()
 
@@ -20,6 +24,14 @@ CLUSTER_LIKE = {
     CROWD_SETTING: "0",
 }
 
+# Pairing every row with every other, Python row by row, and a window over a whole table.
+UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort .*\n(.*\n)?.*SinglePartition")
+
+
+class Outcome(NamedTuple):
+    rows: pa.Table
+    plan: str
+
 
 @pytest.fixture(scope="module")
 def results(request, spark):
@@ -29,18 +41,16 @@ def results(request, spark):
         session = spark.newSession()
         for key, value in conf.items():
             session.conf.set(key, value)
-        return QUERIES[name](session, folder).toArrow()
+        result = QUERIES[name](session, folder)
+        return Outcome(result.toArrow(), executed_plan(result))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     pool = ThreadPoolExecutor(4)
     yield {
-        (case["name"], case["tables"]): pool.submit(
-            run,
-            case["name"],
-            request.getfixturevalue(case["tables"]),
-            CLUSTER_LIKE if case["tables"] == "awkward_dir" else {},
+        (name, tables): pool.submit(
+            run, name, request.getfixturevalue(tables), CLUSTER_LIKE if tables == "awkward_dir" else {}
         )
-        for case in cases
+        for name, tables in dict.fromkeys((case["name"], case["tables"]) for case in selected)
     }
     pool.shutdown(cancel_futures=True)
 
@@ -50,10 +60,16 @@ def results(request, spark):
 def test_query_agrees_with_its_statement(request, results, name, tables):
     expected = run_statement(name, request.getfixturevalue(tables))
     assert expected.num_rows > 0
-    assert_same_rows(results[name, tables].result(), expected)
+    assert_same_rows(results[name, tables].result().rows, expected)
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
+def test_plan_has_no_step_that_cannot_scale(results, name, tables):
+    assert not UNSCALABLE.search(results[name, tables].result().plan)
 
 
 @pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_an_empty_result(results, name, tables):
-    assert results[name, tables].result().num_rows == 0
+    assert results[name, tables].result().rows.num_rows == 0
