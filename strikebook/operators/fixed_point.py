@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikebook.operators.joins import fits_broadcast, lookup
+from strikebook.operators.skew import crowded_rows
 from strikebook.workspace import materialize, spill, task_count
 
 _STEPS = 10
@@ -26,6 +27,8 @@ _LINKS_PER_TASK = 100_000
 _MOST_DOUBLINGS = 36
 _NEGLIGIBLE_WEIGHT = 1e-18
 
+_Transform = Callable[[DataFrame], DataFrame]
+
 
 class Tolerance(NamedTuple):
     """Values have settled when a step moves none by more than `absolute + relative * |value|`."""
@@ -122,25 +125,23 @@ def _shorten_chains(links: DataFrame, nodes: DataFrame) -> tuple[DataFrame, Data
 
 
 @contextmanager
-def _stepper(links: DataFrame, nodes: DataFrame, memory: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def _stepper(links: DataFrame, nodes: DataFrame, memory: int) -> Iterator[_Transform]:
     """A function that takes values as x0 and steps to x1, x2, ... It keeps the last and `memory` before that."""
     # A weightless link from each node to itself carries its constants and earlier values through a step.
     loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "1D AS own", "base", "cap")
     equations = links.selectExpr("source", "target", "weight", "0D AS own", "0D AS base", "NULL AS cap").union(loops)
     link_count, node_count = equations.selectExpr("count(*)", "count_if(own = 1)").first()
-    is_small = fits_broadcast(nodes.selectExpr("node", *(f"base AS x{step}" for step in range(memory))), node_count)
-    if is_small:
-        # With so few nodes no target can have many links, and keeping them together saves every shuffle.
-        tasks = min(task_count(links.sparkSession), 2 + link_count // _LINKS_PER_TASK)
-        equations = equations.repartition(tasks, "target").sortWithinPartitions("target")
+    if fits_broadcast(nodes.selectExpr("node", *(f"base AS x{step}" for step in range(memory))), node_count):
+        equations, join_state = _arrange_by_target(equations, link_count)
+    else:
+        equations, join_state = _arrange_by_source(equations)
 
     def advance(values: DataFrame) -> DataFrame:
         state = values.selectExpr("node AS source", "value AS x0")
         for step in range(1, _STEPS + 1):
             earlier = [f"sum(own * x{index}) AS x{index}" for index in range(_STEPS - memory, step)]
             updated = f"least(max(cap), sum(base + weight * x{step - 1})) AS x{step}"
-            inflows = equations.join(F.broadcast(state), "source") if is_small else lookup(equations, state, "source")
-            state = inflows.groupBy(F.expr("target AS source")).agg(*map(F.expr, [*earlier, updated]))
+            state = join_state(state).groupBy(F.expr("target AS source")).agg(*map(F.expr, [*earlier, updated]))
         return materialize(state.withColumnRenamed("source", "node"))
 
     equations.persist().count()
@@ -150,6 +151,23 @@ def _stepper(links: DataFrame, nodes: DataFrame, memory: int) -> Iterator[Callab
         equations.unpersist()
 
 
+def _arrange_by_target(links: DataFrame, link_count: int) -> tuple[DataFrame, _Transform]:
+    """For nodes few enough to broadcast. No target can then have many links, and a step needs no shuffle."""
+    tasks = min(task_count(links.sparkSession), 2 + link_count // _LINKS_PER_TASK)
+    links = links.repartition(tasks, "target").sortWithinPartitions("target")
+    return links, lambda state: links.join(F.broadcast(state), "source")
+
+
+def _arrange_by_source(links: DataFrame) -> tuple[DataFrame, _Transform]:
+    """The links stay put and the values come to them. A hub's links lie in pieces, each of which gets its value."""
+    tasks, key = task_count(links.sparkSession), ["source", "piece"]
+    is_hub = crowded_rows(links, ["source"])
+    pieces = F.lit(1) if is_hub is None else F.when(is_hub, tasks).otherwise(1)
+    links = links.withColumn("piece", F.pmod(F.hash("target"), pieces)).repartition(tasks, *key)
+    links, every_piece = links.sortWithinPartitions(*key), F.explode(F.sequence(F.lit(0), pieces - 1))
+    return links, lambda state: links.hint("merge").join(state.withColumn("piece", every_piece), key)
+
+
 def _unrest(steps: DataFrame, tolerance: Tolerance) -> float:
     """The largest move of the last step, as a multiple of what is tolerated."""
     (unrest,) = steps.selectExpr(f"coalesce(max(abs({_LAST} - x{_STEPS - 1}) / {tolerance.sql(_LAST)}), 0)").first()

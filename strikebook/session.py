@@ -18,6 +18,8 @@ _UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
     # Deals needn't be sorted for a join once each partition of its other side has proved to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The few columns of a deal that are shuffled compress so well that a smaller partition already holds up a stage.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
 

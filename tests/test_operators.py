@@ -12,7 +12,7 @@ from strikebook.operators.joins import as_of, fits_broadcast, lookup, value_rang
 from strikebook.operators.ordering import SlicedGroups, number_rows, per_group
 from strikebook.operators.skew import CROWD_SETTING, crowded_rows, into_slices
 from tests import textbook
-from tests.frames import TODAY, YESTERDAY, configured, final_plan, frame, tuples
+from tests.frames import TODAY, UNSCALABLE, YESTERDAY, configured, final_plan, frame, tuples
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -34,6 +34,13 @@ def test_lookup_splits_a_hot_key_even_between_aggregations_on_that_key(spark):
         assert result.where("size != rows").isEmpty()
 
 
+def test_the_plan_check_notices_a_global_window_and_a_cross_join(spark):
+    rows = spark.range(0, 20, 1, 4)
+    assert UNSCALABLE.search(final_plan(rows.selectExpr("row_number() OVER (ORDER BY -id)")))
+    assert UNSCALABLE.search(final_plan(rows.join(rows.toDF("other"))))
+    assert not UNSCALABLE.search(final_plan(number_rows(rows, ["id"], "number")))
+
+
 def test_only_a_proven_size_is_broadcast(spark):
     names = frame(spark, "key bigint, name string", [(key, "x" * 100) for key in range(100)])
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "5kb"}):
@@ -128,11 +135,12 @@ def test_components_of_small_and_large_graphs(spark, edges_per_task):
     assert tuples(found) == textbook.components(edges)
 
 
-def test_linear_system_without_broadcasts(spark):
+@pytest.mark.parametrize("smallest_crowd", ["0", "1000"])
+def test_linear_system_without_broadcasts(spark, smallest_crowd):
     weights = np.random.default_rng(5).random((8, 8)) / 8
     links = frame(spark, LINKS, [(j, i, weights[i, j]) for i in range(8) for j in range(8)])
     nodes = frame(spark, "node bigint, base double, value double", [(i, i, 0) for i in range(8)])
-    with configured(spark, NO_BROADCAST):
+    with configured(spark, {**NO_BROADCAST, CROWD_SETTING: smallest_crowd}):
         solved = tuples(solve_linear(links, nodes, Tolerance(1e-10, 0)))
     assert [value for _, value in solved] == pytest.approx(np.linalg.solve(np.eye(8) - weights, range(8)), abs=1e-8)
 

@@ -1,6 +1,5 @@
 """Every query against its plain-SQL statement, on ordinary, awkward and empty tables."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -11,7 +10,7 @@ from strikebook.cli import all_queries
 from strikebook.operators.skew import CROWD_SETTING
 from strikebook.statements import has_statement
 from tests.comparison import assert_same_rows, run_statement
-from tests.frames import executed_plan
+from tests.frames import UNSCALABLE, executed_plan
 
 QUERIES = all_queries()
 
@@ -24,8 +23,6 @@ CLUSTER_LIKE = {
     CROWD_SETTING: "0",
 }
 
-# Pairing every row with every other, Python row by row, and a window over a whole table.
-UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort .*\n(.*\n)?.*SinglePartition")
 
 
 class Outcome(NamedTuple):
