@@ -81,7 +81,7 @@ def split_adjusted_closes(closes: DataFrame, deviations: float = 4.0) -> DataFra
     )
     is_split = F.expr(
         "nearest.miss <= tolerance AND abs(log_return) > 2 * tolerance"
-        " AND abs(shift - log_return) < abs(log_return) / 3"
+        " AND abs(shift * sign(log_return) - ln(nearest.ratio)) < ln(nearest.ratio) / 3"
     )
     ratio = F.when(is_split, F.expr("IF(log_return < 0, nearest.ratio, 1 / nearest.ratio)"))
     later = Window.partitionBy("equity").orderBy(F.desc("price_date")).rowsBetween(Window.unboundedPreceding, -1)
