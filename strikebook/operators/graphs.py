@@ -60,7 +60,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 250_000) -> Dat
         return in_memory(edges)
     large = spill(sizes.where(is_large).select("graph"))
     return in_memory(lookup(edges, large, "graph", "left_anti", bound=large_count)).unionByName(
-        _contract_to_stars(lookup(edges, large, "graph", "left_semi", bound=large_count))
+        contract_to_stars(lookup(edges, large, "graph", "left_semi", bound=large_count))
     )
 
 
@@ -83,8 +83,11 @@ def _label_components(edges: pa.Table) -> pa.Table:
     return pa.table({"graph": graphs, "node": nodes, "component": nodes[label], "size": np.bincount(label)[label]})
 
 
-def _contract_to_stars(edges: DataFrame) -> DataFrame:
-    """Alternate the large-star and small-star steps of Kiveris et al. (2014) until no edge moves."""
+def contract_to_stars(edges: DataFrame) -> DataFrame:
+    """The rows of `connected_components` by joins alone, for distinct edges (graph, high, low) with high above low.
+
+    The large-star and small-star steps of Kiveris et al. (2014) alternate until no edge moves.
+    """
 
     def lowest_neighbours(current: DataFrame, end: str) -> DataFrame:
         return current.groupBy("graph", F.col("high").alias(end)).agg(F.min("low").alias("lowest"))

@@ -5,7 +5,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strikebook.session import temporary_defaults
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once a result is stored, nothing reads the shuffles behind it again, so Spark needn't keep them.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -13,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="strikebook-"))
     return configured or context.getCheckpointDir()
@@ -37,7 +41,8 @@ def spill(frame: DataFrame) -> DataFrame:
     and can be read column by column. That matters to loops of joins, where estimates multiply.
     """
     folder = scratch_folder(frame.sparkSession, "spill")
-    frame.write.parquet(folder)
+    with temporary_defaults(frame.sparkSession, _RELEASE_SHUFFLES):
+        frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
