@@ -1,11 +1,15 @@
 """Each corpus operator applied to its whole table with the production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikebook.llm import licenses, mixing, sharding, simhash
+from strikebook.llm import licenses, mixing, sharding, simhash, vector_search
 from strikebook.llm.batches import utf8
+from strikebook.llm.decontamination import find_benchmark_items
+from strikebook.llm.language import identify_languages, train_languages
 from strikebook.llm.main_text import extract_main_text
+from strikebook.llm.quality import score_quality, train_quality
+from strikebook.llm.repeats import remove_repeats
 from strikebook.llm.tables import read_corpus_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -13,6 +17,15 @@ MAX_REPEATS = 3
 SHARDS = 24
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
+NEIGHBOURS = 5
+QUERY_EVERY = 50
+MIN_QUALITY = 0.3
+MIN_REPEAT_BYTES = 100
+
+
+def held_out() -> Column:
+    """True for the fifth of all ids that no model learns from, on which its accuracy can be measured."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,6 +37,42 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all the others."""
+    vectors = vector_search.quantize(read_corpus_table(spark, folder, "embeddings"))
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return vector_search.search_forest(vector_search.build_forest(vectors), asked, NEIGHBOURS)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, as learned from those that are not held out."""
+    docs = read_corpus_table(spark, folder, "documents")
+    model = train_languages(docs.where(~held_out()))
+    return identify_languages(docs, model).select("doc_id", held_out(), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, as learned from the labels that are not held out."""
+    docs = read_corpus_table(spark, folder, "documents")
+    weights = train_quality(docs, read_corpus_table(spark, folder, "labels").where(~held_out()))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return score_quality(docs, weights).select("doc_id", held_out(), "score", predicted)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and which of them it matches best."""
+    docs = read_corpus_table(spark, folder, "documents")
+    best = F.max(F.struct("overlap", "has_answer", "cosine", "item_id")).alias("best")
+    matches = find_benchmark_items(docs, read_corpus_table(spark, folder, "benchmark"))
+    leaks = matches.groupBy("doc_id").agg(F.count_distinct("item_id").alias("n_items"), best)
+    return (
+        docs.select("doc_id")
+        .join(leaks, "doc_id", "left")
+        .selectExpr("doc_id", "best IS NOT NULL AS contaminated", "n_items", "best.*")
+        .fillna({"n_items": 0, "overlap": 0.0, "has_answer": False})
+    )
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names, where the common ones stand, and the terms that result."""
     scanned = licenses.scan_licenses(read_corpus_table(spark, folder, "documents"))
@@ -62,3 +111,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page as plain text."""
     extracted = extract_main_text(read_corpus_table(spark, folder, "pages"))
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left without it."""
+    return remove_repeats(read_corpus_table(spark, folder, "documents").select("doc_id", "text"), MIN_REPEAT_BYTES).select(
+        "doc_id",
+        F.length(utf8("text")).cast("bigint").alias("n_bytes"),
+        (F.length(utf8("text")) - F.length("kept")).cast("bigint").alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
