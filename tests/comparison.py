@@ -7,7 +7,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strikebook.sources.schemas import TABLES
 from strikebook.statements import statement
 
 # A sum that lies on a half cent may round either way, depending on the order in which it was added up.
@@ -16,10 +15,8 @@ ROUNDED_COLUMNS = {"margin_call", "original_call", "unguarded_call", "first_call
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
