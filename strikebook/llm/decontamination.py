@@ -52,7 +52,7 @@ class Screening:
     """
 
     rank: int = 128
-    min_cosine: float = 0.45
+    min_cosine: float = 0.35
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     min_words: int = 8
@@ -105,18 +105,22 @@ class _Item:
     answer: list[int]
 
     def check(self, text: list[int], idf: list[float], screening: Screening) -> tuple[float, bool] | None:
-        """The overlap with `text` and whether that has the answer, or None if this is no match."""
+        """The overlap with the best stretch of `text` and whether `text` has the answer; None if this is no match."""
         own = set(self.terms)
-        allowed = sum(idf[term] for term in own.intersection(text)) / sum(idf[term] for term in own) / _RARE_SHARE
-        if allowed < min(screening.min_overlap, screening.min_overlap_with_answer):
-            return None
-        common = common_subsequence(self.terms, text)
-        if common < min(screening.min_words, len(self.terms)):
+        weight = _RARE_SHARE * sum(idf[term] for term in own)
+
+        def covered(words: list[int]) -> float:
+            return sum(idf[term] for term in own.intersection(words)) / weight
+
+        if covered(text) < min(screening.min_overlap, screening.min_overlap_with_answer):
             return None
         has_answer = any(text[start : start + len(self.answer)] == self.answer for start in range(len(text)))
-        overlap = common / len(self.terms)
         needed = screening.min_overlap_with_answer if has_answer else screening.min_overlap
-        return (overlap, has_answer) if min(overlap, allowed) >= needed else None
+        width, step = math.ceil(_STRETCH * len(self.terms)), 1 + len(self.terms) // 8
+        stretches = (text[start : start + width] for start in range(0, max(len(text) - width, 0) + step, step))
+        common = max((common_subsequence(self.terms, words) for words in stretches if covered(words) >= needed), default=0)
+        overlap = common / len(self.terms)
+        return (overlap, has_answer) if overlap >= needed and common >= min(screening.min_words, len(self.terms)) else None
 
 
 def _search_block(docs: DataFrame, rows: Sequence[Row], screening: Screening) -> Iterator[DataFrame]:
@@ -152,8 +156,8 @@ def _search_block(docs: DataFrame, rows: Sequence[Row], screening: Screening) ->
     yield corpus.mapInArrow(search, from_arrow_schema(_MATCHES))
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1e-20))[:, None]
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1e-30))
 
 
 class _Searcher:
@@ -164,15 +168,22 @@ class _Searcher:
     ) -> None:
         self._items, self._projection, self._idf, self._screening = items, projection, idf, screening
         self._places = list(zip(wanted.owners.tolist(), wanted.words.tolist()))
-        self._directions = _unit(wanted.times(projection)).T.copy()
+        vectors = wanted.times(projection)
+        self._lengths = _lengths(vectors)
+        self._directions = np.ascontiguousarray(vectors.T / self._lengths)
 
     def candidates(self, texts: Sequence[np.ndarray]) -> Iterator[tuple[int, int, int, float]]:
-        """The text and first word of a passage, a passage of the benchmark, and their cosine where that is high."""
+        """The text and first word of a passage, a passage of the benchmark, and their cosine where that is high.
+
+        A passage counts as at least as long as the one it is held against. Otherwise a single rare word, among
+        others that the benchmark lacks, would point exactly its way.
+        """
         passages = Passages(texts)
         vectors = passages.times(self._projection)
         step = max(1, _COSINES_AT_ONCE // len(self._places))
         for start in range(0, len(vectors), step):
-            cosines = (_unit(vectors[start : start + step]) @ self._directions).ravel()
+            some = vectors[start : start + step]
+            cosines = (some @ self._directions / np.maximum(_lengths(some)[:, None], self._lengths)).ravel()
             close = np.flatnonzero(cosines >= self._screening.min_cosine)
             rows, columns = np.divmod(close, len(self._places))
             found = (passages.owners[start + rows], passages.words[start + rows], columns, cosines[close])

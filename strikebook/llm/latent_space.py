@@ -19,7 +19,7 @@ PASSAGE = 2 * STRIDE
 
 _OVERSAMPLING = 8
 _STRIDES_AT_ONCE = 512
-_SKETCH_BYTES = 2**20
+_SKETCH_BYTES = 2**21
 _ASCII_WORDS = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
@@ -134,7 +134,8 @@ def fit_projection(
 
     The rows of the decomposed matrix A are all passages of `corpus`, and those of `extra` `extra_weight` times each.
     Every task sketches A'A on its own passages with one random test matrix, and the sum of the sketches gives the
-    decomposition in a single pass (Tropp, Yurtsever, Udell and Cevher, 2017).
+    decomposition in a single pass (Tropp, Yurtsever, Udell and Cevher, 2017). Each direction is divided by its
+    singular value, or else sharing a language would count for more than sharing a subject.
     """
     width = min(rank + _OVERSAMPLING, len(idf))
     test = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(idf), width)))[0]
@@ -147,5 +148,7 @@ def fit_projection(
     sketch *= idf[:, None]
     values, vectors = np.linalg.eigh(test.T @ sketch)
     solid = values > 1e-7 * values.max()
-    directions = np.linalg.svd(sketch @ (vectors[:, solid] / np.sqrt(values[solid])), full_matrices=False)[0]
-    return (idf[:, None] * directions[:, :rank]).astype(np.float32)
+    directions, singular, _ = np.linalg.svd(sketch @ (vectors[:, solid] / np.sqrt(values[solid])), full_matrices=False)
+    # Directions beyond those that the extra passages can fill are noise to them, and must not be magnified.
+    singular = np.maximum(singular, singular[: extra.owners[-1] + 1].min())
+    return (idf[:, None] * directions / singular)[:, :rank].astype(np.float32)
