@@ -66,14 +66,13 @@ def lookup(
     return facts.select("*", route).join(dimension.select("*", route), [*keys, "_route"], how).drop("_route")
 
 
-def value_range(frame: DataFrame, name: str, reach: int = 0) -> tuple[int, Column]:
-    """The number of rows in `frame`, and a test for values of the column `name` at most `reach` outside theirs.
+def value_range(frame: DataFrame, name: str) -> tuple[int, Column]:
+    """The number of rows in `frame`, and a test for values of the column `name` within the range of theirs.
 
     Filtering the other side of a join by that test lets its scan skip the files that cannot match.
     """
     # The ends travel as text, since Python's dates don't convert back before the year 1583.
-    ends = (f"string(min({name}) - {reach})", f"string(max({name}) + {reach})")
-    count, *texts = frame.selectExpr("count(*)", *ends).first()
+    count, *texts = frame.selectExpr("count(*)", f"string(min({name}))", f"string(max({name}))").first()
     return count, F.col(name).between(*(F.lit(text).cast(frame.schema[name].dataType) for text in texts))
 
 

@@ -1,6 +1,9 @@
 """Listings and small marker files on any file system that the session's Hadoop settings can reach."""
 
-from pyspark.sql import SparkSession
+import hashlib
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -14,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches the glob `pattern`."""
+    filesystem, location = _locate(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it doesn't exist."""
     filesystem, location = _locate(spark, folder)
@@ -22,6 +31,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def rename_within(spark: SparkSession, folder: str, names: dict[str, str]) -> None:
+    """Give entries of `folder` new names, none of which may be taken."""
+    filesystem, location = _locate(spark, folder)
+    child = spark._jvm.org.apache.hadoop.fs.Path
+    for old, new in names.items():
+        target = child(location, new)
+        if filesystem.exists(target) or not filesystem.rename(child(location, old), target):
+            raise OSError(f"cannot rename {old} to {new} in {folder}")
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Make `text` the content of the file at `path`."""
     filesystem, location = _locate(spark, path)
@@ -42,3 +61,29 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def reads_from(frame: DataFrame, path: str) -> bool:
+    """Whether `frame`, a scan of one table, reads the file or folder `path`."""
+    filesystem, location = _locate(frame.sparkSession, path)
+    address = frame.sparkSession._jvm.java.net.URI
+    prefix = filesystem.makeQualified(location).toUri()
+    return any(not prefix.relativize(address(file)).isAbsolute() for file in frame.inputFiles()[:1])
+
+
+def fingerprint(*frames: DataFrame) -> str:
+    """A digest of the path, size and modification time of every file behind `frames`.
+
+    Nothing is known about a frame without files, so that gives a new digest every time.
+    """
+    digest = hashlib.sha256()
+    for frame in frames:
+        jvm, conf = frame.sparkSession._jvm, frame.sparkSession._jsparkSession.sessionState().newHadoopConf()
+        path, address = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI
+        files = sorted(frame.inputFiles())
+        digest.update(b"\n" if files else uuid.uuid4().bytes)
+        for file in files:
+            location = path(address(file))
+            status = location.getFileSystem(conf).getFileStatus(location)
+            digest.update(f"{file} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()

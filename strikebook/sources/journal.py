@@ -18,15 +18,12 @@ class Journal:
     folder: str
     columns: Mapping[str, str]
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write the rows of one batch, and return a scan of them."""
-        path = f"{self.folder}/batch_id={batch_id}"
-        rows.select(*self.columns).write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(ddl(self.columns)).parquet(path)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the batch `before`."""
-        if before == 0 or not filesystem.exists(self.spark, self.folder):
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the rows of one batch."""
+        rows.select(*self.columns).write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        if not filesystem.exists(self.spark, self.folder):
             return empty_table(self.spark, self.columns)
-        rows = self.spark.read.schema(ddl(self.columns)).parquet(self.folder)
-        return (rows if before is None else rows.where(f"batch_id < {before}")).select(*self.columns)
+        return self.spark.read.schema(ddl(self.columns)).parquet(self.folder).select(*self.columns)

@@ -26,7 +26,8 @@ def table(spark: SparkSession, output: str) -> VersionedTable:
         "contracts": "bigint",
         "premium_total": "double",
     }
-    return VersionedTable(spark, f"{output}/premium_bars", columns, ["instrument_id", "hour_start"])
+    trade_date = "date_from_unix_date(int(floor(unix_seconds(hour_start) / 86400)))"
+    return VersionedTable(spark, f"{output}/premium_bars", columns, ["instrument_id", "hour_start"], trade_date)
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
@@ -45,7 +46,7 @@ def read(spark: SparkSession, output: str) -> DataFrame:
 
 def start(deals: DataFrame, output: str, every: str | None = None) -> list[StreamingQuery]:
     """A deal revises its bar however late it is booked. No watermark could allow that without keeping
-    every bar in streaming state for ever, so each batch is folded into the table instead.
+    every bar in streaming state for ever, so each batch is folded into the days of the table that it touches.
     """
     spark = deals.sparkSession
     bars = table(spark, output)

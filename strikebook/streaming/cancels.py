@@ -1,19 +1,19 @@
 """Matches the deal stream with the change feed to catch deals that are cancelled within minutes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from strikebook.functions.dates import seconds_between
-from strikebook.operators.joins import lookup, value_range
+from strikebook.functions.dates import seconds_between, utc_date
+from strikebook.operators.joins import lookup
 from strikebook.sources.journal import Journal
+from strikebook.sources.versioned import VersionedTable, day_and_bucket
 from strikebook.streaming.runner import launch
 
 _DEAL = {"deal_id": "bigint", "instrument_id": "bigint", "volume": "int"}
 _MATCH = {"event_id": "bigint", **_DEAL, "seconds_after": "bigint"}
-# `second` repeats the time as a number, for which Parquet keeps the ranges that let a scan skip old files.
-_TRADE = {**_DEAL, "traded_at": "timestamp", "second": "bigint"}
-_CANCEL = {"event_id": "bigint", "deal_id": "bigint", "event_at": "timestamp", "second": "bigint"}
+_TRADE = {**_DEAL, "traded_at": "timestamp", "day": "date"}
+_CANCEL = {"event_id": "bigint", "deal_id": "bigint", "event_at": "timestamp", "day": "date"}
 
 
 def table(spark: SparkSession, output: str) -> Journal:
@@ -22,68 +22,39 @@ def table(spark: SparkSession, output: str) -> Journal:
 
 
 def start(
-    deals: DataFrame,
-    events: DataFrame,
-    output: str,
-    minutes: int = 15,
-    longest_delay: str | None = None,
-    every: str | None = None,
+    deals: DataFrame, events: DataFrame, output: str, minutes: int = 15, every: str | None = None
 ) -> list[StreamingQuery]:
     """Append each cancellation made at most `minutes` after its deal was traded, once.
 
-    Either side may arrive first. If neither feed ever lags by more than some `longest_delay`, such as "3 days",
-    rows wait that long in streaming state. By default no delay is too long: state would then grow without end,
-    so both sides wait in tables instead. An output folder must keep to one of the two ways.
+    Either side may arrive first, and no delay is too long. Streaming state would grow without end, so both sides
+    wait in tables that are partitioned by day and deal. A pair is found by the batch that brings its second half,
+    which opens only the partitions in which the first half can lie.
     """
-    trades = deals.select(*_DEAL, "traded_at")
-    cancels = events.where("event_kind = 'CANCEL'").select("event_id", "deal_id", "event_at")
-    if longest_delay:
-        writer = _match_in_state(trades, cancels, output, minutes, longest_delay)
-    else:
-        writer = _match_in_tables(trades, cancels, output, minutes)
-    return [launch(deals.sparkSession, writer, output, "quick_cancels", every)]
-
-
-def _in_time(minutes: int) -> Column:
-    return F.expr(f"event_at >= traded_at AND event_at <= traded_at + INTERVAL {minutes} MINUTES")
-
-
-def _as_matches(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("seconds_after", seconds_between("traded_at", "event_at")).select(*_MATCH)
-
-
-def _match_in_state(trades: DataFrame, cancels: DataFrame, output: str, minutes: int, delay: str) -> DataStreamWriter:
-    pairs = (
-        cancels.withWatermark("event_at", delay)
-        .dropDuplicates(["event_id", "event_at"])
-        .withColumnRenamed("deal_id", "cancelled_id")
-        .join(trades.withWatermark("traded_at", delay), F.expr("cancelled_id = deal_id") & _in_time(minutes))
-    )
-    return _as_matches(pairs).writeStream.format("parquet").option("path", table(trades.sparkSession, output).folder)
-
-
-def _match_in_tables(trades: DataFrame, cancels: DataFrame, output: str, minutes: int) -> DataStreamWriter:
-    """A pair is found exactly once, by the batch that brings its second half."""
-    spark, reach = trades.sparkSession, minutes * 60
-    all_trades = Journal(spark, f"{output}/quick_cancels_trades", _TRADE)
-    all_cancels = Journal(spark, f"{output}/quick_cancels_events", _CANCEL)
+    spark, reach = deals.sparkSession, F.expr(f"INTERVAL {minutes} MINUTES")
+    partition = day_and_bucket(spark, "day", "deal_id")
+    trades = VersionedTable(spark, f"{output}/quick_cancels_trades", _TRADE, (), partition)
+    cancels = VersionedTable(spark, f"{output}/quick_cancels_events", _CANCEL, (), partition)
+    traded_at, event_at = F.col("traded_at"), F.col("event_at")
+    days_before = F.explode(F.sequence(utc_date(event_at - reach), "day")).alias("day")
+    days_after = F.explode(F.sequence("day", utc_date(traded_at + reach))).alias("day")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        new_trades = all_trades.append(batch.where("event_id IS NULL"), batch_id)
+        trades.upsert(batch.where("event_id IS NULL"), batch_id)
         arrived = batch.where("event_id IS NOT NULL").select(*_CANCEL)
-        arrived_count, near_arrived = value_range(arrived, "second", reach)
-        _, near_new_trades = value_range(new_trades, "second", reach)
-
-        earlier = all_cancels.read(before=batch_id)
-        unseen = arrived.distinct().join(earlier.where(near_arrived), "event_id", "left_anti")
-        new_cancels = all_cancels.append(unseen, batch_id)
-        named = new_cancels.select("deal_id").distinct()
-        their_trades = lookup(all_trades.read().where(near_arrived), named, "deal_id", "left_semi", arrived_count)
-        pairs = lookup(new_cancels.drop("second"), their_trades, "deal_id").unionByName(
-            lookup(earlier.where(near_new_trades).drop("second"), new_trades, "deal_id")
+        seen = cancels.read(before=batch_id, beside=arrived)
+        cancels.upsert(arrived.distinct().join(seen, "event_id", "left_anti"), batch_id)
+
+        new_trades, new_cancels = trades.changed_in(batch_id), cancels.changed_in(batch_id)
+        their_trades = trades.read(matching=new_cancels.select("deal_id", days_before))
+        waiting = cancels.read(before=batch_id, beside=new_trades.select("deal_id", days_after))
+        pairs = lookup(new_cancels.drop("day"), their_trades, "deal_id").unionByName(
+            lookup(waiting.drop("day"), new_trades, "deal_id")
         )
-        table(spark, output).append(_as_matches(pairs.where(_in_time(minutes))), batch_id)
+        in_time = pairs.where(event_at.between(traded_at, traded_at + reach))
+        table(spark, output).append(in_time.withColumn("seconds_after", seconds_between(traded_at, event_at)), batch_id)
 
-    arrivals = trades.unionByName(cancels, allowMissingColumns=True)
-    arrivals = arrivals.withColumn("second", F.unix_seconds(F.coalesce("traded_at", "event_at")))
-    return arrivals.writeStream.foreachBatch(match)
+    arrivals = deals.select(*_DEAL, "traded_at").unionByName(
+        events.where("event_kind = 'CANCEL'").select("event_id", "deal_id", "event_at"), allowMissingColumns=True
+    )
+    dated = arrivals.withColumn("day", utc_date(F.coalesce(traded_at, event_at)))
+    return [launch(spark, dated.writeStream.foreachBatch(match), output, "quick_cancels", every)]

@@ -6,22 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strikebook.book.positions import BUYS, legs
 from strikebook.functions.dates import utc_date
-from strikebook.operators.joins import lookup, value_range
+from strikebook.operators.joins import lookup
 from strikebook.operators.ordering import WholeGroups, per_group
-from strikebook.sources.journal import Journal
-from strikebook.sources.schemas import DEALS
-from strikebook.sources.versioned import VersionedTable
+from strikebook.sources.versioned import VersionedTable, day_and_bucket
 from strikebook.streaming.runner import launch
 
 _DAY = ["cpty_id", "trade_date"]
 _TOTAL = {"cpty_id": "bigint", "trade_date": "date", "daily_limit": "bigint", "day_volume": "bigint"}
 _ALERT = {**_TOTAL, "breach_deal_id": "bigint", "breached_at": "timestamp"}
-_TRADE = {name: DEALS[name] for name in ("deal_id", "buyer_id", "seller_id", "volume", "traded_at")}
+_LEG = {"cpty_id": "bigint", "trade_date": "date", "traded_at": "timestamp", "deal_id": "bigint", "contracts": "bigint"}
 
 
 def table(spark: SparkSession, output: str) -> VersionedTable:
     """The alerts so far, one per counterpart and day."""
-    return VersionedTable(spark, f"{output}/limit_breaches", _ALERT, _DAY)
+    return VersionedTable(spark, f"{output}/limit_breaches", _ALERT, _DAY, "trade_date")
 
 
 def start(deals: DataFrame, counterparts: DataFrame, output: str, every: str | None = None) -> list[StreamingQuery]:
@@ -29,31 +27,33 @@ def start(deals: DataFrame, counterparts: DataFrame, output: str, every: str | N
 
     A batch adds to the day totals of its parties. Only where a total is then above the limit are that day's deals
     fetched from a journal and put in order, and only up to the known breach: a late deal never moves it later.
+    All three tables are partitioned by day, so a late deal opens its own day and none in between.
     """
     spark = deals.sparkSession
-    alerts, totals = table(spark, output), VersionedTable(spark, f"{output}/limit_breaches_totals", _TOTAL, _DAY)
-    journal = Journal(spark, f"{output}/limit_breaches_journal", {**_TRADE, "trade_date": "date"})
+    alerts = table(spark, output)
+    totals = VersionedTable(spark, f"{output}/limit_breaches_totals", _TOTAL, _DAY, "trade_date")
+    by_party = day_and_bucket(spark, "trade_date", "cpty_id")
+    journal = VersionedTable(spark, f"{output}/limit_breaches_journal", _LEG, (), by_party)
     limits = counterparts.where("daily_limit IS NOT NULL").select("cpty_id", "daily_limit")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        added = _party_legs(journal.append(batch, batch_id)).groupBy(*_DAY).agg(F.sum("contracts").alias("day_volume"))
+        journal.upsert(batch, batch_id)
+        added = journal.changed_in(batch_id).groupBy(*_DAY).agg(F.sum("contracts").alias("day_volume"))
         totals.accumulate(added.join(limits, "cpty_id"), batch_id, daily_limit=F.max, day_volume=F.sum)
 
         above = totals.changed_in(batch_id).where("day_volume > daily_limit")
-        count, on_their_days = value_range(above, "trade_date")
-        known = alerts.read(before=batch_id).where(on_their_days).select(*_DAY, "breached_at")
-        candidates = lookup(
-            _party_legs(journal.read().where(on_their_days)), above.join(known, _DAY, "left"), _DAY, bound=count
-        ).where("breached_at IS NULL OR traded_at <= breached_at")
+        known = alerts.read(before=batch_id, beside=above).select(*_DAY, "breached_at")
+        candidates = lookup(journal.read(beside=above), above.join(known, _DAY, "left"), _DAY, bound=above)
+        candidates = candidates.where("breached_at IS NULL OR traded_at <= breached_at")
         alerts.upsert(per_group(candidates, _DAY, _crossings), batch_id)
 
-    trades = deals.where("volume IS NOT NULL").select(*_TRADE, utc_date("traded_at").alias("trade_date"))
-    return [launch(spark, trades.writeStream.foreachBatch(apply), output, "limit_breaches", every)]
+    trades = deals.where("volume IS NOT NULL").withColumn("trade_date", utc_date("traded_at"))
+    return [launch(spark, _party_legs(trades).writeStream.foreachBatch(apply), output, "limit_breaches", every)]
 
 
 def _party_legs(trades: DataFrame) -> DataFrame:
     """The `contracts` that a deal counts against each of its parties; a deal with oneself counts once."""
-    counted = legs(trades).where(f"side = {BUYS} OR buyer_id IS DISTINCT FROM seller_id")
+    counted = legs(trades).where(f"cpty_id IS NOT NULL AND (side = {BUYS} OR buyer_id IS DISTINCT FROM seller_id)")
     return counted.selectExpr(*_DAY, "traded_at", "deal_id", "abs(bigint(volume)) AS contracts")
 
 

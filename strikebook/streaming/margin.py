@@ -36,12 +36,16 @@ def start(book: Book, output: str, every: str | None = None) -> list[StreamingQu
     instrument_count = states.count()
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_deals(batch, states, instrument_count)
-        left_out.append(judged.where("position_change IS NULL"), batch_id)
-        added = margin_legs(judged.where("position_change IS NOT NULL")).selectExpr(
-            "cpty_id", "1L AS leg_count", "amount AS net_margin", "booked_at AS last_booked_at"
-        )
-        totals.accumulate(added, batch_id, leg_count=F.sum, net_margin=F.sum, last_booked_at=F.max)
+        judged = judge_deals(batch, states, instrument_count).select(*left_out.columns, "position_change", "booked_at")
+        judged.persist()
+        try:
+            left_out.append(judged.where("position_change IS NULL"), batch_id)
+            added = margin_legs(judged.where("position_change IS NOT NULL")).selectExpr(
+                "cpty_id", "1L AS leg_count", "amount AS net_margin", "booked_at AS last_booked_at"
+            )
+            totals.accumulate(added, batch_id, leg_count=F.sum, net_margin=F.sum, last_booked_at=F.max)
+        finally:
+            judged.unpersist()
 
     # A batch function gets every column of its stream, whichever it uses.
     deals = book.deals.select("deal_id", *TICKET, "lot_size", "booked_at")

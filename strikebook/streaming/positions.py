@@ -8,7 +8,7 @@ from strikebook.book.amendments import EVENT_ORDER, winning_events
 from strikebook.book.positions import open_positions, position_differences
 from strikebook.operators.joins import lookup, value_range
 from strikebook.sources.schemas import DEAL_EVENTS, TICKET
-from strikebook.sources.versioned import VersionedTable
+from strikebook.sources.versioned import VersionedTable, key_bucket
 from strikebook.streaming.runner import launch
 from strikebook.workspace import materialize
 
@@ -16,12 +16,13 @@ from strikebook.workspace import materialize
 def table(spark: SparkSession, output: str) -> VersionedTable:
     """The open positions after the events so far."""
     columns = {"cpty_id": "bigint", "instrument_id": "bigint", "net_volume": "bigint"}
-    return VersionedTable(spark, f"{output}/live_positions", columns, ["cpty_id", "instrument_id"])
+    key = ["cpty_id", "instrument_id"]
+    return VersionedTable(spark, f"{output}/live_positions", columns, key, key_bucket(spark, *key))
 
 
 def _applied_events(spark: SparkSession, output: str) -> VersionedTable:
     columns = {name: DEAL_EVENTS[name] for name in ["deal_id", *EVENT_ORDER, "event_kind", *TICKET]}
-    return VersionedTable(spark, f"{output}/live_positions_events", columns, ["deal_id"])
+    return VersionedTable(spark, f"{output}/live_positions_events", columns, ["deal_id"], key_bucket(spark, "deal_id"))
 
 
 def start(opening_book: DataFrame, events: DataFrame, output: str, every: str | None = None) -> list[StreamingQuery]:

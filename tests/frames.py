@@ -1,6 +1,8 @@
 """Building small inputs, and looking at results and plans."""
 
+import json
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
@@ -73,14 +75,49 @@ def tuples(result: DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def executed_plan(result: DataFrame) -> str:
-    """The physical plan of a result that has been fetched, as adaptive execution ran it."""
+def final_plan(result: DataFrame) -> str:
+    """The physical plan of a result, as adaptive execution ran it."""
+    result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def final_plan(result: DataFrame) -> str:
-    result.collect()
-    return executed_plan(result)
+class PlanLog:
+    """Records in an event log every plan that Spark executes, those of writes, checkpoints and stream batches too."""
+
+    LABEL = "spark.strikebook.testLabel"
+
+    def __init__(self, spark: SparkSession, folder: Path):
+        jvm, self._context, self._folder = spark._jvm, spark.sparkContext._jsc.sc(), folder
+        conf = self._context.getConf().set("spark.eventLog.compress", "false")
+        conf.set("spark.eventLog.rolling.enabled", "false")
+        address = jvm.java.net.URI(folder.as_uri())
+        arguments = (jvm.scala.Option.empty(), address, conf, self._context.hadoopConfiguration())
+        self._listener = jvm.org.apache.spark.scheduler.EventLoggingListener("plans", *arguments)
+        self._listener.start()
+        self._context.listenerBus().addToEventLogQueue(self._listener)
+
+    def stop(self) -> None:
+        if self._listener is not None:
+            self._context.listenerBus().waitUntilEmpty(120_000)
+            self._context.removeSparkListener(self._listener)
+            self._listener.stop()
+            self._listener = None
+
+    def plans(self) -> dict[str, list[str]]:
+        """End the recording, and return the last form of each plan under the `LABEL` of the session that ran it."""
+        self.stop()
+        labels, trees, plans = {}, {}, defaultdict(list)
+        with open(self._folder / "plans", encoding="utf-8") as lines:
+            for event in (json.loads(line) for line in lines if '"sparkPlanInfo"' in line):
+                labels.setdefault(event["executionId"], event.get("modifiedConfigs", {}).get(self.LABEL))
+                trees[event["executionId"]] = _plan_text(event["sparkPlanInfo"])
+        for execution, text in trees.items():
+            plans[labels[execution]].append(text)
+        return dict(plans)
+
+
+def _plan_text(node: dict) -> str:
+    return "\n".join([node["simpleString"], *map(_plan_text, node["children"])])
 
 
 @contextmanager

@@ -1,16 +1,15 @@
 """Every query against its plain-SQL statement, on ordinary, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
+import os
+from concurrent.futures import ThreadPoolExecutor, wait
 
-import pyarrow as pa
 import pytest
 
 from strikebook.cli import all_queries
 from strikebook.operators.skew import CROWD_SETTING
 from strikebook.statements import has_statement
 from tests.comparison import assert_same_rows, run_statement
-from tests.frames import UNSCALABLE, executed_plan
+from tests.frames import UNSCALABLE, PlanLog
 
 QUERIES = all_queries()
 
@@ -24,30 +23,40 @@ CLUSTER_LIKE = {
 }
 
 
+@pytest.fixture(scope="module")
+def plan_log(spark, tmp_path_factory):
+    log = PlanLog(spark, tmp_path_factory.mktemp("events"))
+    yield log
+    log.stop()
+
 
-class Outcome(NamedTuple):
-    rows: pa.Table
-    plan: str
+@pytest.fixture(scope="module")
+def plans(results, plan_log):
+    wait(result for (_, tables), result in results.items() if tables == "awkward_dir")
+    return plan_log.plans()
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def results(request, spark, plan_log):
     """The selected cases, computed a few at a time in the background since each keeps only one core busy."""
 
     def run(name, folder, conf):
         session = spark.newSession()
         for key, value in conf.items():
             session.conf.set(key, value)
-        result = QUERIES[name](session, folder)
-        return Outcome(result.toArrow(), executed_plan(result))
+        return QUERIES[name](session, folder).toArrow()
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     pool = ThreadPoolExecutor(4)
     yield {
         (name, tables): pool.submit(
-            run, name, request.getfixturevalue(tables), CLUSTER_LIKE if tables == "awkward_dir" else {}
+            run,
+            name,
+            request.getfixturevalue(tables),
+            {**CLUSTER_LIKE, PlanLog.LABEL: name} if tables == "awkward_dir" else {},
         )
         for name, tables in dict.fromkeys((case["name"], case["tables"]) for case in selected)
+        if tables != "sample_dir" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
@@ -57,16 +66,16 @@ def results(request, spark):
 def test_query_agrees_with_its_statement(request, results, name, tables):
     expected = run_statement(name, request.getfixturevalue(tables))
     assert expected.num_rows > 0
-    assert_same_rows(results[name, tables].result().rows, expected)
+    assert_same_rows(results[name, tables].result(), expected)
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_plan_has_no_step_that_cannot_scale(results, name, tables):
-    assert not UNSCALABLE.search(results[name, tables].result().plan)
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_plan_that_a_query_executes_has_a_step_that_cannot_scale(plans, name, tables):
+    assert plans[name] and [step[0] for step in map(UNSCALABLE.search, plans[name]) if step] == []
 
 
 @pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_an_empty_result(results, name, tables):
-    assert results[name, tables].result().rows.num_rows == 0
+    assert results[name, tables].result().num_rows == 0

@@ -1,5 +1,7 @@
 """Each stream is fed shuffled files in several runs, with a crash in between, and must end like its SQL."""
 
+import re
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -7,15 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from strikebook.run import Run
 from strikebook.settings import Settings
 from strikebook.sources.journal import Journal
 from strikebook.sources.schemas import TABLES
 from strikebook.sources.versioned import VersionedTable
-from strikebook.streaming import cancels, margin, queries, series
-from strikebook.streaming.runner import await_all
+from strikebook.streaming import margin, queries, series
 from tests.comparison import assert_same_rows, run_statement
-from tests.frames import stored
+from tests.frames import TODAY, PlanLog, arrow_table, at, configured, stored
 
 ARRIVALS = 3
 
@@ -66,10 +66,9 @@ def test_stream_survives_disorder_and_a_crash(
     def crashing(write):
         def write_and_crash(table, rows, version, *options):
             is_new = isinstance(table, Journal) or table.version < version
-            written = write(table, rows, version, *options)
+            write(table, rows, version, *options)
             if is_new and table.folder.endswith(crash_after):
                 raise RuntimeError("crashed between the write and the end of the batch")
-            return written
 
         return write_and_crash
 
@@ -80,6 +79,7 @@ def test_stream_survives_disorder_and_a_crash(
         query(spark, feed.deliver(), settings)
     assert_same_rows(query(spark, feed.deliver(), settings), run_statement(name, awkward_dir))
     assert not spark.streams.active
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
     if name == "stream_margin_calls":
         left_out = margin.quarantine(spark, output).read().drop("volume")
@@ -90,11 +90,26 @@ def test_stream_survives_disorder_and_a_crash(
         assert series.quarantine(spark, output).count() == record_count - parsed
 
 
-@pytest.mark.parametrize("longest_delay", [None, "500 days"])
-def test_quick_cancels_match_whichever_side_arrives_first(spark, awkward_dir, tmp_path, output, longest_delay):
-    feed = Feed(awkward_dir, tmp_path / "input", ["deals", "deal_events"])
-    for _ in range(ARRIVALS):
-        run = Run(spark, feed.deliver())
-        await_all(cancels.start(run.stream("deals"), run.stream("deal_events"), output, longest_delay=longest_delay))
-    assert_same_rows(cancels.table(spark, output).read(), run_statement("stream_quick_cancels", awkward_dir))
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+@pytest.mark.parametrize(
+    "name", ["stream_premium_bars", "stream_limit_breaches", "stream_quick_cancels", "stream_amended_positions"]
+)
+def test_a_small_batch_with_a_late_deal_opens_only_its_own_partitions(spark, awkward_dir, tmp_path, output, name):
+    folder = Feed(awkward_dir, tmp_path / "input", []).deliver()
+    query, settings = getattr(queries, name), Settings(output=output)
+    query(spark, folder, settings)
+
+    days = [TODAY, TODAY - timedelta(30)]
+    ticket = {"buyer_id": 1, "seller_id": 7, "volume": 500, "instrument_id": 0, "premium": 1.0}
+    kind = "NEW" if name == "stream_amended_positions" else "CANCEL"
+    late = [
+        dict(ticket, deal_id=key, traded_at=at(day, 9), event_id=key, event_kind=kind, event_at=at(day, 9.1))
+        for key, day in enumerate(days, 50_000)
+    ]
+    for table in ["deal_events"] if kind == "NEW" else ["deal_events", "deals"]:
+        pq.write_table(arrow_table(TABLES[table], late), f"{folder}/{table}.parquet/late.parquet")
+    log = PlanLog(spark, tmp_path)
+    with configured(spark, {PlanLog.LABEL: name, "spark.sql.maxMetadataStringLength": "100000"}):
+        result = query(spark, folder, settings)
+    opened = set(re.findall(r"/part=([\d-]+)", "".join(log.plans()[name])))
+    assert 0 < len(opened) <= 4 if kind == "NEW" else opened == set(map(str, days))
+    assert_same_rows(result, run_statement(name, folder))
