@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strikebook.operators.blocks import find_blocks, settle_blocks
 from strikebook.operators.joins import fits_broadcast, lookup
 from strikebook.operators.skew import crowded_rows
 from strikebook.workspace import materialize, spill, task_count
@@ -59,18 +60,24 @@ def solve_linear(links: DataFrame, nodes: DataFrame, tolerance: Tolerance, memor
 def solve_capped(links: DataFrame, nodes: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The greatest (node, value) solution if no value may exceed its node's `cap`; weights must be positive.
 
-    Values start at their caps and can only fall. If they fall too slowly, long chains are shortened. If they still
-    do, the nodes below their caps are solved as a linear system with the others held fixed (Eisenberg and Noe, 2001).
+    Values start at their caps and can only fall. Whenever they fall too slowly, each block of the network is settled
+    inside a task. For what is too large for a block, long chains are shortened the next time, and from then on the
+    nodes below their caps are solved as a linear system with the others held fixed (Eisenberg and Noe, 2001).
     """
-    values = nodes.withColumn("value", F.col("cap"))
+    values = nodes.selectExpr("node", "cap AS value")
+    stepped = links, nodes
     for stall in range(_MOST_QUERIES):
-        values, unrest = _descend(links, nodes, values, tolerance)
+        values, unrest = _descend(*stepped, values, tolerance)
         if unrest <= 1:
             return values
         if stall == 0:
-            links, nodes = _shorten_chains(links, nodes)
+            blocks = find_blocks(links)
+        if stall % 2 == 0:
+            values = settle_blocks(links, nodes.join(values, "node"), blocks, tolerance)
+        elif stall == 1:
+            stepped = _shorten_chains(links, nodes)
         else:
-            values = _solve_below_caps(links, nodes.join(values, "node"), tolerance)
+            values = _solve_below_caps(stepped[0], stepped[1].join(values, "node"), tolerance)
     raise RuntimeError(f"no fixed point within {_MOST_QUERIES * _STEPS} steps")
 
 

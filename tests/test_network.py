@@ -6,6 +6,7 @@ import pytest
 
 from strikebook.network import queries
 from strikebook.network.contagion import clearing_payments
+from strikebook.operators import fixed_point
 from tests.comparison import run_statement
 from tests.frames import frame, stored, tuples
 
@@ -56,3 +57,19 @@ def test_a_shortfall_runs_down_a_chain_of_thousands_and_around_a_nearly_closed_g
     expected = [0, *[1250] * 3, *list(along_chain)[1:], 0]
     paid = [paid for _, paid in tuples(clearing_payments(debts, funds).select("cpty_id", "paid"))]
     assert paid == pytest.approx(expected, rel=0, abs=0.005)
+
+
+def test_a_cascade_that_branches_and_merges_a_thousand_times_takes_a_few_passes(spark, monkeypatch):
+    passes, unrest = [], fixed_point._unrest
+    monkeypatch.setattr(fixed_point, "_unrest", lambda *arguments: passes.append(1) or unrest(*arguments))
+    rungs = np.random.default_rng(7).permutation(2002).reshape(-1, 2)
+    shares = np.array([[0.75, 0.25], [0.5, 0.5]])
+    debts = [(a[i], b[j], 1000 * shares[i, j]) for a, b in zip(rungs, rungs[1:]) for i in (0, 1) for j in (0, 1)]
+    funds = frame(spark, "cpty_id bigint, collateral double", [(party, 0.875) for party in rungs.ravel()])
+
+    expected, paid = np.zeros(rungs.size), np.zeros(2)
+    for rung in rungs[:-1]:
+        expected[rung] = paid = np.minimum(1000, 0.875 + paid @ shares)
+    result = clearing_payments(frame(spark, "payer_id bigint, receiver_id bigint, amount double", debts), funds)
+    assert [paid for _, paid in tuples(result.select("cpty_id", "paid"))] == pytest.approx(expected, rel=0, abs=0.005)
+    assert len(passes) <= 5

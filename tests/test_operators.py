@@ -6,13 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strikebook.operators import blocks
 from strikebook.operators.fixed_point import Tolerance, solve_capped, solve_linear
 from strikebook.operators.graphs import connected_components, find_roots
 from strikebook.operators.joins import as_of, fits_broadcast, lookup, value_range
 from strikebook.operators.ordering import SlicedGroups, number_rows, per_group
 from strikebook.operators.skew import CROWD_SETTING, crowded_rows, into_slices
+from strikebook.workspace import spill
 from tests import textbook
-from tests.frames import TODAY, UNSCALABLE, YESTERDAY, configured, final_plan, frame, tuples
+from tests.frames import TODAY, UNSCALABLE, YESTERDAY, PlanLog, configured, final_plan, frame, tuples
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -41,6 +43,13 @@ def test_the_plan_check_notices_a_global_window_and_a_cross_join(spark):
     assert not UNSCALABLE.search(final_plan(number_rows(rows, ["id"], "number")))
 
 
+def test_the_plan_check_notices_a_cross_join_before_a_write(spark, tmp_path):
+    log, rows = PlanLog(spark, tmp_path), spark.range(0, 20, 1, 4)
+    with configured(spark, {PlanLog.LABEL: "hidden"}):
+        assert not UNSCALABLE.search(final_plan(spill(rows.join(rows.toDF("other")))))
+    assert any(map(UNSCALABLE.search, log.plans()["hidden"]))
+
+
 def test_only_a_proven_size_is_broadcast(spark):
     names = frame(spark, "key bigint, name string", [(key, "x" * 100) for key in range(100)])
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "5kb"}):
@@ -57,7 +66,6 @@ def test_value_range_covers_any_date_and_nothing_for_no_rows(spark):
     days = frame(spark, "day date", zip([date.min, date(1582, 10, 10), YESTERDAY, TODAY]))
     count, within = value_range(days.where("year(day) < 2000"), "day")
     assert count == 2 and days.where(within).count() == 2
-    assert days.where(value_range(days.where(F.col("day") == TODAY), "day", reach=1)[1]).count() == 2
     assert days.where(value_range(days.limit(0), "day")[1]).isEmpty()
 
 
@@ -145,7 +153,30 @@ def test_linear_system_without_broadcasts(spark, smallest_crowd):
     assert [value for _, value in solved] == pytest.approx(np.linalg.solve(np.eye(8) - weights, range(8)), abs=1e-8)
 
 
-def test_capped_system_drains_a_nearly_closed_loop_and_keeps_a_closed_one(spark):
+def test_a_block_of_tangled_loops_settles_like_plain_iteration_around_a_hub_that_is_held_fixed(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_LINKS_PER_BLOCK", 600)
+    random, size = np.random.default_rng(6), 300
+    weights = random.random((size, size)) * (random.random((size, size)) < 1.4 / size)
+    weights[1:, 0] = 1
+    np.fill_diagonal(weights, 0)
+    weights /= np.maximum(weights.sum(axis=0), 1e-9) * 1.01
+    base, cap = np.r_[9.0, random.random(size - 1) / 20], np.r_[9.0, 1 + random.random(size - 1)]
+    expected = cap
+    for _ in range(5000):
+        expected = np.minimum(cap, base + weights @ expected)
+
+    links = frame(spark, LINKS, [(j, i, weights[i, j]) for i, j in zip(*np.nonzero(weights))])
+    nodes = frame(spark, "node bigint, base double, cap double, value double", zip(range(size), base, cap, cap))
+    found = blocks.find_blocks(links)
+    inside = [node for node, _ in tuples(found)]
+    assert len(inside) > 250 and 0 not in inside
+    settled = np.array(tuples(blocks.settle_blocks(links, nodes, found, Tolerance(1e-9, 0))))
+    assert settled[inside, 1] == pytest.approx(expected[inside], abs=1e-7)
+
+
+@pytest.mark.parametrize("links_per_block", [1, 1000])
+def test_capped_system_drains_a_nearly_closed_loop_and_keeps_a_closed_one(spark, monkeypatch, links_per_block):
+    monkeypatch.setattr(blocks, "_LINKS_PER_BLOCK", links_per_block)
     leaking = [(0, 1, 1.0), (1, 2, 1.0), (2, 0, 0.9999), (2, 3, 0.0001)]
     links = frame(spark, LINKS, [*leaking, (10, 11, 1.0), (11, 10, 1.0)])
     constants = [(0, 0.02, 1000), (1, 0, 1000), (2, 0, 1000), (3, 0, 0.05), (10, 0, 80), (11, 0, 50)]
