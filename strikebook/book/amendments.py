@@ -7,6 +7,7 @@ from strikebook.operators.ranking import latest
 from strikebook.sources.schemas import TICKET
 
 EVENT_ORDER = ["event_at", "event_id"]
+CANCELLED = "cancelled"
 
 
 def is_known_event() -> Column:
@@ -21,18 +22,26 @@ def winning_events(events: DataFrame) -> DataFrame:
 
 
 def apply_events(deals: DataFrame, events: DataFrame) -> DataFrame:
-    """The book after the feed, with each deal's `outcome` and the event that decided it."""
+    """Every deal after the feed, with its `outcome` and the event that decided it.
+
+    Cancelled deals keep a row, so that an older event which arrives later cannot bring them back.
+    """
     ticket = F.struct(*TICKET)
-    changes = winning_events(events).select("deal_id", "event_id", "event_kind", ticket.alias("new"))
+    changes = winning_events(events).select("deal_id", *EVENT_ORDER, "event_kind", ticket.alias("new"))
+    outcome = f"""CASE
+        WHEN new IS NULL THEN 'kept' WHEN event_kind = 'CANCEL' THEN '{CANCELLED}'
+        WHEN old IS NULL THEN 'inserted' ELSE 'updated'
+    END AS outcome"""
     return (
         deals.select("deal_id", ticket.alias("old"))
         .join(changes, "deal_id", "full")
-        .where("event_kind IS DISTINCT FROM 'CANCEL'")
         .withColumn("ticket", F.coalesce("new", "old"))
-        .selectExpr(
-            "deal_id",
-            "ticket.*",
-            "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted' ELSE 'updated' END AS outcome",
-            "event_id AS last_event_id",
-        )
+        .selectExpr("deal_id", "ticket.*", outcome, "event_id AS last_event_id", "event_at")
     )
+
+
+def deciding_events(applied: DataFrame) -> DataFrame:
+    """The events that stand behind a result of `apply_events`, in the form of the feed."""
+    kind = f"IF(outcome = '{CANCELLED}', 'CANCEL', 'AMEND') AS event_kind"
+    decided = applied.where("outcome != 'kept'")
+    return decided.selectExpr("deal_id", "event_at", "last_event_id AS event_id", kind, *TICKET)

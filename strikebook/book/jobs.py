@@ -1,11 +1,15 @@
 """Jobs that write a deal book, or a summary of one, under the folder `output`. Each can safely be run again."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from strikebook.book import amendments, checks, compression, flow
+from strikebook.book import amendments, checks, compression, flow, ledger
 from strikebook.book.positions import position_differences
 from strikebook.book.sampling import draw_deals
 from strikebook.functions.numeric import fails
+from strikebook.margin.calls import Book
 from strikebook.results import JobResult, counts_by, finish
 from strikebook.settings import Sampling
 from strikebook.sources import handover
@@ -40,20 +44,22 @@ def hand_over_deals(deals: DataFrame, output: str) -> JobResult:
 
 
 def amended_book(spark: SparkSession, output: str) -> VersionedTable:
-    """The stored book that `apply_deal_events` maintains."""
-    columns = {"deal_id": "bigint", **TICKET, "outcome": "string", "last_event_id": "bigint"}
+    """The stored book that `apply_deal_events` maintains. Deals with the outcome 'cancelled' are no longer in force."""
+    columns = {"deal_id": "bigint", **TICKET, "outcome": "string", "last_event_id": "bigint", "event_at": "timestamp"}
     return VersionedTable(spark, f"{output}/amended_book", columns, ["deal_id"])
 
 
 def apply_deal_events(opening: DataFrame, events: DataFrame, output: str) -> JobResult:
-    """Merge the feed into the stored book, which starts as a copy of `opening`.
+    """Store and return `opening` as this feed and those of all earlier runs leave it, in whatever order they came.
 
-    Events of no known kind go to the table `rejected_events`.
+    This feed's events of no known kind go to the table `rejected_events`.
     """
     rejected = write_table(events.where(fails(amendments.is_known_event())).distinct(), output, "rejected_events")
     book = amended_book(opening.sparkSession, output)
-    rows = book.replace(amendments.apply_events(book.read_or(opening.select("deal_id", *TICKET)), events))
-    return finish("apply deal events", rows, outcomes=counts_by(rows, "outcome"), rejected_events=rejected.count())
+    earlier = amendments.deciding_events(book.read())
+    stored = book.replace(amendments.apply_events(opening, events.select(*earlier.columns).unionByName(earlier)))
+    rows = stored.where(stored["outcome"] != amendments.CANCELLED).drop("event_at")
+    return finish("apply deal events", rows, outcomes=counts_by(stored, "outcome"), rejected_events=rejected.count())
 
 
 def compress_deals(deals: DataFrame, output: str) -> JobResult:
@@ -70,3 +76,8 @@ def summarise_breadth(deals: DataFrame, output: str) -> JobResult:
     """Write the table `weekly_breadth` of sketches, and report from that table alone."""
     sketches = write_table(flow.weekly_breadth_sketches(deals), output, "weekly_breadth")
     return finish("summarise breadth", flow.breadth_report(sketches))
+
+
+def write_ledger(book: Book, output: str, days: Sequence[date]) -> JobResult:
+    """Write every counterpart's account on each of `days` to the table `profit_ledger`."""
+    return finish("write ledger", write_table(ledger.daily_accounts(book, days), output, "profit_ledger"))

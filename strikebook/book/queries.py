@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strikebook.book import checks, fifo, flow, jobs, positions, surveillance
 from strikebook.run import Run
-from strikebook.settings import Settings
+from strikebook.settings import Settings, weekdays
 
 
 def sample_deals(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
@@ -69,6 +69,12 @@ def fifo_realised_profit(spark: SparkSession, folder: str, settings: Settings =
     return fifo.realised_profit(run["deals"], run["instruments"])
 
 
+def profit_ledger(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """Each counterpart's premiums, payoffs, open value and profit on every weekday; by default of six weeks."""
+    run = Run(spark, folder, settings)
+    return jobs.write_ledger(run.book, run.output, weekdays(settings.range_start, settings.valuation.today)).rows
+
+
 def compress_deals(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """A smaller book with the same net positions."""
     run = Run(spark, folder, settings)

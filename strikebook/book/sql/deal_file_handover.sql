@@ -3,8 +3,5 @@ SELECT
     underlying, count(*) AS deal_count, sum(volume)::BIGINT AS contracts,
     sum(volume * lot_size * strike) AS strike_value,
     min(expiry) AS first_expiry, max(expiry) AS last_expiry
-FROM deals
-WHERE buyer_id IS NOT NULL AND seller_id IS NOT NULL AND volume IS NOT NULL AND expiry IS NOT NULL
-    AND product <> '' AND underlying <> '' AND call_put <> '' AND exchange_code <> '' AND currency <> ''
-    AND isfinite(strike) AND isfinite(lot_size)
+FROM $complete_deals
 GROUP BY underlying

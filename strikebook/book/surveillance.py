@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from strikebook.functions.dates import seconds_between
 from strikebook.functions.numeric import is_finite
 from strikebook.operators.ordering import WholeGroups, per_group
+from strikebook.workspace import materialize
 
 
 def round_trips(deals: DataFrame, minutes: int = 60) -> DataFrame:
     """The deals that sell an instrument back to the party it was bought from at most `minutes` earlier.
 
     Each is paired only with the last deal in the other direction, so two parties who trade with each other all
-    day give one row per deal. `seller_gain` is the premium that its seller got less the one it had paid.
+    day give one row per deal. It reverses as many of that deal's `contracts` as earlier ones have left, and gives no
+    row if there are none. `seller_gain` is the premium that its seller got less the one it had paid.
     """
     trades = deals.where("buyer_id != seller_id AND volume > 0").selectExpr(
         "instrument_id",
@@ -24,20 +26,25 @@ def round_trips(deals: DataFrame, minutes: int = 60) -> DataFrame:
         "volume",
         "premium",
     )
+    paired = per_group(trades, ["instrument_id", "low", "high"], _with_last_opposite)
+    in_time = paired.where(f"traded_at <= earlier.traded_at + INTERVAL {minutes} MINUTES")
+    reversals = materialize(in_time.withColumn("earlier_id", F.col("earlier.deal_id")))
     gain = F.col("premium") - F.col("earlier.premium")
-    return (
-        per_group(trades, ["instrument_id", "low", "high"], _with_last_opposite)
-        .where(f"traded_at <= earlier.traded_at + INTERVAL {minutes} MINUTES")
-        .select(
-            "deal_id",
-            F.col("earlier.deal_id").alias("earlier_id"),
-            seconds_between("earlier.traded_at", "traded_at").alias("seconds_apart"),
-            F.least("volume", "earlier.volume").alias("contracts"),
-            F.when(is_finite(gain), gain).alias("seller_gain"),
-        )
+    return per_group(reversals, ["earlier_id"], _with_contracts).select(
+        "deal_id",
+        "earlier_id",
+        seconds_between("earlier.traded_at", "traded_at").alias("seconds_apart"),
+        "contracts",
+        F.when(is_finite(gain), gain).alias("seller_gain"),
     )
 
 
+def _with_contracts(reversals: DataFrame, purchases: WholeGroups) -> DataFrame:
+    counted = purchases.running_sum(reversals, ["traded_at", "deal_id"], sold_back="volume")
+    contracts = F.expr("int(least(volume, greatest(earlier.volume - sold_back + volume, 0)))")
+    return counted.withColumn("contracts", contracts).where("contracts > 0")
+
+
 def _with_last_opposite(trades: DataFrame, pairs: WholeGroups) -> DataFrame:
     trade, low_buys = F.struct("traded_at", "deal_id", "volume", "premium"), F.col("low_buys")
     seen = pairs.running_max(

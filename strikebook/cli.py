@@ -7,10 +7,12 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from strikebook.run import UsageError
 from strikebook.session import build_session
-from strikebook.settings import Delivery, Sampling, Settings, Valuation, weekday_before
+from strikebook.settings import Delivery, Sampling, Settings, Simulation, Valuation, weekday_before
 from strikebook.sources.tables import write_table
 
 SUBJECTS = ("plans", "delivery", "market", "pricing", "margin", "book", "risk", "network", "models", "streaming")
@@ -41,19 +43,19 @@ def _parser() -> argparse.ArgumentParser:
     data = parser.add_argument_group("input and output")
     data.add_argument("--input", required=True, help="the folder of input tables")
     data.add_argument("--files", action="store_true", help="the input is raw and hand-over files, not Parquet")
-    data.add_argument("--output", help="the folder under which jobs write (default: a new scratch folder)")
+    data.add_argument("--output", help="the folder under which jobs write; needed by every query that does")
+    data.add_argument("--converted-prices", metavar="FOLDER", help="take prices from convert_price_files' output")
     data.add_argument("--save", action="store_true", help="also write the result to results/<query>.parquet there")
     data.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print (default: 20)")
     data.add_argument("--recompute", action="store_true", help="redo the work that an earlier run has finished")
     data.add_argument("--every", metavar="INTERVAL", help="keep a stream running, such as '1 minute'")
-    data.add_argument("--longest-delay", metavar="INTERVAL", help="the most that a feed lags (default: no limit)")
 
     days = parser.add_argument_group("dates, written yyyy-mm-dd")
     day = {"type": date.fromisoformat, "metavar": "DATE"}
     days.add_argument("--today", **day, default=Valuation.today, help="the valuation day (default: %(default)s)")
     days.add_argument("--yesterday", **day, help="the day to compare with (default: the weekday before)")
     days.add_argument("--history-start", **day, default=Delivery.history_start, help="where the price files begin")
-    days.add_argument("--first-day", **day, help="where a backfill or backtest begins")
+    days.add_argument("--first-day", **day, help="where a backfill, backtest or ledger begins")
     days.add_argument("--training-end", **day, help="the last day that a model may learn from")
 
     sizes = parser.add_argument_group("valuation, market and sampling")
@@ -61,25 +63,31 @@ def _parser() -> argparse.ArgumentParser:
     sizes.add_argument("--rate", type=float, default=Valuation.rate, help="the continuous annual interest rate")
     sizes.add_argument("--exchange", default=Delivery.exchange, help="the exchange whose series to keep")
     sizes.add_argument("--currency", default=Delivery.currency, help="the currency whose series to keep")
+    sizes.add_argument("--equities", nargs="+", metavar="NAME", help="load only these, and stop if one has no file")
     sizes.add_argument("--deals", type=int, default=Sampling.deals, help="how many deals to draw")
     sizes.add_argument("--counterparts", type=int, default=Sampling.counterparts, help="how many parties they have")
-    sizes.add_argument("--seed", type=int, default=Sampling.seed, help="the same seed draws the same deals")
+    sizes.add_argument("--seed", type=int, default=Sampling.seed, help="the same seed draws the same deals and prices")
+    sizes.add_argument("--draws", type=int, default=Simulation.draws, help="how many future prices to simulate")
+    sizes.add_argument("--horizons", nargs="+", type=int, default=Simulation.horizons, help="how many days ahead")
     return parser
 
 
 def _settings(options: argparse.Namespace) -> Settings:
     yesterday = options.yesterday or weekday_before(options.today)
+    equities = options.equities and tuple(options.equities)
     return Settings(
         valuation=Valuation(options.today, yesterday, options.observations, options.rate),
-        delivery=Delivery(options.today, options.history_start, options.exchange, options.currency),
+        delivery=Delivery(options.today, options.history_start, options.exchange, options.currency, equities=equities),
         sampling=Sampling(options.deals, options.counterparts, options.seed),
+        simulation=Simulation(tuple(options.horizons), options.draws, options.seed),
         from_files=options.files,
+        converted_prices=options.converted_prices,
         output=options.output,
+        scratch_output=False,
         resume=not options.recompute,
         first_day=options.first_day,
         training_end=options.training_end,
         every=options.every,
-        longest_delay=options.longest_delay,
     )
 
 
@@ -96,7 +104,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("strikebook").setLevel(logging.INFO)
-    result = all_queries()[options.query](build_session(options.master), options.input, settings)
+    try:
+        result = all_queries()[options.query](build_session(options.master), options.input, settings)
+    except (UsageError, FileNotFoundError) as error:
+        parser.error(str(error))
+    except AnalysisException as error:
+        if not options.files or not (error.getCondition() or "").startswith("UNRESOLVED_"):
+            raise
+        details = error.getMessageParameters()
+        column = details.get("objectName") or details.get("colName")
+        parser.error(f"{options.query} needs the column {column}, which hand-over files lack; run it on tables")
     if options.save:
         result = write_table(result, f"{options.output}/results", options.query)
     if options.show:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strikebook.delivery import audits, instruments, jobs, prices
+from strikebook.delivery import audits, instruments, jobs, prices, readiness
 from strikebook.run import Run
 from strikebook.settings import Settings
+from strikebook.sources.raw import read_price_lines
 
 
 def parse_series_files(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
@@ -19,6 +20,18 @@ def parse_price_files(spark: SparkSession, folder: str, settings: Settings = Set
     return jobs.load_price_files(run["price_lines"], run.output).rows
 
 
+def convert_price_files(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """Every line of the price files with decimal points for decimal commas, and whether that has mended it."""
+    run = Run(spark, folder, settings)
+    lines = read_price_lines(spark, folder, line_end="\n") if settings.from_files else run["price_lines"]
+    return jobs.convert_price_files(lines, run.output).rows
+
+
+def required_equity_check(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """Whether each required equity has a usable price file, and whether the evening run may start."""
+    return readiness.check_required_equities(Run(spark, folder, settings).raw, settings.delivery, settings.valuation)
+
+
 def filter_series(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The day's active option series on our exchange, before their products are looked up."""
     return instruments.active_series(Run(spark, folder, settings)["series_lines"], settings.delivery)

@@ -4,12 +4,24 @@ A row per element would multiply what has to be hashed and shuffled. These keep
 each element is an aggregate of fixed width, Spark still combines them in its hash table before the shuffle.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# With more elements than this, the code of an aggregation grows too long to be compiled well.
+DAYS_PER_PASS = 32
+
+
+def in_passes(compute: Callable[[Sequence[date]], DataFrame], days: Sequence[date]) -> DataFrame:
+    """The rows of `compute` for all `days`, of which it is given a few weeks at a time."""
+    if not days:
+        raise ValueError("there is no weekday in the range of dates")
+    starts = range(0, len(days), DAYS_PER_PASS)
+    return reduce(DataFrame.unionByName, (compute(days[start : start + DAYS_PER_PASS]) for start in starts))
+
 
 def array_of(elements: Iterable[str]) -> Column:
     """The array of the given SQL expressions."""

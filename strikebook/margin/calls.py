@@ -4,11 +4,11 @@ Options are valued once per instrument, never per deal. The deals are then read
 its own share of them before the shuffle, so a dominant counterpart costs no more than any other.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikebook.book.positions import legs
@@ -17,7 +17,9 @@ from strikebook.functions.numeric import is_finite
 from strikebook.market.closes import closes
 from strikebook.operators.joins import lookup
 from strikebook.pricing.values import compared_changes, quotes, standard_values
+from strikebook.results import counts_by
 from strikebook.settings import Valuation
+from strikebook.sources import handover
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,25 @@ class Book:
     instruments: DataFrame
     prices: DataFrame
     valuation: Valuation = Valuation()
+    # For a book from hand-over files, the lines of each file that gave no row.
+    malformed: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    @classmethod
+    def from_files(cls, spark: SparkSession, folder: str, valuation: Valuation = Valuation()) -> "Book":
+        """The book in the three hand-over files of `folder`. Its deals have no ids, premiums or times."""
+        layouts = (handover.DEALS, handover.INSTRUMENTS, handover.PRICES)
+        rows, malformed = zip(*(layout.open(spark, folder) for layout in layouts))
+        return cls(*rows, valuation, {layout.name: lines for layout, lines in zip(layouts, malformed)})
+
+    def malformed_counts(self) -> dict[str, int]:
+        """The number of malformed lines of each hand-over file that has any."""
+        labelled = [lines.select(F.lit(name).alias("file")) for name, lines in self.malformed.items()]
+        return counts_by(reduce(DataFrame.union, labelled), "file") if labelled else {}
+
+    @property
+    def deal_names(self) -> list[str]:
+        """The columns by which a report refers to a deal: its id if it has one, its parties and its instrument."""
+        return [name for name in ("deal_id", "buyer_id", "seller_id", "instrument_id") if name in self.deals.columns]
 
     @cached_property
     def closes(self) -> DataFrame:

@@ -44,7 +44,7 @@ def judge_deals(deals: DataFrame, states: DataFrame, bound: DataFrame | int) ->
 def unvalued_deals(book: Book) -> DataFrame:
     """The deals that the margin call leaves out, each with the first reason that applies."""
     judged = judge_deals(book.deals, instrument_states(book), book.instruments)
-    return judged.where("position_change IS NULL").select("deal_id", "buyer_id", "seller_id", "instrument_id", "reason")
+    return judged.where("position_change IS NULL").select(*book.deal_names, "reason")
 
 
 def coverage(book: Book) -> DataFrame:

@@ -3,32 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strikebook.book.checks import fits_handover
 from strikebook.functions.numeric import or_zero
 from strikebook.margin import breakdowns, controls, revisions
 from strikebook.margin.calls import Book, as_report, compared_margins, standard_margins
 from strikebook.results import JobResult, counts_by, finish
 from strikebook.sources import handover
+from strikebook.sources.schemas import TICKET
 from strikebook.sources.tables import write_table
 from strikebook.sources.versioned import VersionedTable
 from strikebook.workspace import materialize
 
 
-def _publish(margins: DataFrame, layout: handover.CsvLayout, output: str, method: str, **beside: str) -> JobResult:
+def _publish(
+    book: Book, margins: DataFrame, layout: handover.CsvLayout, output: str, method: str, **beside: str
+) -> JobResult:
     margins = materialize(margins)
     report = as_report(margins.where(F.col(method).isNotNull()), margin_call=method, **beside)
     layout.write_one_file(report, output, order="counterpart")
     legs_left_out = margins.agg(or_zero(F.sum(f"{method}_left_out"))).first()[0]
-    return finish(f"call {method} margin", report, deals_left_out=legs_left_out // 2)
+    malformed = book.malformed_counts()
+    left_out = legs_left_out // 2 + malformed.get(handover.DEALS.name, 0)
+    return finish(f"call {method} margin", report, deals_left_out=left_out, malformed_lines=malformed)
 
 
 def call_margin(book: Book, output: str) -> JobResult:
-    """The evening's main job: write the report with one signed margin call per counterpart."""
-    return _publish(standard_margins(book), handover.MARGIN_REPORT, output, "standard")
+    """The evening's main job: write the report with one signed margin call per counterpart.
+
+    The deals counted as left out are those that cannot be valued and the malformed lines of a deal file.
+    """
+    return _publish(book, standard_margins(book), handover.MARGIN_REPORT, output, "standard")
 
 
 def call_corrected_margin(book: Book, output: str) -> JobResult:
     """Write the report by the corrected method, with each counterpart's standard call beside it."""
-    return _publish(compared_margins(book), handover.CORRECTED_REPORT, output, "corrected", original_call="standard")
+    margins = compared_margins(book)
+    return _publish(book, margins, handover.CORRECTED_REPORT, output, "corrected", original_call="standard")
+
+
+def export_book(book: Book, output: str) -> Book:
+    """Write the complete deals, the instruments and a folder of closes per equity, and return the book they hold."""
+    spark = book.deals.sparkSession
+    handover.DEALS.write(book.deals.where(fits_handover()), output)
+    handover.INSTRUMENTS.write(book.instruments, output)
+    handover.PRICES.write_by(book.closes, output, "equity", [F.desc("price_date")])
+    handover.PRICES.name_subfolders(spark, output)
+    return Book.from_files(spark, output, book.valuation)
+
+
+def explain_deal_file(book: Book) -> JobResult:
+    """Give every line of a deal file its change in value or the reason why it has none, and count the malformed."""
+    judged = controls.judge_deals(book.deals, controls.instrument_states(book), book.instruments)
+    rows = judged.select(*TICKET, "lot_size", "position_change", "reason")
+    return finish("explain deal file", rows, malformed_lines=book.malformed_counts())
 
 
 def quarantine_deals(book: Book, output: str) -> JobResult:

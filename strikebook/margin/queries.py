@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strikebook.margin import breakdowns, calls, controls, jobs, revisions
+from strikebook.margin import breakdowns, calls, controls, jobs, revisions, transfers
 from strikebook.run import Run
-from strikebook.settings import Settings
+from strikebook.settings import Settings, weekdays
 
 
 def margin_calls(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
@@ -21,8 +21,14 @@ def margin_calls_corrected(spark: SparkSession, folder: str, settings: Settings
 
 def deal_position_changes(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Every deal's change in value over the day, seen from its buyer."""
-    changes = calls.position_changes(Run(spark, folder, settings).book)
-    return changes.select("deal_id", "buyer_id", "seller_id", "instrument_id", "position_change")
+    book = Run(spark, folder, settings).book
+    return calls.position_changes(book).select(*book.deal_names, "position_change")
+
+
+def value_deal_file(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """Each line of the deal file with its change in value or why it has none; tables are exported first."""
+    run = Run(spark, folder, settings)
+    return jobs.explain_deal_file(run.book if settings.from_files else jobs.export_book(run.book, run.output)).rows
 
 
 def net_margin(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
@@ -97,3 +103,10 @@ def margin_after_amendments(spark: SparkSession, folder: str, settings: Settings
     """Each counterpart's margin before and after the change feed."""
     run = Run(spark, folder, settings)
     return jobs.upsert_amended_margin(run.book, run["deal_events"], run.output).rows
+
+
+def margin_transfers(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """The cash that moves each day once thresholds and minimum transfer amounts are applied to the calls."""
+    run = Run(spark, folder, settings)
+    daily = revisions.daily_margin_calls(run.book, weekdays(settings.range_start, settings.valuation.today))
+    return transfers.cash_transfers(daily, run["margin_terms"])

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime, time, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikebook.book.amendments import winning_events
 from strikebook.book.positions import contract_legs
-from strikebook.functions.arrays import array_of, on_each_day
+from strikebook.functions.arrays import array_of, in_passes, on_each_day
 from strikebook.functions.dates import utc_date
 from strikebook.functions.formats import cents
 from strikebook.functions.numeric import is_finite, or_zero
@@ -27,8 +28,12 @@ def daily_margin_calls(book: Book, days: Sequence[date]) -> DataFrame:
     """The margin calls of each weekday in `days`, from the closes dated and the deals traded by then.
 
     An instrument's changes on all the days travel as one array, and so do a counterpart's sums. The deals are
-    therefore read, joined and grouped once, however many days there are.
+    therefore read, joined and grouped once for several weeks of days.
     """
+    return in_passes(partial(_margin_calls_on, book), days)
+
+
+def _margin_calls_on(book: Book, days: Sequence[date]) -> DataFrame:
     snapshots = daily_snapshots(book.closes, days, book.valuation.observations)
     instruments = spread(book.instruments, "instrument_id")
     changes = (

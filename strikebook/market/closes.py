@@ -22,18 +22,19 @@ def by_date() -> WindowSpec:
 
 
 def usable_loads(loads: DataFrame, valuation: Valuation = Valuation()) -> DataFrame:
-    """The loads with a finite positive price that are dated up to the valuation day."""
+    """The loads with a finite positive price that are dated up to the valuation day.
+
+    Prices that come straight from files have no `loaded_at`, and count as loaded together.
+    """
+    if "loaded_at" not in loads.columns:
+        loads = loads.withColumn("loaded_at", F.lit(None).cast("timestamp"))
     return loads.where((F.col("price_date") <= valuation.today) & is_positive("price"))
 
 
 def closes(loads: DataFrame, valuation: Valuation = Valuation()) -> DataFrame:
-    """Per equity and day up to the valuation day, the usable price loaded last, and among those the highest.
-
-    Prices that come straight from files have no `loaded_at`, and count as loaded together.
-    """
-    precedence = [name for name in ("loaded_at", "price") if name in loads.columns]
-    usable = usable_loads(loads, valuation).select(*CLOSE_KEY, *precedence)
-    return latest(usable, CLOSE_KEY, precedence).select(*CLOSE_KEY, "price")
+    """Per equity and day up to the valuation day, the usable price loaded last, and among those the highest."""
+    usable = usable_loads(loads, valuation).select(*CLOSE_KEY, "loaded_at", "price")
+    return latest(usable, CLOSE_KEY, ["loaded_at", "price"]).select(*CLOSE_KEY, "price")
 
 
 def ranked_closes(loads: DataFrame, valuation: Valuation = Valuation()) -> DataFrame:

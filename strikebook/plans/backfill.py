@@ -4,15 +4,16 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from strikebook.functions.arrays import DAYS_PER_PASS
 from strikebook.margin.calls import Book
 from strikebook.margin.revisions import daily_margin_calls
 from strikebook.plans.progress import finished_note, mark_finished
-from strikebook.results import JobResult, finish
+from strikebook.results import JobResult, finish, observed
 from strikebook.settings import weekday_before, weekdays
-from strikebook.workspace import materialize
+from strikebook.sources.filesystem import fingerprint
 
 
 def _history_folder(output: str) -> str:
@@ -30,18 +31,19 @@ def margin_history(spark: SparkSession, output: str) -> DataFrame:
 
 
 def backfill_margin(
-    book: Book, output: str, first: date, last: date, resume: bool = True, days_per_pass: int = 32
+    book: Book, output: str, first: date, last: date, resume: bool = True, days_per_pass: int = DAYS_PER_PASS
 ) -> JobResult:
     """Compute the margin calls of each weekday from `first` to `last`, and return the whole history.
 
-    With `resume`, days that have finished before are skipped; without, they are replaced. Days outside the
-    range are never touched. One pass over the deals serves up to `days_per_pass` days.
+    With `resume`, days that have finished before, from the very same input files, are skipped; all others are
+    replaced. Days outside the range are never touched. One pass over the deals serves up to `days_per_pass` days.
     """
     spark, wanted = book.deals.sparkSession, weekdays(first, last)
     if not wanted:
         raise ValueError(f"there is no weekday from {first} to {last}")
     book = replace(book, valuation=replace(book.valuation, today=last, yesterday=weekday_before(last)))
-    note = f"observations={book.valuation.observations} rate={book.valuation.rate}"
+    files = fingerprint(book.deals, book.instruments, book.prices)
+    note = f"observations={book.valuation.observations} rate={book.valuation.rate} input={files}"
     missing = [day for day in wanted if not resume or finished_note(spark, _day_folder(output, day)) != note]
     for start in range(0, len(missing), days_per_pass):
         days = missing[start : start + days_per_pass]
@@ -53,9 +55,10 @@ def backfill_margin(
 
 
 def _replace_days(calls: DataFrame, days: Sequence[date], output: str) -> None:
-    calls = materialize(calls.hint("rebalance", "valuation_date"))
-    writer = calls.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    seen = Observation()
+    arranged = calls.hint("rebalance", "valuation_date").observe(seen, F.collect_set("valuation_date").alias("days"))
+    writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("valuation_date").parquet(_history_folder(output))
     # That replaces only the days that have rows, and would leave an earlier run's rows on the others.
-    for day in set(days) - set(calls.agg(F.collect_set("valuation_date")).first()[0]):
+    for day in set(days) - set(observed(seen, "days") or ()):
         calls.drop("valuation_date").limit(0).write.mode("overwrite").parquet(_day_folder(output, day))

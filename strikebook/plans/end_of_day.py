@@ -29,7 +29,7 @@ def run_end_of_day(raw: RawInputs, output: str, settings: Settings = Settings())
     """Run the three jobs in order and return the margin report as read back from its file.
 
     On resuming, a job is skipped if it has finished before, with the same settings and on the very files
-    that the job before it has left. Raw files are known by their paths, so don't resume after editing one.
+    that the job before it has left. A raw file counts as changed if its size or modification time has.
     """
     spark = raw.series_lines.sparkSession
     delivery, sampling, valuation = settings.delivery, settings.sampling, settings.valuation
@@ -41,11 +41,10 @@ def run_end_of_day(raw: RawInputs, output: str, settings: Settings = Settings())
         return sample_deals(handover.INSTRUMENTS.read(spark, output), output, sampling)
 
     def margin() -> JobResult:
-        files = (layout.read(spark, output) for layout in (handover.DEALS, handover.INSTRUMENTS, handover.PRICES))
-        return call_margin(Book(*files, valuation), output)
+        return call_margin(Book.from_files(spark, output, valuation), output)
 
     steps = [
-        _Step("clean", (delivery, raw.files()), [handover.INSTRUMENTS, handover.PRICES], clean),
+        _Step("clean", (delivery, raw.fingerprint()), [handover.INSTRUMENTS, handover.PRICES], clean),
         _Step("sample", sampling, [handover.DEALS], sample),
         _Step("margin", valuation, [handover.MARGIN_REPORT], margin),
     ]

@@ -1,7 +1,5 @@
 """The resumable runs as queries."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from strikebook.plans.backfill import backfill_margin
@@ -18,6 +16,5 @@ def end_of_day_run(spark: SparkSession, folder: str, settings: Settings = Settin
 
 def margin_backfill(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each counterpart's margin call on every weekday; by default of this week and the five before it."""
-    run, today = Run(spark, folder, settings), settings.valuation.today
-    first = settings.first_day or today - timedelta(weeks=5, days=today.weekday())
-    return backfill_margin(run.book, run.output, first, today, settings.resume).rows
+    run = Run(spark, folder, settings)
+    return backfill_margin(run.book, run.output, settings.range_start, settings.valuation.today, settings.resume).rows

@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 logger = logging.getLogger("strikebook")
 
@@ -24,3 +24,8 @@ def finish(job: str, rows: DataFrame, **figures: object) -> JobResult:
 def counts_by(frame: DataFrame, label: str) -> dict[str, int]:
     """Row counts per value of a column that holds one of a few fixed labels."""
     return dict(sorted(frame.groupBy(label).count().collect()))
+
+
+def observed(observation: Observation, name: str) -> object:
+    """A figure that an action has gathered on its way; None if Spark saw beforehand that there would be no rows."""
+    return observation.get[name] if observation._jo.getRow().length() else None

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from strikebook.delivery.prices import daily_volumes, delivered_rows
-from strikebook.risk import scenarios, value_at_risk
+from strikebook.risk import exposure, scenarios, value_at_risk
 from strikebook.risk.default_fund import size_default_fund
 from strikebook.run import Run
 from strikebook.settings import Settings, weekdays
@@ -32,6 +32,11 @@ def var_backtest(spark: SparkSession, folder: str, settings: Settings = Settings
     return value_at_risk.backtest(Run(spark, folder, settings).book, weekdays(first, settings.valuation.yesterday))
 
 
+def future_exposure(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """What each counterpart may owe on its open options; by default in a week, a month and three months."""
+    return exposure.future_exposure(Run(spark, folder, settings).book, settings.simulation)
+
+
 def default_fund(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Each counterpart's share of a fund that survives the two costliest groups failing under stress."""
     run = Run(spark, folder, settings)

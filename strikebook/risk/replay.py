@@ -1,32 +1,27 @@
 """Revalues portfolios on one or more valuation days under the price moves of other days.
 
-A position has about a hundred losses on each valuation day, and computing them costs less than shuffling them.
-So positions travel as narrow rows, in slices of whole counterparts; a dominant counterpart is shared among
-many slices. A slice gets the market data of its own underlyings, and values each of its instruments once.
+Positions are cut into even slices along their underlying and instrument. An underlying's history therefore goes to
+one task and an instrument is valued in one, except where a cut runs through them, which is how a heavily held one
+is shared out. Each slice gives a partial array of losses per counterpart, and Spark adds the arrays up.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from datetime import date
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikebook.functions.numeric import is_positive
-from strikebook.functions.vectorized import in_blocks, on_dates, option_value, to_matrix, to_numpy
-from strikebook.market.closes import return_histories
-from strikebook.operators.joins import lookup
-from strikebook.operators.skew import into_slices
-from strikebook.pricing.values import CORRECTED_TODAY
-from strikebook.settings import CALENDAR_DAYS_PER_YEAR
-from strikebook.sources.schemas import ddl
-from strikebook.workspace import spill
+from strikebook.functions.arrays import sum_arrays
+from strikebook.functions.vectorized import on_dates, to_lists, to_matrix
+from strikebook.risk.contracts import Slice, with_markets, with_terms
+from strikebook.workspace import spill, task_count
 
-_POSITIONS_PER_SLICE = 500_000
-_LOSSES = {"cpty_id": "bigint", "day": "bigint", "scenario": "bigint", "position_count": "bigint", "loss": "double"}
+_POSITIONS_PER_SLICE = 100_000
+_LOSSES = "cpty_id bigint, day int, position_count bigint, losses array<double>"
 
 
 class Replay(NamedTuple):
@@ -38,13 +33,12 @@ class Replay(NamedTuple):
     tail: int
 
 
-class _Contracts(NamedTuple):
-    market: np.ndarray
-    lot_size: np.ndarray
-    side: np.ndarray
-    spot: np.ndarray
-    discounted_strike: np.ndarray
-    deviation: np.ndarray
+def sliced_by_instrument(positions: DataFrame) -> tuple[DataFrame, int]:
+    """The positions with the number of their `slice`, and how many slices there are."""
+    positions = spill(positions)
+    slices = max(task_count(positions.sparkSession), math.ceil(positions.count() / _POSITIONS_PER_SLICE))
+    ranged = positions.repartitionByRange(slices, "underlying", "instrument_id", "cpty_id")
+    return spill(ranged.withColumn("slice", F.spark_partition_id())), slices
 
 
 def replayed_losses(
@@ -61,91 +55,38 @@ def replayed_losses(
     `snapshots` is the market on those days. The result has the `position_count`, the `worst` losses among the
     scenarios, largest first, and the `realised` loss under the returns of the replay's outcome date.
     """
-    unexpired = F.col("expiry") >= min(replay.day for replay in replays)
-    terms = instruments.where(is_positive("strike") & is_positive("lot_size") & unexpired).selectExpr(
-        "instrument_id", "underlying", f"{CORRECTED_TODAY.side} AS side", "strike", "expiry", "lot_size"
-    )
-    positions = spill(lookup(holdings, terms, "instrument_id", bound=instruments))
-    positions, slices = into_slices(positions, "cpty_id", "instrument_id", _POSITIONS_PER_SLICE)
-    needed = positions.selectExpr("slice AS market_slice", "underlying AS equity").distinct()
-    markets = lookup(needed, _markets(snapshots, returns, replays), "equity")
+    positions, slices = sliced_by_instrument(with_terms(holdings, instruments, min(replay.day for replay in replays)))
+    since = min(moved for replay in replays for moved in (replay.day, *replay.scenarios))
+    width = 1 + max(len(replay.scenarios) for replay in replays)
 
-    losses = (
-        positions.repartitionById(slices, "slice")
-        .groupBy("slice")
-        .cogroup(markets.repartitionById(slices, "market_slice").groupBy("market_slice"))
-        .applyInArrow(lambda held, quoted: _slice_losses(held, quoted, replays, rate), ddl(_LOSSES))
-    )
-    tail = F.lit([replay.tail for replay in replays])[F.col("day").cast("int")]
-    largest_first = F.expr("sort_array(collect_list(IF(scenario > 0, loss, NULL)), false)")
+    def partial_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _slice_losses(Slice(pa.Table.from_batches(batches)), replays, rate, width)
+
+    scenario_count = F.lit([len(replay.scenarios) for replay in replays])[F.col("day")]
+    tail = F.lit([replay.tail for replay in replays])[F.col("day")]
     return (
-        losses.groupBy("cpty_id", "day", "scenario")
-        .agg(F.sum("position_count").alias("position_count"), F.sum("loss").alias("loss"))
+        with_markets(positions, snapshots, returns, since)
+        .repartitionById(slices, "slice")
+        .groupBy("slice")
+        .applyInArrow(partial_losses, _LOSSES)
         .groupBy("cpty_id", "day")
-        .agg(
-            F.max("position_count").alias("position_count"),
-            F.slice(largest_first, 1, tail).alias("worst"),
-            F.expr("max(IF(scenario = 0, loss, NULL))").alias("realised"),
+        .agg(F.sum("position_count").alias("position_count"), sum_arrays("losses", width).alias("losses"))
+        .select(
+            "cpty_id",
+            "position_count",
+            F.slice(F.sort_array(F.slice("losses", 2, scenario_count), asc=False), 1, tail).alias("worst"),
+            F.col("losses")[0].alias("realised"),
         )
-        .drop("day")
     )
 
 
-def _markets(snapshots: DataFrame, returns: DataFrame, replays: Sequence[Replay]) -> DataFrame:
-    """Per equity: its `quotes` on the valuation days, and the part of its return `history` that is replayed."""
-    first = min(moved for replay in replays for moved in (replay.day, *replay.scenarios))
-    quote = F.expr("struct(valuation_date AS price_date, price_today AS spot, annual_volatility AS volatility)")
-    quotes = snapshots.groupBy("equity").agg(F.collect_list(quote).alias("quotes"))
-    return quotes.join(return_histories(returns.where(f"price_date >= DATE '{first}'")), "equity")
-
-
-def _slice_losses(positions: pa.Table, markets: pa.Table, replays: Sequence[Replay], rate: float) -> pa.Table:
-    """The losses of one slice's counterparts, with a replay's outcome as scenario 0.
-
-    Only its worst scenarios leave the task, unless a counterpart is shared and its sums are still partial.
-    """
-    market = pc.index_in(positions["underlying"], markets["equity"].combine_chunks())
-    positions = positions.append_column("market", market).drop_null().sort_by("instrument_id")
-    holders, first_rows, holder = np.unique(positions["cpty_id"], return_index=True, return_inverse=True)
-    (is_shared,) = to_numpy(positions["is_shared"].take(first_rows))
-    _, first_rows, option = np.unique(positions["instrument_id"], return_index=True, return_inverse=True)
-    options, volumes = positions.take(first_rows), to_matrix(positions["volumes"], width=len(replays))
-
-    parts = []
+def _slice_losses(part: Slice, replays: Sequence[Replay], rate: float, width: int) -> Iterator[pa.RecordBatch]:
+    """Each holder's `losses` in this slice: under a replay's outcome, under its scenarios, then zeros up to `width`."""
+    volumes = to_matrix(part.positions["volumes"], width=len(replays))
     for day, replay in enumerate(replays):
-        contracts = _quote(options, markets, replay.day, rate)
-        held = np.flatnonzero((volumes[:, day] != 0) & ~np.isnan(contracts.deviation[option]))
-        moves = np.exp(on_dates(markets["history"], "log_return", [replay.outcome, *replay.scenarios], missing=0))
-        losses = _sum_losses(contracts, moves, option[held], volumes[held, day], holder[held], len(holders))
-        losses[~is_shared, 1:] = -np.sort(-losses[~is_shared, 1:])
-
-        counts = np.bincount(holder[held], minlength=len(holders))
-        matters = is_shared[:, None] | (np.arange(losses.shape[1]) <= replay.tail)
-        rows, scenarios = np.nonzero(matters & (counts[:, None] > 0))
-        columns = [holders[rows], np.full(len(rows), day), scenarios, counts[rows], losses[rows, scenarios]]
-        parts.append(pa.table(columns, names=list(_LOSSES)))
-    return pa.concat_tables(parts)
-
-
-def _quote(options: pa.Table, markets: pa.Table, day: date, rate: float) -> _Contracts:
-    """The inputs of the option formula on `day`. The deviation is NaN for an expired or unpriced option."""
-    terms = options.select(["market", "lot_size", "side", "strike", "expiry"])
-    market, lot_size, side, strike, expiry = to_numpy(*terms.columns)
-    spot, volatility = (on_dates(markets["quotes"], name, [day])[market, 0] for name in ("spot", "volatility"))
-    years = (expiry - np.datetime64(day)).astype(float) / CALENDAR_DAYS_PER_YEAR
-    years[years < 0] = np.nan
-    return _Contracts(market, lot_size, side, spot, strike * np.exp(-rate * years), volatility * np.sqrt(years))
-
-
-def _sum_losses(
-    contracts: _Contracts, moves: np.ndarray, option: np.ndarray, volume: np.ndarray, holder: np.ndarray, holders: int
-) -> np.ndarray:
-    """A row per holder and a column per scenario. `option`, `volume` and `holder` describe the positions."""
-    used, option = np.unique(option, return_inverse=True)
-    market, lot_size, side, spot, strike, deviation = (column[used] for column in contracts)
-    shares, today = volume * lot_size[option], option_value(side, spot, strike, deviation)
-    losses = []
-    for move in moves.T.copy():
-        moved = in_blocks(option_value, side, spot * move.take(market), strike, deviation, rows=8192)
-        losses.append(np.bincount(holder, shares * (today - moved).take(option), holders))
-    return np.array(losses, dtype=float).T
+        held = part.portfolios(volumes[:, day], replay.day, rate)
+        returns = on_dates(part.markets["history"], "log_return", [replay.outcome, *replay.scenarios], missing=0)
+        values = held.contracts.values(np.exp(np.pad(returns, ((0, 0), (1, width - returns.shape[1])))))
+        losses = to_lists(held.totals(values[:, :1] - values[:, 1:]))
+        days = np.full(len(losses), day, np.int32)
+        yield pa.record_batch({"cpty_id": held.holders, "day": days, "position_count": held.counts, "losses": losses})

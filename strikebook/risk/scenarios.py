@@ -93,9 +93,10 @@ def days_to_hedge(greeks: DataFrame, volumes: DataFrame, participation: float =
     """How many days it takes to trade each `delta` in the share, as at most `participation` of its daily volume.
 
     Margin assumes that a defaulter's risk is gone within a day or two. The days are null, and so in doubt,
-    where the share has no price file or doesn't trade.
+    for the `reason` that the share has no delivered prices or doesn't trade.
     """
     days = F.try_divide(F.abs("delta"), F.col("daily_volume") * participation)
+    reason = F.expr("CASE WHEN daily_volume IS NULL THEN 'no_prices' WHEN daily_volume = 0 THEN 'no_trades' END")
     return lookup(greeks, volumes.withColumnRenamed("equity", "underlying"), "underlying", "left").select(
-        "cpty_id", "underlying", "delta", "daily_volume", days.alias("days_to_hedge")
+        "cpty_id", "underlying", "delta", "daily_volume", days.alias("days_to_hedge"), reason.alias("reason")
     )

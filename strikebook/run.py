@@ -1,6 +1,6 @@
 """Connects a query to its inputs and its output folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,10 @@ _FILE_READERS = {
 }
 
 
+class UsageError(ValueError):
+    """The settings don't suit the query."""
+
+
 @dataclass(frozen=True)
 class Run:
     """One query's view of the input `folder`. `run["deals"]` opens a table; nothing is opened unasked."""
@@ -34,24 +38,29 @@ class Run:
     settings: Settings = Settings()
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name == "price_lines" and self.settings.converted_prices:
+            return read_table(self.spark, self.settings.converted_prices, name)
         if self.settings.from_files and name in _FILE_READERS:
             return _FILE_READERS[name](self.spark, self.folder)
         return read_table(self.spark, self.folder, name)
 
     def stream(self, name: str) -> DataFrame:
         if self.settings.from_files:
-            raise ValueError("streams read Parquet tables, not raw or hand-over files")
+            raise UsageError("streams read Parquet tables, not raw or hand-over files")
         return stream_table(self.spark, self.folder, name)
 
     @cached_property
     def output(self) -> str:
+        if not self.settings.output and not self.settings.scratch_output:
+            raise UsageError("this query writes files, so it needs an output folder")
         return self.settings.output or scratch_folder(self.spark, "output")
 
     @cached_property
     def raw(self) -> RawInputs:
-        if self.settings.from_files:
-            return raw.read_delivery(self.spark, self.folder, self.settings.delivery)
-        return RawInputs(self["series_lines"], self["price_lines"], self["vendor_codes"], self["product_map"])
+        if not self.settings.from_files:
+            return RawInputs(self["series_lines"], self["price_lines"], self["vendor_codes"], self["product_map"])
+        delivered = raw.read_delivery(self.spark, self.folder, self.settings.delivery)
+        return replace(delivered, price_lines=self["price_lines"]) if self.settings.converted_prices else delivered
 
     @cached_property
     def closes(self) -> DataFrame:
@@ -67,4 +76,6 @@ class Run:
 
     @cached_property
     def book(self) -> Book:
+        if self.settings.from_files:
+            return Book.from_files(self.spark, self.folder, self.settings.valuation)
         return Book(self["deals"], self["instruments"], self["closing_prices"], self.settings.valuation)

@@ -32,6 +32,12 @@ class Delivery:
     exchange: str = "XHEX"
     currency: str = "EUR"
     product_group: str = "SINGLE STOCK OPTIONS"
+    # The equities whose price files must be there, and are the only ones loaded. By default, whichever are there.
+    equities: tuple[str, ...] | None = None
+
+    def __post_init__(self) -> None:
+        if self.equities is not None and not self.equities:
+            raise ValueError("a list of required equities cannot be empty")
 
     @property
     def series_file(self) -> str:
@@ -41,6 +47,11 @@ class Delivery:
     def price_file_suffix(self) -> str:
         return f"-{self.history_start}-{self.day}.csv"
 
+    @property
+    def price_files(self) -> list[str]:
+        """The names of the required equities' files."""
+        return sorted({equity + self.price_file_suffix for equity in self.equities or ()})
+
 
 @dataclass(frozen=True)
 class Sampling:
@@ -57,6 +68,19 @@ class Sampling:
             raise ValueError("a deal needs two different counterparts")
 
 
+@dataclass(frozen=True)
+class Simulation:
+    """How many calendar days ahead share prices are simulated, how often, and from which seed."""
+
+    horizons: tuple[int, ...] = (7, 30, 90)
+    draws: int = 2_000
+    seed: int = 1
+
+    def __post_init__(self) -> None:
+        if not self.horizons or min(self.horizons) < 0 or self.draws < 1:
+            raise ValueError("a simulation needs horizons that aren't negative, and at least one draw")
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything that a query can be told. Each query uses the part that concerns it."""
@@ -64,19 +88,27 @@ class Settings:
     valuation: Valuation = Valuation()
     delivery: Delivery = Delivery()
     sampling: Sampling = Sampling()
+    simulation: Simulation = Simulation()
     # Read the exchange's raw files and the hand-over CSV files instead of Parquet tables.
     from_files: bool = False
-    # Where jobs write; by default a new scratch folder.
+    # Take the price lines from the table that `convert_price_files` has written to this folder.
+    converted_prices: str | None = None
+    # Where jobs write. Without it they use a new scratch folder, if `scratch_output` allows.
     output: str | None = None
+    scratch_output: bool = True
     # Skip the work that an earlier run has finished in `output`.
     resume: bool = True
-    # The first day of a backfill or backtest, and the last day that a model may learn from.
+    # The first day of a backfill, backtest or ledger, and the last day that a model may learn from.
     first_day: date | None = None
     training_end: date | None = None
     # Keep a stream running with a batch this often, such as "1 minute", instead of ending once it has caught up.
     every: str | None = None
-    # The most that a feed ever lags, such as "3 days", if that is known. Later rows may then go unmatched.
-    longest_delay: str | None = None
+
+    @property
+    def range_start(self) -> date:
+        """Where a day-by-day history begins: `first_day`, or else the Monday five weeks before this one."""
+        today = self.valuation.today
+        return self.first_day or today - timedelta(weeks=5, days=today.weekday())
 
 
 def weekdays(first: date, last: date) -> list[date]:

@@ -1,12 +1,20 @@
-"""The semicolon-separated files that the jobs hand to each other and to other systems."""
+"""The semicolon-separated files that the jobs hand to each other and to other systems.
 
+A record is one line, so a file of any size is read by many tasks and a bad line costs no other. The rare rows with a
+line break inside a value are written to a subfolder of their own, and only that is read across lines.
+"""
+
+import re
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from strikebook.operators.projection import computed_once
+from strikebook.results import observed
 from strikebook.session import temporary_defaults
-from strikebook.sources import schemas
+from strikebook.sources import filesystem, schemas
 from strikebook.workspace import task_count
 
 # Blanks, quotes and line breaks inside a value survive a round trip under these options.
@@ -19,11 +27,18 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A file whose values may hold line breaks cannot be split among tasks, so files are kept short.
-_ROWS_PER_FILE = 2_000_000
+_FIELD = '("(?:[^"]++|"")*+"|[^;"]*+);'
+_MULTILINE = "multiline"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+class FileRows(NamedTuple):
+    """The typed `rows` of a file, and the `line` of each record that is `malformed`."""
+
+    rows: DataFrame
+    malformed: DataFrame
+
+
 @dataclass(frozen=True)
 class CsvLayout:
     """The name, columns and headings of one kind of file. A heading defaults to the column name in capitals."""
@@ -35,48 +50,98 @@ class CsvLayout:
     def path(self, folder: str) -> str:
         return f"{folder}/{self.name}"
 
-    def _headed(self) -> list[Column]:
-        return [F.col(name).alias(self.headings.get(name, name.upper())) for name in self.columns]
-
-    def _writer(self, frame: DataFrame, *extra: Column, rows_per_file: int = _ROWS_PER_FILE) -> DataFrameWriter:
-        writer = frame.select(*self._headed(), *extra).write.mode("overwrite")
-        return writer.options(**_DIALECT, maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static")
-
     def write(self, frame: DataFrame, folder: str) -> None:
         """Write `frame` in parallel, replacing earlier output."""
-        self._writer(frame).csv(self.path(folder))
+        self._write(frame, folder)
 
     def write_one_file(self, frame: DataFrame, folder: str, order: str) -> None:
-        """Write a single sorted file. One task does that, so this is for reports and not for deals."""
-        self._writer(frame.repartition(1).sortWithinPartitions(order), rows_per_file=0).csv(self.path(folder))
+        """Write a single sorted file. One task does that, so this is for reports, whose values have no line breaks."""
+        self._writer(frame.repartition(1).sortWithinPartitions(order)).csv(self.path(folder))
 
     def write_by(self, frame: DataFrame, folder: str, key: str, order: list[Column]) -> None:
-        """Write one subfolder per value of `key`. A large one is cut into several files along `order`."""
+        """Write a subfolder `name=<value>` per value of `key`, or per its digest if it isn't fit for a path.
+
+        A large one is cut into several files along `order`.
+        """
         value = F.col(key)
-        subfolder = F.when(value.rlike(r"\A[\w.-]{1,100}\z"), value).otherwise(F.sha1(value))
+        subfolder = F.when(value.rlike(r"\A\p{Alnum}[\w.-]{0,99}\z"), value).otherwise(F.sha1(value))
         arranged = (
             frame.withColumn("name", subfolder)
             .repartitionByRange(task_count(frame.sparkSession), "name", *order)
             .sortWithinPartitions("name", *order)
         )
-        self._writer(arranged, F.col("name")).partitionBy("name").csv(self.path(folder))
+        self._write(arranged, folder, "name")
+
+    def name_subfolders(self, spark: SparkSession, folder: str) -> None:
+        """Rename the subfolders that `write_by` has just made to `<value>-<name of this layout>`."""
+        written = (name for name in filesystem.list_names(spark, self.path(folder)) if name.startswith("name="))
+        names = {name: f"{name.removeprefix('name=')}-{self.name}" for name in written}
+        filesystem.rename_within(spark, self.path(folder), names)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The rows that have the right number of fields, each of them empty or of its declared type.
+        """The well-formed rows; see `open`."""
+        return self.open(spark, folder).rows
 
-        Fields are cast here and not by the reader, which would only check those that a query uses.
+    def open(self, spark: SparkSession, folder: str) -> FileRows:
+        """The file or folder of this name in `folder`, or if there is none, all that are called `<anything>-<name>`.
+
+        A line may end in LF or CRLF. It is well formed if its quotes pair up and it has the right number of fields,
+        each of them empty or of its declared type, whichever of them a query goes on to use.
         """
-        as_text = schemas.ddl(dict.fromkeys([*self.columns, "_malformed"], "string"))
-        reader = spark.read.schema(as_text).options(
-            **_DIALECT, multiLine=True, recursiveFileLookup=True, columnNameOfCorruptRecord="_malformed"
-        )
-        typed = {name: f"try_cast({name} AS {kind})" for name, kind in self.columns.items()}
-        fitting = [f"({n} IS NULL OR {typed[n]} IS NOT NULL)" for n, kind in self.columns.items() if kind != "string"]
+        path = self.path(folder)
+        files = path if filesystem.exists(spark, path) else f"{folder}/{{{self.name},*-{self.name}}}"
         # Spark would start a task for every subfolder just to list it, and there is a subfolder per equity.
         with temporary_defaults(spark, {_LISTING_TASKS: str(task_count(spark))}):
-            rows = reader.csv(self.path(folder))
-        sound = rows.where(" AND ".join(["_malformed IS NULL", *fitting]))
-        return sound.selectExpr(*(f"{cast} AS {name}" for name, cast in typed.items()))
+            text = spark.read.text(files, recursiveFileLookup=True)
+        if filesystem.exists(spark, f"{path}/{_MULTILINE}"):
+            in_one_line = ~F.col("_metadata.file_path").rlike(f"/{re.escape(self.name)}/{_MULTILINE}/[^/]*$")
+            records = self._split(text.where(in_one_line)).unionByName(self._read_multiline(spark, path))
+        else:
+            records = self._split(text)
+
+        casts = (f"try_cast(_{name} AS {kind}) AS {name}" for name, kind in self.columns.items())
+        typed = records.selectExpr("*", *casts)
+        fitting = (f"({name} IS NOT NULL OR coalesce(_{name}, '') = '')" for name in self.columns)
+        checked = computed_once(typed, is_sound=F.expr(" AND ".join(["is_complete", *fitting])))
+        return FileRows(checked.where("is_sound").select(*self.columns), checked.where("NOT is_sound").select("line"))
+
+    def _heading(self, name: str) -> str:
+        return self.headings.get(name, name.upper())
+
+    def _writer(self, frame: DataFrame, *subfolder: str) -> DataFrameWriter:
+        headed = frame.select(*(F.col(name).alias(self._heading(name)) for name in self.columns), *subfolder)
+        writer = headed.write.mode("overwrite").partitionBy(*subfolder)
+        return writer.options(**_DIALECT, partitionOverwriteMode="static")
+
+    def _write(self, frame: DataFrame, folder: str, *subfolder: str) -> None:
+        texts = F.concat_ws("", *(name for name, kind in self.columns.items() if kind == "string"))
+        has_break, seen = texts.contains("\n") | texts.contains("\r"), Observation()
+        counted = frame.observe(seen, F.count_if(has_break).alias("breaks"))
+        self._writer(counted.where(~has_break), *subfolder).csv(self.path(folder))
+        if observed(seen, "breaks"):
+            self._writer(frame.where(has_break)).csv(f"{self.path(folder)}/{_MULTILINE}")
+
+    def _split(self, text: DataFrame) -> DataFrame:
+        """Each record's `line`, whether it `is_complete`, and the text of each field as `_<column>`."""
+        line, closed = F.col("line"), F.concat("line", F.lit(";"))
+        header = f'(?i)\\A"?{re.escape(self._heading(next(iter(self.columns))))}"?;'
+        lines = text.select(F.col("value").alias("line")).where((line != "") & ~line.rlike(header))
+        with_quotes = F.when(closed.rlike(rf"\A(?:{_FIELD})++\z"), F.regexp_extract_all(closed, F.lit(_FIELD)))
+        split = computed_once(lines, fields=F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ";")))
+
+        def unquoted(value: str) -> str:
+            inside = f"""replace(substr({value}, 2, length({value}) - 2), '""', '"')"""
+            return f"""CASE WHEN startswith({value}, '"') THEN {inside} WHEN {value} != '' THEN {value} END"""
+
+        texts = (f"{unquoted(f'get(fields, {index})')} AS _{name}" for index, name in enumerate(self.columns))
+        return split.selectExpr("line", f"array_size(fields) <=> {len(self.columns)} AS is_complete", *texts)
+
+    def _read_multiline(self, spark: SparkSession, path: str) -> DataFrame:
+        texts = [f"_{name}" for name in self.columns]
+        reader = spark.read.schema(schemas.ddl(dict.fromkeys([*texts, "line"], "string"))).options(**_DIALECT)
+        # No value equals this marker, so only a field with nothing in it is null, and a quoted empty text stays.
+        options = {"multiLine": True, "columnNameOfCorruptRecord": "line", "nullValue": "\0" * 64}
+        return reader.options(**options).csv(f"{path}/{_MULTILINE}").withColumn("is_complete", F.isnull("line"))
 
 
 INSTRUMENTS = CsvLayout("instruments.csv", schemas.INSTRUMENTS, {"exchange_code": "EXCHANGE"})

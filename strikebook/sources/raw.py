@@ -1,5 +1,6 @@
 """The exchange's files as they were downloaded."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from strikebook.settings import Delivery
 from strikebook.sources import filesystem
-from strikebook.sources.schemas import PRODUCT_MAP, ddl
+from strikebook.sources.schemas import PRODUCT_MAP, TEXT_LINES, ddl
+from strikebook.sources.tables import empty_table
 
 VENDOR_CODES_FILE = "vendorcodes.csv"
 PRODUCT_MAP_FILE = "productmap.csv"
@@ -29,13 +31,13 @@ DEFAULT_PRODUCT_MAP = {
 }
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, pattern: str, line_end: str | None = None) -> DataFrame:
     """The lines of the files in `folder` whose names match `pattern`, as line_id, file_name and line_text.
 
     Spark deals the blocks of a file to partitions in file order, so `line_id` rises in reading order
-    within each file without a shuffle.
+    within each file without a shuffle. Lines end in LF, CRLF or CR, unless `line_end` allows only one.
     """
-    return spark.read.text(f"{folder}/{pattern}").select(
+    return spark.read.text(f"{folder}/{pattern}", lineSep=line_end).select(
         F.monotonically_increasing_id().alias("line_id"),
         # The name comes percent-encoded, but with its plus signs as they are.
         F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
@@ -48,9 +50,19 @@ def read_series_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, folder, "ct*.txt")
 
 
-def read_price_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_price_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
     """The lines of all price files in `folder`, whatever their dates."""
-    return read_lines(spark, folder, "*-????-??-??-????-??-??.csv")
+    return read_lines(spark, folder, "*-????-??-??-????-??-??.csv", line_end)
+
+
+def _read_delivered_price_lines(spark: SparkSession, folder: str, delivery: Delivery) -> DataFrame:
+    if delivery.equities is None:
+        pattern = f"*{delivery.price_file_suffix}"
+    else:
+        pattern = "{" + ",".join(re.sub(r"([\\*?\[\]{},])", r"\\\1", name) for name in delivery.price_files) + "}"
+    if not filesystem.any_match(spark, f"{folder}/{pattern}"):
+        return empty_table(spark, TEXT_LINES)
+    return read_lines(spark, folder, pattern)
 
 
 def _read_headed_csv(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
@@ -86,16 +98,16 @@ class RawInputs:
     vendor_codes: DataFrame
     product_map: DataFrame
 
-    def files(self) -> list[str]:
-        """The paths of all the files behind the four inputs, sorted."""
-        return sorted(path for frame in vars(self).values() for path in frame.inputFiles())
+    def fingerprint(self) -> str:
+        """A digest that changes whenever a file behind the four inputs is added, removed or rewritten."""
+        return filesystem.fingerprint(*vars(self).values())
 
 
 def read_delivery(spark: SparkSession, folder: str, delivery: Delivery = Delivery()) -> RawInputs:
     """One day's delivery. Only the files whose names follow from its dates are opened."""
     return RawInputs(
         read_lines(spark, folder, delivery.series_file),
-        read_lines(spark, folder, f"*{delivery.price_file_suffix}"),
+        _read_delivered_price_lines(spark, folder, delivery),
         read_vendor_codes(spark, folder),
         read_product_map(spark, folder),
     )

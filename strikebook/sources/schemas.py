@@ -44,6 +44,7 @@ COUNTERPARTS = {
     "collateral": "double",
     "daily_limit": "bigint",
 }
+MARGIN_TERMS = {"cpty_id": "bigint", "threshold": "double", "minimum_transfer": "double"}
 
 TABLES = {
     "series_lines": TEXT_LINES,
@@ -55,6 +56,7 @@ TABLES = {
     "deals": DEALS,
     "deal_events": DEAL_EVENTS,
     "counterparts": COUNTERPARTS,
+    "margin_terms": MARGIN_TERMS,
 }
 
 

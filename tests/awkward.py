@@ -37,6 +37,7 @@ _EXPIRIES = [date(2019, 3, 1), date(2019, 9, 14), date(2019, 9, 20), YESTERDAY,
 _EXPIRIES += [date(2019, 10, 18), date(2019, 12, 20), date(2021, 6, 18)] * 3 + [date(2200, 1, 1), None]
 _PARTIES = [*range(40), -3, 12345, 2**40]
 _BAD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0]
+_PAYMENT_TERMS = [*_BAD_NUMBERS, 0.005, 20.125, 100.0, 100.0, 500.0, 500.0, 2500.0, 1e300]
 _BAD_FIELDS = ["", "n/a", "1e3", "+5", "5.", ".5", "1,5", "٣", "3000000000", "-7", "0", "1", '"4"', "20190231", "7\t"]
 
 
@@ -68,8 +69,9 @@ def tables(seed: int = 1) -> dict[str, list]:
         "counterparts": _counterparts(random),
         "series_lines": _series_lines(random, instruments),
         "price_lines": _price_lines(random, walks),
-        "product_map": [*list(products.items())[:-2], ("IDLE", "ALFA")],
+        "product_map": [*list(products.items())[:-2], ("IDLE", "ALFA"), ("BLANK", "EMPTY"), ("LOST", "ABSENT")],
         "vendor_codes": [(random.choice([*products, "p0", None]), None, random.choice(groups)) for _ in range(40)],
+        "margin_terms": [(party, *random.choices(_PAYMENT_TERMS, k=2)) for party in [*_PARTIES[3:], 777]],
     }
 
 
@@ -224,5 +226,6 @@ def _price_lines(random: Random, walks: dict) -> list[tuple]:
     files["ALFA-2019-08-01-2019-09-20.csv"] = lines(list(walks["ALFA"].items())[-40:-5])
     files["GONE-2019-01-01-2019-09-30.csv"] = lines(list(walks["ALFA"].items())[-20:])
     files["EMPTY-2019-03-26-2019-09-27.csv"] = lines([])
-    files["ALFA.csv"] = lines([(TODAY, 1.0)])
+    commas = [price_line(TODAY, "1,5"), "1,5;-1,5;1,5,5;a1,5;,5; 1,5;1,5\r", "1,5;2,5"]
+    files["ALFA.csv"] = lines([(TODAY, 1.0)]) + commas
     return text_lines(files)

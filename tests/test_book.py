@@ -6,14 +6,27 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from strikebook.book import compression, flow, jobs, queries
+from strikebook.book import compression, flow, jobs, queries, surveillance
 from strikebook.book.sampling import draw_deals
 from strikebook.run import Run
-from strikebook.settings import Sampling
+from strikebook.settings import Sampling, Settings
 from strikebook.sources import handover
+from strikebook.sources.schemas import DEALS, TICKET
 from tests import textbook
 from tests.comparison import assert_same_rows, run_statement
-from tests.frames import EASILY_CROWDED, configured, final_plan, records, stored, tuples
+from tests.frames import (
+    EASILY_CROWDED,
+    TODAY,
+    YESTERDAY,
+    at,
+    configured,
+    final_plan,
+    frame,
+    records,
+    stored,
+    tuples,
+    write_tables,
+)
 
 
 def test_sampled_deals_are_uniform_and_independent(spark, awkward_dir):
@@ -60,12 +73,49 @@ def test_applying_the_feed_again_changes_no_deal(spark, awkward_dir, output):
     run = Run(spark, awkward_dir)
     for _ in range(2):
         result = jobs.apply_deal_events(run["deals"], run["deal_events"], output)
-    assert_same_rows(result.rows.drop("outcome"), run_statement("apply_deal_events", awkward_dir).drop("outcome"))
+    assert_same_rows(result.rows, run_statement("apply_deal_events", awkward_dir))
     events = stored(awkward_dir, "deal_events")
     unknown = {event["event_id"] for event in events if event["event_kind"] not in ("NEW", "AMEND", "CANCEL")}
     assert result.figures["rejected_events"] == len(unknown)
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1, 2)])
+def test_a_feed_applied_in_parts_gives_the_same_book_in_any_order(spark, awkward_dir, output, order):
+    run = Run(spark, awkward_dir)
+    for part in order:
+        result = jobs.apply_deal_events(run["deals"], run["deal_events"].where(f"event_id % 3 = {part}"), output)
+    assert_same_rows(result.rows, run_statement("apply_deal_events", awkward_dir))
+
+
+def test_a_purchase_is_reversed_no_further_than_its_volume(spark):
+    tickets = [(1, 2, 10), (2, 1, 6), (2, 1, 6), (2, 1, 6)]
+    deals = [
+        {"deal_id": n, **dict(zip(TICKET, (buyer, seller, volume, 1))), "traded_at": at(TODAY, n / 10)}
+        for n, (buyer, seller, volume) in enumerate(tickets)
+    ]
+    found = surveillance.round_trips(frame(spark, DEALS, deals))
+    assert tuples(found.select("deal_id", "earlier_id", "contracts")) == [(1, 0, 6), (2, 0, 4)]
+
+
+def test_the_ledger_follows_a_call_from_its_premium_to_its_payoff(spark, tmp_path):
+    option = {"instrument_id": 1, "underlying": "A", "call_put": "C", "strike": 9.0, "lot_size": 100.0, "expiry": TODAY}
+    deal = {"instrument_id": 1, "buyer_id": 1, "seller_id": 2, "volume": 2, "premium": 1.5}
+    closes = {TODAY - timedelta(back): 10.0 for back in (1, 2, 3)} | {TODAY: 12.0}
+    folder = write_tables(
+        tmp_path,
+        instruments=[option],
+        closing_prices=[("A", day, price, at(day)) for day, price in closes.items()],
+        # The earlier deal is left out, since the share had only two closes then.
+        deals=[{**deal, "traded_at": at(YESTERDAY)}, {**deal, "traded_at": at(TODAY - timedelta(2))}],
+    )
+    two_months = Settings(first_day=TODAY - timedelta(60))
+    ledger = tuples(queries.profit_ledger(spark, folder, two_months).where("cpty_id = 1"))
+    held = 200 * (10 - 9 * math.exp(-0.01 / 365))
+    assert [row[0] for row in ledger] == [YESTERDAY, TODAY]
+    assert ledger[0][2:] == pytest.approx((-300, 0, held, held - 300, held - 300))
+    assert ledger[1][2:] == pytest.approx((-300, 600, 0, 300, 600 - held))
+
+
 def test_compression_keeps_every_position_with_fewer_deals_than_holders(spark, tables_dir):
     book = queries.compress_deals(spark, tables_dir)
     deals, positions = records(book), textbook.positions(stored(tables_dir, "deals"))

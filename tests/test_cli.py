@@ -1,3 +1,5 @@
+import logging
+import shutil
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,7 @@ from tests.frames import stored
 
 DATES = ["--today", "2024-03-04", "--history-start", "2024-02-28"]
 SIZES = ["--deals", "2000", "--counterparts", "3"]
+PRICE_FILE = "ALFA-B-2024-02-28-2024-03-04.csv"
 
 
 @pytest.fixture
@@ -18,7 +21,7 @@ def downloads(tmp_path):
     files = {
         "ct20240304.txt": ["! made up", series_line(expiry="20240621"), "cut", series_line("ALFA0", "P", "20240920")],
         "ct20240301.txt": [series_line(strike="999")],
-        "ALFA-B-2024-02-28-2024-03-04.csv": prices,
+        PRICE_FILE: prices,
         "ALFA-B-2024-02-28-2024-03-01.csv": [price_line("2024-03-01", 99.0)],
         "vendorcodes.csv": ["PRODUCT ID;LEGAL PRODUCT GROUP", "ALFA0;SINGLE STOCK OPTIONS"],
         "productmap.csv": ["PRODUCT;FILE_PREFIX", "ALFA0;ALFA-B"],
@@ -49,6 +52,86 @@ def test_the_three_jobs_one_by_one_equal_the_evening_run(downloads, output, tmp_
     assert report_in(together) == report_in(output) and len(report_in(output).splitlines()) == 4
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_price_file_corrected_under_the_same_name_changes_the_report(downloads, output):
+    evening = ["end_of_day_run", "--files", "--input", downloads, "--output", output, *DATES, *SIZES]
+    main(evening)
+    before, prices = report_in(output), Path(downloads, PRICE_FILE)
+    prices.write_bytes(prices.read_bytes().replace(b"25.0", b"31.0"))
+    main(evening)
+    assert report_in(output) != before
+
+
+@pytest.mark.usefixtures("spark")
+def test_hand_over_files_with_a_folder_per_equity_explain_their_report(downloads, output, tmp_path, caplog, capsys):
+    main(["end_of_day_run", "--files", "--input", downloads, "--output", output, *DATES, *SIZES])
+    files = tmp_path / "files"
+    shutil.copytree(Path(output, "prices.csv", "name=ALFA-B"), files / "ALFA-B-prices.csv")
+    for name in ("deals.csv", "instruments.csv"):
+        shutil.copytree(Path(output, name), files / name)
+    # One made-up deal in an unknown instrument, and one line that is broken on purpose.
+    terms = "P;A;C;2024-06-21;1.0;XHEX;EUR;100.0"
+    (files / "deals.csv" / "more.csv").write_text(f"1;2;5;77;{terms}\r\n1;2;five;0;{terms}\r\n", newline="")
+
+    on_files = ["--files", "--input", str(files), "--output", str(files), "--save", *DATES]
+    explanations = ["value_deal_file", "deal_position_changes", "unvalued_deals"]
+    with caplog.at_level(logging.INFO, "strikebook"):
+        for query in ("margin_calls", *explanations, "daily_closes"):
+            main([query, *on_files])
+    assert report_in(files) == report_in(output) and "deals_left_out=2, malformed_lines={'deals.csv': 1}" in caplog.text
+    lines, valued, unvalued = (stored(f"{files}/results", name) for name in explanations)
+    assert (len(lines), len(valued), [row["reason"] for row in unvalued]) == (2001, 2000, ["unknown_instrument"])
+    net = sum((row["position_change"] or 0) * ((row["buyer_id"] == 1) - (row["seller_id"] == 1)) for row in lines)
+    assert f"CPTY 0001;{round(net, 2)}\n" in report_in(output)
+
+    with pytest.raises(SystemExit):
+        main(["net_positions", *on_files])
+    assert "needs the column `traded_at`, which hand-over files lack" in capsys.readouterr().err
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_list_of_equities_limits_the_prices_and_a_missing_file_stops_the_run(downloads, output, capsys):
+    for name in ("BETA", "ODD, {NAME}*"):
+        shutil.copy(Path(downloads, PRICE_FILE), Path(downloads, PRICE_FILE.replace("ALFA-B", name)))
+    common = ["--files", "--input", downloads, "--output", output, *DATES, "--equities", "ALFA-B"]
+    for query in ("clean_market_files", "end_of_day_run"):
+        with pytest.raises(SystemExit):
+            main([query, *common, "GAMMA"])
+        assert "lacks GAMMA-2024-02-28-2024-03-04.csv" in capsys.readouterr().err and not Path(output).exists()
+
+    main(["required_equity_check", "--save", "--observations", "4", *common, "GAMMA"])
+    findings = sorted(tuple(row.values()) for row in stored(f"{output}/results", "required_equity_check"))
+    assert findings == [("ALFA-B", 4, 2, "ok", False), ("GAMMA", 0, 0, "no_file", False)]
+    main(["clean_market_files", *common, "ODD, {NAME}*"])
+    folders = [path.name for path in Path(output, "prices.csv").glob("name=*")]
+    assert len(folders) == 2 and "name=BETA" not in folders
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_first_job_reads_converted_price_files(downloads, output):
+    prices = Path(downloads, PRICE_FILE)
+    original = prices.read_bytes()
+    prices.write_bytes(original.replace(b".", b","))
+    common = ["--files", "--input", downloads, "--output", output, *DATES]
+    main(["convert_price_files", *common])
+    converted = (row for row in stored(output, "price_lines") if row["file_name"] == PRICE_FILE)
+    lines = sorted((row["line_id"], row["line_text"]) for row in converted)
+    assert "".join(f"{text}\n" for _, text in lines).encode() == original
+
+    main(["clean_market_files", "--save", "--converted-prices", output, *common])
+    assert {row["price_rows"] for row in stored(f"{output}/results", "clean_market_files")} == {4}
+    with pytest.raises(ValueError, match="would replace the original"):
+        main(["convert_price_files", "--input", output, "--output", output])
+
+
+@pytest.mark.usefixtures("spark")
+def test_only_a_query_that_writes_needs_an_output_folder(empty_dir, capsys):
+    main(["net_positions", "--input", empty_dir])
+    with pytest.raises(SystemExit):
+        main(["margin_calls", "--input", empty_dir])
+    assert "needs an output folder" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     "arguments", [["no_such_query"], ["margin_calls", "--yesterday", "2030-01-01"], ["margin_calls", "--save"]]
 )

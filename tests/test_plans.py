@@ -13,7 +13,7 @@ from strikebook.run import Run
 from strikebook.settings import Sampling, Settings, Valuation
 from strikebook.statements import statement
 from tests.comparison import assert_same_rows, run_sql, run_statement
-from tests.frames import TODAY, YESTERDAY, tuples
+from tests.frames import TODAY, YESTERDAY, at, stored, tuples, write_tables
 
 SMALL = Settings(sampling=Sampling(deals=5_000, counterparts=50))
 
@@ -87,6 +87,19 @@ def test_backfill_completes_the_missing_days_after_a_stop(spark, awkward_dir, ou
     assert_same_rows(history, expected)
 
 
+def test_backfill_skips_unchanged_input_but_takes_in_a_late_deal(spark, awkward_dir, tmp_path, output):
+    tables = {name: stored(awkward_dir, name) for name in ("deals", "instruments", "closing_prices")}
+    late = {**tables["instruments"][0], "buyer_id": 555, "seller_id": 7, "volume": 9, "traded_at": at(YESTERDAY)}
+
+    def run(folder):
+        return backfill.backfill_margin(Run(spark, folder).book, output, YESTERDAY, TODAY)
+
+    folder = write_tables(tmp_path / "tables", **tables)
+    assert [run(folder).figures["skipped"] for _ in range(2)] == [0, 2]
+    history = run(write_tables(tmp_path / "tables", **tables | {"deals": [*tables["deals"], late]})).rows
+    assert tuples(history.where("cpty_id = 555").select("valuation_date")) == [(YESTERDAY,), (TODAY,)]
+
+
 def test_backfill_replaces_only_the_day_that_is_run_again(spark, awkward_dir, output):
     book = Run(spark, awkward_dir).book
     before = tuples(backfill.backfill_margin(book, output, YESTERDAY, TODAY).rows)

@@ -1,14 +1,18 @@
 import math
 import statistics
+from collections import defaultdict
 from datetime import timedelta
 
+import numpy as np
 import pytest
 
-from strikebook.risk import queries, replay
+from strikebook.functions.vectorized import option_value
+from strikebook.risk import exposure, queries, replay, scenarios
 from strikebook.risk.default_fund import size_default_fund
 from strikebook.run import Run
+from strikebook.settings import Simulation
 from tests.comparison import assert_same_rows, run_statement
-from tests.frames import TODAY, at, tuples, write_tables
+from tests.frames import EASILY_CROWDED, TODAY, at, configured, frame, tuples, write_tables
 from tests.textbook import black_scholes
 
 PRICES = [10.0, 10.3, 9.9, 10.1]
@@ -53,3 +57,55 @@ def test_default_fund_covers_the_two_costliest_groups_and_not_the_two_costliest_
 def test_backtest_is_the_same_with_many_more_slices_than_tasks(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(replay, "_POSITIONS_PER_SLICE", 40)
     assert_same_rows(queries.var_backtest(spark, awkward_dir), run_statement("var_backtest", awkward_dir))
+
+
+@pytest.mark.parametrize("positions_per_slice", [4000, 300])
+def test_histories_and_valuations_do_not_multiply_with_the_slices(spark, monkeypatch, positions_per_slice):
+    monkeypatch.setattr(replay, "_POSITIONS_PER_SLICE", positions_per_slice)
+    held = spark.range(30_000).selectExpr("id AS cpty_id", "IF(id % 3 = 0, 0, id % 2000) AS instrument_id")
+    sliced, slices = replay.sliced_by_instrument(held.selectExpr("*", "string(instrument_id % 200) AS underlying"))
+    assert sliced.select("slice", "underlying").distinct().count() < 200 + slices
+    assert sliced.select("slice", "instrument_id").distinct().count() < 2000 + slices
+    assert max(size for _, size in tuples(sliced.groupBy("slice").count())) < 2 * 30_000 / slices
+
+
+def test_future_exposure_is_close_to_a_much_longer_simulation_of_the_covariance(spark, awkward_dir):
+    moves = run_statement("daily_returns", awkward_dir).to_pandas()
+    moves = moves.pivot(index="price_date", columns="equity", values="log_return").sort_index().tail(100).fillna(0)
+    covariance = (moves.T @ moves).to_numpy() / len(moves) * 252 / 365
+    draws = dict(zip(moves, np.random.default_rng(8).multivariate_normal([0] * len(covariance), covariance, 50_000).T))
+    options = {row["instrument_id"]: row for row in run_statement("live_options", awkward_dir).to_pylist()}
+    positions, worth = run_statement("risk_positions", awkward_dir).to_pylist(), defaultdict(float)
+
+    def value(option, horizon):
+        years = max((option["expiry"] - TODAY).days - horizon, 0) / 365
+        spot = option["price_today"] * np.exp(draws[option["underlying"]] * math.sqrt(horizon))
+        terms = option["strike"] * math.exp(-0.01 * years), option["sigma"] * math.sqrt(years)
+        is_open = option["expiry"] >= TODAY + timedelta(horizon)
+        return is_open * option_value(-1 if option["call_put"] == "P" else 1, spot, *terms)
+
+    for horizon in (7, 30, 90):
+        values = {key: value(option, horizon) for key, option in options.items()}
+        for position in positions:
+            worth[position["cpty_id"], horizon] += position["shares"] * values[position["instrument_id"]]
+    rows = tuples(queries.future_exposure(spark, awkward_dir))
+    assert [row[:2] for row in rows] == sorted(worth)
+    for party, horizon, expected, peak in rows:
+        owed = np.maximum(-worth[party, horizon], 0)
+        assert abs(expected - owed.mean()) <= 0.1 * owed.std() + 0.01
+        assert np.quantile(owed, 0.93) - 0.01 <= peak <= np.quantile(owed, 0.97) + 0.01
+
+
+def test_future_exposure_follows_the_seed_and_not_the_slicing(spark, awkward_dir):
+    book = Run(spark, awkward_dir).book
+    first, other = (exposure.future_exposure(book, Simulation((0, 21), 101, seed)).toArrow() for seed in (1, 2))
+    with configured(spark, EASILY_CROWDED):
+        assert_same_rows(exposure.future_exposure(book, Simulation((0, 21), 101, 1)), first, absolute=1e-6)
+    assert sum(first["peak_exposure"].to_pylist()) != pytest.approx(sum(other["peak_exposure"].to_pylist()))
+
+
+def test_a_hedge_without_a_duration_says_why(spark):
+    greeks = frame(spark, "cpty_id bigint, underlying string, delta double", [(1, name, -50.0) for name in "ABC"])
+    volumes = frame(spark, "equity string, daily_volume double", [("A", 100.0), ("B", 0.0)])
+    found = tuples(scenarios.days_to_hedge(greeks, volumes).select("underlying", "days_to_hedge", "reason"))
+    assert found == [("A", 2.0, None), ("B", None, "no_trades"), ("C", None, "no_prices")]

@@ -1,3 +1,4 @@
+import math
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -66,14 +67,37 @@ def test_product_map_falls_back_to_the_default_and_refuses_contradictions(spark,
 
 def test_values_survive_the_hand_over_unchanged(spark, output):
     names = [" lead", "trail ", " ", "a;b", '"', '"q"', 'a""b', "back\\", '\\"', "x\ny", "x\r\ny", "x\ry", "end\r"]
-    names += ["Åbo 确认 🙂", "#hash", "null", "\ttab", "../up", "x" * 5000]
+    names += ["Åbo 确认 🙂", "#hash", "null", "\ttab", "../up", "x" * 5000, "", "_hidden"]
     rows = [(date(1500 + n, 2, 3), (0.1 + 0.2) * 10.0 ** (20 * n - 200), name) for n, name in enumerate(names)]
     prices = frame(spark, handover.PRICES.columns, rows)
     handover.PRICES.write(prices, output)
     assert tuples(handover.PRICES.read(spark, output)) == rows
     handover.PRICES.write_by(prices, output, "equity", [F.col("price_date")])
     assert tuples(handover.PRICES.read(spark, output)) == rows
-    assert len(list(Path(handover.PRICES.path(output)).glob("name=*"))) == len(names)
+    assert len(list(Path(handover.PRICES.path(output)).glob("name=*"))) == len(names) - 4
+    handover.PRICES.name_subfolders(spark, output)
+    assert tuples(handover.PRICES.read(spark, output)) == rows
+    assert Path(handover.PRICES.path(output), "null-prices.csv").is_dir()
+
+
+def test_nulls_and_empty_texts_stay_apart_beside_a_line_break(spark, output):
+    terms = ("", None, None, math.inf, "", None, None)
+    rows = [(1, "one line", *terms), (2, "two\nlines", *terms)]
+    handover.INSTRUMENTS.write(frame(spark, handover.INSTRUMENTS.columns, rows), output)
+    assert tuples(handover.INSTRUMENTS.read(spark, output)) == rows
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_stray_quote_costs_one_row_of_a_file_that_several_tasks_read(spark, tmp_path, line_end):
+    lines = [f"2019-09-27;{number};GOOD" for number in range(1000)]
+    stray = ['"2019-09-27;1;FIRST', '2019-09-27;1;"LAST', '2019-09-27;1;IN"SIDE']
+    content = line_end.join(["DATE;PRICE;EQUITY", lines[0], *stray, "", *lines[1:], ""])
+    Path(handover.PRICES.path(str(tmp_path))).write_text(content, newline="")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "10"}):
+        rows, malformed = handover.PRICES.open(spark, str(tmp_path))
+        assert tuples(rows) == [(TODAY, number, "GOOD") for number in range(1000)]
+        assert tuples(malformed) == list(zip(stray))
+        assert rows.select(F.spark_partition_id()).distinct().count() > 3
 
 
 def test_malformed_hand_over_rows_are_dropped_whichever_columns_are_selected(spark, tmp_path):
@@ -97,6 +121,18 @@ def test_versioned_table_folds_changes_and_ignores_replays(spark, output):
     assert len(list(Path(output).glob("*-snapshot-*"))) == 1
 
 
+def test_a_partitioned_table_reads_and_rewrites_only_what_a_change_touches(spark, output):
+    table = VersionedTable(spark, output, AMOUNTS, ["key"], "key div 10", changes_per_snapshot=2)
+    for version, rows in enumerate([[(1, 1), (11, 1), (21, 1)], [(11, 1)], [(12, 1)], [(11, 1)]]):
+        table.accumulate(frame(spark, AMOUNTS, rows), version, amount=F.sum)
+    reopened = VersionedTable(spark, output, AMOUNTS, ["key"], "key % 2")
+    assert tuples(reopened.read()) == [(1, 1), (11, 3), (12, 1), (21, 1)]
+    assert tuples(reopened.changed_in(3)) == [(11, 3)]
+    near = reopened.read(beside=frame(spark, "key int", [(15,), (45,)]))
+    assert tuples(near) == [(11, 3), (12, 1)] and all("/part=1/" in file for file in near.inputFiles())
+    assert [path.name for path in Path(output).glob("*-snapshot-*/part=*")] == ["part=1"]
+
+
 def test_a_failed_write_leaves_the_old_table(spark, output):
     table = VersionedTable(spark, output, AMOUNTS, ["key"])
     table.replace(frame(spark, AMOUNTS, [(1, 1)]))
