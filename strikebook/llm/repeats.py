@@ -28,8 +28,7 @@ from strikebook.operators.joins import lookup
 from strikebook.workspace import spill, task_count
 
 _BATCH_BYTES = 2**23
-_BUCKETS_PER_TASK = 4
-# With this much text sampled per bucket, an anchor that would fill a quarter of one is expected about 16 times.
+# With this much of a full bucket's text sampled, an anchor that would fill a quarter of one is seen about 16 times.
 _SAMPLED_WINDOWS = 25
 _COMMON_FROM = 8
 _MOST_COMMON = 2**20
@@ -112,8 +111,8 @@ class _Partitioning:
         self.texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= window))
         total = self.texts.agg(F.sum(F.length("text"))).first()[0] or 1
         self._tasks = task_count(docs.sparkSession)
-        self._buckets = max(_BUCKETS_PER_TASK * self._tasks, math.ceil(total / bucket_bytes))
-        self.cutter = Cutter(window, self._common_hashes(Cutter(window), _SAMPLED_WINDOWS * window * self._buckets / total))
+        self._buckets = self._tasks * math.ceil(total / bucket_bytes / self._tasks)
+        self.cutter = Cutter(window, self._common_hashes(Cutter(window), _SAMPLED_WINDOWS * window / bucket_bytes))
 
     def _common_hashes(self, cutter: Cutter, share: float) -> np.ndarray:
         """The hashes of the substrings that are frequent in `share` of all stretches of text."""
@@ -140,8 +139,8 @@ class _Partitioning:
             for doc_ids, texts in _ordered_texts(batches):
                 yield from _parcels(cutter.cut(doc_ids, texts), buckets)
 
-        parcels = self.texts.mapInArrow(pack, "bucket bigint, pieces binary, copies binary")
-        return parcels.repartition(self._tasks, "bucket").groupBy("bucket").applyInArrow(kernel, schema)
+        parcels = self.texts.mapInArrow(pack, "bucket int, pieces binary, copies binary")
+        return parcels.repartitionById(self._tasks, "bucket").groupBy("bucket").applyInArrow(kernel, schema)
 
 
 def _digest(content: bytes) -> str:
@@ -190,7 +189,7 @@ def _packed(pieces: np.ndarray, buckets: np.ndarray, first_equal: np.ndarray, or
     spans = _merged(rest["doc_id"], rest["start"], rest["start"] + rest["length"])
     carrier = int(pieces["doc_id"][0]) % len(parcels)
     copies = pa.array([spans.tobytes() if row == carrier else None for row in range(len(parcels))], pa.binary())
-    return pa.record_batch({"bucket": targets, "pieces": pa.array(parcels, pa.binary()), "copies": copies})
+    return pa.record_batch({"bucket": targets.astype(np.int32), "pieces": pa.array(parcels, pa.binary()), "copies": copies})
 
 
 def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
