@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikebook.llm.batches import annotate, chunks, utf8
+from strikebook.llm.batches import annotate, chunks, summed, utf8
 from strikebook.llm.hashing import GOLDEN, SpanHasher, scramble, top_bits
 from strikebook.workspace import spill
 
@@ -79,11 +79,14 @@ def train_quality(docs: DataFrame, labels: DataFrame, training: Training = Train
     examples = spill(labelled.groupBy("draw", "label").agg(F.max("text").alias("text")))
     shards = math.ceil(examples.count() / training.shard_examples)
     state = np.zeros((2, _FEATURES + 1))
+
+    def add_states(batch: pa.RecordBatch) -> np.ndarray:
+        return sum(np.frombuffer(stored.as_py(), np.float32).astype(float) for stored in batch["state"]).reshape(2, -1)
+
     for _ in range(training.rounds if shards else 0):
-        dealt = examples.withColumn("shard", F.pmod("draw", F.lit(shards))).repartition(shards, "shard")
-        learned = dealt.groupBy("shard").applyInArrow(_learner(training, state), "shard bigint, state binary")
-        states = (np.frombuffer(row.state, np.float32) for row in sorted(learned.collect()))
-        state = sum(states, np.zeros(state.size)).reshape(state.shape) / shards
+        dealt = examples.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
+        learned = dealt.groupBy("shard").applyInArrow(_learner(training, state), "state binary")
+        state = summed(learned, add_states, state.shape) / shards
     return _weights(training, *state).astype(np.float32)
 
 
@@ -121,7 +124,8 @@ def features(texts: Sequence[bytes], hasher: SpanHasher) -> Features:
             keys.append((owners[extra:] << _FEATURE_BITS | top_bits(grams, _FEATURE_BITS))[within])
     keys, times = np.unique(np.concatenate(keys), return_counts=True)
     rows = keys >> _FEATURE_BITS
-    return Features(np.searchsorted(rows, np.arange(len(texts) + 1)), keys & (_FEATURES - 1), np.sqrt(times / counts[rows]))
+    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+    return Features(bounds, keys & (_FEATURES - 1), np.sqrt(times / counts[rows]))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -157,6 +161,6 @@ def _learner(training: Training, start: np.ndarray):
             gradient = (_sigmoid(weights @ values) - label) * values
             squares[columns] = after = before + gradient**2
             pull[columns] += gradient - weights * (np.sqrt(after) - np.sqrt(before)) / training.alpha
-        return pa.table({"shard": shard["shard"][:1], "state": [state.astype(np.float32).tobytes()]})
+        return pa.table({"state": [state.astype(np.float32).tobytes()]})
 
     return learn
