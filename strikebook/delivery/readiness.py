@@ -13,8 +13,13 @@ from strikebook.workspace import materialize
 
 
 def require_price_files(price_lines: DataFrame, delivery: Delivery) -> None:
-    """Raise FileNotFoundError, naming them all, if files of the delivery's required equities have no line."""
+    """Raise FileNotFoundError, naming them all, if files of the delivery's required equities have no line.
+
+    Without such a list, it is only an error if a folder of downloads holds no price file of the delivery at all.
+    """
     if delivery.equities is None:
+        if not price_lines.inputFiles() and price_lines.isEmpty():
+            raise FileNotFoundError(f"the delivery lacks any file named *{delivery.price_file_suffix}")
         return
     present = {name for (name,) in delivered_lines(price_lines, delivery).select("file_name").distinct().collect()}
     if missing := [name for name in delivery.price_files if name not in present]:

@@ -21,8 +21,8 @@ from strikebook.workspace import spill, task_count
 _LINKS_PER_BLOCK = 250_000
 _MOST_NEIGHBOURS = (math.inf, 64, 8)
 _LARGEST_DENSE_LOOP = 2_000
-_STEPS_PER_ROUND = 100
-_MOST_ROUNDS = 50
+_STEPS_PER_TRY = 100
+_MOST_TRIES = 50
 
 
 def find_blocks(links: DataFrame) -> DataFrame:
@@ -94,10 +94,10 @@ def _settle_loop(
 
     The values never pass the solution, so whatever is left unsettled here can be taken further by the caller.
     """
-    for _ in range(_MOST_ROUNDS):
-        for _ in range(_STEPS_PER_ROUND):
+    for _ in range(_MOST_TRIES):
+        for _ in range(_STEPS_PER_TRY):
             before, value = value, np.minimum(value, base + np.bincount(target, weight * value[source], len(value)))
-            if (before - value <= slack / _STEPS_PER_ROUND).all():
+            if (before - value <= slack / _STEPS_PER_TRY).all():
                 return value
         if len(value) <= _LARGEST_DENSE_LOOP:
             free, system = cap - value > slack, np.eye(len(value))

@@ -64,6 +64,17 @@ def connected_components(edges: DataFrame, edges_per_task: int = 250_000) -> Dat
     )
 
 
+def lowest_reachable(ends: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` numbered nodes, the smallest that it reaches along edges whose two `ends` are the rows."""
+    label = np.arange(count)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(label, ends.max(axis=0), ends.min(axis=0))
+        while (label[label] != label).any():
+            label = label[label]
+        ends = label[ends]
+    return label
+
+
 def _label_components(edges: pa.Table) -> pa.Table:
     graphs = np.tile(edges["graph"].to_numpy(), 2)
     nodes = np.concatenate([edges["high"].to_numpy(), edges["low"].to_numpy()])
@@ -74,12 +85,7 @@ def _label_components(edges: pa.Table) -> pa.Table:
     ends[order] = np.cumsum(is_first) - 1
     ends, graphs, nodes = ends.reshape(2, -1), graphs[is_first], nodes[is_first]
 
-    label = np.arange(len(nodes))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(label, ends.max(axis=0), ends.min(axis=0))
-        while (label[label] != label).any():
-            label = label[label]
-        ends = label[ends]
+    label = lowest_reachable(ends, len(nodes))
     return pa.table({"graph": graphs, "node": nodes, "component": nodes[label], "size": np.bincount(label)[label]})
 
 
