@@ -46,9 +46,10 @@ class Screening:
     """A passage is a candidate from `min_cosine` on, in a space of `rank` dimensions.
 
     It is a match if `min_overlap` of the item's words stand around it in their order, or `min_overlap_with_answer`
-    of them and the answer word for word. In either case they must be at least `min_words`, or the whole item. Items
-    of fewer than `shortest_item` words can't be told from chance and are not looked for. A benchmark of more than
-    `block_bytes` is searched in blocks of about that size, each by its own passes over the corpus.
+    of them and the answer word for word; in either case at least `min_words`, or the whole item. An excerpt is a
+    match too if it quotes `min_quote` words in a row. Items of fewer than `shortest_item` words can't be told from
+    chance and are not looked for. A benchmark of more than `block_bytes` is searched in blocks of about that size,
+    each by its own passes over the corpus.
     """
 
     rank: int = 128
@@ -56,6 +57,7 @@ class Screening:
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     min_words: int = 8
+    min_quote: int = 13
     shortest_item: int = 5
     block_bytes: int = 2**20
     seed: int = 0
@@ -98,41 +100,52 @@ def common_subsequence(item: Sequence[int], text: Sequence[int]) -> int:
     return len(item) - unmatched.bit_count()
 
 
-@dataclass(frozen=True)
-class _Item:
-    item_id: int | None
-    terms: list[int]
-    answer: list[int]
+def _runs(terms: list[int], length: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(terms[skip:] for skip in range(length)))
 
-    def check(self, text: list[int], idf: list[float], screening: Screening) -> tuple[float, bool] | None:
-        """The overlap with the best stretch of `text` and whether `text` has the answer; None if this is no match."""
-        own = set(self.terms)
-        weight = _RARE_SHARE * sum(idf[term] for term in own)
 
-        def covered(words: list[int]) -> float:
-            return sum(idf[term] for term in own.intersection(words)) / weight
+class _Item:
+    """A benchmark item as terms, which can tell whether a text around a candidate passage holds it."""
+
+    def __init__(
+        self, item_id: int | None, terms: list[int], answer: list[int], idf: np.ndarray, screening: Screening
+    ) -> None:
+        self.item_id, self.terms, self.answer = item_id, terms, tuple(answer or terms[-_CLOSING_WORDS:])
+        self._screening = screening
+        own = list(set(terms))
+        self._shares = dict(zip(own, (idf[own] / idf[own].sum() / _RARE_SHARE).tolist()))
 
-        if covered(text) < min(screening.min_overlap, screening.min_overlap_with_answer):
+    def check(self, text: list[int]) -> tuple[float, bool] | None:
+        """The overlap with the best stretch of `text` and whether `text` has the answer; None if this is no match."""
+        screening, length = self._screening, len(self.terms)
+        is_quoted = self._is_quoted(text)
+        if not is_quoted and self._covered(text) < min(screening.min_overlap, screening.min_overlap_with_answer):
             return None
-        has_answer = any(text[start : start + len(self.answer)] == self.answer for start in range(len(text)))
-        needed = screening.min_overlap_with_answer if has_answer else screening.min_overlap
-        width, step = math.ceil(_STRETCH * len(self.terms)), 1 + len(self.terms) // 8
+        has_answer = self.answer in _runs(text, len(self.answer))
+        needed = 0 if is_quoted else screening.min_overlap_with_answer if has_answer else screening.min_overlap
+        width, step = math.ceil(_STRETCH * length), 1 + length // 8
         stretches = (text[start : start + width] for start in range(0, max(len(text) - width, 0) + step, step))
-        common = max((common_subsequence(self.terms, words) for words in stretches if covered(words) >= needed), default=0)
-        overlap = common / len(self.terms)
-        return (overlap, has_answer) if overlap >= needed and common >= min(screening.min_words, len(self.terms)) else None
+        lengths = [common_subsequence(self.terms, words) for words in stretches if self._covered(words) >= needed]
+        common = max(lengths, default=0)
+        is_match = common / length >= needed and common >= min(screening.min_words, length)
+        return (common / length, has_answer) if is_match else None
+
+    def _covered(self, text: list[int]) -> float:
+        return sum(map(self._shares.get, self._shares.keys() & text))
+
+    def _is_quoted(self, text: list[int]) -> bool:
+        length = self._screening.min_quote
+        could_be = b"\1" * length in bytes(map(self._shares.__contains__, text))
+        return could_be and not set(_runs(self.terms, length)).isdisjoint(_runs(text, length))
 
 
 def _search_block(docs: DataFrame, rows: Sequence[Row], screening: Screening) -> Iterator[DataFrame]:
     """The matches of the items in `rows`, unless there is nothing to look for."""
     texts, answers = [bytes(row.text) for row in rows], [bytes(row.answer) for row in rows]
     vocabulary = Vocabulary(texts + answers)
-    items = [
-        _Item(row.item_id, terms.tolist(), answer.tolist() or terms[-_CLOSING_WORDS:].tolist())
-        for row, terms, answer in zip(rows, vocabulary.encode(texts), vocabulary.encode(answers))
-        if len(terms) >= max(screening.shortest_item, 1)
-    ]
-    if not items:
+    encoded = zip((row.item_id for row in rows), vocabulary.encode(texts), vocabulary.encode(answers))
+    encoded = [(key, terms, answer) for key, terms, answer in encoded if len(terms) >= max(screening.shortest_item, 1)]
+    if not encoded:
         return
 
     def encode(texts: Sequence[bytes]) -> list[list[bytes]]:
@@ -141,11 +154,12 @@ def _search_block(docs: DataFrame, rows: Sequence[Row], screening: Screening) ->
     corpus = annotate(docs.select(F.col("doc_id").cast("bigint"), "text"), encode, "terms binary", utf8("text"))
     corpus = spill(corpus.drop("text"))
     idf, strides = inverse_frequencies(corpus, vocabulary)
-    wanted = Passages([np.array(item.terms, vocabulary.dtype) for item in items])
+    items = [_Item(key, terms.tolist(), answer.tolist(), idf, screening) for key, terms, answer in encoded]
+    wanted = Passages([terms for _, terms, _ in encoded])
     # The benchmark weighs as much as the corpus, or the space would have no room for its rare words.
     weight = max(1.0, strides / len(wanted.owners))
     projection = fit_projection(corpus, vocabulary.dtype, idf, wanted, weight, screening.rank, screening.seed)
-    searcher = _Searcher(items, wanted, projection, idf.tolist(), screening)
+    searcher = _Searcher(items, wanted, projection, screening.min_cosine)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,10 +177,8 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
 class _Searcher:
     """Holds chunks of documents against one block of the benchmark."""
 
-    def __init__(
-        self, items: list[_Item], wanted: Passages, projection: np.ndarray, idf: list[float], screening: Screening
-    ) -> None:
-        self._items, self._projection, self._idf, self._screening = items, projection, idf, screening
+    def __init__(self, items: list[_Item], wanted: Passages, projection: np.ndarray, min_cosine: float) -> None:
+        self._items, self._projection, self._min_cosine = items, projection, min_cosine
         self._places = list(zip(wanted.owners.tolist(), wanted.words.tolist()))
         vectors = wanted.times(projection)
         self._lengths = _lengths(vectors)
@@ -184,7 +196,7 @@ class _Searcher:
         for start in range(0, len(vectors), step):
             some = vectors[start : start + step]
             cosines = (some @ self._directions / np.maximum(_lengths(some)[:, None], self._lengths)).ravel()
-            close = np.flatnonzero(cosines >= self._screening.min_cosine)
+            close = np.flatnonzero(cosines >= self._min_cosine)
             rows, columns = np.divmod(close, len(self._places))
             found = (passages.owners[start + rows], passages.words[start + rows], columns, cosines[close])
             yield from zip(*(values.tolist() for values in found))
@@ -197,7 +209,7 @@ class _Searcher:
             item = self._items[number]
             start = max(0, word - int(_STRETCH * (words_before + min(len(item.terms), PASSAGE) / 2)))
             end = word + PASSAGE + int(_STRETCH * (len(item.terms) - words_before + len(item.answer)))
-            if verdict := item.check(texts[text][start:end].tolist(), self._idf, self._screening):
+            if verdict := item.check(texts[text][start:end].tolist()):
                 best[text, number] = max(best.get((text, number), ()), (*verdict, round(min(cosine, 1), 4), -word))
         for (text, number), (overlap, has_answer, cosine, negated_word) in best.items():
             yield doc_ids[text], self._items[number].item_id, overlap, has_answer, cosine, -negated_word

@@ -5,6 +5,7 @@ import numpy as np
 # An odd multiplier with well mixed bits: 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
+_SPANS_AT_ONCE = 2**15
 
 
 class SpanHasher:
@@ -13,14 +14,29 @@ class SpanHasher:
     def __init__(self) -> None:
         self._powers = self._inverses = np.ones(0, np.uint64)
 
-    def __call__(self, data: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
-        """The hash of `data[start:end]` for each pair of `starts` and `ends`."""
+    def spans(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of `data[start:end]` for each pair of `starts` and `ends`, which must both ascend."""
+        hashes = np.empty(len(starts), np.uint64)
+        for first in range(0, len(starts), _SPANS_AT_ONCE):
+            some, origin = slice(first, first + _SPANS_AT_ONCE), starts[first]
+            sums, begins = self._prefix_sums(data[origin : ends[some][-1]]), starts[some] - origin
+            hashes[some] = (sums[ends[some] - origin] - sums[begins]) * self._inverses[begins]
+        return hashes
+
+    def windows(self, data: np.ndarray, length: int) -> np.ndarray:
+        """The hash of every run of `length` bytes."""
+        sums = self._prefix_sums(data)
+        differences = sums[length:] - sums[:-length]
+        return differences * self._inverses[: len(differences)]
+
+    def _prefix_sums(self, data: np.ndarray) -> np.ndarray:
         if len(data) >= len(self._powers):
-            self._powers = np.cumprod(np.full(2 * len(data) + 1, GOLDEN))
-            self._inverses = np.cumprod(np.full(2 * len(data) + 1, _INVERSE)) * GOLDEN
+            count = len(data) + _SPANS_AT_ONCE
+            self._powers = np.cumprod(np.full(count, GOLDEN))
+            self._inverses = np.cumprod(np.full(count, _INVERSE)) * GOLDEN
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(data * self._powers[: len(data)], out=sums[1:])
-        return (sums[ends] - sums[starts]) * self._inverses[starts]
+        return sums
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -31,8 +47,3 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
     """Positions in a table of 2**bits entries."""
     return (hashes >> np.uint64(64 - bits)).view(np.int64)
-
-
-def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The numbers from each start on, as many as its count, all in one array."""
-    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())

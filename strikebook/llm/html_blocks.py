@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -13,7 +12,11 @@ _BLOCKS = HEADINGS | set(
     "form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
+_REGIONS = frozenset(("article", "body", "div", "main", "section", "td"))
+_STANDING = {"main": 1, "article": 2}
 _FRAME = frozenset(("html", "head", "body"))
 # The open elements that a start tag ends without being told to. Any block also ends a paragraph.
 _ENDED_BY = {
@@ -28,23 +31,26 @@ _ENDED_BY = {
 # The elements, and the words in a class, id or role, by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar widget""".split()
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(eq=False)
 class TagPath:
-    """The block elements from the root down to `tag`. Elements with other words in their class are other paths."""
+    """The block elements from the root down to `tag`. Elements with other words in their class are other paths.
 
-    parent: "TagPath | None"
-    tag: str
-    is_furniture: bool = False
-    in_article: bool = False
+    `region` is the path of the innermost element that divides the page rather than structures a text.
+    `standing` is 2 inside an article element, else 1 inside the main element, else 0.
+    """
+
+    def __init__(self, parent: "TagPath | None", tag: str, is_furniture: bool = False) -> None:
+        self.parent, self.tag, self.is_furniture = parent, tag, is_furniture
+        self.region: TagPath = self if tag in _REGIONS else parent.region
+        self.standing: int = max(_STANDING.get(tag, 0), parent.standing if parent else 0)
 
 
 class Block(NamedTuple):
@@ -104,12 +110,12 @@ class _Reader(HTMLParser):
         words = frozenset(map(str.lower, _NAME_WORD.findall(names)))
         marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
         # An article's own header holds its headline, and the id of a heading merely repeats its words.
-        is_furniture = bool(marks - {"header"} if path.in_article else marks) and tag not in HEADINGS
+        is_furniture = bool(marks - {"header"} if path.standing else marks) and tag not in HEADINGS
         is_unread |= tag in _UNREAD or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
         if tag in _BLOCKS:
             kind = "main" if attributes.get("role") == "main" else tag
             if (key := (path, kind, words)) not in self.paths:
-                self.paths[key] = TagPath(path, kind, is_furniture, path.in_article or kind in ("article", "main"))
+                self.paths[key] = TagPath(path, kind, is_furniture)
             path, block_depth = self.paths[key], len(self._open)
         elif is_furniture and not self._open_tags["pre"] and not self._open_tags["code"]:
             is_unread = True

@@ -25,7 +25,9 @@ _LONGEST_NGRAM = 5
 _FEATURE_BITS = 16
 _CHARACTERS_AT_ONCE = 2**16
 _MAX_LANGUAGES = 256
-_LANDMARKS_AT_ONCE = 64
+_VECTORS_AT_ONCE = 64
+# A much longer stretch of text would contain nearly every hashed n-gram, whatever its language.
+_STRETCH_BYTES = 2**14
 # 2**32 divided by the golden ratio, made prime.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _ASCII_LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else ord(" ") for byte in range(256))
@@ -59,9 +61,10 @@ def train_languages(
         return similarities.T @ np.hstack([similarities, targets])
 
     gram, moments = np.hsplit(summed(sample, normal_equations, (len(marks), len(marks) + len(languages))), [len(marks)])
-    coefficients = np.linalg.lstsq(gram + ridge * kernel(marks, marks), moments, rcond=1e-10)[0] / _norms(marks)[:, None]
-    for start in range(0, len(marks), _LANDMARKS_AT_ONCE):
-        some = slice(start, start + _LANDMARKS_AT_ONCE)
+    coefficients = np.linalg.lstsq(gram + ridge * kernel(marks, marks), moments, rcond=1e-10)[0]
+    coefficients /= _norms(marks)[:, None]
+    for start in range(0, len(marks), _VECTORS_AT_ONCE):
+        some = slice(start, start + _VECTORS_AT_ONCE)
         weights += np.unpackbits(marks[some].view(np.uint8), axis=1).T @ coefficients[some].astype(np.float32)
     return LanguageModel(languages, weights)
 
@@ -69,8 +72,9 @@ def train_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest language of each whole `text` as `lang_pred`, and its share of all support as `score`.
 
-    A tie goes to the language that sorts first. A text that is null or has no letter gets "und" and 0, as does every
-    text if the model knows no language. Columns of the two names are replaced. Each row is scored on its own.
+    A long text adds up the support of its stretches. A tie goes to the language that sorts first. A text that is null
+    or has no letter gets "und" and 0, as does every text if the model knows no language. Columns of the two names are
+    replaced. Each row is scored on its own, so repeated rows stay repeated.
     """
     return annotate(docs, partial(_identify, model), "lang_pred string, score double", utf8("text"))
 
@@ -129,8 +133,21 @@ def _identify(model: LanguageModel, texts: Sequence[bytes]) -> tuple[Sequence[st
     names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     rows = [row for row, text in enumerate(texts) if any(map(str.isalpha, text.decode(errors="replace")))]
     if rows and model.languages:
-        margins = np.array([presence(texts[row]) for row in rows], np.float32) @ model.weights
-        support = np.maximum(margins.astype(float), np.finfo(np.float32).tiny)
+        margins = _margins(model.weights, [texts[row] for row in rows])
+        support = np.maximum(margins, np.finfo(np.float32).tiny)
         names[rows] = np.array(model.languages, object)[margins.argmax(axis=1)]
         scores[rows] = support.max(axis=1) / support.sum(axis=1)
     return names, scores
+
+
+def _margins(weights: np.ndarray, texts: Sequence[bytes]) -> np.ndarray:
+    """The regression's output for each text and language, up to a factor per text."""
+    stretches = [(row, start) for row, text in enumerate(texts) for start in range(0, len(text), _STRETCH_BYTES)]
+    # Stretches overlap by the bytes of the longest n-gram.
+    reach = _STRETCH_BYTES + 4 * _LONGEST_NGRAM
+    margins = np.zeros((len(texts), weights.shape[1]))
+    for first in range(0, len(stretches), _VECTORS_AT_ONCE):
+        some = stretches[first : first + _VECTORS_AT_ONCE]
+        vectors = np.array([presence(texts[row][start : start + reach]) for row, start in some], np.float32)
+        np.add.at(margins, [row for row, _ in some], vectors @ weights)
+    return margins

@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strikebook.llm.batches import chunks, summed
-from strikebook.llm.hashing import SpanHasher, ranges, scramble, top_bits
+from strikebook.llm.batches import chunks, ranges, summed
+from strikebook.llm.hashing import SpanHasher, scramble, top_bits
 
 STRIDE = 16
 PASSAGE = 2 * STRIDE
@@ -34,7 +34,7 @@ def word_hashes(texts: Sequence[bytes], hasher: SpanHasher) -> tuple[np.ndarray,
     in_word[ranges(marks, np.where(data[marks] == 0xC2, 2, 3))] = False
     starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
     bounds = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in lowered)]))
-    return scramble(hasher(data, starts, ends)), bounds
+    return scramble(hasher.spans(data, starts, ends)), bounds
 
 
 class Vocabulary:
@@ -62,7 +62,7 @@ class Vocabulary:
 
 
 class Passages:
-    """The sparse matrix of term counts with a row per passage of `texts`; `owners` and `words` say where each begins."""
+    """The sparse term counts with a row per passage of `texts`; `owners` and `words` say where each begins."""
 
     def __init__(self, texts: Sequence[np.ndarray]) -> None:
         lengths = np.array([len(text) for text in texts])

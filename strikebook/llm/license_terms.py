@@ -4,7 +4,7 @@ import re
 from typing import NamedTuple
 
 # Kinds of terms, from the least freedom of reuse to the most.
-TERMS = ("proprietary", "unknown", "non-commercial", "no-derivatives", "copyleft", "weak-copyleft", "permissive", "public-domain")
+TERMS = "proprietary unknown non-commercial no-derivatives copyleft weak-copyleft permissive public-domain".split()
 
 # The families of SPDX identifiers under each kind of terms. An identifier belongs to the longest that begins it.
 _FAMILIES = {
@@ -37,7 +37,8 @@ def single(identifier: str) -> Expression:
     """One licence by its lower-case identifier. Its terms are unknown unless its family is listed."""
     parts = identifier.rstrip("+").split("-", 3)
     families = ("-".join(parts[:count]) for count in range(len(parts), 0, -1))
-    return Expression(identifier, next((_FREEDOM[name] for name in families if name in _FREEDOM), TERMS.index("unknown")))
+    listed = (_FREEDOM[family] for family in families if family in _FREEDOM)
+    return Expression(identifier, next(listed, TERMS.index("unknown")))
 
 
 def combine(operator: str, left: Expression, right: Expression) -> Expression:

@@ -17,14 +17,12 @@ from strikebook.llm.html_blocks import HEADINGS, Block, TagPath, read_page
 
 # Marks that end or divide sentences in Latin, Arabic, Devanagari and East Asian writing.
 _PUNCTUATION = re.compile("[.,;:!?،؟।。、，；：！？]")
-# Elements that divide a page into regions. All others structure the text inside one region.
-_REGIONS = frozenset(("article", "body", "div", "main", "section", "td"))
-# What is left of a ratio after it has passed from one region to the next, or where it lies outside a marked article.
+# What is left of a ratio outside a marked article, or after it has passed through the top level of the page.
 _DECAY = 0.15
 _MOSTLY_LINKS = 0.6
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Add the main `text` of each page's whole `html`, in place of any column of that name.
 
     A block is kept if its path scores at least `threshold` times what the page's best path does, so ties all stay.
@@ -67,28 +65,32 @@ def _path_scores(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, flo
         linked[path] += link_length
         marks[path] += len(_PUNCTUATION.findall(text))
     prose = [path for path in counts if linked[path] < _MOSTLY_LINKS * lengths[path]]
-    has_article = any(path.in_article for path in prose)
+    standing = max((path.standing for path in prose), default=0)
 
     # Dividing by the root of the count weighs a path's total and its average block alike.
-    weights = {path: (_DECAY if has_article and not path.in_article else 1) / math.sqrt(counts[path]) for path in prose}
-    length_ratios = _smoothed(paths, {path: (lengths[path] - linked[path]) * weights[path] for path in prose})
-    mark_ratios = _smoothed(paths, {path: (marks[path] + 1) * weights[path] for path in prose})
-    linked_prose = [path for path in counts if path.in_article and (path.tag == "p" or path.tag in HEADINGS)]
-    return {path: math.sqrt(length_ratios[path] * mark_ratios[path]) for path in (*prose, *linked_prose)}
+    weights = {path: _DECAY ** (standing - path.standing) / math.sqrt(counts[path]) for path in prose}
+    by_length = _smoothed(paths, {path: (lengths[path] - linked[path]) * weights[path] for path in prose}, standing)
+    by_marks = _smoothed(paths, {path: (marks[path] + 1) * weights[path] for path in prose}, standing)
+    linked_prose = [path for path in counts if path.standing and (path.tag == "p" or path.tag in HEADINGS)]
+    return {path: math.sqrt(by_length[path] * by_marks[path]) for path in (*prose, *linked_prose)}
 
 
-def _smoothed(paths: list[TagPath], ratios: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Give each path the best ratio that reaches it along the tree of paths.
+def _smoothed(paths: list[TagPath], ratios: dict[TagPath, float], standing: int) -> dict[TagPath, float]:
+    """Give each path the best ratio that reaches its region along the tree of paths.
 
-    A ratio spreads freely through its own region and through a marked article. It decays on leaving a region, and
-    on entering one from the top of the page.
+    A ratio spreads to the regions around its own and to those inside it. It passes sideways, from one region to
+    its neighbour, only within an element of the page's highest `standing`.
     """
-    reach = dict.fromkeys(paths, 0.0) | ratios
-    for path in reversed(paths[1:]):
-        leaves_region = path.tag in _REGIONS and not path.parent.in_article
-        passed_up = max(ratios.get(path, 0), reach[path] * (_DECAY if leaves_region else 1))
-        reach[path.parent] = max(reach[path.parent], passed_up)
-    for path in paths[1:]:
-        enters_region = path.tag in _REGIONS and path.parent is paths[0]
-        reach[path] = max(reach[path], reach[path.parent] * (_DECAY if enters_region else 1))
-    return reach
+    body, *regions = (path for path in paths if path.region is path)
+    inward = dict.fromkeys((body, *regions), 0.0)
+    for path, ratio in ratios.items():
+        inward[path.region] = max(inward[path.region], ratio)
+    outward = dict(inward)
+    for region in reversed(regions):
+        around = region.parent.region
+        outward[around] = max(outward[around], outward[region] * (_DECAY if around is body else 1))
+    for region in regions:
+        around = region.parent.region
+        offered = max(inward[around], outward[around] if around.standing >= max(standing, 1) else 0)
+        inward[region] = max(inward[region], offered * (_DECAY if around is body else 1))
+    return {path: max(inward[path.region], outward[path.region]) for path in paths}

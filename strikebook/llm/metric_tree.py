@@ -103,7 +103,8 @@ def best_first(
             for entry, near, to_entry in zip(entries, within.T, distances.T):
                 if near.any():
                     bound = to_entry[near].min() - tree.radius[entry]
-                    heapq.heappush(frontier, (bound, tree.child[entry], tree.radius[entry], asking[near], to_entry[near]))
+                    visit = (tree.child[entry], tree.radius[entry], asking[near], to_entry[near])
+                    heapq.heappush(frontier, (bound, *visit))
             continue
 
         asking, rows = asking[within.any(axis=1)], rows[within.any(axis=0)]

@@ -38,13 +38,13 @@ _LONGEST_SHAPE = 7
 class Training:
     """At most `max_examples` labelled documents are learned from, chosen by a hash of their id and `seed`.
 
-    They are dealt into shards of about `shard_examples`. In each of the `rounds`, every shard makes `passes` over its
+    They are dealt into shards of about `shard_examples`. In each of the `epochs`, every shard makes `passes` over its
     examples from the common state, and the states are then averaged. The other four are FTRL's own parameters.
     """
 
     max_examples: int = 50_000
     shard_examples: int = 2_000
-    rounds: int = 2
+    epochs: int = 2
     passes: int = 3
     alpha: float = 1.0
     beta: float = 0.1
@@ -83,7 +83,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, training: Training = Train
     def add_states(batch: pa.RecordBatch) -> np.ndarray:
         return sum(np.frombuffer(stored.as_py(), np.float32).astype(float) for stored in batch["state"]).reshape(2, -1)
 
-    for _ in range(training.rounds if shards else 0):
+    for _ in range(training.epochs if shards else 0):
         dealt = examples.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
         learned = dealt.groupBy("shard").applyInArrow(_learner(training, state), "state binary")
         state = summed(learned, add_states, state.shape) / shards
@@ -109,7 +109,7 @@ def features(texts: Sequence[bytes], hasher: SpanHasher) -> Features:
     counts = np.diff(np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)])))
     owners = np.repeat(np.arange(len(texts)), counts)
 
-    words = hasher(data, starts, ends)
+    words = hasher.spans(data, starts, ends)
     repeats = np.zeros(len(words), bool)
     for back in (1, 2):
         repeats[back:] |= (words[back:] == words[:-back]) & (owners[back:] == owners[:-back])

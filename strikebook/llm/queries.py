@@ -115,7 +115,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of what is left without it."""
-    return remove_repeats(read_corpus_table(spark, folder, "documents").select("doc_id", "text"), MIN_REPEAT_BYTES).select(
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeats(docs, MIN_REPEAT_BYTES).select(
         "doc_id",
         F.length(utf8("text")).cast("bigint").alias("n_bytes"),
         (F.length(utf8("text")) - F.length("kept")).cast("bigint").alias("n_removed"),

@@ -1,9 +1,9 @@
 """Finds and removes long repeated passages, exactly, with a suffix array that is partitioned by anchors.
 
-Each task cuts its texts into pieces (`suffix_pieces`) and sends them, packed and compressed, to the bucket of their
-anchor. Each bucket builds its part of the suffix array and scans it for maximal repeats (`suffix_array`). Two things
-keep a much copied passage from crowding a bucket: of equal pieces in a batch only the first two travel, and
-substrings that a sample shows to be common are avoided as anchors. Neither changes what is removed.
+Each task cuts its texts into pieces (`suffix_pieces`) and sends them to the bucket of their anchor (`parcels`). Each
+bucket builds its part of the suffix array and scans it for maximal repeats (`suffix_array`). Two things keep a much
+copied passage from crowding a bucket: equal pieces are merged on the way, and substrings that a sample shows to be
+common are avoided as anchors. Neither changes what is removed.
 
 Texts are UTF-8 bytes, null is empty, and no match crosses documents. Rows that share a `doc_id` are taken for one
 document, so they must be copies. Rows without an id take no part. No rows give no rows.
@@ -11,29 +11,29 @@ document, so they must be copies. Rows without an id take no part. No rows give
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikebook.llm.batches import annotate, chunks, other_columns, row_by_row, utf8
-from strikebook.llm.hashing import top_bits
+from strikebook.llm.parcels import SCHEMA, Bucket, merged_spans, pack
 from strikebook.llm.suffix_array import maximal_repeats
-from strikebook.llm.suffix_pieces import LONGEST_WINDOW, PIECE, Cutter
+from strikebook.llm.suffix_pieces import LONGEST_WINDOW, Cutter, Pieces
 from strikebook.operators.joins import lookup
 from strikebook.workspace import spill, task_count
 
-_BATCH_BYTES = 2**23
 # With this much of a full bucket's text sampled, an anchor that would fill a quarter of one is seen about 16 times.
 _SAMPLED_WINDOWS = 25
 _COMMON_FROM = 8
 _MOST_COMMON = 2**20
 _SAMPLE_BYTES = 2**10
 
+_Batches = Iterator[pa.RecordBatch]
+
 
 def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_bytes: int = 2**22) -> DataFrame:
     """Add to each document the `removed` spans of `repeated_spans`, merged and in order, and the bytes that are `kept`.
@@ -44,7 +44,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_bytes: int = 2
     lists = spill(spans.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("spans")))
     rows = docs.select("doc_id", F.struct(*other_columns(docs, ("removed", "kept"))).alias("row"))
     schema = "removed array<struct<start: bigint, end: bigint>>, kept binary"
-    cut = annotate(lookup(rows, lists, "doc_id", "left"), row_by_row(_cut_out), schema, utf8("row.text"), F.col("spans"))
+    marked = lookup(rows, lists, "doc_id", "left")
+    cut = annotate(marked, row_by_row(_cut_out), schema, utf8("row.text"), F.col("spans"))
     return cut.select("row.*", "removed", "kept")
 
 
@@ -55,50 +56,73 @@ def repeated_spans(docs: DataFrame, min_length: int = 100, bucket_bytes: int = 2
     maximal repeat but its first. A bucket takes the pieces of about `bucket_bytes` of text.
     """
 
-    def later_occurrences(parcels: pa.Table) -> pa.Table:
-        pieces, data = _unpack(parcels)
-        spans = [np.frombuffer(copies, np.int64).reshape(-1, 3) for copies in parcels["copies"].drop_null().to_pylist()]
-        for repeats in maximal_repeats(pieces, data, min_length):
+    def later_occurrences(parcels: _Batches) -> _Batches:
+        bucket = Bucket()
+        yield from map(_span_rows, bucket.receive(parcels))
+        spans = [np.zeros((0, 3), np.int64)]
+        for repeats in maximal_repeats(bucket.pieces, min_length):
             earliest = np.minimum.reduceat(repeats.pieces, np.cumsum(repeats.counts) - repeats.counts)
             later = repeats.pieces != np.repeat(earliest, repeats.counts)
-            found = pieces[repeats.pieces[later]]
-            starts = found["start"] + repeats.offsets[later]
-            spans.append(_merged(found["doc_id"], starts, starts + np.repeat(repeats.lengths, repeats.counts)[later]))
-        merged = _merged(*np.concatenate([np.zeros((0, 3), np.int64), *spans]).T)
-        return pa.table(list(merged.T), ["doc_id", "start", "end"])
+            places, lengths = bucket.pieces.places[repeats.pieces[later]], np.repeat(repeats.lengths, repeats.counts)
+            starts = places["start"] + repeats.offsets[later]
+            spans.append(merged_spans(places["doc_id"], starts, starts + lengths[later]))
+        yield _span_rows(merged_spans(*np.concatenate(spans).T))
 
-    return _Partitioning(docs, min_length, bucket_bytes).scan(later_occurrences, "doc_id bigint, start bigint, end bigint")
+    partitioning = _Partitioning(docs, min_length, bucket_bytes)
+    return partitioning.scan(later_occurrences, "doc_id bigint, start bigint, end bigint")
 
 
 def repeat_groups(docs: DataFrame, min_length: int = 100, bucket_bytes: int = 2**22) -> DataFrame:
-    """A row (repeat_id, length, doc_id, start) for every occurrence of every maximal repeat of `min_length` or more.
+    """A row (repeat_id, length, doc_id, start) for every occurrence of the maximal repeats of `min_length` or more.
 
-    A repeat is maximal if a byte more on either side would lose an occurrence or reach another anchor, so a long
-    passage shows as a chain of overlapping repeats. `repeat_id` is a 128-bit hash of the repeat's bytes.
+    Each bucket finds the repeats that are maximal within its pieces. Those that continue one another in all their
+    occurrences are then joined, so a copied passage is one repeat however long it is. It is only divided where more
+    documents share a part of it. `repeat_id` is the first occurrence, written `doc_id:start:length`.
     """
 
-    def members(parcels: pa.Table) -> pa.Table:
-        pieces, data = _unpack(parcels)
-        contents = [data[start:end].tobytes() for start, end in pairwise([0, *np.cumsum(pieces["length"]).tolist()])]
-        rows = set()
-        for lengths, counts, numbers, offsets in maximal_repeats(pieces, data, min_length):
-            for length, number, offset in zip(np.repeat(lengths, counts).tolist(), numbers.tolist(), offsets.tolist()):
-                rows.add((_digest(contents[number][offset : offset + length]), length, _digest(contents[number]), offset))
-        schema = pa.schema({"repeat_id": pa.string(), "length": pa.int64(), "piece": pa.string(), "offset": pa.int64()})
-        return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, texts in _ordered_texts(batches):
-            for pieces, _, contents in cutter.cut(doc_ids, texts):
-                digests = pa.array(map(_digest, contents), pa.string())
-                yield pa.record_batch({"piece": digests, "doc_id": pieces["doc_id"], "start": pieces["start"]})
+    def members(parcels: _Batches) -> _Batches:
+        bucket = Bucket()
+        for _ in bucket.receive(parcels):
+            continue
+        contents = bucket.pieces.contents.to_pylist()
+        for lengths, counts, numbers, offsets in maximal_repeats(bucket.pieces, min_length):
+            found = set(zip(np.repeat(lengths, counts).tolist(), (contents[n] for n in numbers), offsets.tolist()))
+            rows = ((_digest(piece[at : at + length]), length, _digest(piece), at) for length, piece, at in found)
+            yield pa.record_batch(list(map(list, zip(*rows))), ["repeat_id", "length", "piece", "offset"])
+
+    def places(batches: _Batches) -> _Batches:
+        for (found, contents), _ in _cuts(cutter, batches):
+            digests = list(map(_digest, contents.to_pylist()))
+            yield pa.record_batch({"piece": digests, "doc_id": found["doc_id"], "start": found["start"]})
 
     partitioning = _Partitioning(docs, min_length, bucket_bytes)
     cutter = partitioning.cutter
     groups = partitioning.scan(members, "repeat_id string, length bigint, piece string, offset bigint")
     everywhere = partitioning.texts.mapInArrow(places, "piece string, doc_id bigint, start int")
-    occurrences = lookup(everywhere, groups, "piece")
-    return occurrences.selectExpr("repeat_id", "length", "doc_id", "start + offset AS start").distinct()
+    found = lookup(everywhere, groups, "piece").selectExpr("repeat_id", "length", "doc_id", "start + offset AS start")
+    return _joined(spill(found.distinct()))
+
+
+def _joined(occurrences: DataFrame) -> DataFrame:
+    """Merge the repeats that overlap in their first occurrence and have all the others at the same distances."""
+    firsts = occurrences.groupBy("repeat_id").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    patterns = (
+        lookup(occurrences, firsts, "repeat_id")
+        .groupBy("repeat_id", "length", F.col("first.doc_id").alias("home"), F.col("first.start").alias("begin"))
+        .agg(F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("first.start"))).alias("pattern"))
+        .withColumn("end", F.col("begin") + F.col("length"))
+    )
+    along = Window.partitionBy("home", "pattern").orderBy("begin")
+    continues = F.col("begin") <= F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    chains = (
+        patterns.withColumn("opens", ~continues.eqNullSafe(True))
+        .withColumn("chain", F.count_if("opens").over(along))
+        .groupBy("home", "pattern", "chain")
+        .agg(F.min(F.struct("begin", "repeat_id")).alias("head"), (F.max("end") - F.min("begin")).alias("length"))
+        .select("head.repeat_id", "length", F.concat_ws(":", "home", "head.begin", "length").alias("name"))
+    )
+    heads = lookup(occurrences.drop("length"), chains, "repeat_id")
+    return heads.select(F.col("name").alias("repeat_id"), "length", "doc_id", "start")
 
 
 class _Partitioning:
@@ -117,7 +141,7 @@ class _Partitioning:
     def _common_hashes(self, cutter: Cutter, share: float) -> np.ndarray:
         """The hashes of the substrings that are frequent in `share` of all stretches of text."""
 
-        def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def hashes(batches: _Batches) -> _Batches:
             for batch in batches:
                 for rows in chunks(batch["text"]):
                     stretches = (np.frombuffer(text, np.uint8) for text in batch["text"][rows].to_pylist())
@@ -131,99 +155,31 @@ class _Partitioning:
         counts = sample.mapInArrow(hashes, "hash bigint").groupBy("hash").count().where(F.col("count") >= _COMMON_FROM)
         return counts.orderBy(F.desc("count"), "hash").limit(_MOST_COMMON).toArrow()["hash"].to_numpy()
 
-    def scan(self, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """The rows that `kernel` makes of the parcels of each bucket."""
+    def scan(self, kernel: Callable[[_Batches], _Batches], schema: str) -> DataFrame:
+        """The rows that `kernel` makes of the parcels of each bucket, which it is handed a few at a time."""
         cutter, buckets = self.cutter, self._buckets
+        parcels = self.texts.mapInArrow(lambda batches: pack(_cuts(cutter, batches), buckets), SCHEMA)
+        return parcels.repartitionById(self._tasks, "bucket").groupBy("bucket").applyInArrow(kernel, schema)
 
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for doc_ids, texts in _ordered_texts(batches):
-                yield from _parcels(cutter.cut(doc_ids, texts), buckets)
 
-        parcels = self.texts.mapInArrow(pack, "bucket int, pieces binary, copies binary")
-        return parcels.repartitionById(self._tasks, "bucket").groupBy("bucket").applyInArrow(kernel, schema)
+def _cuts(cutter: Cutter, batches: _Batches) -> Iterator[tuple[Pieces, np.ndarray]]:
+    for batch in batches:
+        for rows in chunks(batch["text"]):
+            yield from cutter.cut(batch["doc_id"][rows].to_numpy(), batch["text"][rows].to_pylist())
 
 
 def _digest(content: bytes) -> str:
     return xxhash.xxh3_128_hexdigest(content)
 
 
-def _ordered_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """The documents a few megabytes at a time, each once and by id."""
-    for batch in batches:
-        for rows in chunks(batch["text"], _BATCH_BYTES):
-            doc_ids, order = np.unique(batch["doc_id"][rows].to_numpy(), return_index=True)
-            yield doc_ids, batch["text"][rows].take(order).to_pylist()
-
-
-def _parcels(cuts: Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Pack pieces, which come in the order of the corpus, into a row per bucket whenever enough have gathered."""
-    originals: dict[bytes, int] = {}
-    gathered, total = [], 0
-    for pieces, anchors, contents in cuts:
-        numbers = np.fromiter(map(originals.setdefault, contents, count(total)), np.int64, len(pieces))
-        gathered.append((pieces, top_bits(anchors, 48) % buckets, numbers))
-        total += len(pieces)
-        if total * PIECE.itemsize > _BATCH_BYTES:
-            yield _packed(*map(np.concatenate, zip(*gathered)), originals)
-            originals, gathered, total = {}, [], 0
-    if total:
-        yield _packed(*map(np.concatenate, zip(*gathered)), originals)
-
-
-def _packed(pieces: np.ndarray, buckets: np.ndarray, first_equal: np.ndarray, originals: dict[bytes, int]) -> pa.RecordBatch:
-    """Two of equal pieces show the suffix array their repeat. The others are just its further occurrences."""
-    travels = first_equal == np.arange(len(pieces))
-    copies = np.flatnonzero(~travels)
-    travels[copies[np.unique(first_equal[copies], return_index=True)[1]]] = True
-    contents = np.empty(len(pieces), object)
-    contents[list(originals.values())] = np.fromiter(originals, object, len(originals))
-
-    order = np.flatnonzero(travels)[np.argsort(buckets[travels], kind="stable")]
-    targets, starts = np.unique(buckets[order], return_index=True)
-    compressor = zstandard.ZstdCompressor(level=1)
-    parcels = [
-        compressor.compress(b"".join([len(some).to_bytes(4, "little"), pieces[some], *contents[first_equal[some]]]))
-        for some in np.split(order, starts[1:])
-    ]
-    rest = pieces[~travels]
-    spans = _merged(rest["doc_id"], rest["start"], rest["start"] + rest["length"])
-    carrier = int(pieces["doc_id"][0]) % len(parcels)
-    copies = pa.array([spans.tobytes() if row == carrier else None for row in range(len(parcels))], pa.binary())
-    return pa.record_batch({"bucket": targets.astype(np.int32), "pieces": pa.array(parcels, pa.binary()), "copies": copies})
-
-
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A bucket's pieces, each place once and in the order of the corpus, and their bytes."""
-    pieces, contents = [], []
-    for parcel in map(zstandard.ZstdDecompressor().decompress, parcels["pieces"].to_pylist()):
-        pieces.append(np.frombuffer(parcel, PIECE, int.from_bytes(parcel[:4], "little"), 4))
-        contents.append(memoryview(parcel)[4 + pieces[-1].nbytes :])
-    pieces = np.concatenate(pieces)
-    order = np.lexsort((pieces["start"], pieces["doc_id"]))
-    places = pieces[["doc_id", "start"]][order]
-    order = order[np.concatenate([[True], places[1:] != places[:-1]])]
-    offsets = np.concatenate([[0], np.cumsum(pieces["length"], dtype=np.int64)])
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(contents))]
-    ordered = pa.Array.from_buffers(pa.large_binary(), len(pieces), buffers).take(order)
-    return pieces[order], np.frombuffer(ordered.buffers()[2], np.uint8)
-
-
-def _merged(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Rows (doc_id, start, end) of the maximal runs that the given spans cover, in order."""
-    if not len(doc_ids):
-        return np.zeros((0, 3), np.int64)
-    shifts = np.unique(doc_ids, return_inverse=True)[1] << 32
-    order = np.argsort(shifts + starts)
-    shifts, starts = shifts[order], starts[order]
-    reached = np.maximum.accumulate(shifts + ends[order])
-    opens = np.concatenate([[True], (shifts + starts)[1:] > reached[:-1]])
-    return np.column_stack([doc_ids[order][opens], starts[opens], (reached - shifts)[np.roll(opens, -1)]])
+def _span_rows(spans: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(list(spans.T), ["doc_id", "start", "end"])
 
 
 def _cut_out(text: bytes, bounds: Sequence[int] | None) -> tuple[list[tuple[int, int]], bytes]:
     if not bounds:
         return [], text
     starts, ends = np.array(bounds).reshape(-1, 2).T
-    removed = [(start, end) for _, start, end in _merged(np.zeros_like(starts), starts, ends).tolist()]
+    removed = [(start, end) for _, start, end in merged_spans(np.zeros_like(starts), starts, ends).tolist()]
     gaps = pairwise([(0, 0), *removed, (len(text), 0)])
     return removed, b"".join(text[before[1] : after[0]] for before, after in gaps)

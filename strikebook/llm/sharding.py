@@ -74,6 +74,6 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order: Sequence[Co
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the result of `assign_shards` as a folder of Parquet files per shard. `path` must not exist yet.
 
-    Nothing is shuffled again: a large shard is written by several tasks, whose files follow in the order of the slots.
+    Nothing is shuffled again: a large shard is written by several tasks, each file in the order of its slots.
     """
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikebook.llm.batches import annotate, utf8
-from strikebook.operators.graphs import contract_to_stars
+from strikebook.operators.graphs import contract_to_stars, lowest_reachable
 from strikebook.operators.joins import lookup
 from strikebook.operators.ranking import top
 from strikebook.workspace import spill, task_count
@@ -87,7 +87,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 2, bucket_size: int
     edges = members.withColumn("group", F.pmod("bucket", F.lit(groups))).groupBy("group")
     edges = edges.applyInArrow(links, "high bigint, low bigint").distinct().withColumn("graph", F.lit(0))
     components = contract_to_stars(spill(edges)).select("node", "component")
-    labels = lookup(nodes, components, "node", "left").selectExpr("fingerprint", "coalesce(component, node) AS component_id")
+    labels = lookup(nodes, components, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
     return lookup(prints.select("doc_id", "fingerprint"), labels, "fingerprint", "left").select(
         "doc_id", "fingerprint", "component_id"
     )
@@ -168,11 +168,5 @@ def _close_pairs(members: pa.Table, rings: list[_Ring]) -> tuple[np.ndarray, np.
 def _spanning_links(left: np.ndarray, right: np.ndarray) -> pa.Table:
     """At most one link per node that connect the same nodes: each points to the smallest that it reaches."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    ends, label = ends.reshape(2, -1), np.arange(len(nodes))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(label, ends.max(axis=0), ends.min(axis=0))
-        while (label[label] != label).any():
-            label = label[label]
-        ends = label[ends]
-    moved = nodes[label] != nodes
-    return pa.table({"high": nodes[moved], "low": nodes[label[moved]]})
+    lowest = nodes[lowest_reachable(ends.reshape(2, -1), len(nodes))]
+    return pa.table({"high": nodes[lowest < nodes], "low": lowest[lowest < nodes]})

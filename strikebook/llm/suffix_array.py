@@ -10,8 +10,9 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from strikebook.llm.hashing import GOLDEN, ranges
-from strikebook.llm.suffix_pieces import anchor_length
+from strikebook.llm.batches import ranges
+from strikebook.llm.hashing import GOLDEN
+from strikebook.llm.suffix_pieces import Pieces, anchor_length
 
 
 class Repeats(NamedTuple):
@@ -26,12 +27,9 @@ class Repeats(NamedTuple):
     offsets: np.ndarray
 
 
-def maximal_repeats(pieces: np.ndarray, data: np.ndarray, window: int) -> Iterator[Repeats]:
-    """Every string of `window` bytes or more that recurs in `pieces`, and would lose an occurrence if extended.
-
-    `data` holds the bytes of the pieces one after another.
-    """
-    numbers, rows, firsts, ends = _aligned(pieces, data, window)
+def maximal_repeats(pieces: Pieces, window: int) -> Iterator[Repeats]:
+    """Every string of `window` bytes or more that recurs in `pieces`, and would lose an occurrence if extended."""
+    numbers, rows, firsts, ends = _aligned(pieces, window)
     for column, suffixes, common in _sections(rows, firsts, ends, window):
         # A repeat can't grow to the left if two neighbours differ there, or if one of them begins its piece.
         before, begins = rows[suffixes, column - 1], firsts[suffixes] == column
@@ -66,12 +64,12 @@ def lcp_intervals(common: list[int]) -> list[tuple[int, int, int]]:
     return intervals
 
 
-def _aligned(pieces: np.ndarray, data: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+def _aligned(pieces: Pieces, window: int) -> tuple[np.ndarray, ...]:
     """The numbers of the pieces that share their anchor, their rows, and the columns in which they begin and end."""
     anchor = anchor_length(window)
     margin = window - anchor
-    padded = np.pad(data, (margin, window))
-    lengths, leads = pieces["length"].astype(np.int64), pieces["lead"].astype(np.int64)
+    padded = np.pad(pieces.data, (margin, window))
+    lengths, leads = pieces.places["length"].astype(np.int64), pieces.places["lead"].astype(np.int64)
     origins = np.cumsum(lengths) - lengths + leads
     anchors = sliding_window_view(padded, anchor)[origins + margin] @ np.cumprod(np.full(anchor, GOLDEN))
     _, kinds, counts = np.unique(anchors, return_inverse=True, return_counts=True)

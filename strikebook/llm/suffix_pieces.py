@@ -6,19 +6,40 @@ A piece is a run of windows with one anchor, which is far shorter than those win
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from strikebook.llm.hashing import SpanHasher, scramble, top_bits
 
 # Where a piece lies in its text, and how many of its bytes come before its anchor.
-PIECE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i2"), ("lead", "<i2")])
+PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i2"), ("lead", "<i2")])
 LONGEST_WINDOW = 2**14
 
 _SEGMENT_BYTES = 2**15
 _POSITION_BITS = np.uint64(32)
 
 
+class Pieces(NamedTuple):
+    """The `places` of some pieces, and their `contents` as an Arrow array that begins with its buffer."""
+
+    places: np.ndarray
+    contents: pa.LargeBinaryArray
+
+    @property
+    def data(self) -> np.ndarray:
+        """The bytes of the pieces one after another."""
+        return np.frombuffer(self.contents.buffers()[2], np.uint8)
+
+    @property
+    def nbytes(self) -> int:
+        return self.places.nbytes + self.contents.total_values_length
+
+    def take(self, numbers: np.ndarray) -> "Pieces":
+        return Pieces(self.places[numbers], self.contents.take(numbers))
+
+
 def anchor_length(window: int) -> int:
     """Long enough to be rare, and short enough that a window has many substrings to choose from."""
     return max(1, window // 4)
@@ -40,11 +61,10 @@ class Cutter:
 
     def substring_hashes(self, data: np.ndarray) -> np.ndarray:
         """The hash of each substring of an anchor's length."""
-        count = max(0, len(data) - self.anchor + 1)
-        return self._hasher(data, slice(0, count), slice(self.anchor, self.anchor + count))
+        return self._hasher.windows(data, self.anchor)
 
-    def cut(self, doc_ids: np.ndarray, texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
-        """The pieces of `texts` in order, some at a time, with the hashes of their anchors and their bytes."""
+    def cut(self, doc_ids: np.ndarray, texts: Sequence[bytes]) -> Iterator[tuple[Pieces, np.ndarray]]:
+        """The pieces of `texts`, some at a time, with the hashes of their anchors."""
         joined = b"".join(texts)
         data = np.frombuffer(joined, np.uint8)
         bounds = np.cumsum([0, *map(len, texts)])
@@ -64,10 +84,11 @@ class Cutter:
             chosen, starts, ends = chosen[owned], low + edges[:-1][owned], low + edges[1:][owned] + self.window - 1
 
             owners = np.searchsorted(bounds, starts, side="right") - 1
-            pieces = np.empty(len(starts), PIECE)
-            pieces["doc_id"], pieces["start"] = doc_ids[owners], starts - bounds[owners]
-            pieces["length"], pieces["lead"] = ends - starts, low + chosen - starts
-            yield pieces, scramble(hashes[chosen]), [joined[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+            places = np.empty(len(starts), PLACE)
+            places["doc_id"], places["start"] = doc_ids[owners], starts - bounds[owners]
+            places["length"], places["lead"] = ends - starts, low + chosen - starts
+            if contents := [joined[start:end] for start, end in zip(starts.tolist(), ends.tolist())]:
+                yield Pieces(places, pa.array(contents, pa.large_binary())), scramble(hashes[chosen])
 
     def _anchors(self, hashes: np.ndarray) -> np.ndarray:
         """For each window, the position of its leftmost substring of lowest rank."""

@@ -70,7 +70,8 @@ def search_forest(forest: DataFrame, queries: DataFrame, k: int, block_size: int
             return pa.table(dict.fromkeys(_HITS, np.zeros(0, np.int64)))
         entries, width = entries.sort_by("page"), max(_width(entries), _width(asked))
         stored = {name: entries[name].to_numpy() for name in Entries._fields if name != "row"}
-        tree, ids, query_ids = Entries(row=np.arange(len(entries)), **stored), *(t["vec_id"].to_numpy() for t in (entries, asked))
+        tree = Entries(row=np.arange(len(entries)), **stored)
+        ids, query_ids = entries["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
         hits = best_first(tree, _matrix(entries, width), ids, _matrix(asked, width), query_ids, k)
         return pa.table([query_ids[hits.query], hits.ids, hits.scores], _HITS)
 

@@ -6,7 +6,7 @@ import pytest
 
 from strikebook.llm import queries
 from strikebook.llm.decontamination import Screening, common_subsequence, drop_contaminated, find_benchmark_items
-from tests.frames import frame, records, stored, tuples
+from tests.frames import frame, stored, tuples
 from tests.llm.corpus import ODD_TEXTS, Writer, documents
 
 ITEMS = "item_id bigint, text string"
@@ -39,7 +39,8 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_left_alone(spark,
     copies = [around(item.upper().replace(",", " –")) for item in items]
     paraphrases = [around(writer.edited(item, 0.25)) for item in items]
     docs = documents(spark, [*copies, *paraphrases, *(writer.prose(300) for _ in range(500)), *ODD_TEXTS])
-    found = set(tuples(find_benchmark_items(docs, frame(spark, ITEMS, enumerate(items)), screening).select("doc_id", "item_id")))
+    matches = find_benchmark_items(docs, frame(spark, ITEMS, enumerate(items)), screening)
+    found = set(tuples(matches.select("doc_id", "item_id")))
 
     exact, loose = ({(first + number, number) for number in range(len(items))} for first in (0, len(items)))
     assert exact <= found <= exact | loose
@@ -50,7 +51,7 @@ def test_an_item_is_found_even_if_a_third_of_all_documents_hold_it(spark):
     writer = Writer()
     items = [writer.prose(writer.random.randint(14, 70)) for _ in range(250)]
     leak = min(items, key=len)
-    texts = [f"{writer.prose(20 + number % 16)} {'' if number % 3 else leak} {writer.prose(30)}" for number in range(1500)]
+    texts = [f"{writer.prose(20 + n % 16)} {'' if n % 3 else leak} {writer.prose(30)}" for n in range(1500)]
     found = find_benchmark_items(documents(spark, texts), frame(spark, ITEMS, enumerate(items)))
     assert tuples(found.select("doc_id", "item_id")) == [(number, items.index(leak)) for number in range(0, 1500, 3)]
 
@@ -64,6 +65,14 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     assert tuples(found.select("doc_id", "item_id", "overlap", "has_answer")) == [(0, 7, 0.5, True)]
 
 
+def test_an_excerpt_of_a_long_item_counts_if_it_is_quoted_at_length(spark):
+    writer = Writer()
+    item = writer.words(400)
+    texts = [" ".join(writer.words(50) + item[200:end] + writer.words(50)) for end in (240, 206, *[200] * 20)]
+    found = find_benchmark_items(documents(spark, texts), frame(spark, ITEMS, [(7, " ".join(item))]))
+    assert tuples(found.select("doc_id", "item_id", "has_answer")) == [(0, 7, False)]
+
+
 def test_odd_rows_stay_and_a_leak_at_the_end_of_a_very_long_text_goes(spark):
     writer = Writer()
     item = writer.prose(30)
@@ -87,4 +96,4 @@ def test_the_sample_agrees_with_a_search_for_runs_of_words(spark, sample_dir):
     wanted = set().union(*(runs(item["text"]) for item in stored(sample_dir, "benchmark")))
     expected = {row["doc_id"]: not wanted.isdisjoint(runs(row["text"])) for row in stored(sample_dir, "documents")}
     assert any(expected.values())
-    assert {row["doc_id"]: row["contaminated"] for row in records(queries.benchmark_leaks(spark, sample_dir))} == expected
+    assert dict(tuples(queries.benchmark_leaks(spark, sample_dir).select("doc_id", "contaminated"))) == expected

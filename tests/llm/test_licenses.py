@@ -15,7 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, documents
         ("MIT", "mit", "permissive"),
         ("MIT OR GPL-2.0+ AND CC-BY-NC-4.0 */", "mit OR gpl-2.0+ AND cc-by-nc-4.0", "permissive"),
         ("(MIT or GPL-2.0) and CC-BY-NC-4.0-->", "(mit OR gpl-2.0) AND cc-by-nc-4.0", "non-commercial"),
-        ("((GPL-2.0 WITH Classpath-exception-2.0)) AND ISC", "gpl-2.0 WITH classpath-exception-2.0 AND isc", "weak-copyleft"),
+        ("((GPL-2.0 WITH GCC-exception-2.0)) AND ISC", "gpl-2.0 WITH gcc-exception-2.0 AND isc", "weak-copyleft"),
         ("GPL-3.0 WITH Own-words", "gpl-3.0 WITH own-words", "copyleft"),
         ("LicenseRef-Own AND 0BSD. See below", "licenseref-own AND 0bsd", "unknown"),
         ("(" * 5000 + "CC0-1.0" + ")" * 5001, "cc0-1.0", "public-domain"),
@@ -36,7 +36,7 @@ def test_malformed_expressions_are_refused(line):
 def test_notices_and_tags_give_labels_and_terms(spark):
     # The notices are made up for the test.
     cases = {
-        "// SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception OR GPL-3.0\nor not": (["apache-2.0", "gpl-3.0"], "permissive"),
+        "// SPDX-License-Identifier: GPL-3.0 WITH LLVM-exception OR ISC\nor not": (["gpl-3.0", "isc"], "permissive"),
         "SPDX-License-Identifier: (MIT": ([], None),
         "Licensed under CC BY-NC 4.0.": (["cc-by", "cc-by-nc"], "non-commercial"),
         "All rights reserved.": (["all-rights-reserved"], "proprietary"),
@@ -55,14 +55,16 @@ def test_repeated_rows_clashing_columns_and_no_rows(spark):
 
 
 def test_every_place_of_a_common_name_is_counted(spark, sample_dir, tmp_path):
-    texts = [*ODD_TEXTS, "cc by CC_BY cc", "x " * 300_000 + "Apache-License", *(row["text"] for row in stored(sample_dir, "documents"))]
+    texts = [*ODD_TEXTS, "cc by CC_BY cc", "x " * 300_000 + "Apache-License"]
+    texts += [row["text"] for row in stored(sample_dir, "documents")]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     rows = records(queries.license_scan(spark, str(tmp_path)))
     assert len(rows) == len(texts)
     for row in rows:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (texts[row["doc_id"]] or "").encode().lower().decode())
         names = {tuple(name.split()): label for name, label in COMMON_NAMES.items()}
-        places = {at: label for name, label in names.items() for at in range(len(words)) if tuple(words[at : at + len(name)]) == name}
+        runs = ((at, tuple(words[at : at + length])) for at in range(len(words)) for length in (2, 4))
+        places = {at: names[run] for at, run in runs if run in names}
         assert (row["n_words"], row["n_base"]) == (len(words), len(places))
         assert (row["first_word"], row["last_word"]) == (min(places, default=None), max(places, default=None))
         assert row["base_labels"] == ",".join(sorted(set(places.values())))

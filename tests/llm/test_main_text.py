@@ -19,18 +19,21 @@ PAGES = {
     f"<nav>{MENU}</nav><footer>Nothing else.</footer>": "",
     "No markup at all": "No markup at all",
     # Nothing marks the regions here, so the ratios alone have to tell them apart.
-    f"<div class=a>{MENU}</div><div class=b><h1>Flood</h1><p>{FIRST}<p>{SECOND}<ul><li>Mill</ul></div><div class=c>Print</div>": (
+    f"<div class=a>{MENU}</div><div class=b><h1>Flood</h1><p>{FIRST}<p>{SECOND}<ul><li>Mill</ul></div><div>Print": (
         f"Flood\n\n{BOTH}\n\nMill"
     ),
+    f"<div><div class=a><h1>Flood</h1><div class=b><p>{FIRST}<div>Photo</div><p>{SECOND}</div></div><div>Weather": (
+        f"Flood\n\n{FIRST}\n\nPhoto\n\n{SECOND}"
+    ),
+    f"<main><article><section><p>{FIRST}</section><div>End</div></article><section><p>{SECOND}": f"{FIRST}\n\nEnd",
     f"<table><tr><td class=a>{MENU}<p>Weather</p><td class=b><p>{FIRST}<p>{SECOND}</table>": BOTH,
     f"<body><h1>Flood</h1><p>{FIRST}</p><div>Back to top</div><p>{SECOND}": f"Flood\n\n{BOTH}",
-    f'<div class="has-sidebar"><main><p>{FIRST}<div id="readerComments">{REMARK}</div></main><aside>{REMARK}</aside></div>': FIRST,
-    f'<div class="cookie-notice">{REMARK}</div><article><header><h1>Hi</h1></header></article><form>{REMARK}</form>': "Hi",
-    f'<article><p>{FIRST}<div class="ad">Buy, buy, buy.</div><p hidden>x<p>{SECOND}<footer>Tags</footer></article>': BOTH,
-    '<title>t</title><script>a="</p><p>b"</script><style>p{}</style><!-- c --><![x]><p>A &amp;amp; B&#233;&#x1F600; &lt;i&gt;': (
-        "A &amp; Bé\U0001f600 <i>"
-    ),
-    '<article><p> One\n\t<b>bo</b>ld<br><a href="x">word</a>, </i><p><b>open<p>1 < 2</article>': "One bold word,\n\nopen\n\n1 < 2",
+    f'<div class="has-sidebar"><main><p>{FIRST}<div id="readerComments">{REMARK}</div></main><aside>{REMARK}': FIRST,
+    f'<div class="cookie-notice">{REMARK}</div><article><header><h1>Hi</h1></header></article><form>{REMARK}': "Hi",
+    f'<article><p>{FIRST}<div class="ad">Buy, buy, buy.</div><p hidden>x<p>{SECOND}<footer>Tags</footer>': BOTH,
+    '<title>t</title><script>a="</p><p>b"</script><style>p{}</style><!-- c --><![x]>Seen': "Seen",
+    "<p>A &amp;amp; B&#233;&#x1F600; &lt;i&gt;": "A &amp; Bé\U0001f600 <i>",
+    '<article><p> A\n\t<b>bo</b>ld<br><a href="x">word</a>, </i><p><b>open<p>1 < 2': "A bold word,\n\nopen\n\n1 < 2",
     "<div>" * 20_000 + FIRST: FIRST,
     "<article>" + f"<p>{FIRST}" * 20_000: "\n\n".join([FIRST] * 20_000),
 }
@@ -50,7 +53,8 @@ def test_repeated_rows_clashing_columns_and_no_rows(spark):
 def test_the_sample_pages_give_exactly_their_article_element(spark, sample_dir):
     def article(page):
         parts = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<br?>", " ", part)).split()) for part in parts)))
+        blocks = (" ".join(html.unescape(re.sub("<br?>", " ", part)).split()) for part in parts)
+        return "\n\n".join(filter(None, blocks))
 
     pages = stored(sample_dir, "pages")
     expected = [(page["page_id"], page["url"], text := article(page["html"]), len(text)) for page in pages]

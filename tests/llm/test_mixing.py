@@ -19,7 +19,7 @@ def planned(docs, weights=(5, 2, 1), **options):
 def test_a_full_source_passes_its_excess_on_until_none_is_above(spark):
     # Of 100 words "B" is due 38 but stops at 3. That lifts "a" from 15.4 to 24.25, and it stops at 18.
     words = {"B": 1, "a": 6, "é": 63, None: 30}
-    docs = frame(spark, COLUMNS, [(number, "w " * count, source) for number, (source, count) in enumerate(words.items())])
+    docs = frame(spark, COLUMNS, [(count, "w " * count, source) for source, count in words.items()])
     sizes, plan = planned(docs)
     targets = dict(tuples(mixing.with_copies(sizes, plan).select("source", "target")))
     assert targets == pytest.approx({"B": 3, "a": 18, "é": 79 / 6, None: 79 * 5 / 6})
@@ -31,7 +31,7 @@ def test_thresholds_take_what_sorting_by_hash_would_and_smaller_budgets_nest(spa
     sizes, plan = planned(frame(spark, COLUMNS, rows), budgets=budgets, seed=3)
     sizes = sizes.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(3).cast("bigint"), "doc_id"), 4))
 
-    mixes = [sorted(records(mixing.with_copies(sizes, plan, budget)), key=lambda row: row["draw"]) for budget in budgets]
+    mixes = [records(mixing.with_copies(sizes, plan, budget).orderBy("draw")) for budget in budgets]
     for mix in mixes:
         before = Counter()
         for row in (row for row in mix if row["size"]):
@@ -42,7 +42,7 @@ def test_thresholds_take_what_sorting_by_hash_would_and_smaller_budgets_nest(spa
 
 
 def test_odd_rows_and_clashing_columns_come_through_unchanged(spark):
-    rows = [(1, "a b", "x", 7), (1, "a b", "x", 7), (2, None, "silent", 8), (None, "c\td", "x", 9), (4, "e f", "unweighted", 6)]
+    rows = [(1, "a b", "x", 7)] * 2 + [(2, None, "silent", 8), (None, "c\td", "x", 9), (4, "e f", "unweighted", 6)]
     docs = frame(spark, COLUMNS + ", copies int", rows).withColumn("row", F.lit("own"))
     weights = frame(spark, "source string, weight double", [("x", 1.0), ("silent", 1.0), ("unweighted", None)])
     mix = mixing.take_mix(docs, mixing.plan_mix(mixing.measure(docs), weights, budgets=[1.5]), 1.5)

@@ -29,7 +29,7 @@ def test_each_stage_removes_what_it_is_for_and_keeps_all_columns(spark, tmp_path
     folder = write_corpus(tmp_path, labels=labels, benchmark=[(1, item, None)])
 
     rows = [(number, text, None, ["a", "b", None][number % 3], None) for number, text in everything.items()]
-    clashing = dict.fromkeys(["score", "row", "fingerprint", "component_id", "terms", "copies", "document", "shard"], F.lit("own"))
+    clashing = dict.fromkeys("score row fingerprint component_id terms copies document shard".split(), F.lit("own"))
     docs = original = frame(spark, SCHEMAS["documents"], rows + rows[:1]).withColumns(clashing)
     kept = []
     for _, stage in corpus_pipeline.STAGES[:-1]:

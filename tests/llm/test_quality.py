@@ -18,7 +18,10 @@ def labelled(language, count):
     writer = Writer(language)
     spoilers = [lambda words: "!! ".join(words).upper(), " | ".join, lambda words: " ".join(words[:1] * len(words))]
     lengths = (writer.random.randint(20, 200) for _ in range(count))
-    return [(writer.prose(n), 1) if at % 3 else (spoilers[at // 3 % 3](writer.words(n)), 0) for at, n in enumerate(lengths)]
+    return [
+        (writer.prose(length), 1) if at % 3 else (spoilers[at // 3 % 3](writer.words(length)), 0)
+        for at, length in enumerate(lengths)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -71,4 +74,5 @@ def test_held_out_documents_of_the_sample_are_classified(spark, sample_dir):
     rows = records(queries.quality_scores(spark, sample_dir))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in rows)
     for label in (0, 1):
-        assert np.mean([row["predicted"] == label for row in rows if row["held_out"] and truth.get(row["doc_id"]) == label]) >= 0.9
+        unseen = [row for row in rows if row["held_out"] and truth.get(row["doc_id"]) == label]
+        assert np.mean([row["predicted"] == label for row in unseen]) >= 0.9

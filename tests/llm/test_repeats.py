@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from strikebook.llm import queries, repeats
+from strikebook.llm import parcels, queries, repeats
 from strikebook.llm.suffix_array import lcp_intervals
 from strikebook.llm.suffix_pieces import Cutter
 from tests.frames import frame, records, stored, tuples
@@ -46,12 +46,13 @@ def test_texts_of_few_letters_agree_with_brute_force(spark, window):
 
 
 def test_copies_near_copies_periods_and_very_long_texts_agree_with_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "_BATCH_BYTES", 2**16)
+    monkeypatch.setattr(parcels, "_GATHERED_BYTES", 2**14)
     writer = Writer("cc")
     base, long = writer.prose(120), writer.prose(30_000)
     exactly = "".join(Random(1).choices("0123456789", k=100))
     texts = [*ODD_TEXTS, long, long[70_000:140_000] + base, "a" * 90_000, "abc" * 70, *[base] * 300]
-    texts += [*(writer.edited(base, 0.03) for _ in range(300)), f"<{exactly}>", exactly[:50], exactly[50:], exactly[:99], exactly]
+    texts += [writer.edited(base, 0.03) for _ in range(300)]
+    texts += [f"<{exactly}>", exactly[:50], exactly[50:], exactly[:99], exactly]
     writer.random.shuffle(texts)
     assert removal(repeats.remove_repeats(documents(spark, texts).repartition(4))) == plain_removal(texts, 100)
 
@@ -65,15 +66,23 @@ def test_groups_list_every_occurrence_of_repeats_that_cannot_grow(spark):
         groups[texts[doc_id][start : start + length]].add((doc_id, start))
 
     def places(repeat):
-        return {(doc_id, at) for doc_id, text in enumerate(texts) for at in range(len(text)) if text.startswith(repeat, at)}
+        return {(doc_id, at) for doc_id, text in enumerate(texts) for at in range(60) if text.startswith(repeat, at)}
 
     assert all(len(found) > 1 and found == places(repeat) for repeat, found in groups.items())
-    assert not any(len(groups.get(part, ())) == len(groups[repeat]) for repeat in groups for part in (repeat[1:], repeat[:-1]))
+    for repeat, found in groups.items():
+        assert len(found) not in (len(groups.get(repeat[1:], ())), len(groups.get(repeat[:-1], ())))
     windows = Counter(text[at : at + 12] for text in texts for at in range(len(text) - 11))
     covered = {repeat[at : at + 12] for repeat in groups for at in range(len(repeat) - 11)}
     assert covered == {window for window, times in windows.items() if times > 1}
 
 
+def test_a_long_passage_is_one_repeat_with_all_its_occurrences(spark):
+    passage = Writer().prose(3000)
+    found = repeats.repeat_groups(documents(spark, [f"1{passage}1", "none", f"22{passage}2", f"{passage}3{passage}"]))
+    places = [(0, 1), (2, 2), (3, 0), (3, len(passage) + 1)]
+    assert tuples(found) == [(f"0:1:{len(passage)}", len(passage), *place) for place in places]
+
+
 def test_avoiding_common_anchors_scatters_the_variants_of_one_text():
     writer = Writer()
     base = writer.prose(150)
@@ -81,13 +90,21 @@ def test_avoiding_common_anchors_scatters_the_variants_of_one_text():
 
     def most_variants(cutter):
         cuts = cutter.cut(np.arange(len(texts)), texts)
-        distinct = {pair for _, anchors, contents in cuts for pair in zip(anchors.tolist(), contents)}
+        distinct = {pair for pieces, anchors in cuts for pair in zip(anchors.tolist(), pieces.contents.to_pylist())}
         return max(Counter(anchor for anchor, _ in distinct).values())
 
     common = Cutter(100).substring_hashes(np.frombuffer(base.encode(), np.uint8)).view(np.int64)
     assert most_variants(Cutter(100, common)) < most_variants(Cutter(100)) / 4
 
 
+def test_a_bucket_holds_two_of_equal_pieces_however_many_tasks_send_them():
+    text, cutter, bucket = Writer().prose(100).encode(), Cutter(100), parcels.Bucket()
+    sent = (batch for doc_id in range(500) for batch in parcels.pack(cutter.cut(np.array([doc_id]), [text]), 1))
+    copies = np.concatenate(list(bucket.receive(sent)))
+    assert set(bucket.pieces.places["doc_id"]) == {0, 1}
+    assert copies.tolist() == [[doc_id, 0, len(text)] for doc_id in range(2, 500)]
+
+
 def test_repeated_rows_are_one_document_and_rows_without_an_id_stay_whole(spark):
     text = Writer().prose(60)
     rows = [(doc_id, text, 0, "own") for doc_id in (None, -(2**62), -(2**62), 2**62, 2**62)]

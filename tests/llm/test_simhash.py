@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, Writer, documents
 def plain_fingerprint(text):
     words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [words[start : start + 3] for start in range(max(len(words) - 2, min(len(words), 1)))]
-    hashes = np.array([xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles], np.uint64)
+    hashes = np.array([xxhash.xxh64(" ".join(each).encode(), seed=42).intdigest() for each in shingles], np.uint64)
     return sum(2**bit for bit in range(64) if 2 * np.count_nonzero(hashes & np.uint64(2**bit)) > len(hashes))
 
 
@@ -45,14 +45,15 @@ def test_no_link_is_lost_in_a_dense_cloud_or_along_a_chain(spark, distance, buck
     for _ in range(60):
         prints.append(moved(prints[-1], distance))
     random.shuffle(prints)
-    rows = frame(spark, "doc_id bigint, fingerprint bigint", enumerate(np.array(prints, np.uint64).view(np.int64).tolist()))
+    signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    rows = frame(spark, "doc_id bigint, fingerprint bigint", enumerate(signed))
     found = tuples(simhash.link_fingerprints(rows, distance, bucket_size))
     assert [component for _, _, component in found] == plain_components(prints, distance)
 
 
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     text = Writer().prose(3000)
-    rows = [(9, text, "a"), (4, text + " more", "b"), (4, text + " more", "b"), (7, None, "c"), (8, " ", "d"), (None, "e", "e")]
+    rows = [(9, text, "a"), *[(4, text + " more", "b")] * 2, (7, None, "c"), (8, " ", "d"), (None, "e", "e")]
     docs = frame(spark, "doc_id bigint, text string, fingerprint string", rows)
     assert tuples(simhash.drop_near_duplicates(docs)) == [rows[1], rows[3]]
 

@@ -15,7 +15,7 @@ COLUMNS = "vec_id bigint, embedding array<double>, vector string"
 def plain_search(vectors, asked, k):
     rows = []
     for query in asked:
-        scores = [(-sum(map(int.__mul__, vectors[query], vector)), other) for other, vector in vectors.items() if other != query]
+        scores = [(-sum(map(int.__mul__, vectors[query], vectors[other])), other) for other in set(vectors) - {query}]
         rows += [(query, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:k], 1)]
     return rows
 
@@ -45,7 +45,7 @@ def test_stored_distances_spare_most_computations_on_clustered_vectors():
 
 def test_unusable_vectors_take_no_part_and_odd_ones_score_exactly(spark):
     unusable = [(10, None), (11, [None, 1.0]), (12, [math.nan, 1.0]), (13, [math.inf]), (14, [1e30]), (None, [1.0])]
-    odd = [(1, [-0.001, 0.5]), (1, [-0.001, 0.5]), (2, []), (3, [0.0, 0.0, 1.0]), (4, [1e7 + 1 / 256]), (5, [1e7 + 3 / 256])]
+    odd = [(1, [-0.001, 0.5])] * 2 + [(2, []), (3, [0.0, 0.0, 1.0]), (4, [1e7 + 1 / 256]), (5, [1e7 + 3 / 256])]
     table = quantize(spark.createDataFrame([(*row, "clashing") for row in unusable + odd], COLUMNS))
     vectors = {n: [math.floor(256 * x) for x in vector] for n, vector in odd}
     assert tuples(search_forest(build_forest(table), table, 9)) == plain_search(vectors, vectors, 9)
