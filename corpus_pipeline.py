@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the one before it kept, and the f
 the last return those rows with their columns unchanged, further columns included, whatever their names.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from strikebook.llm.decontamination import drop_contaminated
 from strikebook.llm.quality import score_quality, train_quality
 from strikebook.llm.simhash import drop_near_duplicates
 from strikebook.llm.tables import read_corpus_table
+from strikebook.session import build_session
 from strikebook.workspace import spill
 
 
@@ -40,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `size`, `byte_offset`, `shard` and `slot` in the order of the ids. Each copy of a document has its own slot."""
+    """Add `size`, `byte_offset`, `shard` and `slot` in the order of the ids. Each copy has a slot of its own."""
     return sharding.assign_shards(docs, queries.SHARDS, sharding.record_size())
 
 
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = spill(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder named on the command line, and write a folder of files per shard."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("--input", required=True, help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    options = parser.parse_args()
+    sharding.write_shards(run(build_session(), options.input), options.output)
+
+
+if __name__ == "__main__":
+    main()
