@@ -45,7 +45,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_bytes: int = 2
     rows = docs.select("doc_id", F.struct(*other_columns(docs, ("removed", "kept"))).alias("row"))
     schema = "removed array<struct<start: bigint, end: bigint>>, kept binary"
     marked = lookup(rows, lists, "doc_id", "left")
-    cut = annotate(marked, row_by_row(_cut_out), schema, utf8("row.text"), F.col("spans"))
+    cut = annotate(marked, row_by_row(_cut_out), schema, utf8("row.text"), F.coalesce("spans", F.array()))
     return cut.select("row.*", "removed", "kept")
 
 
@@ -176,7 +176,7 @@ def _span_rows(spans: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(list(spans.T), ["doc_id", "start", "end"])
 
 
-def _cut_out(text: bytes, bounds: Sequence[int] | None) -> tuple[list[tuple[int, int]], bytes]:
+def _cut_out(text: bytes, bounds: Sequence[int]) -> tuple[list[tuple[int, int]], bytes]:
     if not bounds:
         return [], text
     starts, ends = np.array(bounds).reshape(-1, 2).T

@@ -1,16 +1,20 @@
 """The Parquet tables of a corpus, each a file or a folder called `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string, answer string",
-    "embeddings": "vec_id bigint, embedding array<double>",
-    "pages": "page_id bigint, url string, html string",
+    "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    "labels": {"doc_id": "bigint", "quality": "int"},
+    "benchmark": {"item_id": "bigint", "text": "string", "answer": "string"},
+    "embeddings": {"vec_id": "bigint", "embedding": "array<double>"},
+    "pages": {"page_id": "bigint", "url": "string", "html": "string"},
 }
+_OPTIONAL = {"lang", "source", "n_chars", "answer", "url"}
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the tables, by its declared schema. Further columns are ignored, and missing ones are null."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """The declared columns of one of the tables. Further columns are ignored, and optional ones may be missing."""
+    table = spark.read.parquet(f"{folder}/{name}.parquet")
+    table = table.withColumns(dict.fromkeys(_OPTIONAL - set(table.columns), F.lit(None)))
+    return table.select(*(F.col(column).cast(kind) for column, kind in SCHEMAS[name].items()))

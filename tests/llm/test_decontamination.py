@@ -82,8 +82,9 @@ def test_odd_rows_stay_and_a_leak_at_the_end_of_a_very_long_text_goes(spark):
     assert tuples(drop_contaminated(frame(spark, "doc_id bigint, text string, terms string", rows), benchmark)) == clean
 
 
-def test_empty_tables_match_nothing(spark):
+def test_a_single_document_matches_and_empty_tables_do_not(spark):
     item = Writer().prose(30)
+    assert find_benchmark_items(documents(spark, [item]), frame(spark, ITEMS, [(1, item)])).first()["overlap"] == 1
     assert find_benchmark_items(documents(spark, []), frame(spark, ITEMS, [(1, item)])).isEmpty()
     assert find_benchmark_items(documents(spark, [item]), frame(spark, ITEMS, [])).isEmpty()
 

@@ -25,7 +25,7 @@ def test_each_stage_removes_what_it_is_for_and_keeps_all_columns(spark, tmp_path
     copies = {200: texts[0], 201: texts[1].upper().lower(), 202: texts[92] + " ka"}
     leaks = {300: f"{writer.prose(90)} {item} {writer.prose(30)}"}
     everything = texts | junk | copies | leaks
-    labels = [(number, int(number not in junk), None) for number in everything if number % 2]
+    labels = [(number, int(number not in junk)) for number in everything if number % 2]
     folder = write_corpus(tmp_path, labels=labels, benchmark=[(1, item, None)])
 
     rows = [(number, text, None, ["a", "b", None][number % 3], None) for number, text in everything.items()]
