@@ -6,7 +6,7 @@ its own share of them before the shuffle, so a dominant counterpart costs no mor
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from strikebook.functions.numeric import is_finite
 from strikebook.market.closes import closes
 from strikebook.operators.joins import lookup
 from strikebook.pricing.values import compared_changes, quotes, standard_values
-from strikebook.results import counts_by
 from strikebook.settings import Valuation
 from strikebook.sources import handover
 
@@ -30,20 +29,24 @@ class Book:
     instruments: DataFrame
     prices: DataFrame
     valuation: Valuation = Valuation()
-    # For a book from hand-over files, the lines of each file that gave no row.
-    malformed: Mapping[str, DataFrame] = field(default_factory=dict)
+    # For a book from hand-over files, those files by name, in the order of the three tables above.
+    files: Mapping[str, handover.CsvFile] = field(default_factory=dict)
 
     @classmethod
     def from_files(cls, spark: SparkSession, folder: str, valuation: Valuation = Valuation()) -> "Book":
         """The book in the three hand-over files of `folder`. Its deals have no ids, premiums or times."""
         layouts = (handover.DEALS, handover.INSTRUMENTS, handover.PRICES)
-        rows, malformed = zip(*(layout.open(spark, folder) for layout in layouts))
-        return cls(*rows, valuation, {layout.name: lines for layout, lines in zip(layouts, malformed)})
+        files = {layout.name: layout.open(spark, folder) for layout in layouts}
+        return cls(*(file.rows for file in files.values()), valuation, files)
+
+    def watched(self) -> "Book":
+        """The book for one computation, which counts the malformed lines of its files as it reads them."""
+        files = {name: file.watched() for name, file in self.files.items()}
+        return Book(*(file.rows for file in files.values()), self.valuation, files) if files else self
 
     def malformed_counts(self) -> dict[str, int]:
         """The number of malformed lines of each hand-over file that has any."""
-        labelled = [lines.select(F.lit(name).alias("file")) for name, lines in self.malformed.items()]
-        return counts_by(reduce(DataFrame.union, labelled), "file") if labelled else {}
+        return {name: count for name, file in self.files.items() if (count := file.malformed_count())}
 
     @property
     def deal_names(self) -> list[str]:

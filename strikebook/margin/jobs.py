@@ -1,5 +1,7 @@
 """Jobs that write margin results under the folder `output`. Each can safely be run again."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,10 @@ from strikebook.workspace import materialize
 
 
 def _publish(
-    book: Book, margins: DataFrame, layout: handover.CsvLayout, output: str, method: str, **beside: str
+    book: Book, net: Callable[[Book], DataFrame], layout: handover.CsvLayout, output: str, method: str, **beside: str
 ) -> JobResult:
-    margins = materialize(margins)
+    book = book.watched()
+    margins = materialize(net(book))
     report = as_report(margins.where(F.col(method).isNotNull()), margin_call=method, **beside)
     layout.write_one_file(report, output, order="counterpart")
     legs_left_out = margins.agg(or_zero(F.sum(f"{method}_left_out"))).first()[0]
@@ -32,13 +35,12 @@ def call_margin(book: Book, output: str) -> JobResult:
 
     The deals counted as left out are those that cannot be valued and the malformed lines of a deal file.
     """
-    return _publish(book, standard_margins(book), handover.MARGIN_REPORT, output, "standard")
+    return _publish(book, standard_margins, handover.MARGIN_REPORT, output, "standard")
 
 
 def call_corrected_margin(book: Book, output: str) -> JobResult:
     """Write the report by the corrected method, with each counterpart's standard call beside it."""
-    margins = compared_margins(book)
-    return _publish(book, margins, handover.CORRECTED_REPORT, output, "corrected", original_call="standard")
+    return _publish(book, compared_margins, handover.CORRECTED_REPORT, output, "corrected", original_call="standard")
 
 
 def export_book(book: Book, output: str) -> Book:

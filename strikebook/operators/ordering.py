@@ -25,12 +25,17 @@ _Aggregate = Callable[[Column | str], Column]
 _Merge = Callable[[str, str], Column]
 
 
+def place_in_partition() -> Column:
+    """How many rows come before this one in its partition."""
+    return F.monotonically_increasing_id() % 2**_ROW_BITS
+
+
 def number_rows(frame: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
     """Number all rows consecutively from `start` by `order`, which must tell every two rows apart."""
     sliced = materialize(
         frame.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id() % 2**_ROW_BITS})
+        .withColumns({"_slice": F.spark_partition_id(), name: place_in_partition()})
     )
     sizes = dict(sliced.groupBy("_slice").count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)

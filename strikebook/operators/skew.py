@@ -38,8 +38,8 @@ def into_slices(frame: DataFrame, key: str, spread_by: str, rows_per_slice: int)
     The rows of one `key` stay together unless they would fill much of a slice. Then they are cut into pieces
     by `spread_by`, which must differ between them, and are marked `is_shared`.
     """
-    rows = frame.count()
-    slices = max(task_count(frame.sparkSession), math.ceil(rows / rows_per_slice))
+    rows, tasks = frame.count(), task_count(frame.sparkSession)
+    slices = tasks * max(1, math.ceil(rows / rows_per_slice / tasks))
     most_pieces = slices * _PIECES_PER_SLICE
     piece_size = rows // most_pieces + 1
     large = frame.groupBy(key).agg(F.ceil(F.count("*") / piece_size).alias("_pieces")).where("_pieces > 1")

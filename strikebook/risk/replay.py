@@ -5,7 +5,6 @@ one task and an instrument is valued in one, except where a cut runs through the
 is shared out. Each slice gives a partial array of losses per counterpart, and Spark adds the arrays up.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strikebook.functions.arrays import sum_arrays
 from strikebook.functions.vectorized import on_dates, to_lists, to_matrix
+from strikebook.operators.ordering import place_in_partition
 from strikebook.risk.contracts import Slice, with_markets, with_terms
 from strikebook.workspace import spill, task_count
 
@@ -33,12 +33,12 @@ class Replay(NamedTuple):
     tail: int
 
 
-def sliced_by_instrument(positions: DataFrame) -> tuple[DataFrame, int]:
-    """The positions with the number of their `slice`, and how many slices there are."""
-    positions = spill(positions)
-    slices = max(task_count(positions.sparkSession), math.ceil(positions.count() / _POSITIONS_PER_SLICE))
-    ranged = positions.repartitionByRange(slices, "underlying", "instrument_id", "cpty_id")
-    return spill(ranged.withColumn("slice", F.spark_partition_id())), slices
+def sliced_by_instrument(positions: DataFrame) -> DataFrame:
+    """The positions with the number of their `slice`. Each task gets an even range, cut into slices of bounded size."""
+    tasks, order = task_count(positions.sparkSession), ["underlying", "instrument_id", "cpty_id"]
+    ranged = positions.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    number = F.spark_partition_id() + tasks * F.floor(place_in_partition() / _POSITIONS_PER_SLICE)
+    return spill(ranged.withColumn("slice", number.cast("int")))
 
 
 def replayed_losses(
@@ -55,7 +55,7 @@ def replayed_losses(
     `snapshots` is the market on those days. The result has the `position_count`, the `worst` losses among the
     scenarios, largest first, and the `realised` loss under the returns of the replay's outcome date.
     """
-    positions, slices = sliced_by_instrument(with_terms(holdings, instruments, min(replay.day for replay in replays)))
+    positions = sliced_by_instrument(with_terms(holdings, instruments, min(replay.day for replay in replays)))
     since = min(moved for replay in replays for moved in (replay.day, *replay.scenarios))
     width = 1 + max(len(replay.scenarios) for replay in replays)
 
@@ -66,7 +66,7 @@ def replayed_losses(
     tail = F.lit([replay.tail for replay in replays])[F.col("day")]
     return (
         with_markets(positions, snapshots, returns, since)
-        .repartitionById(slices, "slice")
+        .repartitionById(task_count(positions.sparkSession), "slice")
         .groupBy("slice")
         .applyInArrow(partial_losses, _LOSSES)
         .groupBy("cpty_id", "day")

@@ -5,8 +5,7 @@ line break inside a value are written to a subfolder of their own, and only that
 """
 
 import re
-from dataclasses import dataclass, field
-from typing import NamedTuple
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +31,34 @@ _MULTILINE = "multiline"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-class FileRows(NamedTuple):
-    """The typed `rows` of a file, and the `line` of each record that is `malformed`."""
+@dataclass(frozen=True)
+class CsvFile:
+    """An opened file, whose `records` have each `line`, its typed fields and whether it `is_sound`."""
+
+    records: DataFrame
+    columns: list[str]
+    seen: Observation | None = None
+
+    @property
+    def rows(self) -> DataFrame:
+        """The well-formed records."""
+        count = F.count_if(~F.col("is_sound")).alias("malformed")
+        records = self.records.observe(self.seen, count) if self.seen else self.records
+        return records.where("is_sound").select(*self.columns)
+
+    @property
+    def malformed(self) -> DataFrame:
+        """The lines of the other records."""
+        return self.records.where("NOT is_sound").select("line")
+
+    def watched(self) -> "CsvFile":
+        """The file for one use of its `rows`, which counts the malformed lines on the way and so saves a scan."""
+        return replace(self, seen=Observation())
 
-    rows: DataFrame
-    malformed: DataFrame
+    def malformed_count(self) -> int:
+        """The number of malformed lines. The rows of a watched file must have been used first."""
+        count = observed(self.seen, "malformed") if self.seen else None
+        return self.malformed.count() if count is None else count
 
 
 @dataclass(frozen=True)
@@ -82,7 +104,7 @@ class CsvLayout:
         """The well-formed rows; see `open`."""
         return self.open(spark, folder).rows
 
-    def open(self, spark: SparkSession, folder: str) -> FileRows:
+    def open(self, spark: SparkSession, folder: str) -> CsvFile:
         """The file or folder of this name in `folder`, or if there is none, all that are called `<anything>-<name>`.
 
         A line may end in LF or CRLF. It is well formed if its quotes pair up and it has the right number of fields,
@@ -101,9 +123,9 @@ class CsvLayout:
 
         casts = (f"try_cast(_{name} AS {kind}) AS {name}" for name, kind in self.columns.items())
         typed = records.selectExpr("*", *casts)
-        fitting = (f"({name} IS NOT NULL OR coalesce(_{name}, '') = '')" for name in self.columns)
-        checked = computed_once(typed, is_sound=F.expr(" AND ".join(["is_complete", *fitting])))
-        return FileRows(checked.where("is_sound").select(*self.columns), checked.where("NOT is_sound").select("line"))
+        parsed = (name for name, kind in self.columns.items() if kind != "string")
+        tests = ["is_complete", *(f"({name} IS NOT NULL OR coalesce(_{name}, '') = '')" for name in parsed)]
+        return CsvFile(computed_once(typed, is_sound=F.expr(" AND ".join(tests))), list(self.columns))
 
     def _heading(self, name: str) -> str:
         return self.headings.get(name, name.upper())
@@ -129,11 +151,14 @@ class CsvLayout:
         with_quotes = F.when(closed.rlike(rf"\A(?:{_FIELD})++\z"), F.regexp_extract_all(closed, F.lit(_FIELD)))
         split = computed_once(lines, fields=F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ";")))
 
-        def unquoted(value: str) -> str:
+        def unquoted(value: str, kind: str) -> str:
+            if kind != "string":
+                return f"""btrim({value}, '"')"""
             inside = f"""replace(substr({value}, 2, length({value}) - 2), '""', '"')"""
             return f"""CASE WHEN startswith({value}, '"') THEN {inside} WHEN {value} != '' THEN {value} END"""
 
-        texts = (f"{unquoted(f'get(fields, {index})')} AS _{name}" for index, name in enumerate(self.columns))
+        fields = enumerate(self.columns.items())
+        texts = (f"{unquoted(f'get(fields, {index})', kind)} AS _{name}" for index, (name, kind) in fields)
         return split.selectExpr("line", f"array_size(fields) <=> {len(self.columns)} AS is_complete", *texts)
 
     def _read_multiline(self, spark: SparkSession, path: str) -> DataFrame:

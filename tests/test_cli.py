@@ -84,6 +84,12 @@ def test_hand_over_files_with_a_folder_per_equity_explain_their_report(downloads
     net = sum((row["position_change"] or 0) * ((row["buyer_id"] == 1) - (row["seller_id"] == 1)) for row in lines)
     assert f"CPTY 0001;{round(net, 2)}\n" in report_in(output)
 
+    (prices,) = (files / "ALFA-B-prices.csv").glob("*.csv")
+    Path(files, "prices.csv").write_text(prices.read_text().replace(".", ","))
+    with caplog.at_level(logging.INFO, "strikebook"):
+        main(["margin_calls", *on_files])
+    assert "deals_left_out=2002, malformed_lines={'deals.csv': 1, 'prices.csv': 4}" in caplog.text
+
     with pytest.raises(SystemExit):
         main(["net_positions", *on_files])
     assert "needs the column `traded_at`, which hand-over files lack" in capsys.readouterr().err

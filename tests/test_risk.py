@@ -63,10 +63,12 @@ def test_backtest_is_the_same_with_many_more_slices_than_tasks(spark, awkward_di
 def test_histories_and_valuations_do_not_multiply_with_the_slices(spark, monkeypatch, positions_per_slice):
     monkeypatch.setattr(replay, "_POSITIONS_PER_SLICE", positions_per_slice)
     held = spark.range(30_000).selectExpr("id AS cpty_id", "IF(id % 3 = 0, 0, id % 2000) AS instrument_id")
-    sliced, slices = replay.sliced_by_instrument(held.selectExpr("*", "string(instrument_id % 200) AS underlying"))
+    sliced = replay.sliced_by_instrument(held.selectExpr("*", "string(instrument_id % 200) AS underlying"))
+    sizes = [size for _, size in tuples(sliced.groupBy("slice").count())]
+    slices = len(sizes)
     assert sliced.select("slice", "underlying").distinct().count() < 200 + slices
     assert sliced.select("slice", "instrument_id").distinct().count() < 2000 + slices
-    assert max(size for _, size in tuples(sliced.groupBy("slice").count())) < 2 * 30_000 / slices
+    assert max(sizes) <= positions_per_slice
 
 
 def test_future_exposure_is_close_to_a_much_longer_simulation_of_the_covariance(spark, awkward_dir):

@@ -94,9 +94,10 @@ def test_a_stray_quote_costs_one_row_of_a_file_that_several_tasks_read(spark, tm
     content = line_end.join(["DATE;PRICE;EQUITY", lines[0], *stray, "", *lines[1:], ""])
     Path(handover.PRICES.path(str(tmp_path))).write_text(content, newline="")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "10"}):
-        rows, malformed = handover.PRICES.open(spark, str(tmp_path))
+        file = handover.PRICES.open(spark, str(tmp_path)).watched()
+        rows = file.rows
         assert tuples(rows) == [(TODAY, number, "GOOD") for number in range(1000)]
-        assert tuples(malformed) == list(zip(stray))
+        assert tuples(file.malformed) == list(zip(stray)) and file.malformed_count() == 3
         assert rows.select(F.spark_partition_id()).distinct().count() > 3
 
 
