@@ -26,8 +26,10 @@ def _publish(
     layout.write_one_file(report, output, order="counterpart")
     legs_left_out = margins.agg(or_zero(F.sum(f"{method}_left_out"))).first()[0]
     malformed = book.malformed_counts()
-    left_out = legs_left_out // 2 + malformed.get(handover.DEALS.name, 0)
-    return finish(f"call {method} margin", report, deals_left_out=left_out, malformed_lines=malformed)
+    figures = {"deals_left_out": legs_left_out // 2 + malformed.get(handover.DEALS.name, 0)}
+    if book.files:
+        figures["malformed_lines"] = malformed
+    return finish(f"call {method} margin", report, **figures)
 
 
 def call_margin(book: Book, output: str) -> JobResult:

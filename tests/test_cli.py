@@ -66,7 +66,8 @@ def test_a_price_file_corrected_under_the_same_name_changes_the_report(downloads
 def test_hand_over_files_with_a_folder_per_equity_explain_their_report(downloads, output, tmp_path, caplog, capsys):
     main(["end_of_day_run", "--files", "--input", downloads, "--output", output, *DATES, *SIZES])
     files = tmp_path / "files"
-    shutil.copytree(Path(output, "prices.csv", "name=ALFA-B"), files / "ALFA-B-prices.csv")
+    without_checksums = shutil.ignore_patterns("*.crc")
+    shutil.copytree(Path(output, "prices.csv", "name=ALFA-B"), files / "ALFA-B-prices.csv", ignore=without_checksums)
     for name in ("deals.csv", "instruments.csv"):
         shutil.copytree(Path(output, name), files / name)
     # One made-up deal in an unknown instrument, and one line that is broken on purpose.
@@ -84,8 +85,8 @@ def test_hand_over_files_with_a_folder_per_equity_explain_their_report(downloads
     net = sum((row["position_change"] or 0) * ((row["buyer_id"] == 1) - (row["seller_id"] == 1)) for row in lines)
     assert f"CPTY 0001;{round(net, 2)}\n" in report_in(output)
 
-    (prices,) = (files / "ALFA-B-prices.csv").glob("*.csv")
-    Path(files, "prices.csv").write_text(prices.read_text().replace(".", ","))
+    for prices in (files / "ALFA-B-prices.csv").glob("*.csv"):
+        prices.write_text(prices.read_text().replace(".", ","))
     with caplog.at_level(logging.INFO, "strikebook"):
         main(["margin_calls", *on_files])
     assert "deals_left_out=2002, malformed_lines={'deals.csv': 1, 'prices.csv': 4}" in caplog.text
