@@ -17,7 +17,7 @@ from strikebook.llm.suffix_pieces import PLACE, Pieces
 
 SCHEMA = "bucket int, pieces binary, copies binary"
 
-_GATHERED_BYTES = 2**25
+_GATHERED_BYTES = 2**24
 _COUNT_BYTES = 4
 
 
