@@ -158,7 +158,9 @@ class _Partitioning:
     def scan(self, kernel: Callable[[_Batches], _Batches], schema: str) -> DataFrame:
         """The rows that `kernel` makes of the parcels of each bucket, which it is handed a few at a time."""
         cutter, buckets = self.cutter, self._buckets
-        parcels = self.texts.mapInArrow(lambda batches: pack(_cuts(cutter, batches), buckets), SCHEMA)
+        # In a fixed order, a task that is run again after a loss merges the same copies as it did before.
+        ordered = self.texts.sortWithinPartitions("doc_id")
+        parcels = ordered.mapInArrow(lambda batches: pack(_cuts(cutter, batches), buckets), SCHEMA)
         return parcels.repartitionById(self._tasks, "bucket").groupBy("bucket").applyInArrow(kernel, schema)
 
 
