@@ -24,6 +24,7 @@ from strikebook.llm.parcels import SCHEMA, Bucket, merged_spans, pack
 from strikebook.llm.suffix_array import maximal_repeats
 from strikebook.llm.suffix_pieces import LONGEST_WINDOW, Cutter, Pieces
 from strikebook.operators.joins import lookup
+from strikebook.session import temporary_defaults
 from strikebook.workspace import spill, task_count
 
 # With this much of a full bucket's text sampled, an anchor that would fill a quarter of one is seen about 16 times.
@@ -31,6 +32,8 @@ _SAMPLED_WINDOWS = 25
 _COMMON_FROM = 8
 _MOST_COMMON = 2**20
 _SAMPLE_BYTES = 2**10
+# A batch is held on both sides of the Python boundary, beside the pieces that are cut from it.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -41,7 +44,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_bytes: int = 2
     A span may end inside a character, so `kept` is binary. Columns of the two names are replaced and all others kept.
     """
     spans = repeated_spans(docs, min_length, bucket_bytes)
-    lists = spill(spans.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("spans")))
+    with temporary_defaults(docs.sparkSession, _SMALL_BATCHES):
+        lists = spill(spans.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("spans")))
     rows = docs.select("doc_id", F.struct(*other_columns(docs, ("removed", "kept"))).alias("row"))
     schema = "removed array<struct<start: bigint, end: bigint>>, kept binary"
     marked = lookup(rows, lists, "doc_id", "left")
