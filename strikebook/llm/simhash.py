@@ -23,7 +23,7 @@ from strikebook.llm.batches import annotate, utf8
 from strikebook.operators.graphs import contract_to_stars, lowest_reachable
 from strikebook.operators.joins import lookup
 from strikebook.operators.ranking import top
-from strikebook.workspace import spill, task_count
+from strikebook.workspace import spill, spread, task_count
 
 _BITS = 64
 _HASH_SEED = 42
@@ -84,8 +84,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 2, bucket_size: int
     def links(group: pa.Table) -> pa.Table:
         return _spanning_links(*_close_pairs(group.sort_by("bucket"), rings))
 
-    edges = members.withColumn("group", F.pmod("bucket", F.lit(groups))).groupBy("group")
-    edges = edges.applyInArrow(links, "high bigint, low bigint").distinct().withColumn("graph", F.lit(0))
+    grouped = spread(members.withColumn("group", F.pmod("bucket", F.lit(groups))), "group").groupBy("group")
+    edges = grouped.applyInArrow(links, "high bigint, low bigint").distinct().withColumn("graph", F.lit(0))
     components = contract_to_stars(spill(edges)).select("node", "component")
     labels = lookup(nodes, components, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
     return lookup(prints.select("doc_id", "fingerprint"), labels, "fingerprint", "left").select(
