@@ -17,7 +17,7 @@ from strikebook.market.volatility import rolling_statistics
 from strikebook.operators.joins import as_of, lookup
 from strikebook.pricing.values import with_option_values
 from strikebook.sources.schemas import TICKET
-from strikebook.workspace import materialize
+from strikebook.workspace import materialize, spread
 
 
 def daily_accounts(book: Book, days: Sequence[date]) -> DataFrame:
@@ -43,7 +43,7 @@ def daily_accounts(book: Book, days: Sequence[date]) -> DataFrame:
 
 def _worth(instruments: DataFrame, history: DataFrame, rate: float, days: Sequence[date]) -> DataFrame:
     """Per instrument, the `worth` of a share's option on each day: its model value, and from expiry on its payoff."""
-    dated = instruments.withColumn("valuation_date", F.explode(date_array(days)))
+    dated = spread(instruments, "instrument_id").withColumn("valuation_date", F.explode(date_array(days)))
     dated = dated.withColumn("priced_on", F.least("valuation_date", "expiry"))
     quoted = as_of(dated, history, "underlying", "priced_on", valid_from="price_date")
     valued = with_option_values(
