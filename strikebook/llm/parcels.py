@@ -19,36 +19,46 @@ SCHEMA = "bucket int, pieces binary, copies binary"
 
 _GATHERED_BYTES = 2**24
 _COUNT_BYTES = 4
+_DICTIONARY_BYTES = 2**16
 
 
-def pack(cuts: Iterable[tuple[Pieces, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
+def train_dictionary(samples: list[bytes]) -> bytes:
+    """What lets even a parcel of one piece compress. It is empty if the samples are too few to learn from."""
+    try:
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, samples).as_bytes()
+    except zstandard.ZstdError:
+        return b""
+
+
+def pack(cuts: Iterable[tuple[Pieces, np.ndarray]], buckets: int, dictionary: bytes = b"") -> Iterator[pa.RecordBatch]:
     """Turn pieces with the hashes of their anchors into a row per bucket, whenever enough of them have gathered."""
+    compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
     parts, targets, size = [], [], 0
     for pieces, anchors in cuts:
         parts.append(pieces)
         targets.append(top_bits(anchors, 48) % buckets)
         size += pieces.nbytes
         if size > _GATHERED_BYTES:
-            yield _packed(_concatenated(parts), np.concatenate(targets))
+            yield _packed(_concatenated(parts), np.concatenate(targets), compressor)
             parts, targets, size = [], [], 0
     if parts:
-        yield _packed(_concatenated(parts), np.concatenate(targets))
+        yield _packed(_concatenated(parts), np.concatenate(targets), compressor)
 
 
 class Bucket:
     """Takes in the parcels of one bucket. Afterwards it has their `pieces` in the order of the corpus."""
 
-    def __init__(self) -> None:
+    def __init__(self, dictionary: bytes = b"") -> None:
+        self._decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
         self.pieces = Pieces(np.zeros(0, PLACE), pa.array([], pa.large_binary()))
 
     def receive(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         """Unpack all parcels, yielding on the way the spans of the copies that have been left out."""
-        decompressor = zstandard.ZstdDecompressor()
         arrived, size = [], 0
         for batch in batches:
             yield from (np.frombuffer(spans.as_py(), np.int64).reshape(-1, 3) for spans in batch["copies"].drop_null())
             for parcel in batch["pieces"]:
-                arrived.append(decompressor.decompress(parcel.as_py()))
+                arrived.append(self._decompressor.decompress(parcel.as_py()))
                 size += len(arrived[-1])
                 if size > max(_GATHERED_BYTES, self.pieces.nbytes):
                     yield self._add(arrived)
@@ -93,13 +103,13 @@ def _thinned(pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     return order[~is_further], merged_spans(copies["doc_id"], copies["start"], copies["start"] + copies["length"])
 
 
-def _packed(pieces: Pieces, targets: np.ndarray) -> pa.RecordBatch:
+def _packed(pieces: Pieces, targets: np.ndarray, compressor: zstandard.ZstdCompressor) -> pa.RecordBatch:
     """A parcel holds the number of its pieces, their places and their bytes. One row also carries the copies."""
     kept, spans = _thinned(pieces)
     kept = kept[np.argsort(targets[kept], kind="stable")]
     pieces = pieces.take(kept)
     buckets, firsts = np.unique(targets[kept], return_index=True)
-    data, offsets, compressor = pieces.data, _offsets(pieces.places), zstandard.ZstdCompressor(level=1)
+    data, offsets = pieces.data, _offsets(pieces.places)
     parcels = []
     for first, end in pairwise([*firsts.tolist(), len(kept)]):
         count, content = (end - first).to_bytes(_COUNT_BYTES, "big"), data[offsets[first] : offsets[end]]

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikebook.llm.batches import annotate, chunks, other_columns, row_by_row, utf8
-from strikebook.llm.parcels import SCHEMA, Bucket, merged_spans, pack
+from strikebook.llm.parcels import SCHEMA, Bucket, merged_spans, pack, train_dictionary
 from strikebook.llm.suffix_array import maximal_repeats
-from strikebook.llm.suffix_pieces import LONGEST_WINDOW, Cutter, Pieces
+from strikebook.llm.suffix_pieces import LONGEST_WINDOW, Cutter, Pieces, anchor_length
 from strikebook.operators.joins import lookup
 from strikebook.session import temporary_defaults
 from strikebook.workspace import spill, task_count
@@ -32,6 +32,7 @@ _SAMPLED_WINDOWS = 25
 _COMMON_FROM = 8
 _MOST_COMMON = 2**20
 _SAMPLE_BYTES = 2**10
+_DICTIONARY_SAMPLES = 2_000
 # A batch is held on both sides of the Python boundary, beside the pieces that are cut from it.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
@@ -60,8 +61,7 @@ def repeated_spans(docs: DataFrame, min_length: int = 100, bucket_bytes: int = 2
     maximal repeat but its first. A bucket takes the pieces of about `bucket_bytes` of text.
     """
 
-    def later_occurrences(parcels: _Batches) -> _Batches:
-        bucket = Bucket()
+    def later_occurrences(bucket: Bucket, parcels: _Batches) -> _Batches:
         yield from map(_span_rows, bucket.receive(parcels))
         spans = [np.zeros((0, 3), np.int64)]
         for repeats in maximal_repeats(bucket.pieces, min_length):
@@ -84,8 +84,7 @@ def repeat_groups(docs: DataFrame, min_length: int = 100, bucket_bytes: int = 2*
     documents share a part of it. `repeat_id` is the first occurrence, written `doc_id:start:length`.
     """
 
-    def members(parcels: _Batches) -> _Batches:
-        bucket = Bucket()
+    def members(bucket: Bucket, parcels: _Batches) -> _Batches:
         for _ in bucket.receive(parcels):
             continue
         contents = bucket.pieces.contents.to_pylist()
@@ -140,32 +139,45 @@ class _Partitioning:
         total = self.texts.agg(F.sum(F.length("text"))).first()[0] or 1
         self._tasks = task_count(docs.sparkSession)
         self._buckets = self._tasks * math.ceil(total / bucket_bytes / self._tasks)
-        self.cutter = Cutter(window, self._common_hashes(Cutter(window), _SAMPLED_WINDOWS * window / bucket_bytes))
-
-    def _common_hashes(self, cutter: Cutter, share: float) -> np.ndarray:
-        """The hashes of the substrings that are frequent in `share` of all stretches of text."""
-
-        def hashes(batches: _Batches) -> _Batches:
-            for batch in batches:
-                for rows in chunks(batch["text"]):
-                    stretches = (np.frombuffer(text, np.uint8) for text in batch["text"][rows].to_pylist())
-                    found = np.concatenate([np.unique(cutter.substring_hashes(stretch)) for stretch in stretches])
-                    yield pa.record_batch({"hash": found.view(np.int64)})
-
-        starts = F.sequence(F.lit(1), F.length("text"), F.lit(_SAMPLE_BYTES))
-        drawn = F.filter(starts, lambda start: F.xxhash64("doc_id", start) / 2.0**64 + 0.5 < share)
-        sample = self.texts.select("text", F.explode(drawn).alias("start"))
-        sample = sample.selectExpr(f"substring(text, start, {_SAMPLE_BYTES + cutter.anchor - 1}) AS text")
-        counts = sample.mapInArrow(hashes, "hash bigint").groupBy("hash").count().where(F.col("count") >= _COMMON_FROM)
-        return counts.orderBy(F.desc("count"), "hash").limit(_MOST_COMMON).toArrow()["hash"].to_numpy()
-
-    def scan(self, kernel: Callable[[_Batches], _Batches], schema: str) -> DataFrame:
-        """The rows that `kernel` makes of the parcels of each bucket, which it is handed a few at a time."""
-        cutter, buckets = self.cutter, self._buckets
+        sample = _stretches(self.texts, _SAMPLED_WINDOWS * window / bucket_bytes, overlap=anchor_length(window) - 1)
+        self.cutter = Cutter(window, _common_hashes(sample, Cutter(window)))
+        self._dictionary = train_dictionary(sample.limit(_DICTIONARY_SAMPLES).toArrow()["text"].to_pylist())
+
+    def scan(self, kernel: Callable[[Bucket, _Batches], _Batches], schema: str) -> DataFrame:
+        """The rows that `kernel` makes of each bucket, whose parcels it is handed a few at a time."""
+        cutter, buckets, dictionary = self.cutter, self._buckets, self._dictionary
+
+        def send(batches: _Batches) -> _Batches:
+            return pack(_cuts(cutter, batches), buckets, dictionary)
+
+        def receive(parcels: _Batches) -> _Batches:
+            return kernel(Bucket(dictionary), parcels)
+
         # In a fixed order, a task that is run again after a loss merges the same copies as it did before.
-        ordered = self.texts.sortWithinPartitions("doc_id")
-        parcels = ordered.mapInArrow(lambda batches: pack(_cuts(cutter, batches), buckets), SCHEMA)
-        return parcels.repartitionById(self._tasks, "bucket").groupBy("bucket").applyInArrow(kernel, schema)
+        sent = self.texts.sortWithinPartitions("doc_id").mapInArrow(send, SCHEMA)
+        return sent.repartitionById(self._tasks, "bucket").groupBy("bucket").applyInArrow(receive, schema)
+
+
+def _stretches(texts: DataFrame, share: float, overlap: int) -> DataFrame:
+    """That `share` of all stretches of the texts, chosen by a hash of their place."""
+    starts = F.sequence(F.lit(1), F.length("text"), F.lit(_SAMPLE_BYTES))
+    drawn = F.filter(starts, lambda start: F.xxhash64("doc_id", start) / 2.0**64 + 0.5 < share)
+    placed = texts.select("text", F.explode(drawn).alias("start"))
+    return spill(placed.selectExpr(f"substring(text, start, {_SAMPLE_BYTES + overlap}) AS text"))
+
+
+def _common_hashes(sample: DataFrame, cutter: Cutter) -> np.ndarray:
+    """The hashes of the substrings that many stretches of `sample` contain."""
+
+    def hashes(batches: _Batches) -> _Batches:
+        for batch in batches:
+            for rows in chunks(batch["text"]):
+                stretches = (np.frombuffer(text, np.uint8) for text in batch["text"][rows].to_pylist())
+                found = np.concatenate([np.unique(cutter.substring_hashes(stretch)) for stretch in stretches])
+                yield pa.record_batch({"hash": found.view(np.int64)})
+
+    counts = sample.mapInArrow(hashes, "hash bigint").groupBy("hash").count().where(F.col("count") >= _COMMON_FROM)
+    return counts.orderBy(F.desc("count"), "hash").limit(_MOST_COMMON).toArrow()["hash"].to_numpy()
 
 
 def _cuts(cutter: Cutter, batches: _Batches) -> Iterator[tuple[Pieces, np.ndarray]]:

@@ -45,7 +45,8 @@ def test_texts_of_few_letters_agree_with_brute_force(spark, window):
     assert removal(result) == plain_removal(texts, window)
 
 
-def test_copies_near_copies_periods_and_very_long_texts_agree_with_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("bucket_bytes", [2**14, 2**22])
+def test_copies_near_copies_periods_and_very_long_texts_agree_with_brute_force(spark, monkeypatch, bucket_bytes):
     monkeypatch.setattr(parcels, "_GATHERED_BYTES", 2**14)
     writer = Writer("cc")
     base, long = writer.prose(120), writer.prose(30_000)
@@ -54,7 +55,8 @@ def test_copies_near_copies_periods_and_very_long_texts_agree_with_brute_force(s
     texts += [writer.edited(base, 0.03) for _ in range(300)]
     texts += [f"<{exactly}>", exactly[:50], exactly[50:], exactly[:99], exactly]
     writer.random.shuffle(texts)
-    assert removal(repeats.remove_repeats(documents(spark, texts).repartition(4))) == plain_removal(texts, 100)
+    result = repeats.remove_repeats(documents(spark, texts).repartition(4), bucket_bytes=bucket_bytes)
+    assert removal(result) == plain_removal(texts, 100)
 
 
 def test_groups_list_every_occurrence_of_repeats_that_cannot_grow(spark):
