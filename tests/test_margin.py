@@ -1,15 +1,16 @@
 import math
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from strikebook.margin import jobs, queries
+from strikebook.margin import jobs, queries, transfers
 from strikebook.run import Run
-from strikebook.sources.schemas import DEAL_EVENTS
+from strikebook.sources.schemas import DEAL_EVENTS, MARGIN_TERMS
 from strikebook.statements import statement
 from tests.comparison import assert_same_rows, run_sql, run_statement
-from tests.frames import TODAY, YESTERDAY, at, final_plan, frame, records, write_tables
+from tests.frames import TODAY, YESTERDAY, at, final_plan, frame, records, tuples, write_tables
 from tests.textbook import black_scholes
 
 
@@ -98,3 +99,13 @@ def test_change_quantiles_lie_within_their_rank_error(spark, tables_dir):
         for name, q in {"p01": 0.01, "p50": 0.5, "p99": 0.99}.items():
             low, high = max(1, math.floor((q - 0.002) * n)), min(n, math.ceil((q + 0.002) * n) + 1)
             assert values[low - 1] - 1e-6 <= row[name] <= values[high - 1] + 1e-6
+
+
+def test_cash_moves_only_beyond_the_threshold_and_above_the_minimum(spark):
+    amounts = [-60.1, -49.9, -0.01, 5.0, 205.02]
+    rows = [(TODAY + timedelta(day), party, amount) for day, amount in enumerate(amounts) for party in (1, 2)]
+    calls = frame(spark, "valuation_date date, cpty_id bigint, margin_call double", rows)
+    moved = transfers.cash_transfers(calls, frame(spark, MARGIN_TERMS, [(1, 100.0, 10.0)]))
+    on_terms, without = ([row[-2:] for row in tuples(moved) if row[1] == party] for party in (1, 2))
+    assert on_terms == [(0, -60.1), (0, -110), (-10.01, -100), (0, -95), (10.02, 100)]
+    assert without == [(amount, 0) for amount in amounts]
