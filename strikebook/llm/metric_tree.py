@@ -30,13 +30,28 @@ class Entries(NamedTuple):
     child: np.ndarray
 
 
-class Neighbours(NamedTuple):
-    """The hits, best first within each `query`, and how many distances were `computed` to find them."""
-
-    query: np.ndarray
-    ids: np.ndarray
-    scores: np.ndarray
-    computed: int
+class Leaders:
+    """The `k` highest `scores` that each of some queries has met so far, best first, and the `ids` that gave them."""
+
+    def __init__(self, queries: np.ndarray, query_ids: np.ndarray, k: int) -> None:
+        self.queries, self.query_ids = queries, query_ids
+        self.scores, self.ids = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
+
+    def offer(self, asking: np.ndarray, vectors: np.ndarray, ids: np.ndarray) -> None:
+        """Score `vectors` for the queries numbered `asking`, but not under their own id. Ties go to the smaller id."""
+        scores = np.where(self.query_ids[asking, None] == ids, _NO_SCORE, self.queries[asking] @ vectors.T)
+        found = np.hstack([self.ids[asking], np.broadcast_to(ids, scores.shape)])
+        scores = np.hstack([self.scores[asking], scores])
+        rows, columns = np.nonzero(scores >= self.scores[asking, -1:])
+        scores, found = scores[rows, columns], found[rows, columns]
+        places = np.searchsorted(rows, np.arange(len(asking)))[:, None] + np.arange(self.scores.shape[1])
+        best = np.lexsort((found, -scores, rows))[places]
+        self.scores[asking], self.ids[asking] = scores[best], found[best]
+
+    def hits(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query id, id and score of every leader."""
+        is_hit = self.scores != _NO_SCORE
+        return self.query_ids[np.nonzero(is_hit)[0]], self.ids[is_hit], self.scores[is_hit]
 
 
 def bulk_load(vectors: np.ndarray, page_size: int) -> Entries:
@@ -69,55 +84,61 @@ def bulk_load(vectors: np.ndarray, page_size: int) -> Entries:
     return Entries(*map(np.concatenate, zip(*pages)))
 
 
-def best_first(
-    tree: Entries, vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int
-) -> Neighbours:
-    """Each query's `k` highest inner products with vectors of other ids; ties go to the smaller id.
+def best_first(tree: Entries, vectors: np.ndarray, ids: np.ndarray, leaders: Leaders) -> int:
+    """Offer `leaders` every vector that may belong among them, and return how many distances that took.
 
     The queries walk together. Pages are opened in the order of their lowest bound, each for those queries whose
-    ball still reaches it, and an entry's stored distances rule it out before its own distance is computed.
+    ball still reaches it, and the stored distances rule out entries and queries before any new one is computed.
+    Leaders from other trees make the balls small from the start.
     """
-    real_vectors, real_queries = vectors.astype(float), queries.astype(float)
-    base = _squares(queries) + _squares(vectors).max()
-    slack = _ROUNDING * np.sqrt(base)
-    reach = np.full(len(queries), np.inf)
-    best_scores, best_ids = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
+    real_vectors, real_queries = vectors.astype(float), leaders.queries.astype(float)
+    base = _squares(real_queries) + _squares(real_vectors).max()
+    reach = _reach(base, leaders.scores[:, -1])
     page_starts = np.searchsorted(tree.page, np.arange(tree.page[-1] + 2))
 
     computed = 0
-    frontier = [(0.0, 0, np.inf, np.arange(len(queries)), np.zeros(len(queries)))]
+    frontier = [(0.0, 0, np.inf, np.arange(len(base)), np.zeros(len(base)))]
     while frontier:
         _, page, covering_radius, asking, to_parent = heapq.heappop(frontier)
         still = to_parent - covering_radius <= reach[asking]
-        asking, entries = asking[still], np.arange(page_starts[page], page_starts[page + 1])
-        at_least = np.abs(to_parent[still, None] - tree.parent_distance[entries]) - tree.radius[entries]
-        possible = at_least <= reach[asking, None]
-        asking, entries = asking[possible.any(axis=1)], entries[possible.any(axis=0)]
+        asking, to_parent, entries = asking[still], to_parent[still], np.arange(*page_starts[page : page + 2])
+        # By the triangle inequality, two balls can only meet if their ranges of distance to the routing vector do.
+        balls, covers = (to_parent, reach[asking]), (tree.parent_distance[entries], tree.radius[entries])
+        asking, entries = asking[_meets_any(*balls, *covers)], entries[_meets_any(*covers, *balls)]
         if not len(asking):
             continue
         rows = tree.row[entries]
-        distances = np.sqrt(np.maximum(base[asking, None] - 2 * (real_queries[asking] @ real_vectors[rows].T), 0))
-        computed += distances.size
-        within = distances - tree.radius[entries] <= reach[asking, None]
+        products = real_vectors[rows] @ real_queries.take(asking, axis=0).T
+        computed += products.size
+
         if tree.child[entries[0]] != NO_CHILD:
-            for entry, near, to_entry in zip(entries, within.T, distances.T):
-                if near.any():
-                    bound = to_entry[near].min() - tree.radius[entry]
+            for entry, to_entry in zip(entries, _distances(base[asking], products)):
+                if (near := to_entry - tree.radius[entry] <= reach[asking]).any():
                     visit = (tree.child[entry], tree.radius[entry], asking[near], to_entry[near])
-                    heapq.heappush(frontier, (bound, *visit))
-            continue
+                    heapq.heappush(frontier, (to_entry[near].min() - tree.radius[entry], *visit))
+        elif (within := products >= (base[asking] - reach[asking] ** 2) / 2).any():
+            asking, rows = asking[within.any(axis=0)], rows[within.any(axis=1)]
+            leaders.offer(asking, vectors[rows], ids[rows])
+            reach[asking] = _reach(base[asking], leaders.scores[asking, -1])
+    return computed
+
+
+def _meets_any(centres: np.ndarray, radii: np.ndarray, others: np.ndarray, other_radii: np.ndarray) -> np.ndarray:
+    """Whether each interval around one of `centres` overlaps any around one of `others`."""
+    order = np.argsort(others - other_radii)
+    furthest = np.maximum.accumulate((others + other_radii)[order])
+    begun = np.searchsorted((others - other_radii)[order], centres + radii, side="right")
+    return np.append(np.nan, furthest)[begun] >= centres - radii
+
+
+def _distances(base: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """`base` is the squared length of each query plus the squared radius of the sphere."""
+    return np.sqrt(np.maximum(base - 2.0 * products, 0))
+
 
-        asking, rows = asking[within.any(axis=1)], rows[within.any(axis=0)]
-        scores = np.where(query_ids[asking, None] == ids[rows], _NO_SCORE, queries[asking] @ vectors[rows].T)
-        found = np.hstack([best_ids[asking], np.broadcast_to(ids[rows], scores.shape)])
-        scores = np.hstack([best_scores[asking], scores])
-        order = np.lexsort((found, -scores))[:, :k]
-        best_scores[asking], best_ids[asking] = (np.take_along_axis(values, order, 1) for values in (scores, found))
-        full = asking[best_scores[asking, -1] != _NO_SCORE]
-        reach[full] = np.sqrt(np.maximum(base[full] - 2.0 * best_scores[full, -1], 0)) + slack[full]
-
-    is_hit = best_scores != _NO_SCORE
-    return Neighbours(np.nonzero(is_hit)[0], best_ids[is_hit], best_scores[is_hit], computed)
+def _reach(base: np.ndarray, last_scores: np.ndarray) -> np.ndarray:
+    """The radius of the ball in which a vector scores at least as high as a query's last leader."""
+    return np.where(last_scores == _NO_SCORE, np.inf, _distances(base, last_scores) + _ROUNDING * np.sqrt(base))
 
 
 def _squares(vectors: np.ndarray) -> np.ndarray:

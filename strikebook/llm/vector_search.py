@@ -1,28 +1,33 @@
 """Exact top-k search by inner product over a forest of M-trees.
 
 Vectors are dealt to trees of bounded size by a hash of their id, so no cluster or group of copies can crowd a task.
-Every block of queries meets every tree, and only the best k per query and task are shuffled for the final ranking.
+A task takes a block of queries through a grove of several trees, where the best scores so far prune the next tree, and
+only the best k per query and grove are shuffled for the final ranking. One block is searched and stored after another,
+so the shuffles hold a few times the forest however many queries there are.
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from strikebook.llm.metric_tree import Entries, best_first, bulk_load
+from strikebook.llm.metric_tree import Entries, Leaders, best_first, bulk_load
 from strikebook.operators.projection import computed_once
 from strikebook.operators.ranking import top
 from strikebook.workspace import spill, task_count
 
 _ENTRIES = (
-    "tree bigint, vec_id bigint, vector array<bigint>, page bigint, parent_distance double, radius double, child bigint"
+    "tree int, vec_id bigint, vector array<bigint>, page bigint, parent_distance double, radius double, child bigint"
 )
 _HITS = ("query_id", "vec_id", "score")
 # Two vectors whose squared lengths stay below this have an inner product that fits 64 bits.
 _LARGEST_SQUARE = 9.2e18
+_NUMBER_BYTES = 8
+_QUERIES_AT_ONCE = 2_048
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -38,11 +43,14 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     return spill(usable.groupBy("vec_id").agg(F.max(F.transform("scaled", lambda x: F.floor(x))).alias("vector")))
 
 
-def build_forest(vectors: DataFrame, tree_size: int = 32_768, page_size: int = 128) -> DataFrame:
-    """The entries of M-trees over the result of `quantize`, as a plain table that can be stored and searched again."""
+def build_forest(vectors: DataFrame, tree_bytes: int = 2**24, page_size: int = 128) -> DataFrame:
+    """The entries of M-trees over the result of `quantize`, as a plain table that can be stored and searched again.
+
+    A tree holds about `tree_bytes` of vectors, whatever their dimension, in pages of at most `page_size` entries.
+    """
     if page_size < 2:
         raise ValueError("a page must hold at least two entries")
-    trees = max(task_count(vectors.sparkSession), math.ceil(vectors.count() / tree_size))
+    trees = max(task_count(vectors.sparkSession), math.ceil(_matrix_bytes(vectors) / tree_bytes))
 
     def build(members: pa.Table) -> pa.Table:
         members = members.sort_by("vec_id")
@@ -50,46 +58,62 @@ def build_forest(vectors: DataFrame, tree_size: int = 32_768, page_size: int = 1
         chosen = members.take(entries.pop("row"))
         return pa.table({**dict(zip(chosen.column_names, chosen.columns)), **entries})
 
-    dealt = vectors.select(_share(trees).alias("tree"), "vec_id", "vector").repartition(trees, "tree")
+    dealt = vectors.select(_share(trees).alias("tree"), "vec_id", "vector").repartitionById(trees, "tree")
     return spill(dealt.groupBy("tree").applyInArrow(build, _ENTRIES))
 
 
-def search_forest(forest: DataFrame, queries: DataFrame, k: int, block_size: int = 8_192) -> DataFrame:
+def search_forest(forest: DataFrame, queries: DataFrame, k: int, block_bytes: int = 2**25) -> DataFrame:
     """The rows (query_id, rank, vec_id, score) of the `k` highest inner products of each of the quantized `queries`.
 
     A query never finds its own id. Ties go to the smaller id, and with fewer than `k` candidates all are returned.
-    Vectors of different lengths are filled up with zeros. No queries or no candidates give no rows.
+    Vectors of different lengths are filled up with zeros. No queries or no candidates give no rows. A task holds
+    about `block_bytes` of queries and as much of trees, or one tree if that is larger.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     trees = 1 + (forest.agg(F.max("tree")).first()[0] or 0)
-    blocks = max(1, math.ceil(queries.count() / block_size))
+    groves = min(trees, max(task_count(forest.sparkSession), math.ceil(_matrix_bytes(forest) / block_bytes)))
+    blocks = max(1, math.ceil(_matrix_bytes(queries, extra_columns=2 * k) / block_bytes))
+
+    def by_grove(frame: DataFrame, grove: Column) -> GroupedData:
+        return frame.withColumn("grove", grove).repartitionById(groves, "grove").groupBy("grove")
 
     def search(entries: pa.Table, asked: pa.Table) -> pa.Table:
-        if not len(entries) or not len(asked):
-            return pa.table(dict.fromkeys(_HITS, np.zeros(0, np.int64)))
-        entries, width = entries.sort_by("page"), max(_width(entries), _width(asked))
-        stored = {name: entries[name].to_numpy() for name in Entries._fields if name != "row"}
-        tree = Entries(row=np.arange(len(entries)), **stored)
-        ids, query_ids = entries["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
-        hits = best_first(tree, _matrix(entries, width), ids, _matrix(asked, width), query_ids, k)
-        return pa.table([query_ids[hits.query], hits.ids, hits.scores], _HITS)
+        return _search_grove(entries, asked, k)
+
+    def ranked(block: int) -> DataFrame:
+        asked = queries.select("vec_id", "vector").where(_share(blocks) == block)
+        everywhere = F.explode(F.sequence(F.lit(0), F.lit(groves - 1)))
+        pairs = by_grove(forest, F.col("tree") % groves).cogroup(by_grove(asked, everywhere))
+        hits = pairs.applyInArrow(search, ", ".join(f"{name} bigint" for name in _HITS))
+        return spill(top(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank"))
+
+    return reduce(DataFrame.unionByName, map(ranked, range(blocks))).select("query_id", "rank", "vec_id", "score")
 
-    def grouped(frame: DataFrame):
-        return frame.repartition(task_count(frame.sparkSession), "tree", "block").groupBy("tree", "block")
 
-    asking = queries.select("vec_id", "vector", _share(blocks).alias("block"), _each(trees).alias("tree"))
-    pairs = grouped(forest.withColumn("block", _each(blocks))).cogroup(grouped(asking))
-    hits = pairs.applyInArrow(search, ", ".join(f"{name} bigint" for name in _HITS))
-    return top(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
+def _search_grove(entries: pa.Table, asked: pa.Table, k: int) -> pa.Table:
+    if not len(entries) or not len(asked):
+        return pa.table(dict.fromkeys(_HITS, np.zeros(0, np.int64)))
+    width = max(_width(entries), _width(asked))
+    parties = (asked.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(asked), _QUERIES_AT_ONCE))
+    searches = [Leaders(_matrix(party, width), party["vec_id"].to_numpy(), k) for party in parties]
+    for number in pc.unique(entries["tree"]):
+        own = entries.filter(pc.equal(entries["tree"], number)).sort_by("page")
+        stored = {name: own[name].to_numpy() for name in Entries._fields if name != "row"}
+        tree, vectors, ids = Entries(row=np.arange(len(own)), **stored), _matrix(own, width), own["vec_id"].to_numpy()
+        for leaders in searches:
+            best_first(tree, vectors, ids, leaders)
+    return pa.concat_tables(pa.table(list(leaders.hits()), _HITS) for leaders in searches)
 
 
 def _share(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(count))
+    return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
 
 
-def _each(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
+def _matrix_bytes(vectors: DataFrame, extra_columns: int = 0) -> int:
+    """What the ids and vectors take in memory, once all are as long as the longest."""
+    rows, width = vectors.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+    return rows * (1 + (width or 0) + extra_columns) * _NUMBER_BYTES
 
 
 def _width(rows: pa.Table) -> int:

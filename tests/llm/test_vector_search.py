@@ -2,9 +2,12 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import arrays
 
 from strikebook.llm import queries
-from strikebook.llm.metric_tree import NO_CHILD, best_first, bulk_load
+from strikebook.llm.metric_tree import NO_CHILD, Leaders, best_first, bulk_load
 from strikebook.llm.vector_search import build_forest, quantize, search_forest
 from tests.comparison import assert_same_rows, run_statement
 from tests.frames import tuples
@@ -26,7 +29,8 @@ def test_deep_trees_and_many_blocks_agree_with_brute_force_among_ties_and_copies
     matrix[::3] = matrix[0]
     vectors = dict(enumerate(matrix.tolist(), -700))
     table = quantize(spark.createDataFrame([(n, [x / 256 for x in v], "") for n, v in vectors.items()], COLUMNS))
-    found = search_forest(build_forest(table, page_size=4), table.where("vec_id % 20 = 0"), 7, block_size=30)
+    forest = build_forest(table, tree_bytes=2_000, page_size=4)
+    found = search_forest(forest, table.where("vec_id % 20 = 0"), 7, block_bytes=5_600)
     assert tuples(found) == plain_search(vectors, range(-700, 800, 20), 7)
 
 
@@ -38,9 +42,25 @@ def test_stored_distances_spare_most_computations_on_clustered_vectors():
     tree = bulk_load(vectors, 64)
     assert sorted(tree.row[tree.child == NO_CHILD]) == list(ids) and np.bincount(tree.page).max() <= 64
 
-    hits = best_first(tree, vectors, ids, vectors[:1], ids[:1], 5)
-    assert hits.ids.tolist() == (1 + np.argsort(-vectors[1:] @ vectors[0], kind="stable")[:5]).tolist()
-    assert hits.computed < len(vectors) / 4
+    leaders = Leaders(vectors[:1], ids[:1], 5)
+    assert best_first(tree, vectors, ids, leaders) < len(vectors) / 4
+    assert leaders.ids[0].tolist() == (1 + np.argsort(-vectors[1:] @ vectors[0], kind="stable")[:5]).tolist()
+
+    elsewhere = (bulk_load(vectors[200:], 64), vectors[200:], ids[200:] + len(ids))
+    assert best_first(*elsewhere, leaders) < best_first(*elsewhere, Leaders(vectors[:1], ids[:1], 5)) / 2
+
+
+@given(st.data())
+@settings(deadline=None, derandomize=True)
+def test_leaders_carried_through_several_trees_agree_with_brute_force(data):
+    largest, k = data.draw(st.sampled_from([0, 2, 300, 10**9])), data.draw(st.integers(1, 6))
+    vectors = data.draw(arrays(np.int64, (60, 3), elements=st.integers(-largest, largest)))
+    ids = np.arange(len(vectors))
+    leaders = Leaders(vectors[::7], ids[::7], k)
+    for members in (ids[2::3], ids[1::3], ids[::3]):
+        best_first(bulk_load(vectors[members], 3), vectors[members], members, leaders)
+    expected = plain_search(dict(enumerate(vectors.tolist())), range(0, len(ids), 7), k)
+    assert list(zip(*leaders.hits())) == [(query, other, score) for query, _, other, score in expected]
 
 
 def test_unusable_vectors_take_no_part_and_odd_ones_score_exactly(spark):
