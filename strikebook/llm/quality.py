@@ -38,12 +38,14 @@ _LONGEST_SHAPE = 7
 class Training:
     """At most `max_examples` labelled documents are learned from, chosen by a hash of their id and `seed`.
 
-    They are dealt into shards of about `shard_examples`. In each of the `epochs`, every shard makes `passes` over its
-    examples from the common state, and the states are then averaged. The other four are FTRL's own parameters.
+    They are dealt into shards of about `shard_examples`, or fewer if their texts would exceed `shard_bytes`. In each of
+    the `epochs`, every shard makes `passes` over its examples from the common state, and the states are then averaged.
+    The other four are FTRL's own parameters.
     """
 
     max_examples: int = 50_000
     shard_examples: int = 2_000
+    shard_bytes: int = 2**24
     epochs: int = 2
     passes: int = 3
     alpha: float = 1.0
@@ -77,7 +79,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, training: Training = Train
     )
     labelled = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(sample), "doc_id")
     examples = spill(labelled.groupBy("draw", "label").agg(F.max("text").alias("text")))
-    shards = math.ceil(examples.count() / training.shard_examples)
+    count, size = examples.agg(F.count("*"), F.sum(F.length("text"))).first()
+    shards = math.ceil(max(count / training.shard_examples, (size or 0) / training.shard_bytes))
     state = np.zeros((2, _FEATURES + 1))
 
     def add_states(batch: pa.RecordBatch) -> np.ndarray:

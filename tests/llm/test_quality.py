@@ -48,6 +48,12 @@ def test_order_repeats_and_unusable_labels_do_not_change_the_model(spark, exampl
     assert (train_quality(docs.union(docs).repartition(7), noisy.repartition(3), SHARDED) == weights).all()
 
 
+def test_long_examples_are_dealt_into_more_shards(examples):
+    size = sum(len(text.encode()) for _, text in tuples(examples[0]))
+    by_bytes = train_quality(*examples, Training(shard_bytes=size // 4 + 1, epochs=1))
+    assert (by_bytes == train_quality(*examples, Training(shard_examples=100, epochs=1))).all()
+
+
 def test_a_text_has_the_same_features_alone_as_among_others():
     texts = [(text or "").encode() for text in [*ODD_TEXTS, "same", "same, and more.\n"]]
     bounds, columns, values = features(texts, SpanHasher())
