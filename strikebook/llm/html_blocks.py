@@ -36,6 +36,8 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social
     sponsor sponsored subscribe toolbar widget""".split()
 )
+# Classes such as "has-sidebar" or "tag-social" tell what an element holds or is about, not what it is.
+_DESCRIBING_NAME = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_A-Z]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -79,6 +81,10 @@ def read_page(html: str) -> tuple[list[TagPath], list[Block]]:
     return list(reader.paths.values()), reader.blocks
 
 
+def _words(names: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _NAME_WORD.findall(names)))
+
+
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -107,8 +113,8 @@ class _Reader(HTMLParser):
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         _, path, block_depth, is_unread, is_link = self._open[-1]
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        words = frozenset(map(str.lower, _NAME_WORD.findall(names)))
-        marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
+        words = _words(names)
+        marks = _words(_DESCRIBING_NAME.sub("", names)) & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
         # An article's own header holds its headline, and the id of a heading merely repeats its words.
         is_furniture = bool(marks - {"header"} if path.standing else marks) and tag not in HEADINGS
         is_unread |= tag in _UNREAD or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))

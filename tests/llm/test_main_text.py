@@ -29,6 +29,8 @@ PAGES = {
     f"<table><tr><td class=a>{MENU}<p>Weather</p><td class=b><p>{FIRST}<p>{SECOND}</table>": BOTH,
     f"<body><h1>Flood</h1><p>{FIRST}</p><div>Back to top</div><p>{SECOND}": f"Flood\n\n{BOTH}",
     f'<div class="has-sidebar"><main><p>{FIRST}<div id="readerComments">{REMARK}</div></main><aside>{REMARK}': FIRST,
+    f'<div class="page-with-sidebar hasAds"><div class=a><p>{FIRST}<p>{SECOND}</div><div class=sidebar>{REMARK}': BOTH,
+    f'<article class="post tag-social category-cookies"><p>{FIRST}<div class="casino-ad no-print">{REMARK}': FIRST,
     f'<div class="cookie-notice">{REMARK}</div><article><header><h1>Hi</h1></header></article><form>{REMARK}': "Hi",
     f'<article><p>{FIRST}<div class="ad">Buy, buy, buy.</div><p hidden>x<p>{SECOND}<footer>Tags</footer>': BOTH,
     '<title>t</title><script>a="</p><p>b"</script><style>p{}</style><!-- c --><![x]>Seen': "Seen",
