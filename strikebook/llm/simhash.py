@@ -60,12 +60,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One unchanged row of each group of near duplicates: that of the smallest `doc_id`.
 
-    Rows that share an id count as one document, of which one stays. Rows without an id go.
+    Rows that share an id count as one document, of which one stays. Rows without an id go. The texts are joined with
+    the ids that go or repeat, not with all that stay, so they aren't shuffled as long as those few can be broadcast.
     """
-    kept = near_duplicates(docs, shingle_words, max_distance).where("doc_id = component_id").select("doc_id")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("content"), F.struct("*").alias("row"))
-    once = top(rows.where("doc_id IS NOT NULL"), ["doc_id"], ["content"], 1)
-    return once.join(spill(kept.distinct()), "doc_id", "left_semi").select("row.*")
+    groups = near_duplicates(docs, shingle_words, max_distance).where("doc_id IS NOT NULL").groupBy("doc_id")
+    verdicts = groups.agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.expr("count(*) > 1 AS is_repeated"))
+    affected = spill(verdicts.where("is_repeated OR NOT stays"))
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    kept = lookup(rows, affected.select("doc_id"), "doc_id", "left_anti", bound=affected)
+    if not (repeated := affected.where("stays").select("doc_id")).isEmpty():
+        rivals = lookup(rows, repeated, "doc_id", "left_semi", bound=repeated)
+        kept = kept.unionByName(top(rivals, ["doc_id"], [F.xxhash64("row.text")], 1).drop("place"))
+    return kept.select("row.*")
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int = 2, bucket_size: int = 512) -> DataFrame:

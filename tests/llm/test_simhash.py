@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from strikebook.llm import queries, simhash
-from tests.frames import frame, stored, tuples
+from tests.frames import configured, final_plan, frame, stored, tuples
 from tests.llm.corpus import ODD_TEXTS, Writer, documents
 
 
@@ -58,6 +58,15 @@ def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     assert tuples(simhash.drop_near_duplicates(docs)) == [rows[1], rows[3]]
 
 
+def test_texts_are_only_shuffled_if_the_ids_that_go_are_too_many_to_broadcast(spark):
+    texts = [Writer(seed=number % 40).prose(30) for number in range(60)]
+    kept = simhash.drop_near_duplicates(documents(spark, texts))
+    assert "Exchange hashpartitioning" not in final_plan(kept)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = tuples(simhash.drop_near_duplicates(documents(spark, texts)))
+    assert tuples(kept) == shuffled == list(enumerate(texts[:40]))
+
+
 def test_no_documents_give_no_groups(spark):
     assert simhash.near_duplicates(documents(spark, [])).isEmpty()
 
