@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from strikebook.llm.batches import annotate, utf8
-from strikebook.llm.latent_space import PASSAGE, Passages, Vocabulary, fit_projection, inverse_frequencies, term_chunks
+from strikebook.llm.latent_space import PASSAGE, Passages, TermSubset, Vocabulary, fit_projection, inverse_frequencies
 from strikebook.operators.joins import lookup
 from strikebook.workspace import spill
 
@@ -48,8 +48,8 @@ class Screening:
     It is a match if `min_overlap` of the item's words stand around it in their order, or `min_overlap_with_answer`
     of them and the answer word for word; in either case at least `min_words`, or the whole item. An excerpt is a
     match too if it quotes `min_quote` words in a row. Items of fewer than `shortest_item` words can't be told from
-    chance and are not looked for. A benchmark of more than `block_bytes` is searched in blocks of about that size,
-    each by its own passes over the corpus.
+    chance and are not looked for. The corpus is turned into terms once for every `volume_bytes` of benchmark. A volume
+    is searched in blocks of about `block_bytes`, each with its own latent space and two passes over those terms.
     """
 
     rank: int = 128
@@ -60,6 +60,7 @@ class Screening:
     min_quote: int = 13
     shortest_item: int = 5
     block_bytes: int = 2**20
+    volume_bytes: int = 2**25
     seed: int = 0
 
 
@@ -74,11 +75,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, screening: Scree
     answer = utf8("answer") if "answer" in benchmark.columns else F.lit(b"")
     items = benchmark.select("item_id", utf8("text").alias("text"), answer.alias("answer")).distinct()
     (size,) = items.agg(F.sum(F.length("text") + F.length("answer") + 8)).first()
-    blocks = math.ceil((size or 0) / screening.block_bytes)
+    volumes = math.ceil((size or 0) / screening.volume_bytes)
     found = [docs.sparkSession.createDataFrame(_MATCHES.empty_table())]
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found.extend(_search_block(docs, sorted(rows, key=lambda row: row.text), screening))
+    for volume in range(volumes):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(volumes)) == volume).collect()
+        found.extend(_search_volume(docs, sorted(rows, key=lambda row: row.text), screening))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -139,8 +140,8 @@ class _Item:
         return could_be and not set(_runs(self.terms, length)).isdisjoint(_runs(text, length))
 
 
-def _search_block(docs: DataFrame, rows: Sequence[Row], screening: Screening) -> Iterator[DataFrame]:
-    """The matches of the items in `rows`, unless there is nothing to look for."""
+def _search_volume(docs: DataFrame, rows: Sequence[Row], screening: Screening) -> Iterator[DataFrame]:
+    """The stored matches of each block of the items in `rows`, unless there is nothing to look for."""
     texts, answers = [bytes(row.text) for row in rows], [bytes(row.answer) for row in rows]
     vocabulary = Vocabulary(texts + answers)
     encoded = zip((row.item_id for row in rows), vocabulary.encode(texts), vocabulary.encode(answers))
@@ -154,20 +155,32 @@ def _search_block(docs: DataFrame, rows: Sequence[Row], screening: Screening) ->
     corpus = annotate(docs.select(F.col("doc_id").cast("bigint"), "text"), encode, "terms binary", utf8("text"))
     corpus = spill(corpus.drop("text"))
     idf, strides = inverse_frequencies(corpus, vocabulary)
+    blocks = min(len(encoded), math.ceil(sum(map(len, texts + answers)) / screening.block_bytes))
+    for block in range(blocks):
+        keys, item_terms, answer_terms = zip(*encoded[block::blocks])
+        subset = TermSubset(vocabulary, np.concatenate(item_terms + answer_terms))
+        own = list(zip(keys, map(subset.renumbered, item_terms), map(subset.renumbered, answer_terms)))
+        yield spill(_search_block(corpus, subset, own, idf[subset.terms], strides, screening))
+
+
+def _search_block(
+    corpus: DataFrame, subset: TermSubset, encoded: list[tuple], idf: np.ndarray, strides: float, screening: Screening
+) -> DataFrame:
+    """The matches of the items that are `encoded` as their id, terms and answer, all by the numbers of `subset`."""
     items = [_Item(key, terms.tolist(), answer.tolist(), idf, screening) for key, terms, answer in encoded]
     wanted = Passages([terms for _, terms, _ in encoded])
     # The benchmark weighs as much as the corpus, or the space would have no room for its rare words.
     weight = max(1.0, strides / len(wanted.owners))
-    projection = fit_projection(corpus, vocabulary.dtype, idf, wanted, weight, screening.rank, screening.seed)
+    projection = fit_projection(corpus, subset, idf, wanted, weight, screening.rank, screening.seed)
     searcher = _Searcher(items, wanted, projection, screening.min_cosine)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some, terms in term_chunks(batch, vocabulary.dtype, _SEARCH_BYTES):
+            for some, terms in subset.read(batch, _SEARCH_BYTES):
                 if matches := list(searcher.matches(batch["doc_id"][some].to_pylist(), terms)):
                     yield pa.record_batch(list(map(list, zip(*matches))), schema=_MATCHES)
 
-    yield corpus.mapInArrow(search, from_arrow_schema(_MATCHES))
+    return corpus.mapInArrow(search, from_arrow_schema(_MATCHES))
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:

@@ -108,18 +108,30 @@ class Passages:
         return result
 
 
-def term_chunks(batch: pa.RecordBatch, dtype: np.dtype, limit: int) -> Iterator[tuple[slice, list[np.ndarray]]]:
-    """Ranges of the rows of `batch`, with the arrays that their `terms` column holds as bytes."""
-    for rows in chunks(batch["terms"], limit):
-        yield rows, [np.frombuffer(terms, dtype) for terms in batch["terms"][rows].to_pylist()]
+class TermSubset:
+    """Some `terms` of a vocabulary, numbered anew from 1. All the others become term 0."""
+
+    def __init__(self, vocabulary: Vocabulary, terms: np.ndarray) -> None:
+        self.terms, self._stored_type = np.union1d(terms, [0]), vocabulary.dtype
+        self._numbers = np.zeros(vocabulary.size, np.min_scalar_type(len(self.terms)))
+        self._numbers[self.terms] = np.arange(len(self.terms))
+
+    def renumbered(self, terms: np.ndarray) -> np.ndarray:
+        return self._numbers.take(terms)
+
+    def read(self, batch: pa.RecordBatch, limit: int) -> Iterator[tuple[slice, list[np.ndarray]]]:
+        """Ranges of the rows of `batch`, with the renumbered arrays that their `terms` column holds as bytes."""
+        for rows in chunks(batch["terms"], limit):
+            stored = batch["terms"][rows].to_pylist()
+            yield rows, [self.renumbered(np.frombuffer(terms, self._stored_type)) for terms in stored]
 
 
 def inverse_frequencies(corpus: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, float]:
     """The smoothed IDF of each term over all strides of the `terms` of `corpus`, and the number of those strides."""
-    size, dtype = vocabulary.size, vocabulary.dtype
+    size, everything = vocabulary.size, TermSubset(vocabulary, np.arange(vocabulary.size))
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
-        return sum(Passages(texts).frequencies(size) for _, texts in term_chunks(batch, dtype, _SKETCH_BYTES))
+        return sum(Passages(texts).frequencies(size) for _, texts in everything.read(batch, _SKETCH_BYTES))
 
     counts = summed(corpus.select("terms"), count, (size,))
     idf = np.log1p((counts[0] + 1) / (counts + 1))
@@ -128,11 +140,12 @@ def inverse_frequencies(corpus: DataFrame, vocabulary: Vocabulary) -> tuple[np.n
 
 
 def fit_projection(
-    corpus: DataFrame, dtype: np.dtype, idf: np.ndarray, extra: Passages, extra_weight: float, rank: int, seed: int
+    corpus: DataFrame, subset: TermSubset, idf: np.ndarray, extra: Passages, extra_weight: float, rank: int, seed: int
 ) -> np.ndarray:
     """The matrix that takes term counts to the leading `rank` right singular directions of the TF-IDF passages.
 
     The rows of the decomposed matrix A are all passages of `corpus`, and those of `extra` `extra_weight` times each.
+    Its columns are the terms of `subset`, by whose numbers `idf` and `extra` must go.
     Every task sketches A'A on its own passages with one random test matrix, and the sum of the sketches gives the
     decomposition in a single pass (Tropp, Yurtsever, Udell and Cevher, 2017). Each direction is divided by its
     singular value, or else sharing a language would count for more than sharing a subject.
@@ -142,7 +155,7 @@ def fit_projection(
     weighted = (idf[:, None] * test).astype(np.float32)
 
     def sketch_batch(batch: pa.RecordBatch) -> np.ndarray:
-        return sum(Passages(texts).gram_times(weighted) for _, texts in term_chunks(batch, dtype, _SKETCH_BYTES))
+        return sum(Passages(texts).gram_times(weighted) for _, texts in subset.read(batch, _SKETCH_BYTES))
 
     sketch = summed(corpus.select("terms"), sketch_batch, test.shape) + extra_weight * extra.gram_times(weighted)
     sketch *= idf[:, None]

@@ -10,6 +10,11 @@ from tests.frames import frame, stored, tuples
 from tests.llm.corpus import ODD_TEXTS, Writer, documents
 
 ITEMS = "item_id bigint, text string"
+SCREENINGS = {
+    "whole": Screening(),
+    "in blocks": Screening(block_bytes=40_000),
+    "in volumes": Screening(volume_bytes=40_000),
+}
 
 
 def plain_subsequence(left, right):
@@ -28,7 +33,7 @@ def test_the_bit_parallel_subsequence_equals_the_table():
         assert common_subsequence(left, right) == plain_subsequence(left, right)
 
 
-@pytest.mark.parametrize("screening", [Screening(), Screening(block_bytes=40_000)], ids=["whole", "in blocks"])
+@pytest.mark.parametrize("screening", SCREENINGS.values(), ids=SCREENINGS)
 def test_copies_and_paraphrases_are_found_and_clean_documents_left_alone(spark, screening):
     writer = Writer()
     items = [writer.prose(writer.random.randint(14, 70)) for _ in range(250)]
