@@ -2,7 +2,8 @@
 
 Positions are cut into even slices along their underlying and instrument. An underlying's history therefore goes to
 one task and an instrument is valued in one, except where a cut runs through them, which is how a heavily held one
-is shared out. Each slice gives a partial array of losses per counterpart, and Spark adds the arrays up.
+is shared out. Each slice gives a partial array of losses per counterpart, and the arrays are added up as they
+stream past in sorted order, so even the busiest counterpart costs one row per slice and day.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikebook.functions.arrays import sum_arrays
 from strikebook.functions.vectorized import on_dates, to_lists, to_matrix
 from strikebook.operators.ordering import place_in_partition
 from strikebook.risk.contracts import Slice, with_markets, with_terms
@@ -22,6 +22,7 @@ from strikebook.workspace import spill, task_count
 
 _POSITIONS_PER_SLICE = 100_000
 _LOSSES = "cpty_id bigint, day int, position_count bigint, losses array<double>"
+_WORST = "cpty_id bigint, position_count bigint, worst array<double>, realised double"
 
 
 class Replay(NamedTuple):
@@ -62,21 +63,20 @@ def replayed_losses(
     def partial_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _slice_losses(Slice(pa.Table.from_batches(batches)), replays, rate, width)
 
-    scenario_count = F.lit([len(replay.scenarios) for replay in replays])[F.col("day")]
-    tail = F.lit([replay.tail for replay in replays])[F.col("day")]
+    def worst_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, sums in _added_up(batches, width):
+            for day in np.unique(keys[:, 0]):
+                yield _tail_losses(keys[keys[:, 0] == day, 1], sums[keys[:, 0] == day], replays[day])
+
+    tasks = task_count(positions.sparkSession)
     return (
         with_markets(positions, snapshots, returns, since)
-        .repartitionById(task_count(positions.sparkSession), "slice")
+        .repartitionById(tasks, "slice")
         .groupBy("slice")
         .applyInArrow(partial_losses, _LOSSES)
-        .groupBy("cpty_id", "day")
-        .agg(F.sum("position_count").alias("position_count"), sum_arrays("losses", width).alias("losses"))
-        .select(
-            "cpty_id",
-            "position_count",
-            F.slice(F.sort_array(F.slice("losses", 2, scenario_count), asc=False), 1, tail).alias("worst"),
-            F.col("losses")[0].alias("realised"),
-        )
+        .repartition(tasks, "day", "cpty_id")
+        .sortWithinPartitions("day", "cpty_id")
+        .mapInArrow(worst_losses, _WORST)
     )
 
 
@@ -90,3 +90,22 @@ def _slice_losses(part: Slice, replays: Sequence[Replay], rate: float, width: in
         losses = to_lists(held.totals(values[:, :1] - values[:, 1:]))
         days = np.full(len(losses), day, np.int32)
         yield pa.record_batch({"cpty_id": held.holders, "day": days, "position_count": held.counts, "losses": losses})
+
+
+def _added_up(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct (day, counterpart) of batches that are sorted by both, each with its summed count and losses."""
+    keys, sums = np.zeros((0, 2), np.int64), np.zeros((0, 1 + width))
+    for batch in filter(len, batches):
+        keys = np.vstack([keys[-1:], np.column_stack([batch["day"], batch["cpty_id"]])])
+        amounts = np.column_stack([batch["position_count"], to_matrix(batch["losses"], width=width)])
+        starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+        keys, sums = keys[starts], np.add.reduceat(np.vstack([sums[-1:], amounts]), starts)
+        # The last group may go on in the next batch.
+        yield keys[:-1], sums[:-1]
+    yield keys[-1:], sums[-1:]
+
+
+def _tail_losses(holders: np.ndarray, sums: np.ndarray, replay: Replay) -> pa.RecordBatch:
+    counts, realised, losses = sums[:, 0].astype(np.int64), sums[:, 1], sums[:, 2 : 2 + len(replay.scenarios)]
+    worst = to_lists(np.fliplr(np.sort(losses))[:, : replay.tail])
+    return pa.record_batch({"cpty_id": holders, "position_count": counts, "worst": worst, "realised": realised})

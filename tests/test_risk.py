@@ -54,9 +54,11 @@ def test_default_fund_covers_the_two_costliest_groups_and_not_the_two_costliest_
     assert sum(amount for (amount,) in tuples(rows.select("contribution"))) == pytest.approx(fund)
 
 
-def test_backtest_is_the_same_with_many_more_slices_than_tasks(spark, awkward_dir, monkeypatch):
+@pytest.mark.parametrize("rows_per_batch", ["10000", "3"])
+def test_backtest_is_the_same_with_many_more_slices_than_tasks(spark, awkward_dir, monkeypatch, rows_per_batch):
     monkeypatch.setattr(replay, "_POSITIONS_PER_SLICE", 40)
-    assert_same_rows(queries.var_backtest(spark, awkward_dir), run_statement("var_backtest", awkward_dir))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch}):
+        assert_same_rows(queries.var_backtest(spark, awkward_dir), run_statement("var_backtest", awkward_dir))
 
 
 @pytest.mark.parametrize("positions_per_slice", [4000, 300])
