@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ _MATCHES = pa.schema(
     }
 )
 _SEARCH_BYTES = 2**17
-_COSINES_AT_ONCE = 2**18
+# The side of a square of cosines that stays in the CPU cache.
+_TILE = 512
 _CLOSING_WORDS = 5
 # How much longer than an item a paraphrase of it may be.
 _STRETCH = 1.5
@@ -195,7 +197,7 @@ class _Searcher:
         self._places = list(zip(wanted.owners.tolist(), wanted.words.tolist()))
         vectors = wanted.times(projection)
         self._lengths = _lengths(vectors)
-        self._directions = np.ascontiguousarray(vectors.T / self._lengths)
+        self._scaled = vectors / self._lengths[:, None] ** 2
 
     def candidates(self, texts: Sequence[np.ndarray]) -> Iterator[tuple[int, int, int, float]]:
         """The text and first word of a passage, a passage of the benchmark, and their cosine where that is high.
@@ -205,14 +207,15 @@ class _Searcher:
         """
         passages = Passages(texts)
         vectors = passages.times(self._projection)
-        step = max(1, _COSINES_AT_ONCE // len(self._places))
-        for start in range(0, len(vectors), step):
-            some = vectors[start : start + step]
-            cosines = (some @ self._directions / np.maximum(_lengths(some)[:, None], self._lengths)).ravel()
-            close = np.flatnonzero(cosines >= self._min_cosine)
-            rows, columns = np.divmod(close, len(self._places))
-            found = (passages.owners[start + rows], passages.words[start + rows], columns, cosines[close])
-            yield from zip(*(values.tolist() for values in found))
+        lengths = _lengths(vectors)
+        for top, left in product(range(0, len(vectors), _TILE), range(0, len(self._places), _TILE)):
+            # These are the cosines of the passages that are shorter, and upper bounds for the others.
+            bounds = vectors[top : top + _TILE] @ self._scaled[left : left + _TILE].T
+            close = np.flatnonzero(bounds >= self._min_cosine)
+            rows, columns = top + close // bounds.shape[1], left + close % bounds.shape[1]
+            cosines = bounds.ravel()[close] * np.minimum(self._lengths[columns] / lengths[rows], 1)
+            found = (passages.owners[rows], passages.words[rows], columns, cosines)
+            yield from zip(*(values[cosines >= self._min_cosine].tolist() for values in found))
 
     def matches(self, doc_ids: Sequence[int], texts: Sequence[np.ndarray]) -> Iterator[tuple]:
         """The best confirmed candidate of each document and item."""
