@@ -90,7 +90,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, training: Training = Train
         dealt = examples.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
         learned = dealt.groupBy("shard").applyInArrow(_learner(training, state), "state binary")
         # Learning and adding up in one task would keep a second Python worker alive on every core.
-        state = summed(spill(learned), add_states, state.shape) / shards
+        state = summed(learned.repartition(math.isqrt(shards)), add_states, state.shape) / shards
     return _weights(training, *state).astype(np.float32)
 
 
