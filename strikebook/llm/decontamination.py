@@ -1,16 +1,16 @@
-"""Finds benchmark items in a corpus, copied or paraphrased, by latent semantic retrieval.
+"""Finds benchmark items in a corpus, copied or paraphrased.
 
-Every passage of every document is held against every passage of the benchmark by its cosine in a latent space,
-which is fitted on both. Only the benchmark's words can make a passage resemble it, so they are the vocabulary. The
-surroundings of each candidate are then checked against the whole item by their longest common subsequence of
-words, and for the item's answer. No text is shuffled.
+The surroundings of a passage are checked against a whole item by their longest common subsequence of words, and for
+the item's answer. An index of rare words and quotes skips only the passages that can't pass that check. Among those
+that pass equally well, the cosine with the item's passages decides, in a latent space that is fitted on corpus and
+benchmark. Only the benchmark's words can make a passage resemble it, so they are the vocabulary. No text is shuffled.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from strikebook.llm.batches import annotate, utf8
-from strikebook.llm.latent_space import PASSAGE, Passages, TermSubset, Vocabulary, fit_projection, inverse_frequencies
+from strikebook.llm.latent_space import (
+    PASSAGE,
+    STRIDE,
+    Passages,
+    TermSubset,
+    Vocabulary,
+    fit_projection,
+    inverse_frequencies,
+)
+from strikebook.llm.word_index import Clues, WordIndex
 from strikebook.operators.joins import lookup
 from strikebook.workspace import spill
 
@@ -34,8 +43,6 @@ _MATCHES = pa.schema(
     }
 )
 _SEARCH_BYTES = 2**17
-# The side of a square of cosines that stays in the CPU cache.
-_TILE = 512
 _CLOSING_WORDS = 5
 # How much longer than an item a paraphrase of it may be.
 _STRETCH = 1.5
@@ -45,7 +52,7 @@ _RARE_SHARE = 0.75
 
 @dataclass(frozen=True)
 class Screening:
-    """A passage is a candidate from `min_cosine` on, in a space of `rank` dimensions.
+    """What makes a passage a match. Its cosine, in a space of `rank` dimensions, has no say in that.
 
     It is a match if `min_overlap` of the item's words stand around it in their order, or `min_overlap_with_answer`
     of them and the answer word for word; in either case at least `min_words`, or the whole item. An excerpt is a
@@ -55,7 +62,6 @@ class Screening:
     """
 
     rank: int = 128
-    min_cosine: float = 0.35
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     min_words: int = 8
@@ -117,17 +123,42 @@ class _Item:
         self._screening = screening
         own = list(set(terms))
         self._shares = dict(zip(own, (idf[own] / idf[own].sum() / _RARE_SHARE).tolist()))
+        self._width = math.ceil(_STRETCH * len(terms))
+        self._least_overlap = min(screening.min_overlap, screening.min_overlap_with_answer)
+
+    def clues(self) -> Clues:
+        """What the weakest match shows. The commonest words, up to half of what it needs, are taken as present."""
+        length, repeats = len(self.terms), Counter(self.terms)
+        fewest = max(1, int(self._least_overlap * length), min(self._screening.min_words, length))
+        rare, count, share = dict(self._shares), 0, 0.0
+        for term in sorted(rare, key=rare.get):
+            if count + repeats[term] > fewest / 2 and share + rare[term] > self._least_overlap / 2:
+                break
+            count, share = count + repeats[term], share + rare.pop(term)
+        return Clues(self.terms, rare, self._width, fewest - count, self._least_overlap - share)
+
+    def surroundings(self, words_before: int) -> tuple[int, int]:
+        """How far to look before and after the start of a passage that lines up with word `words_before`."""
+        before = int(_STRETCH * (words_before + min(len(self.terms), PASSAGE) / 2))
+        return before, PASSAGE + int(_STRETCH * (len(self.terms) - words_before + len(self.answer)))
 
     def check(self, text: list[int]) -> tuple[float, bool] | None:
         """The overlap with the best stretch of `text` and whether `text` has the answer; None if this is no match."""
+        width, step = self._width, 1 + len(self.terms) // 8
+        stretches = (text[start : start + width] for start in range(0, max(len(text) - width, 0) + step, step))
+        return self._judge(text, stretches)
+
+    def ceiling(self, text: list[int]) -> tuple[float, bool] | None:
+        """A verdict that `check` exceeds on no part of `text`; None if no part is a match."""
+        return self._judge(text, [text])
+
+    def _judge(self, text: list[int], stretches: Iterable[list[int]]) -> tuple[float, bool] | None:
         screening, length = self._screening, len(self.terms)
         is_quoted = self._is_quoted(text)
-        if not is_quoted and self._covered(text) < min(screening.min_overlap, screening.min_overlap_with_answer):
+        if not is_quoted and self._covered(text) < self._least_overlap:
             return None
         has_answer = self.answer in _runs(text, len(self.answer))
-        needed = 0 if is_quoted else screening.min_overlap_with_answer if has_answer else screening.min_overlap
-        width, step = math.ceil(_STRETCH * length), 1 + length // 8
-        stretches = (text[start : start + width] for start in range(0, max(len(text) - width, 0) + step, step))
+        needed = 0 if is_quoted else self._least_overlap if has_answer else screening.min_overlap
         lengths = [common_subsequence(self.terms, words) for words in stretches if self._covered(words) >= needed]
         common = max(lengths, default=0)
         is_match = common / length >= needed and common >= min(screening.min_words, length)
@@ -174,7 +205,8 @@ def _search_block(
     # The benchmark weighs as much as the corpus, or the space would have no room for its rare words.
     weight = max(1.0, strides / len(wanted.owners))
     projection = fit_projection(corpus, subset, idf, wanted, weight, screening.rank, screening.seed)
-    searcher = _Searcher(items, wanted, projection, screening.min_cosine)
+    index = WordIndex([item.clues() for item in items], len(idf), screening.min_quote)
+    searcher = _Searcher(items, index, wanted, projection)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,40 +224,49 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
 class _Searcher:
     """Holds chunks of documents against one block of the benchmark."""
 
-    def __init__(self, items: list[_Item], wanted: Passages, projection: np.ndarray, min_cosine: float) -> None:
-        self._items, self._projection, self._min_cosine = items, projection, min_cosine
-        self._places = list(zip(wanted.owners.tolist(), wanted.words.tolist()))
-        vectors = wanted.times(projection)
-        self._lengths = _lengths(vectors)
-        self._scaled = vectors / self._lengths[:, None] ** 2
+    def __init__(self, items: list[_Item], index: WordIndex, wanted: Passages, projection: np.ndarray) -> None:
+        self._items, self._index, self._projection = items, index, projection
+        self._firsts = np.searchsorted(wanted.owners, np.arange(len(items) + 1))
+        self._words = wanted.words.tolist()
+        self._vectors = wanted.times(projection)
+        self._lengths = _lengths(self._vectors)
 
-    def candidates(self, texts: Sequence[np.ndarray]) -> Iterator[tuple[int, int, int, float]]:
-        """The text and first word of a passage, a passage of the benchmark, and their cosine where that is high.
+    def candidates(self, terms: np.ndarray, number: int, first: int, last: int) -> list[tuple[tuple, tuple]]:
+        """The surroundings of passages that touch the words from `first` to `last`, closest to item `number` first.
 
+        Each is given once, as the cosine and negated first word of its best passage, and as its own start and end.
         A passage counts as at least as long as the one it is held against. Otherwise a single rare word, among
         others that the benchmark lacks, would point exactly its way.
         """
-        passages = Passages(texts)
-        vectors = passages.times(self._projection)
+        item = self._items[number]
+        reach = sum(item.surroundings(0))
+        origin = max(0, first - reach) // STRIDE * STRIDE
+        passages = Passages([terms[origin : last + reach + PASSAGE]])
+        words, vectors = origin + passages.words, passages.times(self._projection)
         lengths = _lengths(vectors)
-        for top, left in product(range(0, len(vectors), _TILE), range(0, len(self._places), _TILE)):
-            # These are the cosines of the passages that are shorter, and upper bounds for the others.
-            bounds = vectors[top : top + _TILE] @ self._scaled[left : left + _TILE].T
-            close = np.flatnonzero(bounds >= self._min_cosine)
-            rows, columns = top + close // bounds.shape[1], left + close % bounds.shape[1]
-            cosines = bounds.ravel()[close] * np.minimum(self._lengths[columns] / lengths[rows], 1)
-            found = (passages.owners[rows], passages.words[rows], columns, cosines)
-            yield from zip(*(values[cosines >= self._min_cosine].tolist() for values in found))
+        closest: dict[tuple[int, int], tuple] = {}
+        for place in range(self._firsts[number], self._firsts[number + 1]):
+            before, after = item.surroundings(self._words[place])
+            near, length = slice(*np.searchsorted(words, [first - after, last + before], "right")), self._lengths[place]
+            products = np.einsum("ij,j->i", vectors[near], self._vectors[place])
+            cosines = products / length / np.maximum(lengths[near], length)
+            for word, cosine in zip(words[near].tolist(), cosines.tolist()):
+                span = max(0, word - before), min(word + after, len(terms))
+                closest[span] = max(closest.get(span, ()), (round(min(cosine, 1), 4), -word))
+        return sorted(zip(closest.values(), closest), reverse=True)
 
     def matches(self, doc_ids: Sequence[int], texts: Sequence[np.ndarray]) -> Iterator[tuple]:
         """The best confirmed candidate of each document and item."""
         best: dict[tuple[int, int], tuple] = {}
-        for text, word, place, cosine in self.candidates(texts):
-            number, words_before = self._places[place]
-            item = self._items[number]
-            start = max(0, word - int(_STRETCH * (words_before + min(len(item.terms), PASSAGE) / 2)))
-            end = word + PASSAGE + int(_STRETCH * (len(item.terms) - words_before + len(item.answer)))
-            if verdict := item.check(texts[text][start:end].tolist()):
-                best[text, number] = max(best.get((text, number), ()), (*verdict, round(min(cosine, 1), 4), -word))
+        for text, number, first, last in self._index.places(texts):
+            item, terms = self._items[number], texts[text]
+            reach = sum(item.surroundings(0))
+            if not (ceiling := item.ceiling(terms[max(0, first - reach) : last + reach].tolist())):
+                continue
+            for closeness, (start, end) in self.candidates(terms, number, first, last):
+                if best.get((text, number), ()) >= ceiling + closeness:
+                    break
+                if verdict := item.check(terms[start:end].tolist()):
+                    best[text, number] = max(best.get((text, number), ()), verdict + closeness)
         for (text, number), (overlap, has_answer, cosine, negated_word) in best.items():
             yield doc_ids[text], self._items[number].item_id, overlap, has_answer, cosine, -negated_word

@@ -1,11 +1,14 @@
 """The benchmark items here are made up."""
 
+from itertools import product
 from random import Random
 
+import numpy as np
 import pytest
 
 from strikebook.llm import queries
-from strikebook.llm.decontamination import Screening, common_subsequence, drop_contaminated, find_benchmark_items
+from strikebook.llm.decontamination import Screening, _Item, common_subsequence, drop_contaminated, find_benchmark_items
+from strikebook.llm.latent_space import Passages, Vocabulary
 from tests.frames import frame, stored, tuples
 from tests.llm.corpus import ODD_TEXTS, Writer, documents
 
@@ -26,6 +29,24 @@ def plain_subsequence(left, right):
     return row[-1]
 
 
+def checked_everywhere(texts, items):
+    """The best verdict on each text and item, with every passage held against every passage of every item."""
+    vocabulary = Vocabulary([part.encode() for _, *parts in items for part in parts])
+    corpus = vocabulary.encode([text.encode() for text in texts])
+    passages, best = Passages(corpus), {}
+    counts = passages.frequencies(vocabulary.size)
+    idf = np.log1p((counts[0] + 1) / (counts + 1))
+    for key, *parts in items:
+        terms, answer = vocabulary.encode([part.encode() for part in parts])
+        item = _Item(key, terms.tolist(), answer.tolist(), idf, Screening())
+        for (text, word), before in product(zip(passages.owners.tolist(), passages.words), Passages([terms]).words):
+            start = max(0, word - int(1.5 * (before + min(len(terms), 32) / 2)))
+            end = word + 32 + int(1.5 * (len(terms) - before + len(item.answer)))
+            if verdict := item.check(corpus[text][start:end].tolist()):
+                best[text, key] = max(best.get((text, key), ()), verdict)
+    return {pair + verdict for pair, verdict in best.items()}
+
+
 def test_the_bit_parallel_subsequence_equals_the_table():
     random = Random(0)
     for _ in range(200):
@@ -52,6 +73,25 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_left_alone(spark,
     assert len(found & loose) >= 0.95 * len(loose)
 
 
+def test_the_weakest_quotes_and_paraphrases_are_found_at_every_offset(spark):
+    writer, texts = Writer(), []
+    questions = [(writer.words(writer.random.randint(25, 70)), writer.words(3)) for _ in range(250)]
+    for (question, answer), offset in product(questions[:10], range(32, 48)):
+        start = writer.random.randint(0, len(question) - 13)
+        kept = writer.random.sample(range(len(question)), -(-2 * len(question) // 5))
+        loose = [word if place in kept else "other" for place, word in enumerate(question)]
+        for leak in (question[start : start + 13], loose + answer):
+            texts.append(" ".join(writer.words(offset) + leak + writer.words(40)))
+    items = [(key, " ".join(question), " ".join(answer)) for key, (question, answer) in enumerate(questions)]
+    matches = find_benchmark_items(documents(spark, texts), frame(spark, ITEMS + ", answer string", items))
+    found = set(tuples(matches.where("item_id < 10").select("doc_id", "item_id", "overlap", "has_answer")))
+
+    expected = checked_everywhere(texts, items[:10])
+    assert {(quote, quote // 32) for quote in range(0, len(texts), 2)} < {row[:2] for row in expected}
+    assert len(found) == len(expected) > 0.9 * len(texts)
+    assert found == expected
+
+
 def test_an_item_is_found_even_if_a_third_of_all_documents_hold_it(spark):
     writer = Writer()
     items = [writer.prose(writer.random.randint(14, 70)) for _ in range(250)]
