@@ -92,6 +92,17 @@ def test_the_weakest_quotes_and_paraphrases_are_found_at_every_offset(spark):
     assert found == expected
 
 
+def test_copies_of_short_items_are_found_in_a_full_block(spark):
+    writer = Writer("bb")
+    short = [" ".join(writer.words(length)) for length in range(5, 16) for _ in range(32)]
+    items, room = list(short), Screening().block_bytes - len("".join(short).encode())
+    while (room := room - len((item := writer.prose(40)).encode())) >= 0:
+        items.append(item)
+    texts = [f"{writer.prose(32 + number % 16)} {item} {writer.prose(40)}" for number, item in enumerate(short)]
+    found = find_benchmark_items(documents(spark, texts), frame(spark, ITEMS, enumerate(items)))
+    assert found.where("doc_id = item_id AND overlap = 1").count() == len(short)
+
+
 def test_an_item_is_found_even_if_a_third_of_all_documents_hold_it(spark):
     writer = Writer()
     items = [writer.prose(writer.random.randint(14, 70)) for _ in range(250)]
