@@ -6,6 +6,7 @@ that pass equally well, the cosine with the item's passages decides, in a latent
 benchmark. Only the benchmark's words can make a passage resemble it, so they are the vocabulary. No text is shuffled.
 """
 
+import logging
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
@@ -32,6 +33,8 @@ from strikebook.llm.word_index import Clues, WordIndex
 from strikebook.operators.joins import lookup
 from strikebook.workspace import spill
 
+logger = logging.getLogger("strikebook")
+
 _MATCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -56,9 +59,10 @@ class Screening:
 
     It is a match if `min_overlap` of the item's words stand around it in their order, or `min_overlap_with_answer`
     of them and the answer word for word; in either case at least `min_words`, or the whole item. An excerpt is a
-    match too if it quotes `min_quote` words in a row. Items of fewer than `shortest_item` words can't be told from
-    chance and are not looked for. The corpus is turned into terms once for every `volume_bytes` of benchmark. A volume
-    is searched in blocks of about `block_bytes`, each with its own latent space and two passes over those terms.
+    match too if it quotes `min_quote` words in a row. Fewer than `shortest_item` words can't be told from chance, so
+    such an item must stand word for word, and either beside an answer that makes up that number or as the whole
+    document. The corpus is turned into terms once for every `volume_bytes` of benchmark. A volume is searched in
+    blocks of about `block_bytes`, each with its own latent space and two passes over those terms.
     """
 
     rank: int = 128
@@ -78,7 +82,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, screening: Scree
     `benchmark` has `item_id`, `text` and optionally `answer`; where that is missing, the closing five words of the
     text stand in. Words are compared without case and punctuation. `word` is where the matching passage begins, the
     first if several tie. Null and empty texts match nothing, and neither does an empty table. Repeated items count
-    once, whereas each of repeated documents has its rows. Further columns are ignored.
+    once, whereas each of repeated documents has its rows. Further columns are ignored. In scripts without blanks each
+    character is a word. A warning counts the items that have no words, and those found only as whole documents.
     """
     answer = utf8("answer") if "answer" in benchmark.columns else F.lit(b"")
     items = benchmark.select("item_id", utf8("text").alias("text"), answer.alias("answer")).distinct()
@@ -113,6 +118,10 @@ def _runs(terms: list[int], length: int) -> Iterator[tuple[int, ...]]:
     return zip(*(terms[skip:] for skip in range(length)))
 
 
+def _starts(run: tuple[int, ...], text: list[int]) -> list[int]:
+    return [start for start, words in enumerate(_runs(text, len(run))) if words == run]
+
+
 class _Item:
     """A benchmark item as terms, which can tell whether a text around a candidate passage holds it."""
 
@@ -173,12 +182,49 @@ class _Item:
         return could_be and not set(_runs(self.terms, length)).isdisjoint(_runs(text, length))
 
 
+class _ShortItem(_Item):
+    """An item of so few words that only an exact copy counts, beside its answer or as a whole document."""
+
+    def __init__(
+        self, item_id: int | None, terms: list[int], answer: list[int], idf: np.ndarray, screening: Screening
+    ) -> None:
+        super().__init__(item_id, terms, answer, idf, screening)
+        self._whole = terms + answer
+        self._is_telling = len(self._whole) >= screening.shortest_item
+
+    def clues(self) -> Clues:
+        length, longest = len(self.terms), math.inf if self._is_telling else len(self._whole)
+        return Clues([], self._shares, length, length, 0.0, longest)
+
+    def _judge(self, text: list[int], stretches: Iterable[list[int]]) -> tuple[float, bool] | None:
+        if text in (self.terms, self._whole):
+            return 1.0, text == self._whole
+        questions, answers = _starts(tuple(self.terms), text), _starts(self.answer, text)
+        if not (self._is_telling and questions and answers):
+            return None
+        are_apart = questions[0] + len(self.terms) <= answers[-1] or answers[0] + len(self.answer) <= questions[-1]
+        return (1.0, True) if are_apart else None
+
+
+def _searchable(encoded: list[tuple], shortest: int) -> list[tuple]:
+    """The items that have words, with a lone answer in the place of the text. Warns of those that have too few."""
+    lengths = [len(terms) + len(answer) for _, terms, answer in encoded]
+    empty, slight = lengths.count(0), sum(0 < length < shortest for length in lengths)
+    if empty:
+        logger.warning("%d of %d benchmark items have no words and are left out", empty, len(encoded))
+    if slight:
+        message = "%d of %d benchmark items have fewer than %d words with their answer and match only whole documents"
+        logger.warning(message, slight, len(encoded), shortest)
+    worded = (item for item, length in zip(encoded, lengths) if length)
+    return [(key, terms, answer) if len(terms) else (key, answer, terms) for key, terms, answer in worded]
+
+
 def _search_volume(docs: DataFrame, rows: Sequence[Row], screening: Screening) -> Iterator[DataFrame]:
     """The stored matches of each block of the items in `rows`, unless there is nothing to look for."""
     texts, answers = [bytes(row.text) for row in rows], [bytes(row.answer) for row in rows]
     vocabulary = Vocabulary(texts + answers)
     encoded = zip((row.item_id for row in rows), vocabulary.encode(texts), vocabulary.encode(answers))
-    encoded = [(key, terms, answer) for key, terms, answer in encoded if len(terms) >= max(screening.shortest_item, 1)]
+    encoded = _searchable(list(encoded), screening.shortest_item)
     if not encoded:
         return
 
@@ -200,7 +246,10 @@ def _search_block(
     corpus: DataFrame, subset: TermSubset, encoded: list[tuple], idf: np.ndarray, strides: float, screening: Screening
 ) -> DataFrame:
     """The matches of the items that are `encoded` as their id, terms and answer, all by the numbers of `subset`."""
-    items = [_Item(key, terms.tolist(), answer.tolist(), idf, screening) for key, terms, answer in encoded]
+    items = []
+    for key, terms, answer in encoded:
+        kind = _ShortItem if len(terms) < screening.shortest_item else _Item
+        items.append(kind(key, terms.tolist(), answer.tolist(), idf, screening))
     wanted = Passages([terms for _, terms, _ in encoded])
     # The benchmark weighs as much as the corpus, or the space would have no room for its rare words.
     weight = max(1.0, strides / len(wanted.owners))

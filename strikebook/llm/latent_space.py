@@ -4,8 +4,9 @@ A text is cut into strides of 16 words, and every two neighbouring strides are a
 stride, so that a run of one repeated word weighs no more than prose.
 """
 
+import unicodedata
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,41 @@ _OVERSAMPLING = 8
 _STRIDES_AT_ONCE = 512
 _SKETCH_BYTES = 2**21
 _ASCII_WORDS = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+_HAN = [range(0x3400, 0xA000), range(0xF900, 0xFB00), range(0x20000, 0x40000)]
+# Thai, Lao, Tibetan and Burmese; Khmer; kana; half-width kana.
+_OTHER_UNSPACED = [range(0x0E00, 0x10A0), range(0x1780, 0x1800), range(0x3040, 0x3100), range(0xFF66, 0xFFA0)]
+_FULL_WIDTH = range(0xFF00, 0xFF66)
+_LETTER, _SINGLE, _COMBINING, _PUNCTUATION = range(4)
+
+
+def _character_kinds() -> np.ndarray:
+    """By code point: part of a word, a word of its own, a mark on such a word, or the punctuation between them."""
+    kinds = np.full(0x110000, _LETTER, np.uint8)
+    for script in _HAN + _OTHER_UNSPACED:
+        kinds[script.start : script.stop] = _SINGLE
+    for point in chain(*_OTHER_UNSPACED, _FULL_WIDTH):
+        category = unicodedata.category(chr(point))[0]
+        if category in "MPS":
+            kinds[point] = _COMBINING if category == "M" else _PUNCTUATION
+    return kinds
+
+
+_KINDS = _character_kinds()
+
+
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, end and kind of each character of three or four bytes in UTF-8 `data`, which ends in a blank."""
+    starts = np.flatnonzero(data >= 0xE0)
+    lead, second, third, fourth = (data[starts + skip].astype(np.int32) for skip in range(4))
+    points, is_long = (lead & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F, lead >= 0xF0
+    return starts, starts + 3 + is_long, _KINDS[np.where(is_long, points << 6 | fourth & 0x3F, points)]
 
 
 def word_hashes(texts: Sequence[bytes], hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the lower-cased words of all `texts`, and the bounds of each text's words among them."""
+    """The hashes of the lower-cased words of all `texts`, and the bounds of each text's words among them.
+
+    In a script that is written without blanks, each character with its combining marks is a word.
+    """
     lowered = [text.decode(errors="replace").lower().encode() for text in texts]
     data = np.frombuffer(b" ".join([b"", *lowered, b""]).translate(_ASCII_WORDS), np.uint8)
     in_word = data != ord(" ")
@@ -32,7 +64,14 @@ def word_hashes(texts: Sequence[bytes], hasher: SpanHasher) -> tuple[np.ndarray,
     leads = np.flatnonzero((data == 0xC2) | (data | 1 == 0xE3))
     marks = leads[(data[leads] == 0xC2) | (data[leads + 1] == 0x80)]
     in_word[ranges(marks, np.where(data[marks] == 0xC2, 2, 3))] = False
-    starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
+    wide, behind, kinds = _wide_characters(data)
+    in_word[ranges(wide[kinds == _PUNCTUATION], (behind - wide)[kinds == _PUNCTUATION])] = False
+    is_cut = np.zeros(len(data), bool)
+    is_cut[behind[kinds != _LETTER]] = is_cut[wide[kinds == _SINGLE]] = True
+    is_cut[wide[kinds == _COMBINING]] = False
+    cuts = np.flatnonzero(is_cut[1:] & in_word[1:] & in_word[:-1])
+    edges = np.concatenate([np.flatnonzero(in_word[1:] != in_word[:-1]), cuts, cuts])
+    starts, ends = (np.sort(edges, kind="stable") + 1).reshape(-1, 2).T
     bounds = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in lowered)]))
     return scramble(hasher.spans(data, starts, ends)), bounds
 

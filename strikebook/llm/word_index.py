@@ -1,5 +1,6 @@
 """An inverted index that tells where in some texts an item can stand. It errs only by naming too many places."""
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ class Clues(NamedTuple):
     """What every text that holds an item shows.
 
     That is either a run of words of `quotable`, or a stretch of `width` words in which the terms of `shares` occur
-    at least `count` times and add up to at least `share`.
+    at least `count` times and add up to at least `share`. The text has no more than `longest` words.
     """
 
     quotable: list[int]
@@ -24,6 +25,7 @@ class Clues(NamedTuple):
     width: int
     count: int
     share: float
+    longest: float = math.inf
 
 
 class WordIndex:
@@ -32,7 +34,7 @@ class WordIndex:
     def __init__(self, clues: Sequence[Clues], size: int, run: int) -> None:
         self._size, self._run, self._hasher = size, run, SpanHasher()
         quotables, shares, *demands = zip(*clues)
-        self._width, self._count, self._share = map(np.array, demands)
+        self._width, self._count, self._share, self._longest = map(np.array, demands)
         runs = [np.unique(self._hasher.windows(np.array(terms, np.uint64), run)) for terms in quotables]
         self._runs = np.unique(np.append(np.concatenate(runs), np.uint64(2**64 - 1)))
         self._bits = len(self._runs).bit_length() + 4
@@ -51,7 +53,8 @@ class WordIndex:
         for entries, words in self._hits(np.concatenate(texts)):
             items, words = self._beginnings(entries, words)
             owners = np.searchsorted(bounds, words, "right") - 1
-            words = words - bounds[owners]
+            fits = np.diff(bounds)[owners] <= self._longest[items]
+            items, owners, words = items[fits], owners[fits], (words - bounds[owners])[fits]
             is_first = np.ones(len(words), bool)
             is_first[1:] = (np.diff(items) != 0) | (np.diff(owners) != 0) | (np.diff(words) > self._width[items[1:]])
             found = (owners[is_first], items[is_first], words[is_first], words[np.roll(is_first, -1)])

@@ -129,6 +129,35 @@ def test_an_excerpt_of_a_long_item_counts_if_it_is_quoted_at_length(spark):
     assert tuples(found.select("doc_id", "item_id", "has_answer")) == [(0, 7, False)]
 
 
+def test_items_in_scripts_without_blanks_are_found_within_running_text(spark):
+    # These questions and the sentences around them are made up for the test.
+    items = ["小明有三个苹果，他又买了五个，现在一共有几个？", "𠮷田さんはりんごをいくつ買いましたか", "แมวสีดำกินปลากี่ตัวในตอนเช้า"]
+    within = ["请问小明有三个苹果他又买了五个, 现在一共有几个呢", f"では{items[1]}と聞いた", f"ครูถามว่า{items[2]}นะ"]
+    docs = documents(spark, [*items, *within, "今天他在公园里看见了三个朋友", "明日は雨が降るでしょう", "วันนี้อากาศดีมาก"])
+    found = find_benchmark_items(docs, frame(spark, ITEMS, enumerate(items)))
+    assert tuples(found.select("doc_id", "item_id", "overlap")) == [(number, number % 3, 1) for number in range(6)]
+
+
+def test_short_items_count_with_their_answer_or_as_a_whole_document(spark, caplog):
+    # These questions and answers are made up for the test.
+    writer, question, answer = Writer(), "Who founded Zorbia?", "Queen Ula the Tall"
+    items = [(0, question, answer), (1, "Ka lo", None), (2, "?", ""), (3, None, "Seven moons circle old Quarn")]
+    texts = [
+        f"{writer.prose(47)} {question} It was {answer}. {writer.prose(50)}",
+        question,
+        "ka, lo!",
+        f"{writer.prose(20)} {items[3][2]}",
+        f"{writer.prose(20)} {question} Queen Ula the Short",
+        f"Who ruled Zorbia? {answer}",
+        f"{writer.prose(20)} ka lo {writer.prose(20)}",
+    ]
+    found = find_benchmark_items(documents(spark, texts), frame(spark, ITEMS + ", answer string", items))
+    expected = [(0, 0, True), (1, 0, False), (2, 1, True), (3, 3, True)]
+    assert tuples(found.select("doc_id", "item_id", "has_answer")) == expected
+    assert "1 of 4 benchmark items have no words" in caplog.text
+    assert "1 of 4 benchmark items have fewer than 5 words" in caplog.text
+
+
 def test_odd_rows_stay_and_a_leak_at_the_end_of_a_very_long_text_goes(spark):
     writer = Writer()
     item = writer.prose(30)
