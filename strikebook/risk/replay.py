@@ -1,9 +1,11 @@
 """Revalues portfolios on one or more valuation days under the price moves of other days.
 
-Positions are cut into even slices along their underlying and instrument. An underlying's history therefore goes to
-one task and an instrument is valued in one, except where a cut runs through them, which is how a heavily held one
-is shared out. Each slice gives a partial array of losses per counterpart, and the arrays are added up as they
-stream past in sorted order, so even the busiest counterpart costs one row per slice and day.
+A portfolio has a hundred losses on every day, but they all rest on one history per underlying. So the histories travel
+to a few large slices of whole counterparts, and only the worst losses leave a task.
+
+The few counterparts that are too large for that are cut into even slices along their underlying and instrument. An
+underlying's history then goes to one task and an instrument is valued in one, except where a cut runs through them.
+Each such slice gives a partial array of losses per counterpart and day, and the arrays are added up in sorted order.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikebook.functions.vectorized import on_dates, to_lists, to_matrix
+from strikebook.functions.vectorized import to_lists, to_matrix
 from strikebook.operators.ordering import place_in_partition
-from strikebook.risk.contracts import Slice, with_markets, with_terms
-from strikebook.workspace import spill, task_count
+from strikebook.operators.skew import into_slices
+from strikebook.risk.contracts import Layout, Markets, Slice, map_portfolios, with_markets, with_terms
+from strikebook.workspace import copy_count, spill, task_count
 
+_POSITIONS_PER_TASK = 1_500_000
 _POSITIONS_PER_SLICE = 100_000
 _LOSSES = "cpty_id bigint, day int, position_count bigint, losses array<double>"
 _WORST = "cpty_id bigint, position_count bigint, worst array<double>, realised double"
@@ -56,22 +60,36 @@ def replayed_losses(
     `snapshots` is the market on those days. The result has the `position_count`, the `worst` losses among the
     scenarios, largest first, and the `realised` loss under the returns of the replay's outcome date.
     """
-    positions = sliced_by_instrument(with_terms(holdings, instruments, min(replay.day for replay in replays)))
-    since = min(moved for replay in replays for moved in (replay.day, *replay.scenarios))
+    days = sorted({replay.day for replay in replays})
+    layout = Layout(days, sorted({moved for replay in replays for moved in (replay.outcome, *replay.scenarios)}))
+    markets, held = spill(layout.markets(snapshots, returns)), spill(with_terms(holdings, instruments, days[0]))
+    placed, slices = into_slices(held, "cpty_id", "instrument_id", _POSITIONS_PER_TASK, copy_count(held.sparkSession))
     width = 1 + max(len(replay.scenarios) for replay in replays)
 
+    def worst_losses(part: Slice) -> Iterator[pa.RecordBatch]:
+        for replay, batch in zip(replays, _slice_losses(part, replays, rate, width)):
+            yield _tail_losses(batch["cpty_id"].to_numpy(), _amounts(batch, width), replay)
+
+    whole = map_portfolios(with_markets(placed.where("NOT is_shared"), markets), slices, layout, worst_losses, _WORST)
+    shared = with_markets(sliced_by_instrument(placed.where("is_shared").select(*held.columns)), markets)
+    return whole.unionByName(_shared_losses(shared, layout, replays, rate, width))
+
+
+def _shared_losses(sliced: DataFrame, layout: Layout, replays: Sequence[Replay], rate: float, width: int) -> DataFrame:
+    """The rows of `replayed_losses` for the counterparts whose positions lie in several slices."""
+
     def partial_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _slice_losses(Slice(pa.Table.from_batches(batches)), replays, rate, width)
+        rows = pa.Table.from_batches(batches)
+        return _slice_losses(Slice(rows, Markets.among(rows, layout)), replays, rate, width)
 
     def worst_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, sums in _added_up(batches, width):
             for day in np.unique(keys[:, 0]):
                 yield _tail_losses(keys[keys[:, 0] == day, 1], sums[keys[:, 0] == day], replays[day])
 
-    tasks = task_count(positions.sparkSession)
+    tasks = task_count(sliced.sparkSession)
     return (
-        with_markets(positions, snapshots, returns, since)
-        .repartitionById(tasks, "slice")
+        sliced.repartitionById(tasks, "slice")
         .groupBy("slice")
         .applyInArrow(partial_losses, _LOSSES)
         .repartition(tasks, "day", "cpty_id")
@@ -85,21 +103,24 @@ def _slice_losses(part: Slice, replays: Sequence[Replay], rate: float, width: in
     volumes = to_matrix(part.positions["volumes"], width=len(replays))
     for day, replay in enumerate(replays):
         held = part.portfolios(volumes[:, day], replay.day, rate)
-        returns = on_dates(part.markets["history"], "log_return", [replay.outcome, *replay.scenarios], missing=0)
+        returns = part.returns([replay.outcome, *replay.scenarios])
         values = held.contracts.values(np.exp(np.pad(returns, ((0, 0), (1, width - returns.shape[1])))))
         losses = to_lists(held.totals(values[:, :1] - values[:, 1:]))
         days = np.full(len(losses), day, np.int32)
         yield pa.record_batch({"cpty_id": held.holders, "day": days, "position_count": held.counts, "losses": losses})
 
 
+def _amounts(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    return np.column_stack([batch["position_count"], to_matrix(batch["losses"], width=width)])
+
+
 def _added_up(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The distinct (day, counterpart) of batches that are sorted by both, each with its summed count and losses."""
     keys, sums = np.zeros((0, 2), np.int64), np.zeros((0, 1 + width))
     for batch in filter(len, batches):
         keys = np.vstack([keys[-1:], np.column_stack([batch["day"], batch["cpty_id"]])])
-        amounts = np.column_stack([batch["position_count"], to_matrix(batch["losses"], width=width)])
         starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
-        keys, sums = keys[starts], np.add.reduceat(np.vstack([sums[-1:], amounts]), starts)
+        keys, sums = keys[starts], np.add.reduceat(np.vstack([sums[-1:], _amounts(batch, width)]), starts)
         # The last group may go on in the next batch.
         yield keys[:-1], sums[:-1]
     yield keys[-1:], sums[-1:]

@@ -2,8 +2,9 @@
 
 import json
 import re
+import tempfile
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
@@ -120,6 +121,24 @@ def _plan_text(node: dict) -> str:
     return "\n".join([node["simpleString"], *map(_plan_text, node["children"])])
 
 
+def task_metrics(spark: SparkSession, folder: Path, compute: Callable[[], DataFrame]) -> list[dict]:
+    """The metrics of every task that it takes to build and fetch a result, from an event log below `folder`."""
+    folder = Path(tempfile.mkdtemp(dir=folder))
+    log = PlanLog(spark, folder)
+    try:
+        compute().toArrow()
+    finally:
+        log.stop()
+    with open(folder / "plans", encoding="utf-8") as lines:
+        ended = [json.loads(line).get("Task Metrics") for line in lines if '"SparkListenerTaskEnd"' in line]
+    groups = ("Shuffle Read Metrics", "Shuffle Write Metrics", "Input Metrics")
+    return [{name: value for group in groups for name, value in task[group].items()} for task in ended if task]
+
+
+def shuffled_bytes(spark: SparkSession, folder: Path, compute: Callable[[], DataFrame]) -> int:
+    return sum(task["Shuffle Bytes Written"] for task in task_metrics(spark, folder, compute))
+
+
 @contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in conf}

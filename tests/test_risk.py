@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 
 from strikebook.functions.vectorized import option_value
-from strikebook.risk import exposure, queries, replay, scenarios
+from strikebook.risk import contracts, exposure, queries, replay, scenarios
 from strikebook.risk.default_fund import size_default_fund
 from strikebook.run import Run
 from strikebook.settings import Simulation
 from tests.comparison import assert_same_rows, run_statement
-from tests.frames import EASILY_CROWDED, TODAY, at, configured, frame, tuples, write_tables
+from tests.frames import EASILY_CROWDED, TODAY, at, configured, frame, shuffled_bytes, tuples, write_tables
 from tests.textbook import black_scholes
 
 PRICES = [10.0, 10.3, 9.9, 10.1]
@@ -40,6 +40,34 @@ def small_book(tmp_path):
     )
 
 
+@pytest.fixture(scope="module")
+def wide_book(tmp_path_factory):
+    """A thousand parties with about twenty positions each, in options on forty shares with long histories."""
+    random, days = np.random.default_rng(4), [TODAY - timedelta(back) for back in range(130)]
+    option = {"call_put": "C", "strike": 10.0, "lot_size": 100.0, "expiry": TODAY + timedelta(73)}
+    return write_tables(
+        tmp_path_factory.mktemp("wide"),
+        closing_prices=[(f"S{share}", day, 10 + random.random(), at(day)) for share in range(40) for day in days],
+        instruments=[{**option, "instrument_id": share, "underlying": f"S{share}"} for share in range(40)],
+        deals=[
+            {"buyer_id": buyer, "seller_id": seller, "instrument_id": share, "volume": 1, "traded_at": at(days[30])}
+            for buyer, seller, share in random.integers([1000, 1000, 40], size=(10_000, 3)).tolist()
+        ],
+    )
+
+
+def test_backtest_does_not_shuffle_the_losses_of_ordinary_counterparts(spark, wide_book, tmp_path):
+    every_loss_once = 1000 * 10 * 101 * 8
+    assert shuffled_bytes(spark, tmp_path, lambda: queries.var_backtest(spark, wide_book)) < every_loss_once / 2
+
+
+def test_backtest_is_the_same_when_a_slice_is_valued_a_few_holders_at_a_time(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(contracts, "_POSITIONS_AT_ONCE", 5)
+    monkeypatch.setattr(replay, "copy_count", lambda spark: 1)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_same_rows(queries.var_backtest(spark, awkward_dir), run_statement("var_backtest", awkward_dir))
+
+
 def test_value_at_risk_of_a_book_worked_by_hand(spark, small_book):
     risks = dict(tuples(queries.historical_var(spark, small_book).select("cpty_id", "var_95")))
     assert risks[3] == pytest.approx(5 * (call_value(max(MOVES)) - call_value()))
