@@ -136,6 +136,16 @@ def test_future_exposure_follows_the_seed_and_not_the_slicing(spark, awkward_dir
     assert sum(first["peak_exposure"].to_pylist()) != pytest.approx(sum(other["peak_exposure"].to_pylist()))
 
 
+def test_future_exposure_shuffles_no_more_histories_for_more_shuffle_partitions(spark, wide_book, monkeypatch):
+    sent, with_markets = [], exposure.with_markets
+    monkeypatch.setattr(exposure, "with_markets", lambda *arguments: sent.append(with_markets(*arguments)) or sent[-1])
+    for per_core in (3, 6):
+        with configured(spark, {"spark.sql.shuffle.partitions": str(per_core * spark.sparkContext.defaultParallelism)}):
+            exposure.future_exposure(Run(spark, wide_book).book, Simulation((7,), 2))
+    few, many = (rows.where("equity IS NOT NULL").count() for rows in sent)
+    assert 0 < few == many
+
+
 def test_a_hedge_without_a_duration_says_why(spark):
     greeks = frame(spark, "cpty_id bigint, underlying string, delta double", [(1, name, -50.0) for name in "ABC"])
     volumes = frame(spark, "equity string, daily_volume double", [("A", 100.0), ("B", 0.0)])
