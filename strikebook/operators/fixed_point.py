@@ -1,12 +1,10 @@
 """Solves `value = base + sum(weight * value of source)` for every node of a large network.
 
-`links` has the columns source, target and weight, and `nodes` has node and base. A step is one join and
-one aggregation. Several steps run as one query, whose result is then checkpointed.
+`links` has the columns source, target and weight, and `nodes` has node and base. A step is one exchange of
+values between `tiles`. Several steps run as one query, whose result is then checkpointed.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -15,21 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikebook.operators.blocks import find_blocks, settle_blocks
-from strikebook.operators.joins import fits_broadcast, lookup
-from strikebook.operators.skew import crowded_rows
-from strikebook.workspace import materialize, spill, task_count
+from strikebook.operators.joins import lookup
+from strikebook.operators.tiles import stepper
+from strikebook.workspace import materialize, spill
 
 _STEPS = 10
 _LAST = f"x{_STEPS}"
 _LEAST_CALMING = 4
 _MOST_QUERIES = 500
-_LINKS_PER_TASK = 100_000
 # A closed ring has no start, but this many doublings go around any ring many times.
 _MOST_DOUBLINGS = 36
 _NEGLIGIBLE_WEIGHT = 1e-18
 
-_Transform = Callable[[DataFrame], DataFrame]
-
 
 class Tolerance(NamedTuple):
     """Values have settled when a step moves none by more than `absolute + relative * |value|`."""
@@ -47,7 +42,7 @@ def solve_linear(links: DataFrame, nodes: DataFrame, tolerance: Tolerance, memor
     After each query, reduced-rank extrapolation (Eddy, 1979) blends its last `memory` steps into the start of the
     next. That removes the slowly fading parts of the error, such as an amount that circles in a nearly closed loop.
     """
-    with _stepper(links, nodes.withColumn("cap", F.lit(None).cast("double")), memory) as advance:
+    with stepper(links, nodes.withColumn("cap", F.lit(None).cast("double")), _STEPS, memory) as advance:
         values = nodes
         for _ in range(_MOST_QUERIES):
             steps = advance(values)
@@ -84,7 +79,7 @@ def solve_capped(links: DataFrame, nodes: DataFrame, tolerance: Tolerance) -> Da
 def _descend(links: DataFrame, nodes: DataFrame, values: DataFrame, tolerance: Tolerance) -> tuple[DataFrame, float]:
     """The values and their unrest, once plain steps have settled them or have stopped calming them quickly."""
     before = unrest = math.inf
-    with _stepper(links, nodes, memory=1) as advance:
+    with stepper(links, nodes, _STEPS, memory=1) as advance:
         while 1 < unrest <= before / _LEAST_CALMING:
             steps = advance(values)
             values = steps.selectExpr("node", f"{_LAST} AS value")
@@ -131,50 +126,6 @@ def _shorten_chains(links: DataFrame, nodes: DataFrame) -> tuple[DataFrame, Data
     )
 
 
-@contextmanager
-def _stepper(links: DataFrame, nodes: DataFrame, memory: int) -> Iterator[_Transform]:
-    """A function that takes values as x0 and steps to x1, x2, ... It keeps the last and `memory` before that."""
-    # A weightless link from each node to itself carries its constants and earlier values through a step.
-    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "1D AS own", "base", "cap")
-    equations = links.selectExpr("source", "target", "weight", "0D AS own", "0D AS base", "NULL AS cap").union(loops)
-    link_count, node_count = equations.selectExpr("count(*)", "count_if(own = 1)").first()
-    if fits_broadcast(nodes.selectExpr("node", *(f"base AS x{step}" for step in range(memory))), node_count):
-        equations, join_state = _arrange_by_target(equations, link_count)
-    else:
-        equations, join_state = _arrange_by_source(equations)
-
-    def advance(values: DataFrame) -> DataFrame:
-        state = values.selectExpr("node AS source", "value AS x0")
-        for step in range(1, _STEPS + 1):
-            earlier = [f"sum(own * x{index}) AS x{index}" for index in range(_STEPS - memory, step)]
-            updated = f"least(max(cap), sum(base + weight * x{step - 1})) AS x{step}"
-            state = join_state(state).groupBy(F.expr("target AS source")).agg(*map(F.expr, [*earlier, updated]))
-        return materialize(state.withColumnRenamed("source", "node"))
-
-    equations.persist().count()
-    try:
-        yield advance
-    finally:
-        equations.unpersist()
-
-
-def _arrange_by_target(links: DataFrame, link_count: int) -> tuple[DataFrame, _Transform]:
-    """For nodes few enough to broadcast. No target can then have many links, and a step needs no shuffle."""
-    tasks = min(task_count(links.sparkSession), 2 + link_count // _LINKS_PER_TASK)
-    links = links.repartition(tasks, "target").sortWithinPartitions("target")
-    return links, lambda state: links.join(F.broadcast(state), "source")
-
-
-def _arrange_by_source(links: DataFrame) -> tuple[DataFrame, _Transform]:
-    """The links stay put and the values come to them. A hub's links lie in pieces, each of which gets its value."""
-    tasks, key = task_count(links.sparkSession), ["source", "piece"]
-    is_hub = crowded_rows(links, ["source"])
-    pieces = F.lit(1) if is_hub is None else F.when(is_hub, tasks).otherwise(1)
-    links = links.withColumn("piece", F.pmod(F.hash("target"), pieces)).repartition(tasks, *key)
-    links, every_piece = links.sortWithinPartitions(*key), F.explode(F.sequence(F.lit(0), pieces - 1))
-    return links, lambda state: links.hint("merge").join(state.withColumn("piece", every_piece), key)
-
-
 def _unrest(steps: DataFrame, tolerance: Tolerance) -> float:
     """The largest move of the last step, as a multiple of what is tolerated."""
     (unrest,) = steps.selectExpr(f"coalesce(max(abs({_LAST} - x{_STEPS - 1}) / {tolerance.sql(_LAST)}), 0)").first()

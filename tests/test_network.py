@@ -5,10 +5,10 @@ import numpy as np
 import pytest
 
 from strikebook.network import queries
-from strikebook.network.contagion import clearing_payments
+from strikebook.network.contagion import centrality, clearing_payments
 from strikebook.operators import fixed_point
 from tests.comparison import run_statement
-from tests.frames import frame, stored, tuples
+from tests.frames import configured, frame, shuffled_bytes, stored, tuples
 
 
 def debt_matrix(folder):
@@ -44,6 +44,16 @@ def test_centrality_is_the_stationary_distribution(spark, tables_dir):
     assert np.array(tuples(queries.counterpart_centrality(spark, tables_dir))) == pytest.approx(expected, rel=1e-8)
 
 
+def test_a_step_of_centrality_shuffles_only_a_few_values_per_party(spark, tmp_path, monkeypatch):
+    passes, unrest, parties = [], fixed_point._unrest, 4000
+    monkeypatch.setattr(fixed_point, "_unrest", lambda *arguments: passes.append(1) or unrest(*arguments))
+    ends = (f"pmod(xxhash64(id, '{end}'), {parties}) AS {end}" for end in ("payer_id", "receiver_id"))
+    debts = spark.range(10 * parties).selectExpr(*ends, "pow(2, id % 17) AS amount")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = shuffled_bytes(spark, tmp_path, lambda: centrality(debts))
+    assert shuffled / (len(passes) * fixed_point._STEPS) < parties * 7 * 8
+
+
 def test_a_shortfall_runs_down_a_chain_of_thousands_and_around_a_nearly_closed_group(spark):
     length, group = 6000, range(-3, 0)
     chain = [(party, party + 1, 1000.0 if party != 4000 else 100.0) for party in range(length)]
