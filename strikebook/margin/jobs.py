@@ -50,13 +50,13 @@ def export_book(book: Book, output: str) -> Book:
     spark = book.deals.sparkSession
     handover.DEALS.write(book.deals.where(fits_handover()), output)
     handover.INSTRUMENTS.write(book.instruments, output)
-    handover.PRICES.write_by(book.closes, output, "equity", [F.desc("price_date")])
-    handover.PRICES.name_subfolders(spark, output)
+    handover.PRICES.write_named(book.closes, output, "equity", newest_by="price_date")
     return Book.from_files(spark, output, book.valuation)
 
 
 def explain_deal_file(book: Book) -> JobResult:
     """Give every line of a deal file its change in value or the reason why it has none, and count the malformed."""
+    book = book.stored([*TICKET, "lot_size"])
     judged = controls.judge_deals(book.deals, controls.instrument_states(book), book.instruments)
     rows = judged.select(*TICKET, "lot_size", "position_change", "reason")
     return finish("explain deal file", rows, malformed_lines=book.malformed_counts())

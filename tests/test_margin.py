@@ -10,10 +10,20 @@ from strikebook.run import Run
 from strikebook.sources.schemas import DEAL_EVENTS, MARGIN_TERMS
 from strikebook.statements import statement
 from tests.comparison import assert_same_rows, run_sql, run_statement
-from tests.frames import TODAY, YESTERDAY, at, final_plan, frame, records, tuples, write_tables
+from tests.frames import TODAY, YESTERDAY, PlanLog, at, final_plan, frame, records, tuples, write_tables
 from tests.textbook import black_scholes
 
 
+def test_explaining_a_deal_file_parses_each_of_the_three_files_once(spark, awkward_dir, tmp_path, output):
+    book = jobs.export_book(Run(spark, awkward_dir).book, output)
+    log = PlanLog(spark, tmp_path)
+    try:
+        jobs.explain_deal_file(book).rows.toArrow()
+    finally:
+        log.stop()
+    assert sum(plan.count("FileScan text") for plan in log.plans()[None]) == 3
+
+
 def test_margin_of_a_book_worked_by_hand(spark, tmp_path, output):
     option = {"underlying": "A", "call_put": "C", "strike": 10.0, "lot_size": 100.0}
     deal = {"buyer_id": 12345, "seller_id": 7, "volume": 30, "lot_size": 100.0}

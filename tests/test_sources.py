@@ -80,6 +80,26 @@ def test_values_survive_the_hand_over_unchanged(spark, output):
     assert Path(handover.PRICES.path(output), "null-prices.csv").is_dir()
 
 
+@pytest.mark.parametrize("names", [["A", " lead", "trail ", "a;b", '"', "x\ny", "Åbo 确认", "../up", ""], ["x\ny"]])
+def test_named_subfolders_need_no_renaming_and_hold_what_the_csv_writer_gives(spark, tmp_path, monkeypatch, names):
+    rows = [(date(2019, 9, day), 0.1 * day, name) for day in (3, 1, 2) for name in names]
+    prices = frame(spark, handover.PRICES.columns, rows)
+
+    def written(folder):
+        handover.PRICES.write_named(prices, str(folder), "equity", "price_date")
+        assert tuples(handover.PRICES.read(spark, str(folder))) == sorted(rows)
+        return {file.parent.name: file.read_bytes() for file in folder.glob("prices.csv/*-prices.csv/part-*")}
+
+    with monkeypatch.context() as patch:
+        patch.setattr(handover.filesystem, "mounted_path", lambda spark, path: None)
+        patch.setattr(handover, "task_count", lambda spark: 1)
+        renamed = written(tmp_path / "renamed")
+    monkeypatch.delattr(handover.filesystem, "rename_within")
+    earlier = frame(spark, handover.PRICES.columns, [(TODAY, 1.0, "GONE")])
+    handover.PRICES.write_named(earlier, str(tmp_path / "in place"), "equity", "price_date")
+    assert written(tmp_path / "in place") == renamed
+
+
 def test_nulls_and_empty_texts_stay_apart_beside_a_line_break(spark, output):
     terms = ("", None, None, math.inf, "", None, None)
     rows = [(1, "one line", *terms), (2, "two\nlines", *terms)]
