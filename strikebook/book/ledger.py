@@ -17,7 +17,7 @@ from strikebook.market.volatility import rolling_statistics
 from strikebook.operators.joins import as_of, lookup
 from strikebook.pricing.values import with_option_values
 from strikebook.sources.schemas import TICKET
-from strikebook.workspace import materialize, spread
+from strikebook.workspace import spill, spread, task_count
 
 
 def daily_accounts(book: Book, days: Sequence[date]) -> DataFrame:
@@ -28,38 +28,69 @@ def daily_accounts(book: Book, days: Sequence[date]) -> DataFrame:
     """
     history = rolling_statistics(book.closes, book.valuation.observations).where("annual_volatility IS NOT NULL")
     history = history.selectExpr("equity AS underlying", "price_date", "price AS spot", "annual_volatility")
-    history = materialize(history)
+    history = spill(history)
     quoted_from = history.groupBy("underlying").agg(F.min("price_date").alias("quoted_from"))
     sound = book.instruments.where(is_positive("strike") & is_positive("lot_size"))
-    instruments = lookup(sound, quoted_from, "underlying")
+    terms = sound.select("instrument_id", "underlying", "call_put", "expiry", "strike", "lot_size")
+    quotes = history.select("underlying", "price_date", F.struct("spot", "annual_volatility").alias("quote"))
+    settled = as_of(terms, quotes, "underlying", "expiry", valid_from="price_date")
+    instruments = spill(lookup(settled.withColumnRenamed("quote", "last_quote"), quoted_from, "underlying"))
     paid = book.deals.where(is_finite("premium"))
     trades = paid.select(*TICKET, "premium", utc_date("traded_at").alias("trade_date"))
 
-    accounts = in_passes(partial(_balances, trades, instruments, history, book.valuation.rate), days)
+    accounts = in_passes(partial(_balances, trades, instruments, quotes, book.valuation.rate), days)
     previous = F.lag("total_profit", default=0.0).over(Window.partitionBy("cpty_id").orderBy("ledger_date"))
     totals = accounts.withColumn("total_profit", F.expr("premium_cash + payoff_cash + open_value"))
     return totals.withColumn("day_profit", F.col("total_profit") - previous)
 
 
-def _worth(instruments: DataFrame, history: DataFrame, rate: float, days: Sequence[date]) -> DataFrame:
-    """Per instrument, the `worth` of a share's option on each day: its model value, and from expiry on its payoff."""
-    dated = spread(instruments, "instrument_id").withColumn("valuation_date", F.explode(date_array(days)))
-    dated = dated.withColumn("priced_on", F.least("valuation_date", "expiry"))
-    quoted = as_of(dated, history, "underlying", "priced_on", valid_from="price_date")
+def _daily_quotes(instruments: DataFrame, quotes: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Per underlying, its latest `spots` and `volatilities` on each day."""
+    dated = instruments.select("underlying").distinct().withColumn("valuation_date", F.explode(date_array(days)))
+    return (
+        as_of(dated, quotes, "underlying", "valuation_date", valid_from="price_date")
+        .groupBy("underlying")
+        .agg(
+            on_each_day("quote.spot", days).alias("spots"),
+            on_each_day("quote.annual_volatility", days).alias("volatilities"),
+        )
+    )
+
+
+def _worth(instruments: DataFrame, quotes: DataFrame, rate: float, days: Sequence[date]) -> DataFrame:
+    """Per instrument, the `worth` of a share's option on each day: its model value, and from expiry on its payoff.
+
+    An instrument turns into a row per day only after the last shuffle, so those rows are never sorted or stored.
+    """
+    priced = lookup(instruments, _daily_quotes(instruments, quotes, days), "underlying")
+    dated = spread(priced, "instrument_id", instruments.count()).select(
+        "*", F.posexplode(date_array(days)).alias("day", "valuation_date")
+    )
+    quoted = dated.selectExpr(
+        *instruments.columns,
+        "valuation_date",
+        "least(valuation_date, expiry) AS priced_on",
+        "IF(expiry < valuation_date, last_quote.spot, spots[day]) AS spot",
+        "IF(expiry < valuation_date, last_quote.annual_volatility, volatilities[day]) AS annual_volatility",
+    )
     valued = with_option_values(
         quoted.withColumn("years_left", years_between("priced_on", "expiry")),
         worth=Option("spot", "annual_volatility", "years_left", rate),
     )
-    terms = ["instrument_id", "expiry", "lot_size", "quoted_from"]
+    terms = ["instrument_id", "underlying", "expiry", "lot_size", "quoted_from"]
     return valued.groupBy(*terms).agg(on_each_day("worth", days).alias("worth"))
 
 
 def _balances(
-    trades: DataFrame, instruments: DataFrame, history: DataFrame, rate: float, days: Sequence[date]
+    trades: DataFrame, instruments: DataFrame, quotes: DataFrame, rate: float, days: Sequence[date]
 ) -> DataFrame:
     traded = trades.where(F.col("trade_date") <= max(days))
-    priced = lookup(traded, _worth(instruments, history, rate, days), "instrument_id")
-    held = contract_legs(priced.where("trade_date BETWEEN quoted_from AND expiry"))
+    priced = lookup(traded, spill(_worth(instruments, quotes, rate, days)), "instrument_id")
+    # A task keeps three sums per day for each party that it meets, so it gets a bounded number of deals. Ranges of
+    # underlyings bring a party's deals together, and still share out a dominant instrument.
+    tasks, order = task_count(trades.sparkSession, traded.count()), ["underlying", "instrument_id", "buyer_id"]
+    counted = priced.where("trade_date BETWEEN quoted_from AND expiry")
+    held = contract_legs(counted.repartitionByRange(tasks, *order))
 
     def balance_on(index: int, day: date) -> str:
         def total(per_share: str, test: str = "true") -> str:

@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from strikebook import workspace
 from strikebook.book import compression, flow, jobs, queries, surveillance
 from strikebook.book.sampling import draw_deals
 from strikebook.run import Run
@@ -24,6 +25,7 @@ from tests.frames import (
     frame,
     records,
     stored,
+    task_metrics,
     tuples,
     write_tables,
 )
@@ -116,6 +118,23 @@ def test_the_ledger_follows_a_call_from_its_premium_to_its_payoff(spark, tmp_pat
     assert ledger[1][2:] == pytest.approx((-300, 600, 0, 300, 600 - held))
 
 
+def test_no_task_of_the_ledger_gets_more_rows_because_the_book_is_large(spark, tmp_path, monkeypatch):
+    size, days = 12_000, [TODAY - timedelta(back) for back in range(4)]
+    option = {"call_put": "C", "strike": 9.0, "lot_size": 100.0, "expiry": TODAY + timedelta(30)}
+    deal = {"buyer_id": 1, "seller_id": 2, "volume": 2, "premium": 1.5, "traded_at": at(TODAY)}
+    folder = write_tables(
+        tmp_path / "tables",
+        instruments=[{**option, "instrument_id": n, "underlying": f"S{n % 50}"} for n in range(size)],
+        closing_prices=[(f"S{n}", day, 10.0, at(day)) for n in range(50) for day in days],
+        deals=[{**deal, "instrument_id": n} for n in range(size)],
+    )
+    monkeypatch.setattr(workspace, "_MOST_ROWS_PER_TASK", 600, raising=False)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tasks = task_metrics(spark, tmp_path, lambda: queries.profit_ledger(spark, folder))
+    assert max(task["Total Records Read"] for task in tasks) <= 2 * size
+    assert workspace.task_count(spark, 600_000) == 1000
+
+
 def test_compression_keeps_every_position_with_fewer_deals_than_holders(spark, tables_dir):
     book = queries.compress_deals(spark, tables_dir)
     deals, positions = records(book), textbook.positions(stored(tables_dir, "deals"))
