@@ -12,7 +12,7 @@ from strikebook.risk.default_fund import size_default_fund
 from strikebook.run import Run
 from strikebook.settings import Simulation
 from tests.comparison import assert_same_rows, run_statement
-from tests.frames import EASILY_CROWDED, TODAY, at, configured, frame, shuffled_bytes, tuples, write_tables
+from tests.frames import EASILY_CROWDED, TODAY, at, configured, frame, shuffled_bytes, task_metrics, tuples, write_tables
 from tests.textbook import black_scholes
 
 PRICES = [10.0, 10.3, 9.9, 10.1]
@@ -61,6 +61,12 @@ def test_backtest_does_not_shuffle_the_losses_of_ordinary_counterparts(spark, wi
     assert shuffled_bytes(spark, tmp_path, lambda: queries.var_backtest(spark, wide_book)) < every_loss_once / 2
 
 
+def test_no_task_of_value_at_risk_reads_a_share_of_everyones_losses(spark, wide_book, tmp_path):
+    tasks = task_metrics(spark, tmp_path, lambda: queries.historical_var(spark, wide_book))
+    every_loss_once = 1000 * 101 * 8
+    assert max(task["Local Bytes Read"] + task["Remote Bytes Read"] for task in tasks) < every_loss_once / 2
+
+
 def test_backtest_is_the_same_when_a_slice_is_valued_a_few_holders_at_a_time(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(contracts, "_POSITIONS_AT_ONCE", 5)
     monkeypatch.setattr(replay, "copy_count", lambda spark: 1)
