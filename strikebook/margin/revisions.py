margin_backfill: value instruments where their deals are

Symptom: A backfill shuffled five times what it read: 334 MB written and read for 65 MB of input.
Evidence: Each instrument's array of daily changes was shuffled twice (104 MB). Joining by instrument also left most counterparts with partial sums in every task (102 MB), and the deals carried a routing hash (66 MB).
Fix: Slice the deals by underlying, cutting hot ones by instrument and then by deal, with more slices as the book grows. Each slice gets only the terms and snapshots it needs and values them in place, with no broadcast. margin_transfers shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1201 -> 474 s, shuffle 3.58 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.83 GB, longest task 60 -> 5 s, peak JVM execution memory of a task 577 -> 333 MB; at 6 GB of input CPU 1861 -> 1719 s, shuffle 31.99 -> 16.59 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 5.68 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 740 -> 436 MB; with hot keys, at 1 GB of input CPU 1110 -> 437 s, shuffle 3.48 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.82 GB, longest task 56 -> 4 s, peak JVM execution memory of a task 577 -> 333 MB.

@@ -17,33 +17,60 @@ from strikebook.functions.numeric import is_finite, or_zero
 from strikebook.margin.calls import Book, net_margins, position_change
 from strikebook.market.volatility import daily_snapshots
 from strikebook.operators.joins import lookup
+from strikebook.operators.skew import slices_by
 from strikebook.pricing.values import standard_values, with_market
 from strikebook.sources.schemas import TICKET
-from strikebook.workspace import spread
+from strikebook.workspace import spill, spread
 
 EVENING_RUN = time(18, tzinfo=timezone.utc)
+_DEALS_PER_SLICE = 500_000
 
 
 def daily_margin_calls(book: Book, days: Sequence[date]) -> DataFrame:
     """The margin calls of each weekday in `days`, from the closes dated and the deals traded by then.
 
-    An instrument's changes on all the days travel as one array, and so do a counterpart's sums. The deals are
-    therefore read, joined and grouped once for several weeks of days.
+    An instrument's changes on all the days form one array, and so do a counterpart's sums. The deals are
+    therefore shuffled, joined and grouped once for several weeks of days.
     """
     return in_passes(partial(_margin_calls_on, book), days)
 
 
-def _margin_calls_on(book: Book, days: Sequence[date]) -> DataFrame:
-    snapshots = daily_snapshots(book.closes, days, book.valuation.observations)
-    instruments = spread(book.instruments, "instrument_id")
+def _deals_with_changes(book: Book, days: Sequence[date]) -> DataFrame:
+    """The deals traded by the last of `days`, each with its instrument's `changes` in value on all of them.
+
+    Those arrays are far larger than the terms and snapshots behind them, so they are never shuffled: each slice of the
+    deals is sent the terms and snapshots that it needs, and values its own instruments. Slicing by underlying keeps
+    such copies rare, and leaves a counterpart with partial sums in few slices. The underlying copied onto a deal only
+    picks its slice; the value always follows from the instrument table.
+    """
+    # Deals without that copy could be on any equity, and would draw every snapshot to one slice if kept together.
+    family = F.expr("coalesce(underlying, string(instrument_id))")
+    dated = book.deals.withColumns({"trade_date": utc_date("traded_at"), "family": family})
+    deals, slices = slices_by(dated, ["family", "instrument_id", "deal_id"], _DEALS_PER_SLICE)
+
+    traded = deals.select("instrument_id", "slice").distinct()
+    terms = book.instruments.select("instrument_id", "underlying", "call_put", "expiry", "strike")
+    instruments = spill(spread(terms, "instrument_id").join(traded, "instrument_id"))
+    equities = instruments.selectExpr("underlying AS equity", "slice").distinct()
+    snapshots = lookup(daily_snapshots(book.closes, days, book.valuation.observations), equities, "equity")
+
+    def in_slices(frame: DataFrame) -> DataFrame:
+        return frame.repartitionById(slices, "slice")
+
+    # Both joins hash a slice's instruments, of which there are no more than its bounded number of deals.
+    options = in_slices(instruments).hint("shuffle_hash")
     changes = (
-        standard_values(with_market(instruments, snapshots, book.valuation.rate))
+        standard_values(with_market(options, in_slices(snapshots), book.valuation.rate, within=["slice"]))
         .where(is_finite("value_change"))
-        .groupBy("instrument_id")
+        .groupBy("slice", "instrument_id")
         .agg(on_each_day("value_change", days).alias("changes"))
     )
-    deals = book.deals.select(*TICKET, "lot_size", utc_date("traded_at").alias("trade_date"))
-    held = contract_legs(lookup(deals.where(F.col("trade_date") <= max(days)), changes, "instrument_id"))
+    tickets = deals.select("slice", *TICKET, "lot_size", "trade_date").where(F.col("trade_date") <= max(days))
+    return lookup(in_slices(tickets), changes.hint("shuffle_hash"), ["slice", "instrument_id"])
+
+
+def _margin_calls_on(book: Book, days: Sequence[date]) -> DataFrame:
+    held = contract_legs(_deals_with_changes(book, days))
 
     def net_margin_on(index: int, day: date) -> str:
         amount = f"contracts * lot_size * changes[{index}]"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strikebook.functions.numeric import or_zero
 from strikebook.operators.joins import lookup
-from strikebook.workspace import task_count
+from strikebook.workspace import copy_count, task_count
 
 CROWD_SETTING = "spark.strikebook.smallestCrowd"
 # Fewer rows than this are sorted in less time than it takes to share them out.
@@ -51,3 +51,21 @@ def into_slices(
         {"slice": F.pmod(F.hash(key) + piece, F.lit(slices)).cast("int"), "is_shared": F.isnotnull("_pieces")}
     )
     return placed.drop("_pieces"), slices
+
+
+def slices_by(frame: DataFrame, keys: Sequence[str], rows_per_slice: int) -> tuple[DataFrame, int]:
+    """Add a `slice` number that rows share if they agree in the first of `keys`, and return the number of slices.
+
+    A group with more than half a slice's share of the rows is dealt out by the next key instead, and so on. The last
+    key must differ between rows. Null is a value like any other, and groups are counted as in `crowded_rows`.
+    """
+    rows = frame.count()
+    slices = max(copy_count(frame.sparkSession), math.ceil(rows / rows_per_slice))
+    buckets = [F.pmod(F.xxhash64(key), F.lit(slices * _BUCKETS_PER_TASK)) for key in keys[:-1]]
+    sizes = frame.select(F.posexplode(F.array(*buckets)).alias("level", "bucket")).groupBy("level", "bucket").count()
+    crowds = sizes.where(F.col("count") > rows / slices / 2).collect()
+    place = F.xxhash64(keys[0])
+    for level, bucket in enumerate(buckets):
+        if crowded := [crowd["bucket"] for crowd in crowds if crowd["level"] == level]:
+            place = F.when(bucket.isin(crowded), F.xxhash64(keys[level + 1])).otherwise(place)
+    return frame.withColumn("slice", F.pmod(place, F.lit(slices)).cast("int")), slices

@@ -5,6 +5,8 @@ an annual volatility and values both days at today's price, so its change is pur
 method is a real mark to market: volatility from returns, and each day at its own price.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +35,12 @@ def with_option_values(frame: DataFrame, nan_at_the_money: bool = False, **optio
     return computed_once(frame.withColumns(scores), **values).drop(*scores)
 
 
-def with_market(instruments: DataFrame, snapshots: DataFrame, rate: float) -> DataFrame:
-    """Quotes: each instrument with each dated market snapshot of its underlying, its times left and the rate."""
-    quotes = lookup(instruments, snapshots.withColumnRenamed("equity", "underlying"), "underlying")
+def with_market(instruments: DataFrame, snapshots: DataFrame, rate: float, within: Sequence[str] = ()) -> DataFrame:
+    """Quotes: each instrument with each dated market snapshot of its underlying, its times left and the rate.
+
+    The two must also agree in the columns `within`.
+    """
+    quotes = lookup(instruments, snapshots.withColumnRenamed("equity", "underlying"), [*within, "underlying"])
     return quotes.withColumns(
         {
             "years_today": years_between("valuation_date", "expiry"),

@@ -2,17 +2,55 @@ import math
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
+from random import Random
 
 import pytest
 
-from strikebook.margin import jobs, queries, transfers
+from strikebook.margin import jobs, queries, revisions, transfers
 from strikebook.run import Run
+from strikebook.settings import Settings, weekday_before, weekdays
 from strikebook.sources.schemas import DEAL_EVENTS, MARGIN_TERMS
 from strikebook.statements import statement
 from tests.comparison import assert_same_rows, run_sql, run_statement
-from tests.frames import TODAY, YESTERDAY, PlanLog, at, final_plan, frame, records, tuples, write_tables
+from tests.frames import (
+    EASILY_CROWDED,
+    TODAY,
+    YESTERDAY,
+    PlanLog,
+    at,
+    configured,
+    final_plan,
+    frame,
+    records,
+    shuffled_bytes,
+    tuples,
+    write_tables,
+)
 from tests.textbook import black_scholes
 
+DAYS = weekdays(Settings().range_start, TODAY)
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def made_up_book(shares, options):
+    """The tables of a book with one deal in each of its options."""
+    random, days = Random(1), [weekday_before(DAYS[0]), *DAYS]
+    terms = {"call_put": "C", "expiry": TODAY.replace(month=12), "lot_size": 100.0}
+    instruments = [
+        {**terms, "instrument_id": n, "underlying": f"S{n % shares}", "strike": 10 + random.random()}
+        for n in range(options)
+    ]
+    deals = [
+        {**option, "deal_id": n, "buyer_id": n % 5, "seller_id": 7, "volume": 3, "traded_at": at(random.choice(days))}
+        for n, option in enumerate(instruments)
+    ]
+    prices = [(f"S{share}", day, 10 + random.random(), at(day)) for share in range(shares) for day in days]
+    return {"deals": deals, "instruments": instruments, "closing_prices": prices}
+
+
+def daily_calls(spark, folder):
+    return revisions.daily_margin_calls(Run(spark, folder).book, DAYS)
+
 
 def test_explaining_a_deal_file_parses_each_of_the_three_files_once(spark, awkward_dir, tmp_path, output):
     book = jobs.export_book(Run(spark, awkward_dir).book, output)
@@ -111,6 +149,27 @@ def test_change_quantiles_lie_within_their_rank_error(spark, tables_dir):
             assert values[low - 1] - 1e-6 <= row[name] <= values[high - 1] + 1e-6
 
 
+def test_daily_calls_do_not_shuffle_the_instruments_daily_changes(spark, tmp_path):
+    folder = write_tables(tmp_path / "tables", **made_up_book(shares=100, options=20_000))
+    every_change_once = 20_000 * len(DAYS) * 8
+    with configured(spark, NO_BROADCAST):
+        assert shuffled_bytes(spark, tmp_path, lambda: daily_calls(spark, folder)) < every_change_once
+
+
+@pytest.mark.parametrize("conf", [{}, {**EASILY_CROWDED, **NO_BROADCAST}])
+def test_daily_calls_count_every_deal_once_whatever_its_copied_underlying(spark, tmp_path, conf):
+    tables = made_up_book(shares=40, options=400)
+    deals, instruments = list(tables["deals"]), tables["instruments"]
+    oddities = [{name: None} for name in ("underlying", "deal_id", "instrument_id", "buyer_id", "traded_at")]
+    oddities += [{"underlying": "S1"}, {"underlying": ""}, {"instrument_id": -1}, {"instrument_id": 3}, {}]
+    tables["deals"] += [{**deal, **oddity} for oddity in oddities for deal in deals[:100]]
+    expected = run_statement("margin_backfill", write_tables(tmp_path / "once", **tables))
+
+    tables["instruments"] = [*instruments, *instruments[:50], {**instruments[0], "instrument_id": None}]
+    with configured(spark, conf):
+        assert_same_rows(daily_calls(spark, write_tables(tmp_path / "repeated", **tables)), expected)
+
+
 def test_cash_moves_only_beyond_the_threshold_and_above_the_minimum(spark):
     amounts = [-60.1, -49.9, -0.01, 5.0, 205.02]
     rows = [(TODAY + timedelta(day), party, amount) for day, amount in enumerate(amounts) for party in (1, 2)]

@@ -11,7 +11,7 @@ from strikebook.operators.fixed_point import Tolerance, solve_capped, solve_line
 from strikebook.operators.graphs import connected_components, find_roots
 from strikebook.operators.joins import as_of, fits_broadcast, lookup, value_range
 from strikebook.operators.ordering import SlicedGroups, number_rows, per_group
-from strikebook.operators.skew import CROWD_SETTING, crowded_rows, into_slices
+from strikebook.operators.skew import CROWD_SETTING, crowded_rows, into_slices, slices_by
 from strikebook.workspace import spill
 from tests import textbook
 from tests.frames import TODAY, UNSCALABLE, YESTERDAY, PlanLog, configured, final_plan, frame, tuples
@@ -123,6 +123,21 @@ def test_slices_are_even_and_share_out_only_the_hot_key(spark):
     assert tuples(placed.select("key", "slice").distinct().groupBy("key").count().where("count > 1")) == [(-1, slices)]
 
 
+@pytest.mark.parametrize("hot_group", ["-1", "NULL"])
+def test_slices_cut_a_group_by_the_next_key_only_where_it_is_crowded(spark, hot_group):
+    rows = spark.range(60_000).selectExpr(
+        "id", f"IF(id < 30000, {hot_group}, id div 30) AS group", "IF(id < 12000, -1, id div 6) AS member"
+    )
+    placed, slices = slices_by(rows, ["group", "member", "id"], rows_per_slice=3000)
+    sizes = dict(tuples(placed.groupBy("slice").count()))
+    assert sorted(sizes) == list(range(slices)) and sum(sizes.values()) == 60_000 and max(sizes.values()) < 4000
+
+    # The few small groups that share a hash bucket with a crowded one are cut too.
+    for key in ("group", "member"):
+        pieces = [count for _, count in tuples(placed.groupBy(key).agg(F.count_distinct("slice")))]
+        assert max(pieces) == slices and pieces.count(1) > 0.9 * len(pieces)
+
+
 def test_roots_of_deep_chains_rings_and_orphans(spark):
     random = Random(3)
     nodes = random.sample(range(1000), 400)
