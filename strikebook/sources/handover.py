clean_market_files: write price folders without a process per file

Symptom: Cleaning a delivery took 755 CPU seconds a GB, most of them in writing the price folders.
Evidence: That stage used 12 of the job's 20 JVM CPU seconds and 61 of its 71 task seconds. Stack samples show Hadoop's local file system starting chmod for every folder, file and checksum.
Fix: On a mounted file system the tasks stream their sorted CSV lines straight to the files, which stay hidden until all tasks have succeeded and have no .crc beside them. Folders, lines and the splitting of a large equity stay as they were, and other file systems keep Spark's writer.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 932 -> 267 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 84 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 4644 -> 805 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 516 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 979 -> 309 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 114 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -6,11 +6,15 @@ line break inside a value are written to a subfolder of their own, and only that
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
+from itertools import chain, groupby
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,8 @@ _DIALECT = {
 }
 _FIELD = '("(?:[^"]++|"")*+"|[^;"]*+);'
 _MULTILINE = "multiline"
+_NULL_NAME = "__HIVE_DEFAULT_PARTITION__"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # By default a task would take only 32 files, however small they are.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
@@ -102,7 +108,7 @@ class CsvLayout:
             .repartitionByRange(task_count(frame.sparkSession), "name", *order)
             .sortWithinPartitions("name", *order)
         )
-        self._write(arranged, folder, lambda rows, path: self._writer(rows, "name").csv(path))
+        self._write(arranged, folder, self._save_by_name)
 
     def write_named(self, frame: DataFrame, folder: str, key: str, newest_by: str) -> None:
         """Write a subfolder `<value>-<name of this layout>` per value of `key`, which must have few rows.
@@ -120,7 +126,7 @@ class CsvLayout:
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for name, text in zip(batch["name"].to_pylist(), batch["text"].to_pylist()):
-                    _publish(Path(mounted, f"{name}-{suffix}", "part-00000.csv"), f"{header}\n{text}\n")
+                    _publish(Path(mounted, f"{name}-{suffix}", "part-00000.csv"), header, [text])
                 yield batch.slice(0, 0)
 
         def save(rows: DataFrame, path: str) -> None:
@@ -174,6 +180,37 @@ class CsvLayout:
         writer = headed.write.mode("overwrite").partitionBy(*subfolder)
         return writer.options(**_DIALECT, partitionOverwriteMode="static")
 
+    def _save_by_name(self, rows: DataFrame, path: str) -> None:
+        """Write a subfolder per `name`, by which each partition of `rows` must be sorted.
+
+        On a mounted file system, Hadoop without its native library starts a `chmod` process for every folder, file and
+        checksum, which costs far more than the rows do. There the tasks write the files themselves, and the subfolders
+        stay hidden until all tasks have succeeded.
+        """
+        mounted = filesystem.mounted_path(rows.sparkSession, path)
+        if mounted is None:
+            self._writer(rows, "name").csv(path)
+            return
+        header, staging = ";".join(map(self._heading, self.columns)), Path(mounted, f"_{uuid.uuid4().hex}")
+
+        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            part = f"part-{TaskContext.get().partitionId():05d}.csv"
+            pairs = (zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)) for batch in batches)
+            for name, group in groupby(chain.from_iterable(pairs), key=itemgetter(0)):
+                _publish(staging / f"name={name or _NULL_NAME}" / part, header, map(itemgetter(1), group))
+            return iter(())
+
+        lines = rows.select("name", F.to_csv(F.struct(*self.columns), _DIALECT).alias("line"))
+        # No row is left for this writer, which only replaces the earlier output.
+        writer = lines.mapInArrow(write_files, lines.schema).write.mode("overwrite").partitionBy("name")
+        writer.option("partitionOverwriteMode", "static").option(_MARK_SUCCESS, False).text(path)
+        for subfolder in list(staging.glob("name=*")):
+            subfolder.rename(Path(mounted, subfolder.name))
+        # It was never made if there were no rows, and a superseded attempt of a task may still be writing to it.
+        with suppress(OSError):
+            staging.rmdir()
+        filesystem.write_marker(rows.sparkSession, f"{path}/_SUCCESS", "")
+
     def _write(self, frame: DataFrame, folder: str, save: Callable[[DataFrame, str], None]) -> None:
         texts = F.concat_ws("", *(name for name, kind in self.columns.items() if kind == "string"))
         has_break, seen = texts.contains("\n") | texts.contains("\r"), Observation()
@@ -214,11 +251,12 @@ def _subfolder(key: str) -> Column:
     return F.when(value.rlike(r"\A\p{Alnum}[\w.-]{0,99}\z"), value).otherwise(F.sha1(value))
 
 
-def _publish(file: Path, text: str) -> None:
+def _publish(file: Path, header: str, lines: Iterable[str]) -> None:
     """Write a file so that it is never seen in part, even if two attempts of a task write it at once."""
     file.parent.mkdir(parents=True, exist_ok=True)
     draft = file.with_name(f".{uuid.uuid4().hex}")
-    draft.write_bytes(text.encode())
+    with draft.open("w", encoding="utf-8", newline="") as stream:
+        stream.writelines(f"{line}\n" for line in chain([header], lines))
     draft.replace(file)
 
 

@@ -100,6 +100,47 @@ def test_named_subfolders_need_no_renaming_and_hold_what_the_csv_writer_gives(sp
     assert written(tmp_path / "in place") == renamed
 
 
+@pytest.mark.parametrize("names", [["A", " lead", "a;b", '"', "x\ny", "Åbo 确认", "../up", "", None], ["x\ny"], []])
+def test_mounted_subfolders_bypass_hadoop_and_hold_what_its_writer_gives(spark, tmp_path, monkeypatch, names):
+    closes = [(date(2019, 9, day), 0.1 * day) for day in (3, 1, 2, 2)] + [(TODAY, None), (None, None)]
+    rows = [(*close, name) for close in closes for name in names]
+
+    def written(folder, rows):
+        prices = frame(spark, handover.PRICES.columns, rows)
+        with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+            handover.PRICES.write_by(prices, str(folder), "equity", [F.desc("price_date")])
+        entries = folder.glob("prices.csv/[!.]*")
+        return {entry.name: [file.read_bytes() for file in sorted(entry.glob("part-*"))] for entry in entries}
+
+    with monkeypatch.context() as patch:
+        patch.setattr(handover.filesystem, "mounted_path", lambda spark, path: None)
+        expected = written(tmp_path / "hadoop", rows)
+    written(tmp_path / "in place", [(TODAY, 1.0, "GONE")])
+    assert written(tmp_path / "in place", rows) == expected
+    # Hadoop leaves a checksum beside each file that goes through it.
+    assert not list(tmp_path.glob("in place/prices.csv/name=*/.*"))
+
+
+def test_a_dominant_equity_is_written_by_several_tasks(spark, output):
+    prices = spark.range(3000).selectExpr("date_from_unix_date(int(id)) AS price_date", "1D AS price", "'A' AS equity")
+    handover.PRICES.write_by(prices, output, "equity", [F.col("price_date")])
+    assert len(list(Path(output).glob("prices.csv/name=A/part-*"))) > 3
+    assert tuples(handover.PRICES.read(spark, output)) == tuples(prices)
+
+
+def test_a_failed_write_shows_no_part_of_the_prices(spark, output, monkeypatch):
+    publish = handover._publish
+
+    def publish_and_fail(*arguments):
+        publish(*arguments)
+        raise OSError("disk full")
+
+    monkeypatch.setattr(handover, "_publish", publish_and_fail)
+    with pytest.raises(Exception, match="disk full"):
+        handover.PRICES.write_by(frame(spark, handover.PRICES.columns, [(TODAY, 1.0, "A")]), output, "equity", [])
+    assert handover.PRICES.read(spark, output).isEmpty() and not Path(output, "prices.csv", "_SUCCESS").exists()
+
+
 def test_nulls_and_empty_texts_stay_apart_beside_a_line_break(spark, output):
     terms = ("", None, None, math.inf, "", None, None)
     rows = [(1, "one line", *terms), (2, "two\nlines", *terms)]
