margin_transfers: stop shuffling the price loads just to count them

Symptom: Working out transfers shuffled five times what it read: 315 MB written and read for 65 MB of input.
Evidence: All of that came from the daily calls, most of it from the deal join that is now sliced by underlying. Besides, the price loads were reduced to closes twice, the first time (6.5 MB) only to choose a number of tasks.
Fix: Size the volatility tasks by the number of loads, which bounds the number of closes and is counted without moving rows. Other users of the rolling statistics keep their plans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1202 -> 553 s, shuffle 3.39 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.69 GB, longest task 82 -> 7 s, peak JVM execution memory of a task 577 -> 333 MB; at 6 GB of input CPU 2165 -> 2008 s, shuffle 30.85 -> 15.45 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 4.79 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 740 -> 304 MB; with hot keys, at 1 GB of input CPU 1149 -> 560 s, shuffle 3.30 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.68 GB, longest task 54 -> 8 s, peak JVM execution memory of a task 577 -> 333 MB.

@@ -51,8 +51,9 @@ def _deals_with_changes(book: Book, days: Sequence[date]) -> DataFrame:
     traded = deals.select("instrument_id", "slice").distinct()
     terms = book.instruments.select("instrument_id", "underlying", "call_put", "expiry", "strike")
     instruments = spill(spread(terms, "instrument_id").join(traded, "instrument_id"))
-    equities = instruments.selectExpr("underlying AS equity", "slice").distinct()
-    snapshots = lookup(daily_snapshots(book.closes, days, book.valuation.observations), equities, "equity")
+    # There are no more closes than loads, and those are counted without being shuffled.
+    market = daily_snapshots(book.closes, days, book.valuation.observations, most_rows=book.prices.count())
+    snapshots = lookup(market, instruments.selectExpr("underlying AS equity", "slice").distinct(), "equity")
 
     def in_slices(frame: DataFrame) -> DataFrame:
         return frame.repartitionById(slices, "slice")

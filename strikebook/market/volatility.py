@@ -60,19 +60,24 @@ def market_snapshot(closes: DataFrame, valuation: Valuation = Valuation()) -> Da
     )
 
 
-def rolling_statistics(closes: DataFrame, observations: int = Valuation.observations) -> DataFrame:
+def rolling_statistics(
+    closes: DataFrame, observations: int = Valuation.observations, most_rows: int | None = None
+) -> DataFrame:
     """Add to every close its window's `observations`, `level_volatility` and `annual_volatility`.
 
     Spark would aggregate a sliding frame afresh for every row. Instead, a history is cut into blocks one close
     shorter than the window. Every window is then the end of one block and the start of the next, both of which
     are running aggregates, so the work per close doesn't depend on the window's length.
+
+    The number of tasks follows from `most_rows`, an upper bound on the closes. Without it, they are computed one
+    more time to be counted.
     """
     length = observations - 1
     backwards = "PARTITION BY equity, block ORDER BY price_date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
     forwards = "PARTITION BY equity, block ORDER BY price_date ROWS UNBOUNDED PRECEDING"
     in_order = "PARTITION BY equity ORDER BY block, price_date"
     return (
-        with_returns(spread(closes, "equity", closes.count()))
+        with_returns(spread(closes, "equity", closes.count() if most_rows is None else most_rows))
         .withColumn("earlier", F.row_number().over(by_date()) - 1)
         .selectExpr("*", f"earlier div {length} AS block", f"least(earlier, {length}L) + 1 AS observations")
         .selectExpr(
@@ -98,13 +103,18 @@ def rolling_statistics(closes: DataFrame, observations: int = Valuation.observat
     )
 
 
-def daily_snapshots(closes: DataFrame, days: Sequence[date], observations: int = Valuation.observations) -> DataFrame:
-    """The market snapshot of each weekday in `days`, as `valuation_date`, against the weekday before it."""
+def daily_snapshots(
+    closes: DataFrame, days: Sequence[date], observations: int = Valuation.observations, most_rows: int | None = None
+) -> DataFrame:
+    """The market snapshot of each weekday in `days`, as `valuation_date`, against the weekday before it.
+
+    For `most_rows`, see `rolling_statistics`.
+    """
     # Closes dated on a weekend may lie between a Monday and its Friday.
     before = by_date().rowsBetween(-min(3, observations - 1), -1)
     on_weekday = F.when(F.weekday("price_date") < 5, F.struct("price_date", "price"))
     return (
-        rolling_statistics(closes.where(F.col("price_date") <= max(days)), observations)
+        rolling_statistics(closes.where(F.col("price_date") <= max(days)), observations, most_rows)
         .withColumn("previous", F.last(on_weekday, ignorenulls=True).over(before))
         .where(F.col("price_date").isin(*days) & (F.col("previous.price_date") == previous_weekday("price_date")))
         .selectExpr(

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -170,6 +171,17 @@ def test_daily_calls_count_every_deal_once_whatever_its_copied_underlying(spark,
         assert_same_rows(daily_calls(spark, write_tables(tmp_path / "repeated", **tables)), expected)
 
 
+def test_transfers_shuffle_the_price_loads_once(spark, awkward_dir, tmp_path):
+    log = PlanLog(spark, tmp_path)
+    try:
+        moved = queries.margin_transfers(spark, awkward_dir).toArrow()
+    finally:
+        log.stop()
+    by_close = re.compile(r"Exchange hashpartitioning\(equity#\d+, price_date#")
+    assert sum(len(by_close.findall(plan)) for plan in log.plans()[None]) == 1
+    assert_same_rows(moved, run_statement("margin_transfers", awkward_dir))
+
+
 def test_cash_moves_only_beyond_the_threshold_and_above_the_minimum(spark):
     amounts = [-60.1, -49.9, -0.01, 5.0, 205.02]
     rows = [(TODAY + timedelta(day), party, amount) for day, amount in enumerate(amounts) for party in (1, 2)]
